@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from sluicebox.functions.numeric import ranking_key
 from sluicebox.operators.baskets.itemsets import Itemsets, match_baskets
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.ranking import top_per_group
+from sluicebox.sources.tables import small_table
 
 THRESHOLDS = ["min_support", "min_confidence"]
 _WHOLE_SET = "sort_array(concat(antecedent, consequent))"
@@ -73,7 +73,7 @@ def rules_per_threshold(itemsets: Itemsets, grid: ThresholdGrid) -> DataFrame:
 
 def count_per_threshold(rules: DataFrame, grid: ThresholdGrid) -> DataFrame:
     """For every threshold pair, the number of rules and of itemsets with a rule; 0 where there is none."""
-    pairs = rules.sparkSession.createDataFrame(pa.table(list(map(list, zip(*grid.pairs()))), THRESHOLDS))
+    pairs = small_table(rules.sparkSession, grid.pairs(), "min_support DOUBLE, min_confidence DOUBLE")
     listed = rules.selectExpr(*THRESHOLDS, f"{_WHOLE_SET} AS items").unionByName(pairs, allowMissingColumns=True)
     return listed.groupBy(*THRESHOLDS).agg(
         F.count_distinct("items").alias("itemset_count"), F.count("items").alias("rule_count")

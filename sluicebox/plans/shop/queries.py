@@ -29,7 +29,7 @@ from sluicebox.plans.shop.job import (
 )
 from sluicebox.sources.basket_csv import load_baskets, write_baskets
 from sluicebox.sources.stages import Stages
-from sluicebox.sources.tables import read_table, write_table
+from sluicebox.sources.tables import read_table, small_table, write_table
 from sluicebox.storage import materialize, scratch_path
 
 MIN_SUPPORT = 0.005
@@ -59,7 +59,7 @@ def basket_stages_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         stages = Stages(spark, folder, rebuild)
         tables = list(islice(prepare_baskets(spark, data_dir, stages, BasketSettings()), stop_after))
         report += [(run_no, *done, table.count()) for done, table in zip(stages.actions.items(), tables)]
-    return spark.createDataFrame(report, "run_no INT, stage STRING, action STRING, row_count BIGINT")
+    return small_table(spark, report, "run_no INT, stage STRING, action STRING, row_count BIGINT")
 
 
 def order_sample(spark: SparkSession, data_dir: str, share: float = 0.25, seed: int = 1) -> DataFrame:
