@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.naming import quoted
 
+_LARGEST_INVERTED_MEAN = 50
+
 
 def seeded_digest(keys: Sequence[str], seed: int) -> Column:
     """MD5 hex digest of the keys and the seed joined by colons, which any other tool can reproduce."""
@@ -53,3 +55,23 @@ def mix(keys: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
 def to_unit(bits: np.ndarray) -> np.ndarray:
     """Turn mixed bits into numbers in (0, 1)."""
     return ((bits >> np.uint64(12)).view(np.int64) + 0.5) / 2.0**52
+
+
+def poisson_draws(bits: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Turn mixed bits into Poisson counts: by inversion for small means, and as normal ones for the rest."""
+    means = np.broadcast_to(means, bits.shape).ravel()
+    left, draws = to_unit(bits).ravel(), np.zeros(bits.size, np.int64)
+    large = np.flatnonzero(means > _LARGEST_INVERTED_MEAN)
+    normal = np.sqrt(-2 * np.log(left[large])) * np.cos(2 * np.pi * to_unit(mix(bits.ravel()[large], 0)))
+    chance = np.exp(-means)
+    chance[large] = 1
+    rising = np.flatnonzero(left > chance)
+    left, chance, count = left[rising] - chance[rising], chance[rising], 0
+    while len(rising):
+        count += 1
+        draws[rising] = count
+        chance = chance * means[rising] / count
+        beyond = np.flatnonzero((left > chance) & (chance > 0))
+        rising, left, chance = rising[beyond], left[beyond] - chance[beyond], chance[beyond]
+    draws[large] = np.maximum(np.rint(means[large] + np.sqrt(means[large]) * normal), 0)
+    return draws.reshape(bits.shape)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -45,3 +46,15 @@ def exact_share(share: float | Fraction) -> Fraction:
     if not 0 <= fraction <= 1:
         raise ValueError(f"a share lies from 0 to 1, not at {share}")
     return fraction
+
+
+def sql_double(value: float | None) -> str:
+    """`value` as a SQL constant, to the last bit."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def sql_sum(terms: Sequence[str]) -> str:
+    """The sum of SQL expressions, bracketed in halves so that thousands of them stay a shallow tree."""
+    if len(terms) < 2:
+        return terms[0] if terms else "0"
+    return f"({sql_sum(terms[: len(terms) // 2])} + {sql_sum(terms[len(terms) // 2 :])})"

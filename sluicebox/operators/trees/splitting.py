@@ -1,0 +1,192 @@
+"""Choosing splits from class histograms. Crowns and branches share this, so both grow the same tree."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import Literal, NamedTuple
+
+import numpy as np
+
+from sluicebox.functions.arrays import run_starts
+from sluicebox.functions.hashing import mix, poisson_draws
+from sluicebox.operators.trees.nodes import LEAF, Nodes
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How trees grow. The defaults give a single unpruned tree on all rows and features.
+
+    Each split takes the least Gini impurity among `max_features` random features; if none of them
+    varies in the node, the next ones are drawn. A `max_depth` of 0 is no limit.
+    """
+
+    n_estimators: int = 1
+    bootstrap: bool = False
+    max_features: Literal["all", "sqrt", "log2"] = "all"
+    max_depth: int = 0
+    min_samples_split: int = 2
+    min_samples_leaf: int = 1
+    seed: int = 1
+
+    def features_per_split(self, dimension: int) -> int:
+        counts = {"all": dimension, "sqrt": math.isqrt(dimension), "log2": dimension.bit_length() - 1}
+        return max(1, counts[self.max_features])
+
+    def may_split(self, depth: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
+        is_large = rows >= max(self.min_samples_split, 2 * self.min_samples_leaf)
+        return is_large & (positives > 0) & (positives < rows) & (depth < (self.max_depth or np.inf))
+
+    def root_keys(self, trees: np.ndarray) -> np.ndarray:
+        """The hash from which all of a tree's random choices follow."""
+        return mix(mix(self.seed, 0), trees)
+
+    def row_weights(self, trees: np.ndarray, row_hashes: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """How often each tree draws each distinct row. A Poisson bootstrap needs no other rows."""
+        if not self.bootstrap:
+            return np.tile(copies, (len(trees), 1))
+        return poisson_draws(mix(row_hashes, self.root_keys(trees)[:, None]), copies)
+
+
+class Bins:
+    """Each feature's ascending upper bin edges. An `exact` feature has a bin for each of its values."""
+
+    def __init__(self, edges: list[np.ndarray], exact: list[bool]):
+        self.sizes = np.array([len(own) for own in edges])
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._edges, self._exact = np.concatenate(edges), np.array(exact)
+
+    def encode(self, points: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
+        """Twice each value's bin plus its row's class, which is its place in a class histogram."""
+        edges = np.split(self._edges, self._starts[1:])
+        bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, points.T)])
+        return (2 * bins + is_positive[:, None]).astype(np.min_scalar_type(2 * self.sizes.max()))
+
+    def between(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """Thresholds that part two bins: midway between their values, or else the lower one's edge."""
+        low, high = self._edges[self._starts[feature] + below], self._edges[self._starts[feature] + above]
+        middle = low / 2 + high / 2
+        return np.where(self._exact[feature] & (middle < high), middle, low)
+
+
+class Histogram(NamedTuple):
+    """The non-empty bins in order. A `slot` is an open node times the candidates per node, plus one of them."""
+
+    slot: np.ndarray
+    bin: np.ndarray
+    rows: np.ndarray
+    positives: np.ndarray
+
+    @classmethod
+    def count(
+        cls, bins: Bins, codes: np.ndarray, candidates: np.ndarray, row: np.ndarray, node: np.ndarray, weight: np.ndarray
+    ) -> Histogram:
+        """Count each entry, a `row` of `codes` at an open `node`, for that node's candidate features."""
+        sizes = bins.sizes[candidates].ravel()
+        starts = np.cumsum(sizes) - sizes
+        totals, firsts = np.zeros(2 * sizes.sum()), row * codes.shape[1]
+        for features, cells in zip(candidates.T.copy(), 2 * starts.reshape(candidates.shape).T.copy()):
+            np.add.at(totals, cells.take(node) + codes.take(firsts + features.take(node)), weight)
+        rows = totals[::2] + totals[1::2]
+        used = np.flatnonzero(rows)
+        slot = np.repeat(np.arange(len(sizes)), sizes)[used]
+        return cls(slot, used - starts[slot], rows[used], totals[2 * used + 1])
+
+    def running(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each bin, the sum of `values` in its slot up to and including it, and in the whole slot."""
+        starts = run_starts(self.slot)
+        lengths = np.diff(starts, append=len(values))
+        so_far = np.cumsum(values)
+        so_far -= np.repeat(so_far[starts] - values[starts], lengths)
+        return so_far, np.repeat(so_far[starts + lengths - 1], lengths)
+
+    def best_splits(self, per_node: int, min_leaf: int) -> tuple[Splits, np.ndarray]:
+        """Each node's best split, and the place of the last bin on its left."""
+        (left, rows), (left_positives, positives) = self.running(self.rows), self.running(self.positives)
+        right = rows - left
+        # The Gini impurity falls as this rises.
+        purity = left_positives**2 / left + (positives - left_positives) ** 2 / np.maximum(right, 1)
+        purity = np.where((left >= min_leaf) & (right >= max(min_leaf, 1)), purity, np.where(right > 0, -1.0, -2.0))
+        node = self.slot // per_node
+        starts = run_starts(node)
+        winners = np.flatnonzero(purity == np.repeat(np.maximum.reduceat(purity, starts), np.diff(starts, append=len(node))))
+        best = winners[run_starts(node[winners])]
+        chosen = self.slot[best] % per_node, self.bin[best], self.bin.take(best + 1, mode="clip")
+        counts = rows[best], positives[best], left[best], left_positives[best]
+        return Splits(node[best], purity[best] >= 0, purity[best] >= -1, *chosen, *counts), best
+
+
+class Splits(NamedTuple):
+    """Per open node: whether a split was `found`, whether any candidate `varies`, and the best one."""
+
+    node: np.ndarray
+    found: np.ndarray
+    varies: np.ndarray
+    candidate: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+    rows: np.ndarray
+    positives: np.ndarray
+    left_rows: np.ndarray
+    left_positives: np.ndarray
+
+
+NODE_STATE = np.dtype(
+    [("tree", "i4"), ("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("rows", "i8"), ("positives", "i8")]
+    + [("key", "u8"), ("depth", "i4"), ("draws", "i4")]
+)
+
+
+class Growth:
+    """Trees that grow level by level. `open` lists the nodes whose histograms are wanted next."""
+
+    def __init__(self, settings: ForestSettings, dimension: int, roots: np.ndarray):
+        self.settings, self.state, self.open = settings, roots.copy(), np.arange(len(roots))
+        self._dimension, self.per_node = dimension, settings.features_per_split(dimension)
+
+    @staticmethod
+    def roots(settings: ForestSettings) -> np.ndarray:
+        state = np.zeros(settings.n_estimators, NODE_STATE)
+        state["tree"], state["feature"] = np.arange(len(state)), LEAF
+        state["key"] = settings.root_keys(state["tree"])
+        return state
+
+    def nodes(self) -> Nodes:
+        return Nodes(*(np.ascontiguousarray(self.state[name]) for name in Nodes._fields))
+
+    def candidates(self) -> np.ndarray:
+        """The features that each open node may split on. They depend only on its path from the root."""
+        order = np.argsort(mix(self.state["key"][self.open, None], 2 + np.arange(self._dimension)), axis=1)
+        places = self.state["draws"][self.open, None] + np.arange(self.per_node)
+        return np.take_along_axis(order, np.minimum(places, self._dimension - 1), axis=1)
+
+    def advance(self, splits: Splits, candidates: np.ndarray, bins: Bins) -> np.ndarray:
+        """Apply one split per open node. Returns the nodes that its left and its right rows are at now."""
+        state, here = self.state, self.open
+        state["rows"][here], state["positives"][here] = splits.rows, splits.positives
+        allowed = self.settings.may_split(state["depth"][here], splits.rows, splits.positives)
+        chosen = np.flatnonzero(splits.found & allowed)
+        parents, features = here[chosen], candidates[chosen, splits.candidate[chosen]]
+        state["feature"][parents] = features
+        state["threshold"][parents] = bins.between(features, splits.below[chosen], splits.above[chosen])
+        state["left"][parents] = len(state) + 2 * np.arange(len(parents))
+        state["draws"][here] += self.per_node
+        retrying = here[allowed & ~splits.varies & (state["draws"][here] < self._dimension)]
+
+        children = np.zeros((len(parents), 2), NODE_STATE)
+        children["tree"], children["feature"] = state["tree"][parents, None], LEAF
+        children["key"], children["depth"] = mix(state["key"][parents, None], np.arange(2)), state["depth"][parents, None] + 1
+        for name, left in (("rows", splits.left_rows[chosen]), ("positives", splits.left_positives[chosen])):
+            children[name] = np.column_stack([left, state[name][parents] - left])
+        growing = self.settings.may_split(children["depth"], children["rows"], children["positives"])
+        self.state = np.concatenate([state.view(np.uint8), children.ravel().view(np.uint8)]).view(NODE_STATE)
+        self.open = np.concatenate([retrying, len(state) + np.flatnonzero(growing)])
+        successors = np.column_stack([here, here])
+        successors[chosen] = state["left"][parents, None] + np.arange(2)
+        return successors
+
+    def places(self) -> np.ndarray:
+        """Each node's place in `open`, or -1."""
+        places = np.full(len(self.state), -1)
+        places[self.open] = np.arange(len(self.open))
+        return places
