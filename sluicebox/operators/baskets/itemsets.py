@@ -9,7 +9,7 @@ too many candidates to send out, Spark's FP-growth takes over.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, groupby, islice
 
@@ -20,7 +20,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import list_owners, row_slices
+from sluicebox.functions.arrays import column, list_owners, row_slices
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.numeric import exact_share
 from sluicebox.operators.blocks import Pieces, map_batches
@@ -31,6 +31,7 @@ from sluicebox.storage import cached, materialize
 CANDIDATE_LIMIT = 1_000_000
 # Candidates of several sizes share one pass as long as they are no more than this.
 SHARED_PASS_LIMIT = 20_000
+_BITMAP_BITS = 1 << 24
 
 # A sample of this share keeps a support s within 10 * sqrt(s / N) by over six standard errors.
 SAMPLE_SHARE = 0.3
@@ -51,11 +52,16 @@ class Itemsets:
         return self.table.withColumn("support", F.expr(f"try_divide(basket_count, {self.basket_total})"))
 
 
+def least_count(min_support: float, basket_total: int) -> int:
+    """The fewest baskets that make a set frequent."""
+    return max(1, math.ceil(exact_share(min_support) * basket_total))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int | None = None) -> Itemsets:
     """Every set of items that at least `min_support` of the baskets hold."""
     with cached(baskets.select("items")) as item_lists:
         total = item_lists.count()
-        min_count = max(1, math.ceil(exact_share(min_support) * total))
+        min_count = least_count(min_support, total)
         table = _mine_by_counting(item_lists, min_count, max_size)
         if table is None:
             table = _mine_by_pattern_growth(item_lists, min_count, total, max_size)
@@ -93,6 +99,32 @@ def recount(itemsets: Itemsets, baskets: DataFrame) -> Itemsets:
         return Itemsets(materialize(held.groupBy("itemset").count().toDF("items", "basket_count")), total)
 
 
+def count_pairs(baskets: DataFrame, names: Iterable[str], weight: str) -> DataFrame:
+    """Partial sums of the baskets' `weight` for each `first` < `second` among a bounded list of names.
+
+    A task multiplies its baskets' item matrix with itself, so no basket is unfolded into its pairs.
+    """
+    known = pa.array(sorted(names), pa.string())
+
+    def multiply(batch: pa.RecordBatch) -> Pieces:
+        together = np.zeros((len(known), len(known)))
+        for part in row_slices(batch.num_rows, len(known)):
+            holds = _item_matrix(batch[part], known).astype(np.float32)
+            together += (holds * column(batch[part], weight).astype(np.float32)) @ holds.T
+        first, second = np.nonzero(np.triu(together, 1))
+        yield [known.take(first), known.take(second), together[first, second]]
+
+    return map_batches(baskets.select("items", weight), multiply, "first STRING, second STRING, basket_count BIGINT")
+
+
+def _item_matrix(baskets: pa.RecordBatch, known: pa.Array) -> np.ndarray:
+    """For each known item and each basket, whether the basket holds it."""
+    codes = pc.index_in(pc.list_flatten(baskets["items"]), known).fill_null(len(known))
+    holds = np.zeros((len(known) + 1, baskets.num_rows), bool)
+    holds[codes.to_numpy(), list_owners(baskets, "items")] = True
+    return holds[:-1]
+
+
 def _mine_by_counting(item_lists: DataFrame, min_count: int, max_size: int | None) -> DataFrame | None:
     """The frequent sets, or None once they and their candidates outgrow the limit."""
     item_counts = item_lists.select(F.explode("items").alias("item")).groupBy("item").count()
@@ -137,14 +169,13 @@ def _extensions(level: list[Codes]) -> Iterator[Codes]:
 
 
 def _bitmaps(item_lists: DataFrame, names: list[str]) -> DataFrame:
-    """One row per batch of baskets: for each name, one bit per basket."""
-    known = pa.array(names, pa.string())
+    """One row per batch of baskets: for each name, one bit per basket, in whole 64-bit words."""
+    known, step = pa.array(names, pa.string()), max(64, _BITMAP_BITS // max(len(names), 1))
 
     def pack(batch: pa.RecordBatch) -> Pieces:
-        codes = pc.index_in(pc.list_flatten(batch["items"]), known).fill_null(len(known))
-        holds = np.zeros((len(known) + 1, 64 * math.ceil(batch.num_rows / 64)), bool)
-        holds[codes.to_numpy(), list_owners(batch, "items")] = True
-        yield [[np.packbits(holds[:-1], axis=1).tobytes()]]
+        for first in range(0, batch.num_rows, step):
+            bits = np.packbits(_item_matrix(batch[first : first + step], known), axis=1)
+            yield [[np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).tobytes()]]
 
     return map_batches(item_lists, pack, "bitmap BINARY")
 

@@ -24,6 +24,7 @@ from sluicebox.storage import materialize
 
 # Topics show in the words that neither few nor most articles use.
 TOPIC_TERMS = Vectorizer()
+TOPIC_COUNT = 6
 # Spam and garbled text show in the characters that most articles do without.
 UNCOMMON_CHARACTERS = Vectorizer(analyzer="character", weighting="count", min_df=1, max_df=0.4)
 

@@ -18,6 +18,7 @@ from sluicebox.operators.text.tagging import tag_tokens
 from sluicebox.operators.text.terms import PLAIN_WORDS, WordRules, expand_contractions, term_lists, token_lists
 from sluicebox.operators.text.weighting import Vectorizer
 from sluicebox.plans.articles.job import (
+    TOPIC_COUNT,
     TOPIC_TERMS,
     UNCOMMON_CHARACTERS,
     ClusteringSettings,
@@ -32,7 +33,6 @@ from sluicebox.sources.csv_files import write_csv
 from sluicebox.sources.tables import read_table, write_table
 from sluicebox.storage import materialize, scratch_path
 
-TOPIC_COUNT = 6
 ANY_LANGUAGE = Vectorizer(words=PLAIN_WORDS)
 
 
@@ -109,6 +109,13 @@ def article_vocabulary(
     return fit_articles(spark, data_dir, Vectorizer(min_df=min_df, max_df=max_df)).indexed_vocabulary()
 
 
+def article_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term's number of articles and of occurrences, to see what the vocabulary's bounds leave out."""
+    matrix = fit_articles(spark, data_dir, TOPIC_TERMS)
+    terms = matrix.counts.groupBy("term").agg(F.count("*").alias("doc_count"), F.sum("term_count").alias("term_count"))
+    return terms.withColumn("in_vocabulary", F.col("doc_count").between(*TOPIC_TERMS.bounds(matrix.documents.count())))
+
+
 def article_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the vocabulary, with document counts estimated to within a tenth."""
     articles, lexicon = (read_table(spark, data_dir, name) for name in ("articles", "word_lists"))
@@ -130,6 +137,11 @@ def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_articles(spark, data_dir, TOPIC_TERMS).weights()
 
 
+def article_tfidf_by_pos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles' TF-IDF weights with each token reduced to the base form of its tagged word class."""
+    return fit_articles(spark, data_dir, Vectorizer(words=WordRules(pos_tagging=True))).weights()
+
+
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of the multilingual documents, without any word list."""
     return ANY_LANGUAGE.fit(read_table(spark, data_dir, "documents")).weights()

@@ -66,7 +66,7 @@ WITH {_ARTICLE_TERMS}
 SELECT doc_id, coalesce(list(term ORDER BY place) FILTER (term IS NOT NULL), []) AS terms
 FROM articles LEFT JOIN occurrences USING (doc_id) GROUP BY doc_id"""
 
-TERM_FREQUENCIES = f"""
+ARTICLE_TERM_FREQUENCIES = f"""
 WITH {_ARTICLES}
 SELECT term, count(*) AS doc_count, sum(term_count)::BIGINT AS term_count,
        term IN (SELECT term FROM vocabulary) AS in_vocabulary

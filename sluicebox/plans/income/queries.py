@@ -31,6 +31,11 @@ def _attributions(spark: SparkSession, data_dir: str) -> tuple[Study, DataFrame]
     return study, models.explain_test_records(study, Forest.fit(study.train, models.CHOSEN_FOREST))
 
 
+def all_income_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled and the unlabelled records in one table, told apart by `dataset`."""
+    return stack_datasets(read_datasets(spark, data_dir))
+
+
 def income_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both record sets encoded and stored, without the two mostly unanswered questions."""
     return _processed(spark, data_dir, records.SPARSE_DROPPED)
@@ -66,7 +71,7 @@ def income_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two mostly unanswered questions filled in, the second both by a constant and by a rule."""
-    both = stack_datasets({name: frame.drop("income") for name, frame in read_datasets(spark, data_dir).items()})
+    both = all_income_records(spark, data_dir)
     return both.select(
         "dataset",
         "record_id",
@@ -84,7 +89,7 @@ def income_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both record sets with their categories as ordinal numbers and their numbers unchanged."""
     steps = replace(records.SPARSE_DROPPED, one_hot=(), ordinal=records.CATEGORIES, scale=())
-    both = stack_datasets({name: frame.drop("income") for name, frame in read_datasets(spark, data_dir).items()})
+    both = all_income_records(spark, data_dir)
     keyed = both.selectExpr("struct(dataset, record_id) AS record_id", *records.CATEGORIES, *records.NUMBERS)
     coded = fit_encoding(spark, data_dir, steps).to_columns(keyed)
     return coded.selectExpr("record_id.*", *(f"{name} AS {name}_code" for name in records.CATEGORIES), *records.NUMBERS)

@@ -47,7 +47,7 @@ def read_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def stack_datasets(frames: Mapping[str, DataFrame]) -> DataFrame:
     """All frames in one, with each one's name in a first column `dataset`."""
     named = (frame.select(F.lit(dataset).alias("dataset"), "*") for dataset, frame in frames.items())
-    return reduce(DataFrame.unionByName, named)
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), named)
 
 
 def fit_encoding(spark: SparkSession, data_dir: str, steps: Preprocessing = SPARSE_DROPPED) -> Encoding:

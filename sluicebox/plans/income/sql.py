@@ -69,6 +69,8 @@ _BAYES = f"""{_STUDY},
         FROM marked LEFT JOIN scores USING (record_id) GROUP BY record_id, is_test, income
     )"""
 
+ALL_INCOME_RECORDS = f"WITH {_BOTH} SELECT * FROM answers"
+
 INCOME_FEATURES_JOB = f"WITH {_encoded()} SELECT * FROM encoded"
 
 INCOME_FEATURES_FILLED = f"""

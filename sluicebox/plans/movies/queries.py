@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.functions.numeric import ranking_key
+from sluicebox.operators.joins import lookup
 from sluicebox.operators.ranking import top_per_group
 from sluicebox.operators.recommend.baseline import predict_by_biases
 from sluicebox.operators.recommend.cold_start import centered_totals, genre_cover, rank_movies
 from sluicebox.operators.recommend.factorization import factorize
 from sluicebox.operators.recommend.metrics import LIST_LENGTH, measure_users
 from sluicebox.operators.recommend.neighbourhood import predict_from_movies, predict_from_users
-from sluicebox.operators.recommend.ratings import PAIR, gather_genre_flags, unseen_movies
+from sluicebox.operators.recommend.ratings import PAIR, gather_genre_flags, latest_ratings, unseen_movies
 from sluicebox.operators.recommend.similarity import approximate_user_neighbours, movie_similarities, user_neighbours
 from sluicebox.operators.recommend.tuning import (
     HOLDOUT_PARTS,
@@ -44,6 +47,13 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return split_ratings(read_current_ratings(spark, data_dir))
 
 
+def _best_candidates(spark: SparkSession, data_dir: str, predict: Callable[..., DataFrame]) -> DataFrame:
+    estimates = predict(_current(spark, data_dir), materialize(unseen_movie_candidates(spark, data_dir)))
+    order = [ranking_key("estimate").desc(), "movie_id"]
+    best = top_per_group(estimates, ["user_id"], order, LIST_LENGTH, "list_rank")
+    return best.select("user_id", "list_rank", "movie_id", "estimate")
+
+
 def ratings_combined_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of ratings with titles and centred ratings, its genre columns shown as one list."""
     return gather_genre_flags(write_combined_ratings(spark, data_dir, scratch_path(spark, "ratings")))
@@ -59,6 +69,18 @@ def recommender_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_recommenders(read_current_ratings(spark, data_dir))
 
 
+def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating row with its movie's title and genres, which are null for an unlisted movie."""
+    ratings = _ratings(spark, data_dir)
+    titled = lookup(ratings, read_table(spark, data_dir, "movies"), "movie_id", "left")
+    return titled.select(*ratings.columns, "title", "genres")
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each movie, with its time."""
+    return latest_ratings(_ratings(spark, data_dir))
+
+
 def movie_centered_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated movies, ranked by how far users rate them above their own average."""
     return rank_movies(centered_totals(_ratings(spark, data_dir)))
@@ -69,6 +91,12 @@ def cold_start_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_cover(centered_totals(_ratings(spark, data_dir)), read_table(spark, data_dir, "movies"))
 
 
+def cold_start_list_filled(spark: SparkSession, data_dir: str, length: int = 25) -> DataFrame:
+    """A longer cold-start list, topped up with the best remaining movies once the genres run out."""
+    totals = centered_totals(_ratings(spark, data_dir))
+    return genre_cover(totals, read_table(spark, data_dir, "movies"), length, fill=True)
+
+
 def unseen_movie_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie that could still be recommended to each requested user who has rated."""
     return unseen_movies(_ratings(spark, data_dir), read_table(spark, data_dir, "target_users"))
@@ -126,11 +154,12 @@ def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for each requested user, by the item-based neighbour model."""
-    candidates = materialize(unseen_movie_candidates(spark, data_dir))
-    estimates = predict_from_movies(_current(spark, data_dir), candidates)
-    order = [ranking_key("estimate").desc(), "movie_id"]
-    best = top_per_group(estimates, ["user_id"], order, LIST_LENGTH, "list_rank")
-    return best.select("user_id", "list_rank", "movie_id", "estimate")
+    return _best_candidates(spark, data_dir, predict_from_movies)
+
+
+def user_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen movies for each requested user, by the user-based neighbour model."""
+    return _best_candidates(spark, data_dir, predict_from_users)
 
 
 def mf_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,8 @@ SELECT cleaned.*, title, avg(rating) OVER (PARTITION BY user_id) AS avg_user_rat
        [coalesce(list_contains(string_split(genres, '|'), name), false)::INT FOR name IN names] AS genre_flags
 FROM cleaned LEFT JOIN movies USING (movie_id), found"""
 
+TITLED_RATINGS = "SELECT movie_ratings.*, title, genres FROM movie_ratings LEFT JOIN movies USING (movie_id)"
+
 MOVIE_CENTERED_RANKING = f"WITH {_RANKING} SELECT * FROM ranking"
 
 COLD_START_LIST = f"""

@@ -73,6 +73,8 @@ LEFT JOIN departments USING (department_id)"""
 
 ORDER_BASKETS = f"WITH {_BOUGHT} SELECT order_id, list(item ORDER BY item) AS items FROM bought GROUP BY order_id"
 
+BASKETS_CSV_RELOAD = ORDER_BASKETS
+
 CUSTOMER_DEPARTMENT_BASKETS = """
 SELECT user_id, list_sort(list_distinct(list(department) || list(order_dow::VARCHAR))) AS items,
        count(DISTINCT order_id) AS order_count

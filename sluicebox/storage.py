@@ -55,13 +55,24 @@ class Location:
             raise OSError(f"cannot create {self._path.toString()}")
 
 
-class ScratchFolder(Location):
-    """A new, uniquely named folder in the shared folder. It is removed when the application ends."""
+class NewFolder(Location):
+    """A uniquely named folder made just now. These are the only folders that the library ever deletes."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self.path = f"{shared_folder(spark)}/sluicebox-{purpose}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
+
+    def discard(self) -> None:
+        """Give the space back, once nothing reads this folder any more."""
+        self._system.delete(self._path, True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder in the shared folder that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, shared_folder(spark), f"sluicebox-{purpose}")
         self._system.deleteOnExit(self._path)
 
     def store(self, frame: DataFrame) -> DataFrame:
@@ -69,10 +80,6 @@ class ScratchFolder(Location):
         frame.write.mode("append").parquet(self.path)
         return frame.sparkSession.read.schema(frame.schema).parquet(self.path)
 
-    def discard(self) -> None:
-        """Give the space back early, once nothing reads this folder any more."""
-        self._system.delete(self._path, True)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
