@@ -90,8 +90,9 @@ def unseen_movies(ratings: DataFrame, users: DataFrame) -> DataFrame:
     shelves = block_count(movie_count, MOVIES_PER_SHELF)
     shelf = block_of(["movie_id"], shelves).alias("shelf")
     stock = movies.groupBy(shelf).agg(F.collect_list("movie_id").alias("stock"))
-    theirs = lookup(ratings, users.select("user_id"), "user_id", "left_semi").select("user_id", shelf, "movie_id")
-    visits = known_users(ratings, users).selectExpr("user_id", f"explode(sequence(0, {shelves - 1})) AS shelf")
+    known = known_users(ratings, users.select("user_id"))
+    theirs = lookup(ratings, known, "user_id", "left_semi").select("user_id", shelf, "movie_id")
+    visits = known.selectExpr("user_id", f"explode(sequence(0, {shelves - 1})) AS shelf")
     seen = theirs.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "shelf")
     tasks = block_count(users.count() * movie_count, CANDIDATES_PER_TASK, core_count(ratings.sparkSession))
     seen = seen.agg(F.collect_set("movie_id").alias("seen")).repartition(tasks, "user_id", "shelf")

@@ -68,7 +68,8 @@ def _learn_cues(tokens: DataFrame) -> DataFrame:
         for announced_class, words in ANNOUNCERS.items()
         for word in words.split()
     ]
-    observed = examples.unpivot("counts", list(_CUES), "cue", "value")
+    # The edge of a text, given as an empty neighbour, is no cue.
+    observed = examples.unpivot("counts", list(_CUES), "cue", "value").where("value != ''")
     given = small_table(tokens.sparkSession, announced, "cue STRING, value STRING, counts ARRAY<BIGINT>")
     counted = observed.unionByName(given).groupBy("cue", "value").agg(*sums)
     odds = (

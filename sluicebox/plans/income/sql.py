@@ -77,17 +77,18 @@ INCOME_FEATURES_FILLED = f"""
 WITH {_encoded([*_CATEGORIES, "gave_birth_this_year"], [*_NUMBERS, "ability_to_speak_english"])}
 SELECT * FROM encoded"""
 
-INCOME_NULL_PROFILE = f"""
-WITH {_BOTH},
-    gaps AS (
-        SELECT dataset, COLUMNS(* EXCLUDE (dataset, ability_to_speak_english)) IS NULL,
-               coalesce(isnan(ability_to_speak_english), true) AS ability_to_speak_english
-        FROM answers
-    )
-SELECT dataset, column_name, count(*) AS row_count, count(*) FILTER (is_missing) AS missing_count,
-       missing_count / row_count AS missing_share
-FROM (UNPIVOT gaps ON COLUMNS(* EXCLUDE dataset) INTO NAME column_name VALUE is_missing)
-WHERE dataset = 'labelled' OR column_name <> 'income' GROUP BY dataset, column_name"""
+INCOME_NULL_PROFILE = " UNION ALL ".join(
+    f"""
+SELECT '{dataset}' AS dataset, column_name, row_count, row_count - present AS missing_count,
+       missing_count / nullif(row_count, 0) AS missing_share
+FROM (
+    UNPIVOT (
+        SELECT count(*) AS row_count, count(COLUMNS(* EXCLUDE ability_to_speak_english)),
+               count(*) FILTER (NOT isnan(ability_to_speak_english)) AS ability_to_speak_english
+        FROM {table}
+    ) ON COLUMNS(* EXCLUDE row_count) INTO NAME column_name VALUE present)"""
+    for dataset, table in (("labelled", "income_train"), ("unlabelled", "income_test"))
+)
 
 INCOME_FILL_MISSING = f"""
 WITH {_BOTH}
