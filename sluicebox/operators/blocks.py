@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sluicebox.functions.arrays import keep_working_memory
 from sluicebox.session import core_count
 
 # A task function yields its result in pieces, each a list of columns in the order of the output schema.
@@ -42,6 +43,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def _batches(pieces: Pieces, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    keep_working_memory()
     for columns in pieces:
         yield from pa.table(columns, names=schema.names).cast(schema).to_batches()
 
@@ -128,6 +130,7 @@ def sum_over_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], np.n
     schema = "part INT, total BINARY"
 
     def add_batches(batches):
+        keep_working_memory()
         total = sum(function(batch) for batch in batches if batch.num_rows)
         if isinstance(total, np.ndarray):
             part = pa.array([TaskContext.get().partitionId()], pa.int32())

@@ -49,7 +49,7 @@ class _Cells:
         parts, splits = [sample], []
         while len(splits) < len(parts):
             part, parts[len(splits)] = parts[len(splits)], None
-            split = (LEAF, 0.0, 0)
+            split = (LEAF, np.inf, len(splits))
             if len(part) > cell_size:
                 feature = part.var(axis=0).argmax()
                 threshold = part[:, feature].mean()

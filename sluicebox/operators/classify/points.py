@@ -15,8 +15,8 @@ HAS_ALL_FEATURES = "forall(features, value -> value IS NOT NULL)"
 
 
 def with_point_id(records: DataFrame) -> DataFrame:
-    """Add `point_id`, a digest that records with equal `features` share."""
-    return records.withColumn("point_id", F.expr("md5(string(features))"))
+    """Add `point_id`, a 128-bit hash that records with equal `features` share."""
+    return records.withColumn("point_id", F.expr("hex(xxhash64(1, features)) || ':' || hex(xxhash64(2, features))"))
 
 
 def distinct_points(records: DataFrame) -> DataFrame:

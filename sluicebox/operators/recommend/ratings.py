@@ -95,5 +95,5 @@ def unseen_movies(ratings: DataFrame, users: DataFrame) -> DataFrame:
     visits = known.selectExpr("user_id", f"explode(sequence(0, {shelves - 1})) AS shelf")
     seen = theirs.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "shelf")
     tasks = block_count(users.count() * movie_count, CANDIDATES_PER_TASK, core_count(ratings.sparkSession))
-    seen = seen.agg(F.collect_set("movie_id").alias("seen")).repartition(tasks, "user_id", "shelf")
+    seen = seen.agg(F.collect_set("movie_id").alias("seen")).repartition(tasks, "user_id")
     return lookup(seen, stock, "shelf").selectExpr("user_id", "explode(array_except(stock, seen)) AS movie_id")

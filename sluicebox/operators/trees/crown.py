@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import Rows, column, matrix, row_slices
 from sluicebox.operators.blocks import Pieces, block_count, map_batches, map_blocks
-from sluicebox.operators.trees.nodes import Nodes, descend
+from sluicebox.operators.trees.nodes import LEAF, Nodes, descend
 from sluicebox.operators.trees.splitting import Bins, ForestSettings, Growth, Histogram, Splits
 
 # In a crown, a feature with more values than this is split only at this many quantiles of them.
@@ -108,7 +108,7 @@ def _best_splits(training: DataFrame, planting: Planting, growth: Growth, candid
 
 def route(frame: DataFrame, crowns: Sequence[Nodes], bundles: Sequence[np.ndarray]) -> DataFrame:
     """Each row once for every `bundle` that has a leaf which it reaches. A bundle of -1 wants no rows."""
-    if not any(crown.left.any() for crown in crowns):
+    if all((crown.feature == LEAF).all() for crown in crowns):
         listed = ", ".join(str(bundle) for bundle in np.unique(np.concatenate(bundles)) if bundle >= 0)
         return frame.selectExpr("*", f"explode(CAST(array({listed}) AS ARRAY<INT>)) AS bundle")
 

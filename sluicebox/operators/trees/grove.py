@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, matrix
+from sluicebox.functions.arrays import column, gather, matrix
 from sluicebox.functions.hashing import block_of
 from sluicebox.operators.blocks import Grid, Pieces, block_count, map_block_pairs, map_blocks
 from sluicebox.operators.classify.points import with_point_id
@@ -106,15 +106,18 @@ def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
     needed = training.select("features", "is_positive", "fold", "copies", "row_hash")
     routed = route(needed, crowns, growing).withColumnRenamed("bundle", "block")
     grown = map_blocks(routed, 1 + max(int(own.max()) for own in bundles), grow_bundle, _BRANCHES)
-    ended = [
-        (bundle, forest, stems, *(values[stems] for values in crown))
-        for forest, (crown, own, rows) in enumerate(zip(crowns, bundles, waiting))
-        for bundle in np.unique(own[(own >= 0) & (rows == 0)])
-        for stems in [np.flatnonzero((own == bundle) & (rows == 0))]
-    ]
+    ended = [row for forest, crown in enumerate(crowns) for row in _ended(forest, crown, bundles[forest], waiting[forest])]
     return Grove(crowns, bundles, grown.unionByName(small_table(spark, ended, _BRANCHES)) if ended else grown)
 
 
+def _ended(forest: int, crown: Nodes, bundles: np.ndarray, waiting: np.ndarray) -> Iterator[tuple]:
+    """Branches of a single node for the crown's leaves that have nothing left to split."""
+    is_final = (bundles >= 0) & (waiting == 0)
+    for bundle in np.unique(bundles[is_final]):
+        stems = np.flatnonzero(is_final & (bundles == bundle))
+        yield bundle, forest, stems, *Nodes(*(values[stems] for values in crown))._replace(left=np.arange(len(stems)))
+
+
 def _bundle(tops: Sequence[Growth], waiting: Sequence[np.ndarray], capacity: int, cores: int) -> list[np.ndarray]:
     """Deal the crowns' leaves, tree after tree, into equally loaded bundles that fill all cores evenly."""
     total = sum(rows.sum() for rows in waiting)
@@ -137,7 +140,7 @@ def _finish(growth: Growth, bins: Bins, codes: np.ndarray, row: np.ndarray, node
         splits, _ = histogram.best_splits(growth.per_node, growth.settings.min_samples_leaf)
         successors = growth.advance(splits, candidates, bins)
         features = candidates[splits.node, splits.candidate]
-        goes_right = codes.take(row * codes.shape[1] + features.take(node)) > (2 * splits.below + 1).take(node)
-        node = growth.places()[successors].take(2 * node + goes_right)
+        goes_right = gather(codes, row * codes.shape[1] + gather(features, node)) > gather(2 * splits.below + 1, node)
+        node = gather(growth.places()[successors], 2 * node + goes_right)
         going_on = np.flatnonzero(node >= 0)
-        row, node, weight = row.take(going_on), node.take(going_on), weight.take(going_on)
+        row, node, weight = (gather(values, going_on) for values in (row, node, weight))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from sluicebox.functions.arrays import Rows, to_lists
+from sluicebox.functions.arrays import Rows, gather, to_lists
 
 LEAF = -1
 NODE_COLUMNS = (
@@ -23,7 +23,8 @@ class Nodes(NamedTuple):
     """The nodes of some trees, roots first.
 
     A point goes to the node `left` if its `feature` is at most the `threshold`, and else to the node
-    after that. `rows` and `positives` count the training rows that reached the node.
+    after that. A leaf has an infinite threshold and leads to itself. `rows` and `positives` count the
+    training rows that reached the node.
     """
 
     tree: np.ndarray
@@ -75,13 +76,12 @@ def descend(nodes, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """The leaf that each point reaches from each root, as a matrix of roots by points."""
     reached = np.repeat(roots, len(points)).astype(np.int64)
     moving = np.flatnonzero(nodes.feature[reached] != LEAF)
-    values = points.ravel()
+    all_firsts = np.tile(np.arange(len(points)) * points.shape[1], len(roots))
     while len(moving):
-        at, firsts = reached[moving], moving % len(points) * points.shape[1]
+        at, firsts = gather(reached, moving), gather(all_firsts, moving)
         for _ in range(_LEVELS_PER_SWEEP):
-            feature = nodes.feature.take(at)
-            child = nodes.left.take(at) + (values.take(firsts + feature) > nodes.threshold.take(at))
-            at = np.where(feature == LEAF, at, child)
+            goes_right = gather(points, firsts + gather(nodes.feature, at)) > gather(nodes.threshold, at)
+            at = np.add(gather(nodes.left, at), goes_right, dtype=np.int64)
         reached[moving] = at
-        moving = moving[nodes.feature.take(at) != LEAF]
+        moving = gather(moving, np.flatnonzero(gather(nodes.feature, at) != LEAF))
     return reached.reshape(len(roots), len(points))

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 
 import numpy as np
 
-from sluicebox.functions.arrays import run_starts
+from sluicebox.functions.arrays import gather, run_starts
 from sluicebox.functions.hashing import mix, poisson_draws
 from sluicebox.operators.trees.nodes import LEAF, Nodes
 
@@ -86,7 +86,7 @@ class Histogram(NamedTuple):
         starts = np.cumsum(sizes) - sizes
         totals, firsts = np.zeros(2 * sizes.sum()), row * codes.shape[1]
         for features, cells in zip(candidates.T.copy(), 2 * starts.reshape(candidates.shape).T.copy()):
-            np.add.at(totals, cells.take(node) + codes.take(firsts + features.take(node)), weight)
+            np.add.at(totals, gather(cells, node) + gather(codes, firsts + gather(features, node)), weight)
         rows = totals[::2] + totals[1::2]
         used = np.flatnonzero(rows)
         slot = np.repeat(np.arange(len(sizes)), sizes)[used]
@@ -142,12 +142,13 @@ class Growth:
 
     def __init__(self, settings: ForestSettings, dimension: int, roots: np.ndarray):
         self.settings, self.state, self.open = settings, roots.copy(), np.arange(len(roots))
+        self.state["left"] = self.open
         self._dimension, self.per_node = dimension, settings.features_per_split(dimension)
 
     @staticmethod
     def roots(settings: ForestSettings) -> np.ndarray:
         state = np.zeros(settings.n_estimators, NODE_STATE)
-        state["tree"], state["feature"] = np.arange(len(state)), LEAF
+        state["tree"], state["feature"], state["threshold"] = np.arange(len(state)), LEAF, np.inf
         state["key"] = settings.root_keys(state["tree"])
         return state
 
@@ -164,27 +165,34 @@ class Growth:
         """Apply one split per open node. Returns the nodes that its left and its right rows are at now."""
         state, here = self.state, self.open
         state["rows"][here], state["positives"][here] = splits.rows, splits.positives
+        state["draws"][here] += self.per_node
         allowed = self.settings.may_split(state["depth"][here], splits.rows, splits.positives)
+        retrying = here[allowed & ~splits.varies & (state["draws"][here] < self._dimension)]
+
         chosen = np.flatnonzero(splits.found & allowed)
         parents, features = here[chosen], candidates[chosen, splits.candidate[chosen]]
-        state["feature"][parents] = features
+        children = self._children(parents, splits.left_rows[chosen], splits.left_positives[chosen])
+        state["feature"][parents], state["left"][parents] = features, children["left"][:, 0]
         state["threshold"][parents] = bins.between(features, splits.below[chosen], splits.above[chosen])
-        state["left"][parents] = len(state) + 2 * np.arange(len(parents))
-        state["draws"][here] += self.per_node
-        retrying = here[allowed & ~splits.varies & (state["draws"][here] < self._dimension)]
 
-        children = np.zeros((len(parents), 2), NODE_STATE)
-        children["tree"], children["feature"] = state["tree"][parents, None], LEAF
-        children["key"], children["depth"] = mix(state["key"][parents, None], np.arange(2)), state["depth"][parents, None] + 1
-        for name, left in (("rows", splits.left_rows[chosen]), ("positives", splits.left_positives[chosen])):
-            children[name] = np.column_stack([left, state[name][parents] - left])
         growing = self.settings.may_split(children["depth"], children["rows"], children["positives"])
         self.state = np.concatenate([state.view(np.uint8), children.ravel().view(np.uint8)]).view(NODE_STATE)
-        self.open = np.concatenate([retrying, len(state) + np.flatnonzero(growing)])
+        self.open = np.concatenate([retrying, children["left"][growing]])
         successors = np.column_stack([here, here])
-        successors[chosen] = state["left"][parents, None] + np.arange(2)
+        successors[chosen] = children["left"]
         return successors
 
+    def _children(self, parents: np.ndarray, left_rows: np.ndarray, left_positives: np.ndarray) -> np.ndarray:
+        """Two new leaves for each parent."""
+        above, children = self.state[parents, None], np.zeros((len(parents), 2), NODE_STATE)
+        children["feature"], children["threshold"] = LEAF, np.inf
+        children["left"] = len(self.state) + np.arange(children.size).reshape(children.shape)
+        children["tree"], children["depth"] = above["tree"], above["depth"] + 1
+        children["key"] = mix(above["key"], np.arange(2))
+        for name, left in (("rows", left_rows), ("positives", left_positives)):
+            children[name] = np.column_stack([left, above[name][:, 0] - left])
+        return children
+
     def places(self) -> np.ndarray:
         """Each node's place in `open`, or -1."""
         places = np.full(len(self.state), -1)
