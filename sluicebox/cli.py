@@ -51,7 +51,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    write_table(QUERIES[options.name](spark, options.data), options.output)
+    write_table(QUERIES[options.name](spark, options.data), f"{options.output}/{options.name}")
 
 
 def _baskets(spark: SparkSession, options: Namespace) -> None:

@@ -46,6 +46,11 @@ def matrix(rows: Rows, name: str) -> np.ndarray:
     return values.reshape(rows.num_rows, len(values) // max(rows.num_rows, 1))
 
 
+def list_places(rows: Rows, name: str, known: pa.Array) -> np.ndarray:
+    """The place in `known` of each element of `flattened`, or -1."""
+    return pc.index_in(pc.list_flatten(rows[name]), known).fill_null(-1).to_numpy()
+
+
 def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListArray:
     """A list column from the rows of a matrix, or from a flat array cut into `lengths`."""
     if lengths is None:

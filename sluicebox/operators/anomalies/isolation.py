@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, matrix, run_starts
+from sluicebox.functions.arrays import column, list_places, matrix, run_starts
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.operators.blocks import Pieces, map_batches, map_blocks
 from sluicebox.operators.clustering.vectors import Space
@@ -100,7 +100,7 @@ def isolation_scores(bags: DataFrame, key: str, forest: DataFrame) -> DataFrame:
     """Each row's `mean_path` over the trees and its `score`, which nears 1 the sooner it is isolated."""
     trees = forest.toArrow().sort_by("tree")
     space, thresholds, paths = _term_space(trees), matrix(trees, "thresholds"), matrix(trees, "paths")
-    axes = pc.index_in(pc.list_flatten(trees["terms"]), space.terms).fill_null(0).to_numpy()
+    axes = list_places(trees, "terms", space.terms)
     usual = expected_depth(pc.max(trees["sample_size"]).as_py() or 0)
     height = paths.shape[1].bit_length() - 1 if space.dimension else 0
     each_tree = np.arange(len(paths))

@@ -20,11 +20,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, list_owners, row_slices
+from sluicebox.functions.arrays import Rows, column, list_lengths, list_owners, list_places, row_slices
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.numeric import exact_share
-from sluicebox.operators.blocks import Pieces, map_batches
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.blocks import Blocked, Pieces, map_against, map_batches
 from sluicebox.storage import cached, materialize
 
 # Most itemsets that are held outside Spark, counting those found and those about to be counted.
@@ -32,6 +31,9 @@ CANDIDATE_LIMIT = 1_000_000
 # Candidates of several sizes share one pass as long as they are no more than this.
 SHARED_PASS_LIMIT = 20_000
 _BITMAP_BITS = 1 << 24
+# What a task takes when given sets or rules are tried on baskets.
+SETS_PER_BLOCK = 100_000
+BASKETS_PER_BLOCK = 200_000
 
 # A sample of this share keeps a support s within 10 * sqrt(s / N) by over six standard errors.
 SAMPLE_SHARE = 0.3
@@ -79,24 +81,22 @@ def sample_for_estimates(lines: DataFrame, key: str, seed: int) -> DataFrame:
     return lines if wanted >= baskets else lines.where(uniform_draw([key], seed) < wanted / baskets)
 
 
-def match_baskets(baskets: DataFrame, sets: DataFrame, set_column: str, itemsets: Itemsets) -> DataFrame:
-    """Join each basket to the rows of `sets` whose non-empty `set_column` it holds in full.
-
-    A set is only tried on the baskets with its rarest item, going by the counts in `itemsets`.
-    """
-    singles = itemsets.table.where("size(items) = 1").selectExpr("items[0] AS anchor", "basket_count AS _n")
-    members = lookup(sets.withColumn("anchor", F.explode(set_column)), singles, "anchor")
-    anchored = members.groupBy(*sets.columns).agg(F.expr("min(struct(_n, anchor)).anchor AS anchor"))
-    tried = lookup(baskets.withColumn("anchor", F.explode("items")), anchored, "anchor")
-    return tried.where(f"forall({set_column}, item -> array_contains(items, item))").drop("anchor")
+def recount(itemsets: Itemsets, baskets: DataFrame, key: str) -> Itemsets:
+    """How often the mined sets occur in other baskets, which are told apart by `key`."""
 
+    def count(rows: Rows, sets: pa.Table) -> Pieces:
+        known = pc.unique(pc.list_flatten(sets["items"]))
+        coded, counts = coded_sets(sets, "items", known), np.zeros(sets.num_rows, np.int64)
+        for part in row_slices(rows.num_rows, len(known)):
+            holds = item_matrix(rows[part], known)
+            counts += [np.count_nonzero(holds[codes].all(axis=0)) for codes in coded]
+        yield [sets["items"], counts]
 
-def recount(itemsets: Itemsets, baskets: DataFrame) -> Itemsets:
-    """How often the mined sets occur in other baskets. Sets that never do have no row."""
-    with cached(baskets.select("items")) as item_lists:
-        total = item_lists.count()
-        held = match_baskets(item_lists, itemsets.table.selectExpr("items AS itemset"), "itemset", itemsets)
-        return Itemsets(materialize(held.groupBy("itemset").count().toDF("items", "basket_count")), total)
+    with cached(baskets.select(key, "items")) as others:
+        sides = Blocked(others, key, BASKETS_PER_BLOCK), Blocked(itemsets.table, "items", SETS_PER_BLOCK)
+        partial, _ = map_against(*sides, count, "items ARRAY<STRING>, basket_count BIGINT")
+        summed = partial.groupBy("items").agg(F.sum("basket_count").alias("basket_count"))
+        return Itemsets(materialize(summed), others.count())
 
 
 def count_pairs(baskets: DataFrame, names: Iterable[str], weight: str) -> DataFrame:
@@ -109,7 +109,7 @@ def count_pairs(baskets: DataFrame, names: Iterable[str], weight: str) -> DataFr
     def multiply(batch: pa.RecordBatch) -> Pieces:
         together = np.zeros((len(known), len(known)))
         for part in row_slices(batch.num_rows, len(known)):
-            holds = _item_matrix(batch[part], known).astype(np.float32)
+            holds = item_matrix(batch[part], known).astype(np.float32)
             together += (holds * column(batch[part], weight).astype(np.float32)) @ holds.T
         first, second = np.nonzero(np.triu(together, 1))
         yield [known.take(first), known.take(second), together[first, second]]
@@ -117,14 +117,19 @@ def count_pairs(baskets: DataFrame, names: Iterable[str], weight: str) -> DataFr
     return map_batches(baskets.select("items", weight), multiply, "first STRING, second STRING, basket_count BIGINT")
 
 
-def _item_matrix(baskets: pa.RecordBatch, known: pa.Array) -> np.ndarray:
+def item_matrix(baskets: Rows, known: pa.Array) -> np.ndarray:
     """For each known item and each basket, whether the basket holds it."""
-    codes = pc.index_in(pc.list_flatten(baskets["items"]), known).fill_null(len(known))
+    # All unknown items land in one extra row.
     holds = np.zeros((len(known) + 1, baskets.num_rows), bool)
-    holds[codes.to_numpy(), list_owners(baskets, "items")] = True
+    holds[list_places(baskets, "items", known), list_owners(baskets, "items")] = True
     return holds[:-1]
 
 
+def coded_sets(sets: pa.Table, name: str, known: pa.Array) -> list[np.ndarray]:
+    """Each set of the column `name` as its rows in `item_matrix`."""
+    return np.split(list_places(sets, name, known), np.cumsum(list_lengths(sets, name))[:-1])
+
+
 def _mine_by_counting(item_lists: DataFrame, min_count: int, max_size: int | None) -> DataFrame | None:
     """The frequent sets, or None once they and their candidates outgrow the limit."""
     item_counts = item_lists.select(F.explode("items").alias("item")).groupBy("item").count()
@@ -174,7 +179,7 @@ def _bitmaps(item_lists: DataFrame, names: list[str]) -> DataFrame:
 
     def pack(batch: pa.RecordBatch) -> Pieces:
         for first in range(0, batch.num_rows, step):
-            bits = np.packbits(_item_matrix(batch[first : first + step], known), axis=1)
+            bits = np.packbits(item_matrix(batch[first : first + step], known), axis=1)
             yield [[np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8))).tobytes()]]
 
     return map_batches(item_lists, pack, "bitmap BINARY")

@@ -6,14 +6,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.arrays import Rows, column, row_slices, top_columns
 from sluicebox.functions.numeric import ranking_key
-from sluicebox.operators.baskets.itemsets import Itemsets, match_baskets
+from sluicebox.operators.baskets.itemsets import BASKETS_PER_BLOCK, SETS_PER_BLOCK, Itemsets, coded_sets, item_matrix
+from sluicebox.operators.blocks import Blocked, Pieces, map_against
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.ranking import top_per_group
 from sluicebox.sources.tables import small_table
+from sluicebox.storage import materialize
 
 THRESHOLDS = ["min_support", "min_confidence"]
 _WHOLE_SET = "sort_array(concat(antecedent, consequent))"
@@ -80,14 +86,31 @@ def count_per_threshold(rules: DataFrame, grid: ThresholdGrid) -> DataFrame:
     )
 
 
-def suggest_items(baskets: DataFrame, key: str, itemsets: Itemsets, min_confidence: float, count: int) -> DataFrame:
+def suggest_items(baskets: DataFrame, key: str, rules: DataFrame, count: int) -> DataFrame:
     """For each basket, the `count` missing items that a rule about its content predicts most surely."""
-    rules = derive_rules(itemsets, min_confidence).where("size(antecedent) > 0 AND size(consequent) = 1")
-    offers = rules.groupBy("antecedent").agg(
-        F.expr("sort_array(collect_list(struct(consequent[0] AS item, confidence))) AS offers")
+    rules = rules.where("size(antecedent) > 0 AND size(consequent) = 1")
+    rules = materialize(rules.selectExpr("antecedent", "consequent[0] AS item", "confidence"))
+
+    def suggest(rows: Rows, offers: pa.Table) -> Pieces:
+        offers = offers.sort_by("confidence")
+        known = pa.chunked_array(offers["item"].chunks + pc.list_flatten(offers["antecedent"]).chunks).unique().sort()
+        antecedents, offered = coded_sets(offers, "antecedent", known), pc.index_in(offers["item"], known).to_numpy()
+        for part in row_slices(rows.num_rows, len(known)):
+            holds = item_matrix(rows[part], known)
+            sureness = np.zeros(holds.shape)
+            for codes, item, confidence in zip(antecedents, offered, column(offers, "confidence")):
+                sureness[item, holds[codes].all(axis=0)] = confidence
+            sureness = np.ascontiguousarray(np.where(holds, 0, sureness).T)
+            best = top_columns(sureness, count)
+            basket, rank = np.nonzero(np.take_along_axis(sureness, best, axis=1))
+            items = best[basket, rank]
+            yield [rows[key][part].take(basket), rank + 1, known.take(items), sureness[basket, items]]
+
+    found, blocks = map_against(
+        Blocked(baskets.select(key, "items"), key, BASKETS_PER_BLOCK),
+        Blocked(rules, "item", SETS_PER_BLOCK),
+        suggest,
+        f"{baskets.select(key).schema.toDDL()}, item_rank INT, item STRING, confidence DOUBLE",
     )
-    applying = match_baskets(baskets, offers, "antecedent", itemsets).selectExpr(key, "items", "inline(offers)")
-    missing = applying.where("NOT array_contains(items, item)")
-    best = missing.groupBy(key, "item").agg(F.max("confidence").alias("confidence"))
-    ranked = top_per_group(best, [key], [ranking_key("confidence").desc(), "item"], count, "item_rank")
-    return ranked.select(key, "item_rank", "item", "confidence")
+    order = [ranking_key("confidence").desc(), "item"]
+    return found if blocks == 1 else top_per_group(found, [key], order, count, "item_rank")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sluicebox.functions.arrays import keep_working_memory
+from sluicebox.functions.arrays import Rows, keep_working_memory
+from sluicebox.functions.hashing import block_of
 from sluicebox.session import core_count
 
 # A task function yields its result in pieces, each a list of columns in the order of the output schema.
@@ -29,6 +31,7 @@ Pieces = Iterator[list]
 PARTITION_LIMIT = 100_000
 # No task, and not the application either, adds up more partial sums than this.
 SUM_FAN_IN = 16
+_SPREAD_PARTITIONS = 8
 
 
 def block_count(size: int, block_size: int, at_least: int = 1) -> int:
@@ -37,9 +40,12 @@ def block_count(size: int, block_size: int, at_least: int = 1) -> int:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Let a small input use all cores. An input with enough partitions is left as it is."""
-    cores = core_count(scan.sparkSession)
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    """Let an input of a few megabytes use several cores, with equal `keys` together.
+
+    Any larger input is left as it is, so its aggregations combine rows before they shuffle them.
+    """
+    partitions = min(core_count(scan.sparkSession), _SPREAD_PARTITIONS)
+    return scan.repartition(partitions, *keys) if scan.rdd.getNumPartitions() < partitions else scan
 
 
 def _batches(pieces: Pieces, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -122,6 +128,35 @@ class Grid:
         return frame.withColumn("block", line).withColumn("block", F.expr(f"explode(sequence({tiles}))"))
 
 
+class Blocked(NamedTuple):
+    """A table to be dealt into blocks of about `block_rows` rows by its `key`."""
+
+    frame: DataFrame
+    key: str
+    block_rows: int
+
+    def blocks(self) -> int:
+        return block_count(self.frame.count(), max(self.block_rows, 1))
+
+
+def map_against(
+    data: Blocked, model: Blocked, function: Callable[[Rows, pa.Table], Pieces], schema: str
+) -> tuple[DataFrame, int]:
+    """Run `function` on all rows of `data` with each block of `model`, and say how many blocks it has.
+
+    A model that is counted to fit into one block is sent to the data. A larger one meets it in a grid.
+    """
+    blocks = model.blocks()
+    if blocks == 1:
+        whole = model.frame.toArrow()
+        rows = data.frame if whole.num_rows else data.frame.limit(0)
+        return map_batches(rows, lambda batch: function(batch, whole), schema), blocks
+    grid = Grid(data.blocks(), blocks)
+    left = grid.along_row(data.frame, block_of([data.key], grid.rows))
+    right = grid.along_column(model.frame, block_of([model.key], grid.columns))
+    return map_block_pairs(left, right, grid.tiles, function, schema), blocks
+
+
 def sum_over_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """Add up the equally long float vectors that `function` makes of each batch of a non-empty frame.
 

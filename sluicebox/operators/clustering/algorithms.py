@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from sluicebox.operators.clustering.kmeans import fit_kmeans
 from sluicebox.operators.clustering.spectral import fit_spectral
 from sluicebox.operators.clustering.vectors import Vectors, label_vectors
 from sluicebox.operators.clustering.ward import fit_ward
-from sluicebox.session import run_concurrently
+from sluicebox.session import core_count, run_concurrently
 from sluicebox.storage import cached
 
 ALGORITHMS = {"kmeans": fit_kmeans, "hierarchical": fit_ward, "spectral": fit_spectral}
@@ -46,10 +47,11 @@ def cluster_vectors(vectors: Vectors, algorithms: Sequence[str], ks: Sequence[in
     unknown = [name for name in algorithms if name not in ALGORITHMS]
     if unknown:
         raise ValueError(f"unknown algorithms {unknown}; choose from {list(ALGORITHMS)}")
-    points = vectors.distinct()
-    with cached(spread(points.frame, vectors.key)) as frame:
-        points = points.with_frame(frame)
-        fits = run_concurrently(
-            frame.sparkSession, lambda name: ALGORITHMS[name](points, ks, seed), algorithms, len(ALGORITHMS)
-        )
-    return Labelled(label_vectors(vectors, fits), [(name, k) for name, fit in zip(algorithms, fits) for k in fit.ks])
+    # Every pass visits every partition, so their number follows the data and not the shuffle setting.
+    partitions = max(vectors.frame.rdd.getNumPartitions(), core_count(vectors.frame.sparkSession))
+    with cached(vectors.distinct().frame.repartition(partitions, vectors.key)) as frame:
+        points = vectors.with_frame(frame)
+        calls = [partial(ALGORITHMS[name], points, ks, seed) for name in algorithms]
+        fits = run_concurrently(frame.sparkSession, calls)
+    labelled = label_vectors(vectors.with_frame(spread(vectors.frame, vectors.key)), fits)
+    return Labelled(labelled, [(name, k) for name, fit in zip(algorithms, fits) for k in fit.ks])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import Rows, top_columns
-from sluicebox.functions.hashing import block_of
 from sluicebox.functions.numeric import ranking_key
-from sluicebox.operators.blocks import Grid, Pieces, block_count, map_batches, map_block_pairs
+from sluicebox.operators.blocks import Blocked, Pieces, map_against
 from sluicebox.operators.clustering.vectors import Space, Vectors, squared_distances
-from sluicebox.operators.joins import lookup
 from sluicebox.storage import materialize
 
-# Numbers in the centres that a task holds. Centres within one block go to every task without a shuffle.
+# Numbers in the centres that a task holds.
 CELLS_PER_BLOCK = 4_000_000
 
 
@@ -56,12 +54,12 @@ def distances_to_own_mean(vectors: Vectors) -> DataFrame:
 
     def measure(batch: Rows, means: pa.Table) -> Pieces:
         centres = space.dense(means)
-        for rows, points in space.slices(batch):
+        for rows, points in space.slices(batch.filter(pc.is_in(batch["label"], means["label"]))):
             own = centres[pc.index_in(rows["label"], means["label"]).to_numpy()]
             yield [rows[key], rows["label"], ((points - own) ** 2).sum(axis=1)]
 
     means = materialize(summarize_clusters(vectors.frame, space, ["label"]))
-    return _against_centres(vectors, means, measure, own_only=True)[0]
+    return _against_centres(vectors, means, measure)[0]
 
 
 def assign_to_nearest(vectors: Vectors, centres: DataFrame) -> DataFrame:
@@ -77,23 +75,18 @@ def assign_to_nearest(vectors: Vectors, centres: DataFrame) -> DataFrame:
             nearest = top_columns(-squared_distances(points - middle, positions - middle), 1)[:, 0]
             yield [rows[key], offered["label"].take(nearest), ((points - positions[nearest]) ** 2).sum(axis=1)]
 
-    found, blocks = _against_centres(vectors, centres, choose, own_only=False)
+    found, blocks = _against_centres(vectors, centres, choose)
     if blocks == 1:
         return found
     nearest = F.min(F.struct(ranking_key("squared_distance"), "label", "squared_distance")).alias("nearest")
     return found.groupBy(key).agg(nearest).select(key, "nearest.label", "nearest.squared_distance")
 
 
-def _against_centres(vectors: Vectors, centres: DataFrame, function, own_only: bool) -> tuple[DataFrame, int]:
-    """Run `function` on the vectors and each block of centres, or only the block with their own label."""
-    schema = f"{vectors.key_schema}, label {centres.schema['label'].dataType.simpleString()}, squared_distance DOUBLE"
-    centres, count = centres.select("label", *vectors.space.columns), centres.count()
-    blocks = block_count(count * vectors.space.dimension, CELLS_PER_BLOCK)
-    if blocks == 1:
-        offered = centres.toArrow()
-        frame = vectors.frame if count else vectors.frame.limit(0)
-        return map_batches(frame, lambda batch: function(batch, offered), schema), blocks
-    grid = Grid(block_count(vectors.frame.count() * vectors.space.dimension, CELLS_PER_BLOCK), blocks)
-    row, column = block_of([vectors.key], grid.rows), block_of(["label"], grid.columns)
-    placed = grid.at(vectors.frame, row, column) if own_only else grid.along_row(vectors.frame, row)
-    return map_block_pairs(placed, grid.along_column(centres, column), grid.tiles, function, schema), blocks
+def _against_centres(vectors: Vectors, centres: DataFrame, function: Callable) -> tuple[DataFrame, int]:
+    per_block = CELLS_PER_BLOCK // max(vectors.space.dimension, 1)
+    return map_against(
+        Blocked(vectors.frame, vectors.key, per_block),
+        Blocked(centres.select("label", *vectors.space.columns), "label", per_block),
+        function,
+        f"{vectors.key_schema}, {centres.select('label').schema.toDDL()}, squared_distance DOUBLE",
+    )

@@ -7,11 +7,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import Rows, column, flattened, list_owners, matrix, row_slices, to_lists
+from sluicebox.functions.arrays import Rows, column, flattened, list_owners, list_places, matrix, row_slices, to_lists
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.operators.blocks import Pieces, map_batches
 from sluicebox.storage import materialize
@@ -43,7 +42,7 @@ class Space:
         """The rows' vectors as a matrix. Terms outside this space are left out."""
         if self.terms is None:
             return matrix(rows, "weights")
-        axes = pc.index_in(pc.list_flatten(rows["terms"]), self.terms).fill_null(-1).to_numpy()
+        axes = list_places(rows, "terms", self.terms)
         points, inside = np.zeros((rows.num_rows, self.dimension)), axes >= 0
         points[list_owners(rows, "terms")[inside], axes[inside]] = flattened(rows, "weights")[inside]
         return points

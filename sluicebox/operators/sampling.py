@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.hashing import one_in, seeded_digest, uniform_draw
 from sluicebox.functions.numeric import exact_share
 from sluicebox.operators.ranking import number_rows
+from sluicebox.storage import cached
 
 # Each counting pass narrows the search by this many hex digits, so it returns at most 4,096 counts.
 _DIGITS_PER_PASS = 3
@@ -24,24 +25,24 @@ def exact_sample(frame: DataFrame, key: str, share: float, seed: int) -> DataFra
     Counting digests by prefix finds the last key of the sample, and the sample is then a plain
     filter. The table is never sorted.
     """
-    digest = seeded_digest([key], seed)
-    keys = frame.select(digest.alias("digest"), key)
-
-    def count_below(prefix: str) -> list[tuple[str, int]]:
-        inside = frame.where(digest.startswith(prefix)) if prefix else frame
-        longer = F.substring(digest, 1, len(prefix) + _DIGITS_PER_PASS)
-        return sorted(inside.select(key).distinct().groupBy(longer).count().collect())
-
-    counts = count_below("")
-    wanted = round(exact_share(share) * sum(count for _, count in counts))
-    if wanted == 0:
-        return frame.limit(0)
-    prefix, size, wanted = _bucket_holding(wanted, counts)
-    while size > SORTED_KEY_LIMIT and len(prefix) < _DIGEST_DIGITS:
-        prefix, size, wanted = _bucket_holding(wanted, count_below(prefix))
-    boundary = keys.where(F.col("digest").startswith(prefix)).distinct().orderBy("digest", key).limit(wanted)
-    last_digest, last_key = boundary.agg(F.max(F.struct("digest", key))).first()[0]
-    return frame.where((digest < last_digest) | ((F.col(key) <= last_key) & (digest == last_digest)))
+    ranked = F.struct(seeded_digest([key], seed).alias("digest"), F.col(key).alias("key"))
+    with cached(frame.select(key).distinct().select(ranked.alias("ranked")).select("ranked.*")) as keys:
+        counts = _prefix_counts(keys, "")
+        wanted = round(exact_share(share) * sum(count for _, count in counts))
+        if wanted == 0:
+            return frame.limit(0)
+        prefix, size, wanted = _bucket_holding(wanted, counts)
+        while size > SORTED_KEY_LIMIT and len(prefix) < _DIGEST_DIGITS:
+            prefix, size, wanted = _bucket_holding(wanted, _prefix_counts(keys, prefix))
+        boundary = keys.where(F.col("digest").startswith(prefix)).orderBy("digest", "key").limit(wanted)
+        last = boundary.agg(F.max(F.struct("digest", "key"))).first()[0]
+    return frame.where(ranked <= F.struct(F.lit(last.digest), F.lit(last.key)).cast(keys.schema))
+
+
+def _prefix_counts(keys: DataFrame, prefix: str) -> list[tuple[str, int]]:
+    """How many digests start with each continuation of `prefix`, in order."""
+    longer = F.substring("digest", 1, len(prefix) + _DIGITS_PER_PASS)
+    return sorted(keys.where(F.col("digest").startswith(prefix)).groupBy(longer).count().collect())
 
 
 def _bucket_holding(position: int, counts: list[tuple[str, int]]) -> tuple[str, int, int]:

@@ -35,7 +35,7 @@ def tag_tokens(token_lists: DataFrame, lexicon: DataFrame) -> DataFrame:
     neighbours = "arrays_zip(tokens, array_prepend(tokens, ''), slice(array_append(tokens, ''), 2, size(tokens)))"
     placed = token_lists.selectExpr(
         "doc_id",
-        f"posexplode(CAST({neighbours} AS ARRAY<STRUCT<token STRING, before STRING, after STRING>>)) AS (position, at)",
+        f"posexplode_outer(CAST({neighbours} AS ARRAY<STRUCT<token STRING, before STRING, after STRING>>)) AS (position, at)",
     )
     tokens = placed.selectExpr("doc_id", "position", "at.*", "right(at.token, 2) AS ending").dropna(subset="token")
     tokens = materialize(lookup(tokens, base_forms_by_class(lexicon), "token", "left"))

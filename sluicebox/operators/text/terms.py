@@ -62,7 +62,9 @@ def token_lists(documents: DataFrame, lexicon: DataFrame | None, rules: WordRule
 def _tokens(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules) -> DataFrame:
     """One row per `token`, with a `position` that sorts them into text order."""
     if not rules.contractions or rules.tokens != TOKEN:
-        return token_lists(documents, lexicon, rules).selectExpr("doc_id", "posexplode(tokens) AS (position, token)")
+        # The outer form keeps Spark from tokenising twice, once only to test for an empty list.
+        lists = token_lists(documents, lexicon, rules)
+        return lists.selectExpr("doc_id", "posexplode_outer(tokens) AS (position, token)").dropna(subset="token")
     # A standard token never reaches beyond its word, so the text need not be put together again.
     words = documents.select("doc_id", F.posexplode(matches(lowered("text"), WORD)).alias("place", "word"))
     parts = F.posexplode(rules.tokenize(F.coalesce("full_form", "word"))).alias("part", "token")

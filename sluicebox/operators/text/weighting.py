@@ -9,7 +9,7 @@ import math
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.hashing import uniform_draw
@@ -23,6 +23,10 @@ from sluicebox.storage import materialize
 # Estimates of document frequencies keep this many standard errors inside their tolerance.
 _SAFETY = 6
 
+_RAW_WEIGHTS = {"tfidf": "term_count * idf", "count": "double(term_count)", "binary": "1D"}
+# Squares are summed in term order, so that equal texts get bitwise equal weights.
+_UNIT_LENGTH = "aggregate(cells.raw, 0D, (sum, x) -> sum + x * x, sum -> transform(cells.raw, x -> x / sqrt(sum)))"
+
 
 @dataclass(frozen=True)
 class Vectorizer:
@@ -39,7 +43,7 @@ class Vectorizer:
     words: WordRules = WordRules()
 
     def __post_init__(self):
-        if self.analyzer not in ("word", "character") or self.weighting not in ("tfidf", "count", "binary"):
+        if self.analyzer not in ("word", "character") or self.weighting not in _RAW_WEIGHTS:
             raise ValueError(f"unknown analyzer or weighting: {self.analyzer}, {self.weighting}")
 
     @property
@@ -108,25 +112,18 @@ class TermMatrix:
         """The counts of vocabulary terms."""
         return lookup(self.counts, self.vocabulary.select("term"), "term").select(self.counts.columns)
 
-    def weights(self) -> DataFrame:
-        """`weight` for each document and vocabulary term in it. TF-IDF weights have unit length."""
+    def bags(self) -> DataFrame:
+        """One row for every document, with its sorted vocabulary `terms` and their `weights`; both may be empty."""
         cells = lookup(self.counts, self.vocabulary.select("term", "idf"), "term")
-        if self.weighting == "tfidf":
-            # Summed in term order, so that equal texts get bitwise equal weights.
-            document = Window.partitionBy("doc_id").orderBy("term")
-            document = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            raw = F.expr("term_count * idf")
-            weight = raw / F.sqrt(F.sum(raw * raw).over(document))
-        else:
-            weight = F.expr("double(term_count)" if self.weighting == "count" else "1D")
-        return cells.select("doc_id", "term", weight.alias("weight"))
+        cells = cells.selectExpr("doc_id", f"struct(term, {_RAW_WEIGHTS[self.weighting]} AS raw) AS cell")
+        by_document = cells.unionByName(self.documents, allowMissingColumns=True).groupBy("doc_id")
+        gathered = by_document.agg(F.expr("sort_array(collect_list(cell)) AS cells"))
+        weights = _UNIT_LENGTH if self.weighting == "tfidf" else "cells.raw"
+        return gathered.selectExpr("doc_id", "cells.term AS terms", f"{weights} AS weights")
 
-    def bags(self) -> DataFrame:
-        """One row for every document, with its sorted `terms` and their `weights`; both may be empty."""
-        cells = self.weights().groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(term, weight))) AS cells"))
-        return self.documents.join(cells, "doc_id", "left").selectExpr(
-            "doc_id", "coalesce(cells.term, array()) AS terms", "coalesce(cells.weight, array()) AS weights"
-        )
+    def weights(self) -> DataFrame:
+        """The bags as one row per document and `term`, with its `weight`."""
+        return self.bags().selectExpr("doc_id", "inline(arrays_zip(terms, weights)) AS (term, weight)")
 
     def index_lists(self) -> DataFrame:
         """Every document as a sparse 0/1 vector: `vocabulary_size` and the ascending `term_indexes`."""

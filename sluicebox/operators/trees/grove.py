@@ -27,11 +27,13 @@ ROWS_PER_BRANCH = 100_000
 # A task takes a bundle of branches with this many rows in all, or more if they share the same rows.
 ROWS_PER_BUNDLE = 500_000
 SHARED_ROWS_PER_BUNDLE = 4_000_000
+# What a task takes when points are run through the trees.
 POINTS_PER_TASK = 200_000
+NODES_PER_TASK = 2_000_000
 
 _BRANCHES = f"bundle INT, forest INT, stems ARRAY<INT>, {NODE_COLUMNS}"
 
-# Gets a forest's number, its nodes with one bundle grafted on, the roots above those, and some rows.
+# Gets a forest's number, its nodes with some branches grafted on, the roots above those, and some rows.
 Visitor = Callable[[int, Nodes, np.ndarray, pa.Table], Pieces]
 
 
@@ -55,40 +57,53 @@ class Grove:
     branches: DataFrame
 
     def visit(self, points: DataFrame, visitor: Visitor, schema: str, everywhere: bool = False) -> DataFrame:
-        """Call `visitor` for each bundle with the points that reach it, or with all points."""
-        crowns, count = self.crowns, 1 + max(int(own.max()) for own in self.bundles)
-        if everywhere:
-            routed = points.selectExpr("*", f"explode(sequence(0, {count - 1})) AS bundle")
+        """Call `visitor` on every part of the forests with the points that reach it, or with all points."""
+        node_count, last = self.branches.agg(F.sum(F.size("tree")), F.max("bundle")).first()
+        shards = block_count(points.count(), POINTS_PER_TASK)
+        parts = block_count(node_count, NODES_PER_TASK, math.ceil(core_count(points.sparkSession) / shards))
+        crowns, bundle_count = self.crowns, last + 1
+        parts = min(parts, bundle_count)
+        # Routing pays off only once single trees are cut into several parts.
+        if everywhere or parts <= sum(crown.tree.max() + 1 for crown in crowns):
+            routed = points.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS bundle")
         else:
-            routed = route(points, crowns, self.bundles)
-        busiest = points.count()
-        if busiest > POINTS_PER_TASK and not everywhere:
+            routed = route(points, crowns, [own * parts // bundle_count for own in self.bundles])
             busiest = routed.groupBy("bundle").count().agg(F.max("count")).first()[0]
-        grid = Grid(block_count(busiest, POINTS_PER_TASK, core_count(points.sparkSession) // count or 1), count)
+            shards = block_count(busiest or 0, POINTS_PER_TASK)
 
-        def visit_bundle(rows: pa.Table, branches: pa.Table) -> Pieces:
+        def visit_part(rows: pa.Table, branches: pa.Table) -> Pieces:
             forests = column(branches, "forest")
             for forest in np.unique(forests):
-                own = np.flatnonzero(forests == forest)
-                pieces = [(branches["stems"][index].values.to_numpy(), Nodes.from_row(branches, index)) for index in own]
+                pieces = branch_pieces(branches.filter(forests == forest))
                 roots = np.unique(crowns[forest].tree[np.concatenate([stems for stems, _ in pieces])])
                 yield from visitor(forest, crowns[forest].graft(pieces), roots, rows)
 
-        placed = grid.at(routed, block_of(["point_id"], grid.rows), F.col("bundle"))
-        return map_block_pairs(placed, grid.along_column(self.branches, F.col("bundle")), grid.tiles, visit_bundle, schema)
+        grid = Grid(shards, parts)
+        return map_block_pairs(
+            grid.at(routed, block_of(["point_id"], shards), F.col("bundle")),
+            grid.along_column(self.branches, F.expr(f"int(bigint(bundle) * {parts} DIV {bundle_count})")),
+            grid.tiles,
+            visit_part,
+            schema,
+        )
+
+
+def branch_pieces(branches: pa.Table) -> list[tuple[np.ndarray, Nodes]]:
+    """Rows of the branches table in the form that `Nodes.graft` takes."""
+    return [(stems.values.to_numpy(), Nodes.from_row(branches, row)) for row, stems in enumerate(branches["stems"])]
 
 
 def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
-    """Grow the crowns from `training_rows` now; the branches grow when their table is read."""
+    """Grow all the forests from `training_rows`: first their crowns, then all branches in one job."""
     spark, size = training.sparkSession, training.count()
+    training = training.select("features", "is_positive", "fold", "copies", "row_hash")
     if size > ROWS_PER_BRANCH:
-        bins = quantile_bins(training)
+        bins, capacity = quantile_bins(training), ROWS_PER_BUNDLE
         tops, waiting = zip(*(grow_crown(training, planting, bins, ROWS_PER_BRANCH) for planting in plantings))
     else:
         tops = [Growth(planting.settings, 1, Growth.roots(planting.settings)) for planting in plantings]
-        waiting = [np.full(len(top.state), size) for top in tops]
-    bundles = _bundle(tops, waiting, ROWS_PER_BUNDLE if size > ROWS_PER_BRANCH else SHARED_ROWS_PER_BUNDLE, core_count(spark))
-    crowns = [top.nodes() for top in tops]
+        waiting, capacity = [np.full(len(top.state), size) for top in tops], SHARED_ROWS_PER_BUNDLE
+    crowns, bundles = [top.nodes() for top in tops], _bundle(tops, waiting, capacity, core_count(spark))
     growing = [np.where(rows > 0, own, -1) for own, rows in zip(bundles, waiting)]
 
     def grow_bundle(rows: pa.Table) -> Pieces:
@@ -97,17 +112,18 @@ def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
         codes = bins.encode(points, column(rows, "is_positive"))
         for forest, (planting, top) in enumerate(zip(plantings, tops)):
             crown, is_mine = top.nodes(), growing[forest] == bundle
+            if not is_mine.any():
+                continue
             for row, leaf, weight in planting.entries(crown, rows, np.unique(crown.tree[is_mine]), is_mine):
                 stems = np.flatnonzero(np.bincount(leaf))
                 growth = Growth(planting.settings, points.shape[1], top.state[stems])
                 _finish(growth, bins, codes, row, np.searchsorted(stems, leaf), weight)
                 yield [[bundle], [forest], [stems], *growth.nodes().to_row()]
 
-    needed = training.select("features", "is_positive", "fold", "copies", "row_hash")
-    routed = route(needed, crowns, growing).withColumnRenamed("bundle", "block")
-    grown = map_blocks(routed, 1 + max(int(own.max()) for own in bundles), grow_bundle, _BRANCHES)
-    ended = [row for forest, crown in enumerate(crowns) for row in _ended(forest, crown, bundles[forest], waiting[forest])]
-    return Grove(crowns, bundles, grown.unionByName(small_table(spark, ended, _BRANCHES)) if ended else grown)
+    routed = route(training, crowns, growing).withColumnRenamed("bundle", "block")
+    branches = map_blocks(routed, 1 + max(int(own.max()) for own in bundles), grow_bundle, _BRANCHES)
+    ended = [row for forest, state in enumerate(zip(crowns, bundles, waiting)) for row in _ended(forest, *state)]
+    return Grove(crowns, bundles, materialize(branches.unionByName(small_table(spark, ended, _BRANCHES))))
 
 
 def _ended(forest: int, crown: Nodes, bundles: np.ndarray, waiting: np.ndarray) -> Iterator[tuple]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +59,7 @@ def stored_features(spark: SparkSession, data_dir: str, path: str, vectorizer: V
 
 
 def cluster_articles(bags: DataFrame, settings: ClusteringSettings) -> Labelled:
-    vectors = Vectors.of_bags(bags)
-    vectors = vectors.with_frame(spread(bags, "doc_id"))
-    return cluster_vectors(vectors, settings.algorithms, settings.cluster_counts, settings.seed)
+    return cluster_vectors(Vectors.of_bags(bags), settings.algorithms, settings.cluster_counts, settings.seed)
 
 
 def run_clustering_job(
@@ -80,17 +78,20 @@ def run_clustering_job(
     labelled = cluster_articles(bags, settings)
     is_requested = F.col("k").isin(*settings.cluster_counts)
     members = labelled.name_runs(labelled.members()).where(is_requested)
-    scores = materialize(score_runs(labelled, settings.seed).where(is_requested))
 
-    def write_outputs(algorithm: str) -> DataFrame:
-        folder, is_own = f"{output_dir}/{algorithm}", F.col("algorithm") == algorithm
-        write_table(scores.where(is_own), f"{folder}/scores")
-        write_cluster_folders(members.where(is_own).drop("algorithm"), ["k", "label"], folder)
-        labels = members.where(is_own).select("algorithm", "k", "doc_id", "label")
+    def write_scores() -> None:
+        scores = materialize(score_runs(labelled, settings.seed).where(is_requested))
+        for algorithm in settings.algorithms:
+            write_table(scores.where(F.col("algorithm") == algorithm), f"{output_dir}/{algorithm}/scores")
+
+    def write_clusters(algorithm: str) -> DataFrame:
+        folder, own = f"{output_dir}/{algorithm}", members.where(F.col("algorithm") == algorithm)
+        write_cluster_folders(own.drop("algorithm"), ["k", "label"], folder)
+        labels = own.select("algorithm", "k", "doc_id", "label")
         return write_table(labels.hint("rebalance", "k"), f"{folder}/labels", ["k"])
 
-    written = run_concurrently(spark, write_outputs, settings.algorithms, len(settings.algorithms))
-    return reduce(DataFrame.unionByName, written)
+    _, *labels = run_concurrently(spark, [write_scores, *(partial(write_clusters, name) for name in settings.algorithms)])
+    return reduce(DataFrame.unionByName, labels)
 
 
 def run_anomaly_job(

@@ -111,7 +111,7 @@ def compare_models(study: Study) -> DataFrame:
         "knn": lambda: classify_by_neighbours(study.train, study.records),
         "gaussian_nb": lambda: classify_by_bayes(study),
     }
-    predictions = run_concurrently(study.records.sparkSession, lambda train: train(), models.values(), len(models))
+    predictions = run_concurrently(study.records.sparkSession, models.values())
     return report_models(study, dict(zip(models, predictions)))
 
 
@@ -147,12 +147,14 @@ def rank_features(study: Study, forest: Forest) -> DataFrame:
 
 def explain_test_records(study: Study, forest: Forest) -> DataFrame:
     """One row per test record and feature, with the feature's `contribution` to `p_high`."""
-    cells = attribute(forest, study.test).selectExpr("*", "posexplode(features) AS (feature_index, feature_value)")
+    cells = attribute(forest, study.test).selectExpr(
+        "*", "posexplode(arrays_zip(features, coalesce(contributions, array()))) AS (feature_index, cell)"
+    )
     return cells.selectExpr(
         "record_id",
         "feature_index",
-        "feature_value",
-        "contributions[feature_index] AS contribution",
+        "cell.features AS feature_value",
+        "cell.`1` AS contribution",
         "base_value",
         "p_positive AS p_high",
     )

@@ -49,7 +49,8 @@ def read_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_combined_ratings(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Replace the table `combined`: ratings with titles, centred ratings and one column per genre."""
-    combined = combine_ratings(read_table(spark, data_dir, "movie_ratings"), read_table(spark, data_dir, "movies"))
+    ratings = spread(read_table(spark, data_dir, "movie_ratings"), *PAIR)
+    combined = combine_ratings(ratings, read_table(spark, data_dir, "movies"))
     return write_table(combined, f"{output_dir}/combined")
 
 

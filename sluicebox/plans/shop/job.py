@@ -30,7 +30,7 @@ class BasketSettings:
 
 def sample_orders(orders: DataFrame, share: float, seed: int) -> DataFrame:
     """Exactly `share` of the orders, each once even if its row was delivered twice."""
-    return exact_sample(orders, "order_id", share, seed).distinct()
+    return exact_sample(spread(orders, "order_id"), "order_id", share, seed).distinct()
 
 
 def lines_of_orders(lines: DataFrame, orders: DataFrame, order_columns: Sequence[str]) -> DataFrame:

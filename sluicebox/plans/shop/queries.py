@@ -153,7 +153,7 @@ def rules_on_unsampled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = derive_rules(itemsets, MIN_CONFIDENCE).selectExpr(
         "antecedent", "consequent", "support AS sample_support", "confidence AS sample_confidence"
     )
-    checked = measure_rules(rules, mining.recount(itemsets, baskets.join(others, "order_id", "left_semi")))
+    checked = measure_rules(rules, mining.recount(itemsets, baskets.join(others, "order_id", "left_semi"), "order_id"))
     return checked.selectExpr(
         *rules.columns, "support AS rest_support", "confidence AS rest_confidence", "lift AS rest_lift"
     )
@@ -162,5 +162,5 @@ def rules_on_unsampled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three products that each basket lacks and the rules predict."""
     baskets = materialize(order_baskets(spark, data_dir))
-    itemsets = mining.frequent_itemsets(baskets, MIN_SUPPORT)
-    return suggest_items(baskets, "order_id", itemsets, MIN_CONFIDENCE, count=3)
+    rules = derive_rules(mining.frequent_itemsets(baskets, MIN_SUPPORT), MIN_CONFIDENCE)
+    return suggest_items(baskets, "order_id", rules, count=3)

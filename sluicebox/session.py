@@ -9,9 +9,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
+CONCURRENT_CALLS = 8
+
 # Results do not depend on any of these; they only make the jobs faster and quieter.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,10 +35,8 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def run_concurrently(
-    spark: SparkSession, function: Callable[[Argument], Result], arguments: Iterable[Argument], threads: int
-) -> list[Result]:
-    """Map `function` over `arguments` from several threads, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(function), value) for value in arguments]
+def run_concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Make independent calls from several threads, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]

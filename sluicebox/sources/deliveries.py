@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def load_csv(spark: SparkSession, name: str, path: str, folder: str) -> Loaded:
 
 def load_delivery(spark: SparkSession, paths: Mapping[str, str], folder: str) -> dict[str, Loaded]:
     """Load several tables side by side; `paths` maps each table's name to its CSV files."""
-    loads = run_concurrently(spark, lambda name: load_csv(spark, name, paths[name], folder), paths, len(paths))
+    loads = run_concurrently(spark, [partial(load_csv, spark, name, path, folder) for name, path in paths.items()])
     return dict(zip(paths, loads))
 
 

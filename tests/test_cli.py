@@ -29,7 +29,7 @@ def test_loaded_files_can_be_queried(spark, run, tmp_path, tmp_path_factory):
     (data / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,2,3.0,10\n1,2,1.5,20\n")
     main(["load", "movie_ratings", f"{data}/ratings.csv", "--data", str(data)])
     run("query current_ratings", str(data))
-    assert rows_of(read_stored(spark, str(tmp_path)).drop("rated_at")) == [(1, 2, 1.5)]
+    assert rows_of(read_stored(spark, f"{tmp_path}/current_ratings").drop("rated_at")) == [(1, 2, 1.5)]
 
 
 def test_baskets_writes_a_folder_of_rules_per_threshold_pair(run, tmp_path):

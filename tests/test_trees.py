@@ -7,6 +7,7 @@ import pytest
 
 from sluicebox.operators.trees.attribution import attribute
 from sluicebox.operators.trees.forest import Forest
+from sluicebox.operators.trees.grove import branch_pieces
 from sluicebox.operators.trees.nodes import LEAF, Nodes
 from sluicebox.operators.trees.search import cross_validate, settings_grid
 from sluicebox.operators.trees.splitting import ForestSettings
@@ -43,9 +44,7 @@ def forest_with_crown(records):
 
 
 def nodes_of(forest: Forest) -> Nodes:
-    branches = forest.grove.branches.toArrow()
-    pieces = [(np.array(stems), Nodes.from_row(branches, row)) for row, stems in enumerate(branches["stems"].to_pylist())]
-    return forest.grove.crowns[0].graft(pieces)
+    return forest.grove.crowns[0].graft(branch_pieces(forest.grove.branches.toArrow()))
 
 
 def chances(forest: Forest, records) -> list[float]:
@@ -100,6 +99,7 @@ def test_distributed_crowns_give_the_forest_that_single_tasks_give(spark, record
 def test_a_crown_on_coarse_bins_still_fits_the_training_rows(table, monkeypatch):
     monkeypatch.setattr("sluicebox.operators.trees.grove.ROWS_PER_BRANCH", 150)
     monkeypatch.setattr("sluicebox.operators.trees.grove.POINTS_PER_TASK", 60)
+    monkeypatch.setattr("sluicebox.operators.trees.grove.NODES_PER_TASK", 10)
     monkeypatch.setattr("sluicebox.operators.trees.crown.CROWN_BINS", 4)
     points = np.random.default_rng(7).normal(size=(300, 2))
     classes = (points.sum(axis=1) > 0).tolist()
