@@ -17,6 +17,9 @@ from sluicebox.storage import materialize
 
 # Cluster centres are dense and go to every task, which bounds the number of dimensions.
 DIMENSION_LIMIT = 100_000
+_SPARE_CANDIDATES = 200
+# Room for a point's distances to all centres of one algorithm.
+_ASSIGNING_WIDTH = 512
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,9 @@ class Vectors:
     def sample(self, size: int, seed: int) -> DataFrame:
         """A priority sample (Duffield, Lund and Thorup, 2007) of distinct vectors; see `sample_weights`."""
         ranked = self.frame.withColumn("priority", F.col("copies") / uniform_draw([self.key], seed))
-        return ranked.orderBy(F.desc("priority"), self.key).limit(size)
+        # Over twice the wanted number pass this bar, and only they travel to the final selection.
+        bar = self.frame.count() / (2 * size + _SPARE_CANDIDATES)
+        return ranked.where(F.col("priority") >= bar).orderBy(F.desc("priority"), self.key).limit(size)
 
 
 def sample_weights(sample: Rows, size: int) -> np.ndarray:
@@ -109,8 +114,6 @@ class Clustering:
 
 
 NO_CLUSTERS = Clustering((), lambda points: np.zeros((len(points), 0), int))
-# Room for a point's distances to all centres of one algorithm.
-_ASSIGNING_WIDTH = 512
 
 
 def label_vectors(vectors: Vectors, clusterings: Sequence[Clustering]) -> Vectors:

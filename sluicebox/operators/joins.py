@@ -7,47 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.storage import materialize
+from sluicebox.storage import cached, materialize
 
-# A key with this many rows would hold up the task that receives it.
-HOT_KEY_ROWS = 1_000_000
-# Any key beyond the heaviest 10,000 has under a ten-thousandth of the rows and is shuffled like the rest.
-HOT_KEY_LIMIT = 10_000
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size figure for `frame` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+# A key is hot if it has at least this many rows, and more than an average shuffle partition.
+HOT_KEY_ROWS = 10_000
+# Keys are counted on a sample in which the smallest hot key has about this many rows.
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `facts`, whose keys may be skewed, to a `table` with one or a few rows per key.
+    """Join `facts`, whose keys may be skewed, to a `table` with one row per key.
 
-    A table within the broadcast threshold is broadcast; if its plan does not show that, it is written
-    out and measured. A larger one is joined by shuffle, except that the facts of hot keys stay where
-    they are and meet only those keys' rows. `how` is inner, left, left_semi or left_anti.
+    A table within `spark.sql.autoBroadcastJoinThreshold` is broadcast; if its plan does not show
+    that, it is written out and measured. A larger one is joined by shuffle, except that the facts of
+    hot keys stay where they are and meet only those keys' rows. `how` is inner, left, left_semi or
+    left_anti.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not fits_broadcast(table):
-        table = materialize(table)
-        if not fits_broadcast(table):
+    if not _fits_broadcast(table):
+        table = table if _is_plain_scan(table) else materialize(table)
+        if not _fits_broadcast(table):
             return _join_hot_keys_apart(facts, table, keys, how)
     return facts.join(F.broadcast(table), keys, how)
 
 
+def _fits_broadcast(frame: DataFrame) -> bool:
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _is_plain_scan(frame: DataFrame) -> bool:
+    """Whether the frame only reads stored rows, whose size Spark knows already."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def _join_hot_keys_apart(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    heaviest = facts.groupBy(*keys).count().where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
-    hot = materialize(heaviest.limit(HOT_KEY_LIMIT).select([F.col(key).alias(f"hot_{key}") for key in keys]))
+    hot = _hot_keys(facts, keys)
     if hot.isEmpty():
         return facts.join(table, keys, how)
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot.toDF(*(f"hot_{key}" for key in keys)))
     is_hot = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in keys]
-    hot_rows = materialize(table.join(hot, is_hot, "left_semi"))
-    if hot_rows.count() <= HOT_KEY_LIMIT:
-        hot_rows = F.broadcast(hot_rows)
+    hot_rows = F.broadcast(materialize(table.join(hot, is_hot, "left_semi")))
     heavy = facts.join(hot, is_hot, "left_semi").join(hot_rows, keys, how)
-    return heavy.unionByName(facts.join(hot, is_hot, "left_anti").join(table, keys, how))
+    light = facts.join(hot, is_hot, "left_anti").join(table, keys, how)
+    return heavy.unionByName(light)
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that would overload a task. There cannot be more of them than shuffle partitions."""
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    with cached(facts.select(keys).sample(share, seed=0).groupBy(keys).count()) as counts:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        is_hot = F.col("count") >= max(share * HOT_KEY_ROWS, total / partitions)
+        return materialize(counts.where(is_hot).select(keys))
 
 
 def fill_template(template: DataFrame, values: DataFrame, key: str) -> DataFrame:

@@ -52,7 +52,11 @@ def table(spark):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Treat every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Treat every table as too large to broadcast, with partitions so small that common keys overflow them."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -132,11 +132,11 @@ def test_the_search_scores_each_setting_as_if_it_were_grown_alone(records):
     candidates = settings_grid(replace(SMALL_FOREST, bootstrap=False), options)
     accuracies = cross_validate(folded, candidates, folds=2)
     for candidate in (candidates[0], candidates[3], candidates[6]):
-        right = [
-            (np.array(chances(Forest.fit(folded.where(f"fold != {fold}"), candidate), records)) >= 0.5) == CLASSES
-            for fold in range(2)
-        ]
-        assert accuracies[candidate] == pytest.approx((right[0][::2].mean() + right[1][1::2].mean()) / 2)
+        shares = []
+        for fold in range(2):
+            alone = Forest.fit(folded.where(f"fold != {fold}"), replace(candidate, seed=candidate.seed + fold))
+            shares.append(((np.array(chances(alone, records)) >= 0.5) == CLASSES)[fold::2].mean())
+        assert accuracies[candidate] == pytest.approx(np.mean(shares))
 
 
 def test_on_held_out_incomes_the_forest_beats_the_other_models(spark, medium_dir):
