@@ -97,3 +97,40 @@ def top_columns(scores: np.ndarray, count: int) -> np.ndarray:
         keys.partition(count, axis=1)
         keys = keys[:, :count]
     return np.sort(keys, axis=1)[:, :count] & ((1 << bits) - 1)
+
+
+def distinct_columns(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a boolean matrix, and each column's place among them.
+
+    A column's flags and its number are packed into one integer, so that a plain sort groups them.
+    """
+    columns, bits = np.arange(flags.shape[1]), flags.shape[1].bit_length()
+    bit_values = np.uint8(1) << np.arange(8, dtype=np.uint8)[:, None]
+    eights = (flags[first : first + 8].view(np.uint8) for first in range(0, len(flags), 8))
+    packed = [np.add.reduce(eight * bit_values[: len(eight)], dtype=np.uint8) for eight in eights]
+    places, bytes_per_sort = np.zeros(len(columns), np.int64), (63 - 2 * bits) // 8
+    for first in range(0, len(packed), bytes_per_sort):
+        keys = places
+        for byte in packed[first : first + bytes_per_sort]:
+            keys = (keys << 8) | byte
+        keys = np.sort((keys << bits) | columns)
+        codes, ordered = keys >> bits, keys & ((1 << bits) - 1)
+        is_new = np.concatenate(([True], codes[1:] != codes[:-1]))
+        places[ordered] = np.cumsum(is_new) - 1
+    return flags.take(ordered[is_new], axis=1, mode="wrap"), places
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances from each point to each centre, as one matrix product."""
+    distances = points @ (-2 * centres.T)
+    distances += np.einsum("ij,ij->i", centres, centres)
+    distances += np.einsum("ij,ij->i", points, points)[:, None]
+    return np.maximum(distances, 0, out=distances)
+
+
+def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in the sorted array, and whether it is there at all."""
+    places = np.searchsorted(ordered, wanted)
+    found = places < len(ordered)
+    found[found] = ordered[places[found]] == wanted[found]
+    return places, found

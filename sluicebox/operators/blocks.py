@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,6 +107,11 @@ class Grid:
     rows: int
     columns: int
 
+    @classmethod
+    def for_cluster(cls, spark: SparkSession, rows: int, columns: int) -> Grid:
+        """A grid of at least this size, with more rows if some cores would otherwise get no tile."""
+        return cls(max(rows, math.ceil(core_count(spark) / columns)), columns)
+
     @property
     def tiles(self) -> int:
         return self.rows * self.columns

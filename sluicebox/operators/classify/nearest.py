@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, matrix, row_slices, top_columns
+from sluicebox.functions.arrays import column, matrix, row_slices, squared_distances, top_columns
 from sluicebox.functions.hashing import block_of, uniform_draw
 from sluicebox.functions.numeric import RANKING_DECIMALS, ranking_key
 from sluicebox.operators.blocks import Pieces, block_count, map_batches, map_block_pairs
 from sluicebox.operators.classify.points import attach, distinct_points, with_point_id
-from sluicebox.operators.clustering.vectors import squared_distances
 from sluicebox.operators.ranking import top_per_group
 from sluicebox.operators.trees.nodes import LEAF, descend
 from sluicebox.storage import materialize

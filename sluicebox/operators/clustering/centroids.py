@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import Rows, top_columns
+from sluicebox.functions.arrays import Rows, squared_distances, top_columns
 from sluicebox.functions.numeric import ranking_key
 from sluicebox.operators.blocks import Blocked, Pieces, map_against
-from sluicebox.operators.clustering.vectors import Space, Vectors, squared_distances
+from sluicebox.operators.clustering.vectors import Space, Vectors
 from sluicebox.storage import materialize
 
 # Numbers in the centres that a task holds.

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column
+from sluicebox.functions.arrays import column, squared_distances
 from sluicebox.operators.blocks import Pieces, map_blocks, sum_over_batches
-from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors, sample_weights, squared_distances
+from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors, sample_weights
 from sluicebox.session import core_count
 
 SEEDING_SAMPLE = 4_096

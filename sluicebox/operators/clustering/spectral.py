@@ -13,10 +13,10 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from sluicebox.functions.arrays import column, to_lists
+from sluicebox.functions.arrays import column, squared_distances, to_lists
 from sluicebox.operators.blocks import Pieces, map_batches, sum_over_batches
 from sluicebox.operators.clustering.kmeans import CELL_LIMIT, fit_kmeans
-from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Space, Vectors, squared_distances
+from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Space, Vectors
 from sluicebox.storage import cached
 
 LANDMARKS = 512

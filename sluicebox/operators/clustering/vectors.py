@@ -94,14 +94,6 @@ def sample_weights(sample: Rows, size: int) -> np.ndarray:
     return np.maximum(column(sample, "copies"), cutoff)
 
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances from each point to each centre, as one matrix product."""
-    distances = points @ (-2 * centres.T)
-    distances += np.einsum("ij,ij->i", centres, centres)
-    distances += np.einsum("ij,ij->i", points, points)[:, None]
-    return np.maximum(distances, 0, out=distances)
-
-
 @dataclass(frozen=True)
 class Clustering:
     """A fitted algorithm: `assign` maps a matrix of points to one column of clusters per entry of `ks`.

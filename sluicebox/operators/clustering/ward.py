@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from sluicebox.functions.arrays import squared_distances
 from sluicebox.operators.clustering.kmeans import CELL_LIMIT, cluster_sums, nearest_of_each
-from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors, squared_distances
+from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors
 
 MICRO_CLUSTERS = 1_024
 _GATHERING_PASSES = 3

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins and sums that stay balanced when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
@@ -66,6 +66,11 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
         return materialize(counts.where(is_hot).select(keys))
 
 
+def sum_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up all other columns per key, under their own names."""
+    return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in frame.columns if name not in keys))
+
+
 def fill_template(template: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """Fill the template's columns from the row of `values` with the same key.
 

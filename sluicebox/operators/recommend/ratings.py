@@ -55,17 +55,22 @@ def combine_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     The genre columns follow `COMBINED_COLUMNS` in code point order and are named after their genres.
     """
     movies = movie_genres(movies)
+    genres = _rated_genres(ratings, movies)
+    flags = F.transform(F.lit(genres).cast("array<string>"), lambda genre: F.array_contains("genres", genre))
+    details = movies.select("movie_id", "title", flags.alias("flags"))
+    cleaned = ratings.withColumn("rating", F.when(is_finite("rating"), F.col("rating")))
+    combined = lookup(center_on_user_mean(cleaned), details, "movie_id", "left")
+    indicators = [f"int(coalesce(flags[{place}], false))" for place in range(len(genres))]
+    return combined.selectExpr(*COMBINED_COLUMNS, *indicators).toDF(*distinct_names([*COMBINED_COLUMNS, *genres]))
+
+
+def _rated_genres(ratings: DataFrame, movies: DataFrame) -> list[str]:
     rated = movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_semi")
     found = rated.select(F.explode("genres").alias("genre")).distinct().orderBy("genre")
-    genres = [genre for (genre,) in found.limit(GENRE_COLUMN_LIMIT + 1).collect()]
+    genres = [row.genre for row in found.limit(GENRE_COLUMN_LIMIT + 1).collect()]
     if len(genres) > GENRE_COLUMN_LIMIT:
         raise ValueError(f"more than {GENRE_COLUMN_LIMIT} genres cannot each have a column")
-    flags = F.transform(F.lit(genres).cast("array<string>"), lambda g: F.array_contains("genres", g).cast("int"))
-    cleaned = ratings.withColumn("rating", F.when(is_finite("rating"), F.col("rating")))
-    details = movies.select("movie_id", "title", flags.alias("flags"))
-    combined = lookup(center_on_user_mean(cleaned), details, "movie_id", "left")
-    wide = combined.selectExpr(*COMBINED_COLUMNS, *(f"coalesce(flags[{place}], 0)" for place in range(len(genres))))
-    return wide.toDF(*distinct_names([*COMBINED_COLUMNS, *genres]))
+    return genres
 
 
 def gather_genre_flags(combined: DataFrame) -> DataFrame:
@@ -90,10 +95,14 @@ def unseen_movies(ratings: DataFrame, users: DataFrame) -> DataFrame:
     shelves = block_count(movie_count, MOVIES_PER_SHELF)
     shelf = block_of(["movie_id"], shelves).alias("shelf")
     stock = movies.groupBy(shelf).agg(F.collect_list("movie_id").alias("stock"))
+
     known = known_users(ratings, users.select("user_id"))
-    theirs = lookup(ratings, known, "user_id", "left_semi").select("user_id", shelf, "movie_id")
-    visits = known.selectExpr("user_id", f"explode(sequence(0, {shelves - 1})) AS shelf")
-    seen = theirs.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "shelf")
+    every_shelf = known.selectExpr("user_id", f"explode(sequence(0, {shelves - 1})) AS shelf")
+    watched = lookup(ratings, known, "user_id", "left_semi").select("user_id", shelf, "movie_id")
+    by_shelf = watched.unionByName(every_shelf, allowMissingColumns=True).groupBy("user_id", "shelf")
+    seen = by_shelf.agg(F.collect_set("movie_id").alias("seen"))
+
+    # The tasks are sized by the rows that they will unfold, not by the few that they read.
     tasks = block_count(users.count() * movie_count, CANDIDATES_PER_TASK, core_count(ratings.sparkSession))
-    seen = seen.agg(F.collect_set("movie_id").alias("seen")).repartition(tasks, "user_id")
-    return lookup(seen, stock, "shelf").selectExpr("user_id", "explode(array_except(stock, seen)) AS movie_id")
+    shelved = lookup(seen.repartition(tasks, "user_id"), stock, "shelf")
+    return shelved.selectExpr("user_id", "explode(array_except(stock, seen)) AS movie_id")

@@ -10,22 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import Rows, column, matrix, row_slices
+from sluicebox.functions.arrays import Rows, column, gather, matrix, row_slices
 from sluicebox.operators.blocks import Pieces, block_count, map_batches, map_blocks
+from sluicebox.operators.joins import sum_by
+from sluicebox.operators.trees.growth import Growth
+from sluicebox.operators.trees.histograms import Bins, Entries, Histogram, Splits
 from sluicebox.operators.trees.nodes import LEAF, Nodes, descend
-from sluicebox.operators.trees.splitting import Bins, ForestSettings, Growth, Histogram, Splits
+from sluicebox.operators.trees.settings import ForestSettings
 
 # In a crown, a feature with more values than this is split only at this many quantiles of them.
 CROWN_BINS = 256
 # Crowns go to every task.
 CROWN_NODE_LIMIT = 4_000_000
 HISTOGRAM_BINS_PER_TASK = 4_000_000
-# Trees are handled side by side in a task, as many as make this share of the working size.
-_ENTRY_WIDTH = 8
+# Working cells that one row takes up in one tree. A task handles as many trees at once as fit.
+_CELLS_PER_ENTRY = 8
 
+_HISTOGRAMS = "slot BIGINT, bin INT, rows DOUBLE, positives DOUBLE, distinct_rows DOUBLE"
 _SPLITS = (
     "node BIGINT, found BOOLEAN, varies BOOLEAN, candidate INT, below INT, above INT, rows DOUBLE, positives DOUBLE, "
-    "left_rows DOUBLE, left_positives DOUBLE, left_distinct DOUBLE, all_distinct DOUBLE"
+    "left_rows DOUBLE, left_positives DOUBLE, left_distinct DOUBLE, right_distinct DOUBLE"
 )
 
 
@@ -36,74 +40,84 @@ class Planting:
     settings: ForestSettings
     left_out: int = -1
 
-    def entries(self, crown: Nodes, rows: Rows, trees: np.ndarray, is_wanted: np.ndarray) -> Iterator[tuple]:
-        """For a few trees at a time: the drawn rows that reach a wanted leaf, those leaves, and the draws."""
-        usable = np.flatnonzero(column(rows, "fold") != self.left_out)
-        points, hashes, copies = matrix(rows, "features")[usable], column(rows, "row_hash"), column(rows, "copies")
-        for part in row_slices(len(trees), _ENTRY_WIDTH * len(usable)):
-            leaves = descend(crown, points, trees[part])
-            weights = self.settings.row_weights(trees[part], hashes[usable], copies[usable])
-            kept = np.flatnonzero(is_wanted[leaves] & (weights > 0))
-            if len(kept):
-                yield usable[kept % len(usable)], leaves.take(kept), weights.take(kept).astype(float)
+
+class Crown:
+    """The top of a forest. `waiting` has, for each node, the distinct rows that a task still has to split."""
+
+    def __init__(self, planting: Planting, distinct_rows: int):
+        self.planting = planting
+        self.growth = Growth.start(planting.settings)
+        self.waiting = np.full(planting.settings.n_estimators, distinct_rows)
+
+    def grow(self, training: DataFrame, bins: Bins, branch_rows: int) -> None:
+        """Split, one level per pass over `training`, all nodes with more than `branch_rows` distinct rows."""
+        growth = self.growth
+        while len(growth.open):
+            if len(growth.state) > CROWN_NODE_LIMIT:
+                raise ValueError("the tops of the trees are too large to share; use fewer trees or larger branches")
+            self.waiting[growth.open] = 0
+            candidates = growth.candidates(len(bins.sizes))
+            found = self._best_splits(training, candidates, bins)
+            successors = growth.advance(Splits(*(column(found, name) for name in Splits._fields)), candidates, bins)
+
+            sides = np.column_stack([column(found, "left_distinct"), column(found, "right_distinct")])
+            distinct_rows = np.bincount(successors.ravel(), sides.ravel(), len(growth.state))
+            self.waiting = np.pad(self.waiting, (0, len(growth.state) - len(self.waiting)))
+            self.waiting[growth.open] = distinct_rows[growth.open]
+            growth.open = growth.open[self.waiting[growth.open] > branch_rows]
+
+    def entries(self, rows: Rows, is_wanted: np.ndarray) -> Iterator[tuple[np.ndarray, Entries]]:
+        """For a few trees at a time: the wanted leaves that drawn rows reach, and those rows by place in that list."""
+        nodes = self.growth.nodes()
+        trees = np.unique(nodes.tree[is_wanted])
+        usable = np.flatnonzero(column(rows, "fold") != self.planting.left_out)
+        points = matrix(rows, "features")[usable]
+        hashes, copies = column(rows, "row_hash")[usable], column(rows, "copies")[usable]
+        for part in row_slices(len(trees), _CELLS_PER_ENTRY * len(usable)):
+            reached = descend(nodes, points, trees[part])
+            weights = self.planting.settings.row_weights(trees[part], hashes, copies)
+            kept = np.flatnonzero(is_wanted[reached] & (weights > 0))
+            is_reached = np.bincount(gather(reached, kept)) > 0
+            if is_reached.any():
+                place = gather(np.cumsum(is_reached) - 1, gather(reached, kept))
+                weight = gather(weights, kept).astype(float)
+                yield np.flatnonzero(is_reached), Entries(gather(usable, kept % len(usable)), place, weight)
+
+    def _best_splits(self, training: DataFrame, candidates: np.ndarray, bins: Bins) -> pa.Table:
+        """Tasks count their rows into histograms, Spark adds those up, and only the winners return."""
+        places, per_node = self.growth.places(), candidates.shape[1]
+        min_leaf = self.planting.settings.min_samples_leaf
+
+        def count(batch: pa.RecordBatch) -> Pieces:
+            codes = bins.encode(matrix(batch, "features"), column(batch, "is_positive"))
+            for leaves, entries in self.entries(batch, places >= 0):
+                drawn = Histogram.of(entries, candidates[places[leaves]], codes, bins)
+                once_each = entries._replace(weight=np.ones(len(entries.row)))
+                distinct = Histogram.of(once_each, candidates[places[leaves]], codes, bins)
+                leaf, candidate = np.divmod(drawn.slot, per_node)
+                slot = places[leaves[leaf]] * per_node + candidate
+                yield [slot, drawn.bin, drawn.rows, drawn.positives, distinct.rows]
+
+        def choose(cells: pa.Table) -> Pieces:
+            cells = cells.sort_by([("slot", "ascending"), ("bin", "ascending")])
+            histogram = Histogram(*(column(cells, name) for name in Histogram._fields))
+            splits, best = histogram.best_splits(per_node, min_leaf)
+            left, both = histogram.running(column(cells, "distinct_rows"))
+            yield [*splits, left[best], both[best] - left[best]]
+
+        summed = sum_by(map_batches(training, count, _HISTOGRAMS), ["slot", "bin"])
+        blocks = block_count(bins.sizes[candidates].sum(), HISTOGRAM_BINS_PER_TASK)
+        by_node = summed.selectExpr("*", f"int((slot DIV {per_node}) % {blocks}) AS block")
+        return map_blocks(by_node, blocks, choose, _SPLITS).toArrow().sort_by("node")
 
 
 def quantile_bins(training: DataFrame) -> Bins:
     """Bins over each feature's distinct values in the whole table."""
-    values = training.selectExpr("posexplode(features) AS (feature, value)").distinct().groupBy("feature")
+    values = training.selectExpr("posexplode(features) AS (feature, value)").distinct()
     quantiles = ", ".join(f"{step / CROWN_BINS}D" for step in range(CROWN_BINS + 1))
-    found = sorted(values.agg(F.expr(f"percentile_approx(value, array({quantiles}))"), F.count("*")).collect())
-    return Bins([np.unique(edges) for _, edges, _ in found], [len(set(edges)) == count for _, edges, count in found])
-
-
-def grow_crown(training: DataFrame, planting: Planting, bins: Bins, branch_rows: int) -> tuple[Growth, np.ndarray]:
-    """Split all nodes with more than `branch_rows` distinct rows.
-
-    Also returns, for each node, the distinct rows that a task still has to split, or 0.
-    """
-    growth = Growth(planting.settings, len(bins.sizes), Growth.roots(planting.settings))
-    waiting = np.zeros(0)
-    while len(growth.open):
-        if len(growth.state) > CROWN_NODE_LIMIT:
-            raise ValueError("the tops of the trees are too large to share; use fewer trees or larger branches")
-        candidates = growth.candidates()
-        found = _best_splits(training, planting, growth, candidates, bins)
-        successors = growth.advance(Splits(*(column(found, name) for name in Splits._fields)), candidates, bins)
-        left, both = column(found, "left_distinct"), column(found, "all_distinct")
-        distinct = np.bincount(successors.ravel(), np.column_stack([left, both - left]).ravel(), len(growth.state))
-        is_small = distinct[growth.open] <= branch_rows
-        waiting = np.pad(waiting, (0, len(growth.state) - len(waiting)))
-        waiting[growth.open[is_small]] = distinct[growth.open[is_small]]
-        growth.open = growth.open[~is_small]
-    return growth, waiting
-
-
-def _best_splits(training: DataFrame, planting: Planting, growth: Growth, candidates: np.ndarray, bins: Bins) -> pa.Table:
-    """One pass: tasks count their rows into histograms, Spark adds those up, and only the winners return."""
-    crown, places, per_node = growth.nodes(), growth.places(), growth.per_node
-    trees = np.unique(crown.tree[growth.open])
-
-    def count(batch: pa.RecordBatch) -> Pieces:
-        codes = bins.encode(matrix(batch, "features"), column(batch, "is_positive"))
-        for row, leaf, weight in planting.entries(crown, batch, trees, places >= 0):
-            present, node = np.unique(places[leaf], return_inverse=True)
-            drawn, distinct = (
-                Histogram.count(bins, codes, candidates[present], row, node, each) for each in (weight, np.ones(len(row)))
-            )
-            slot = present[drawn.slot // per_node] * per_node + drawn.slot % per_node
-            yield [slot, drawn.bin, drawn.rows, drawn.positives, distinct.rows]
-
-    def choose(cells: pa.Table) -> Pieces:
-        cells = cells.sort_by([("slot", "ascending"), ("bin", "ascending")])
-        histogram = Histogram(*(column(cells, name) for name in Histogram._fields))
-        splits, best = histogram.best_splits(per_node, planting.settings.min_samples_leaf)
-        yield [*splits, *(sums[best] for sums in histogram.running(column(cells, "distinct_rows")))]
-
-    partial = map_batches(training, count, "slot BIGINT, bin INT, rows DOUBLE, positives DOUBLE, distinct_rows DOUBLE")
-    summed = partial.groupBy("slot", "bin").agg(*(F.sum(name).alias(name) for name in partial.columns[2:]))
-    blocks = block_count(bins.sizes[candidates].sum(), HISTOGRAM_BINS_PER_TASK)
-    dealt = summed.selectExpr("*", f"int((slot DIV {per_node}) % {blocks}) AS block")
-    return map_blocks(dealt, blocks, choose, _SPLITS).toArrow().sort_by("node")
+    edges = F.expr(f"array_distinct(percentile_approx(value, array({quantiles}))) AS edges")
+    found = sorted(values.groupBy("feature").agg(edges, F.count("*").alias("values")).collect())
+    return Bins([np.array(row.edges) for row in found], [len(row.edges) == row.values for row in found])
 
 
 def route(frame: DataFrame, crowns: Sequence[Nodes], bundles: Sequence[np.ndarray]) -> DataFrame:
@@ -111,13 +125,14 @@ def route(frame: DataFrame, crowns: Sequence[Nodes], bundles: Sequence[np.ndarra
     if all((crown.feature == LEAF).all() for crown in crowns):
         listed = ", ".join(str(bundle) for bundle in np.unique(np.concatenate(bundles)) if bundle >= 0)
         return frame.selectExpr("*", f"explode(CAST(array({listed}) AS ARRAY<INT>)) AS bundle")
+    tree_count = sum(len(crown.roots()) for crown in crowns)
 
     def send(batch: pa.RecordBatch) -> Pieces:
-        roots = [np.arange(crown.tree.max() + 1) for crown in crowns]
-        for part in row_slices(batch.num_rows, _ENTRY_WIDTH * sum(map(len, roots))):
+        for part in row_slices(batch.num_rows, _CELLS_PER_ENTRY * tree_count):
             points = matrix(batch[part], "features")
-            reached = np.vstack([own[descend(crown, points, top)] for crown, own, top in zip(crowns, bundles, roots)])
-            stops = np.unique((reached.astype(np.int64) * len(points) + np.arange(len(points)))[reached >= 0])
-            yield [*batch[part].take(stops % len(points)).columns, stops // len(points)]
+            reached = np.vstack([own[descend(crown, points, crown.roots())] for crown, own in zip(crowns, bundles)])
+            visits = reached.astype(np.int64) * len(points) + np.arange(len(points))
+            bundle, row = np.divmod(np.unique(visits[reached >= 0]), len(points))
+            yield [*batch[part].take(row).columns, bundle]
 
     return map_batches(frame, send, f"{frame.schema.toDDL()}, bundle INT")

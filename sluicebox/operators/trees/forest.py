@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,36 +16,40 @@ from sluicebox.operators.joins import lookup
 from sluicebox.operators.trees.crown import Planting
 from sluicebox.operators.trees.grove import Grove, plant, training_rows
 from sluicebox.operators.trees.nodes import NODE_COLUMNS, Nodes, descend
-from sluicebox.operators.trees.splitting import ForestSettings
+from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.sources.tables import read_stored, small_table, write_table
 from sluicebox.storage import materialize
 
 # Leaf shares are added as whole multiples of one over this, so their sum is the same in any order.
 VOTE_UNITS = 2**44
+# Working cells that one point takes up in one tree.
+_CELLS_PER_VISIT = 16
 
 
 def leaf_votes(shares: np.ndarray, nodes: Nodes) -> np.ndarray:
     """For each node, a full vote if it has rows, followed by its columns of `shares` as votes."""
-    return np.rint(np.column_stack([np.ones(len(shares)), shares]) * VOTE_UNITS).astype(np.int64) * (nodes.rows[:, None] > 0)
+    votes = np.rint(np.column_stack([np.ones(len(shares)), shares]) * VOTE_UNITS).astype(np.int64)
+    return votes * (nodes.rows[:, None] > 0)
 
 
 def add_votes(nodes: Nodes, votes: np.ndarray, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """For each point, the sum of the `votes` of the leaves that it reaches from the roots."""
     totals = np.zeros((len(points), votes.shape[1]), np.int64)
-    for part in row_slices(len(roots), 16 * len(points)):
+    for part in row_slices(len(roots), _CELLS_PER_VISIT * len(points)):
         totals += votes.take(descend(nodes, points, roots[part]), axis=0).sum(axis=0)
     return totals
 
 
 @dataclass(frozen=True)
 class Forest:
+    """The one forest in `grove`. Its branches stay a table, so its size is not bounded by any process."""
+
     grove: Grove
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings) -> Forest:
         """Learn from `features` without nulls and the boolean `is_positive`."""
-        grove = plant(training_rows(train.select("features", "is_positive")), [Planting(settings)])
-        return cls(replace(grove, branches=materialize(grove.branches)))
+        return cls(plant(training_rows(train.select("features", "is_positive")), [Planting(settings)]))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add `p_positive`, the trees' mean share of positive rows in the record's leaf; null if a feature is."""
@@ -92,4 +96,5 @@ class Forest:
         return cls(Grove([Nodes.from_row(crown, 0)], [bundles], read_stored(spark, f"{folder}/branches")))
 
     def _crown_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, [(self.grove.bundles[0], *self.grove.crowns[0])], f"bundle ARRAY<INT>, {NODE_COLUMNS}")
+        row = (self.grove.bundles[0], *self.grove.crowns[0])
+        return small_table(spark, [row], f"bundle ARRAY<BIGINT>, {NODE_COLUMNS}")

@@ -5,27 +5,29 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, gather, matrix
+from sluicebox.functions.arrays import column, matrix
 from sluicebox.functions.hashing import block_of
 from sluicebox.operators.blocks import Grid, Pieces, block_count, map_block_pairs, map_blocks
 from sluicebox.operators.classify.points import with_point_id
-from sluicebox.operators.trees.crown import Planting, grow_crown, quantile_bins, route
+from sluicebox.operators.trees.crown import Crown, Planting, quantile_bins, route
+from sluicebox.operators.trees.growth import Growth
+from sluicebox.operators.trees.histograms import Bins
 from sluicebox.operators.trees.nodes import LEAF, NODE_COLUMNS, Nodes
-from sluicebox.operators.trees.splitting import Bins, Growth, Histogram
-from sluicebox.session import core_count
+from sluicebox.session import core_count, run_concurrently
 from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
 
 # A node with no more distinct rows than this is finished by one task.
 ROWS_PER_BRANCH = 100_000
-# A task takes a bundle of branches with this many rows in all, or more if they share the same rows.
-ROWS_PER_BUNDLE = 500_000
+# A task grows a bundle of branches with this many rows in all, or more if they share the same rows.
+ROWS_PER_BUNDLE = 1_000_000
 SHARED_ROWS_PER_BUNDLE = 4_000_000
 # What a task takes when points are run through the trees.
 POINTS_PER_TASK = 200_000
@@ -33,18 +35,10 @@ NODES_PER_TASK = 2_000_000
 
 _BRANCHES = f"bundle INT, forest INT, stems ARRAY<INT>, {NODE_COLUMNS}"
 
-# Gets a forest's number, its nodes with some branches grafted on, the roots above those, and some rows.
+# Gets a forest's number, its crown with some branches grafted on, the roots above those, and some rows.
 Visitor = Callable[[int, Nodes, np.ndarray, pa.Table], Pieces]
 
 
-def training_rows(records: DataFrame) -> DataFrame:
-    """Each combination of `features`, `is_positive` and any `fold` once, with the number of its `copies`."""
-    records = records if "fold" in records.columns else records.withColumn("fold", F.lit(0))
-    groups = with_point_id(records).groupBy("point_id", "is_positive", "fold")
-    counted = groups.agg(F.first("features").alias("features"), F.count("*").alias("copies"))
-    return materialize(counted.selectExpr("*", "xxhash64(point_id, is_positive, fold) AS row_hash"))
-
-
 @dataclass(frozen=True)
 class Grove:
     """Forests as their crowns and a table of `branches`, whose `stems` are the crown leaves they replace.
@@ -58,13 +52,13 @@ class Grove:
 
     def visit(self, points: DataFrame, visitor: Visitor, schema: str, everywhere: bool = False) -> DataFrame:
         """Call `visitor` on every part of the forests with the points that reach it, or with all points."""
-        node_count, last = self.branches.agg(F.sum(F.size("tree")), F.max("bundle")).first()
+        crowns = self.crowns
+        node_count, bundle_count = self.branches.agg(F.sum(F.size("tree")), F.max("bundle") + 1).first()
         shards = block_count(points.count(), POINTS_PER_TASK)
-        parts = block_count(node_count, NODES_PER_TASK, math.ceil(core_count(points.sparkSession) / shards))
-        crowns, bundle_count = self.crowns, last + 1
-        parts = min(parts, bundle_count)
+        for_all_cores = math.ceil(core_count(points.sparkSession) / shards)
+        parts = min(block_count(node_count, NODES_PER_TASK, for_all_cores), bundle_count)
         # Routing pays off only once single trees are cut into several parts.
-        if everywhere or parts <= sum(crown.tree.max() + 1 for crown in crowns):
+        if everywhere or parts <= sum(len(crown.roots()) for crown in crowns):
             routed = points.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS bundle")
         else:
             routed = route(points, crowns, [own * parts // bundle_count for own in self.bundles])
@@ -75,8 +69,8 @@ class Grove:
             forests = column(branches, "forest")
             for forest in np.unique(forests):
                 pieces = branch_pieces(branches.filter(forests == forest))
-                roots = np.unique(crowns[forest].tree[np.concatenate([stems for stems, _ in pieces])])
-                yield from visitor(forest, crowns[forest].graft(pieces), roots, rows)
+                stems = np.concatenate([stems for stems, _ in pieces])
+                yield from visitor(forest, crowns[forest].graft(pieces), np.unique(crowns[forest].tree[stems]), rows)
 
         grid = Grid(shards, parts)
         return map_block_pairs(
@@ -93,70 +87,67 @@ def branch_pieces(branches: pa.Table) -> list[tuple[np.ndarray, Nodes]]:
     return [(stems.values.to_numpy(), Nodes.from_row(branches, row)) for row, stems in enumerate(branches["stems"])]
 
 
+def training_rows(records: DataFrame) -> DataFrame:
+    """Each combination of `features`, `is_positive` and any `fold` once, with the number of its `copies`."""
+    records = records if "fold" in records.columns else records.withColumn("fold", F.lit(0))
+    groups = with_point_id(records).groupBy("point_id", "is_positive", "fold")
+    return materialize(groups.agg(F.first("features").alias("features"), F.count("*").alias("copies")))
+
+
 def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
     """Grow all the forests from `training_rows`: first their crowns, then all branches in one job."""
     spark, size = training.sparkSession, training.count()
-    training = training.select("features", "is_positive", "fold", "copies", "row_hash")
+    training = training.withColumn("row_hash", F.xxhash64("point_id", "is_positive", "fold")).drop("point_id")
+    crowns, capacity = [Crown(planting, size) for planting in plantings], SHARED_ROWS_PER_BUNDLE
     if size > ROWS_PER_BRANCH:
         bins, capacity = quantile_bins(training), ROWS_PER_BUNDLE
-        tops, waiting = zip(*(grow_crown(training, planting, bins, ROWS_PER_BRANCH) for planting in plantings))
-    else:
-        tops = [Growth(planting.settings, 1, Growth.roots(planting.settings)) for planting in plantings]
-        waiting, capacity = [np.full(len(top.state), size) for top in tops], SHARED_ROWS_PER_BUNDLE
-    crowns, bundles = [top.nodes() for top in tops], _bundle(tops, waiting, capacity, core_count(spark))
-    growing = [np.where(rows > 0, own, -1) for own, rows in zip(bundles, waiting)]
-
-    def grow_bundle(rows: pa.Table) -> Pieces:
-        bundle, points = rows["block"][0].as_py(), matrix(rows, "features")
-        bins = Bins([np.unique(values) for values in points.T], [True] * points.shape[1])
-        codes = bins.encode(points, column(rows, "is_positive"))
-        for forest, (planting, top) in enumerate(zip(plantings, tops)):
-            crown, is_mine = top.nodes(), growing[forest] == bundle
-            if not is_mine.any():
-                continue
-            for row, leaf, weight in planting.entries(crown, rows, np.unique(crown.tree[is_mine]), is_mine):
-                stems = np.flatnonzero(np.bincount(leaf))
-                growth = Growth(planting.settings, points.shape[1], top.state[stems])
-                _finish(growth, bins, codes, row, np.searchsorted(stems, leaf), weight)
-                yield [[bundle], [forest], [stems], *growth.nodes().to_row()]
-
-    routed = route(training, crowns, growing).withColumnRenamed("bundle", "block")
-    branches = map_blocks(routed, 1 + max(int(own.max()) for own in bundles), grow_bundle, _BRANCHES)
-    ended = [row for forest, state in enumerate(zip(crowns, bundles, waiting)) for row in _ended(forest, *state)]
-    return Grove(crowns, bundles, materialize(branches.unionByName(small_table(spark, ended, _BRANCHES))))
-
-
-def _ended(forest: int, crown: Nodes, bundles: np.ndarray, waiting: np.ndarray) -> Iterator[tuple]:
-    """Branches of a single node for the crown's leaves that have nothing left to split."""
-    is_final = (bundles >= 0) & (waiting == 0)
-    for bundle in np.unique(bundles[is_final]):
-        stems = np.flatnonzero(is_final & (bundles == bundle))
-        yield bundle, forest, stems, *Nodes(*(values[stems] for values in crown))._replace(left=np.arange(len(stems)))
-
-
-def _bundle(tops: Sequence[Growth], waiting: Sequence[np.ndarray], capacity: int, cores: int) -> list[np.ndarray]:
+        run_concurrently(spark, [partial(crown.grow, training, bins, ROWS_PER_BRANCH) for crown in crowns])
+
+    tops = [crown.growth.nodes() for crown in crowns]
+    bundles = _deal_into_bundles(crowns, capacity, core_count(spark))
+    unfinished = [np.where(crown.waiting > 0, own, -1) for crown, own in zip(crowns, bundles)]
+    grown = map_blocks(
+        route(training, tops, unfinished).withColumnRenamed("bundle", "block"),
+        1 + max(int(own.max()) for own in bundles),
+        partial(_grow_bundle, crowns, unfinished),
+        _BRANCHES,
+    )
+    finished = small_table(spark, _finished_leaves(crowns, bundles), _BRANCHES)
+    return Grove(tops, bundles, materialize(grown.unionByName(finished)))
+
+
+def _deal_into_bundles(crowns: Sequence[Crown], capacity: int, cores: int) -> list[np.ndarray]:
     """Deal the crowns' leaves, tree after tree, into equally loaded bundles that fill all cores evenly."""
-    total = sum(rows.sum() for rows in waiting)
-    load = max(total, 1) / (cores * math.ceil(block_count(total, capacity) / cores))
-    bundles, done = [], 0
-    for top, rows in zip(tops, waiting):
-        order = np.argsort(top.state["tree"], kind="stable")
-        own = np.empty(len(rows), np.int64)
-        own[order] = (done + np.cumsum(rows[order]) - rows[order]) // load
-        bundles.append(np.where(top.state["feature"] == LEAF, own, -1))
-        done += rows.sum()
+    total = sum(crown.waiting.sum() for crown in crowns)
+    waves = math.ceil(block_count(total, capacity) / cores)
+    load = max(total, 1) / (waves * cores)
+    bundles, dealt = [], 0
+    for crown in crowns:
+        nodes = crown.growth.nodes()
+        order = np.argsort(nodes.tree, kind="stable")
+        rows_before = np.empty(len(order))
+        rows_before[order] = dealt + np.cumsum(crown.waiting[order]) - crown.waiting[order]
+        bundles.append(np.where(nodes.feature == LEAF, rows_before // load, -1).astype(np.int64))
+        dealt += crown.waiting.sum()
     return bundles
 
 
-def _finish(growth: Growth, bins: Bins, codes: np.ndarray, row: np.ndarray, node: np.ndarray, weight: np.ndarray) -> None:
-    """Grow branches to their leaves from entries: a `row` of `codes` at an open `node`, drawn `weight` times."""
-    while len(growth.open):
-        candidates = growth.candidates()
-        histogram = Histogram.count(bins, codes, candidates, row, node, weight)
-        splits, _ = histogram.best_splits(growth.per_node, growth.settings.min_samples_leaf)
-        successors = growth.advance(splits, candidates, bins)
-        features = candidates[splits.node, splits.candidate]
-        goes_right = gather(codes, row * codes.shape[1] + gather(features, node)) > gather(2 * splits.below + 1, node)
-        node = gather(growth.places()[successors], 2 * node + goes_right)
-        going_on = np.flatnonzero(node >= 0)
-        row, node, weight = (gather(values, going_on) for values in (row, node, weight))
+def _grow_bundle(crowns: Sequence[Crown], bundles: Sequence[np.ndarray], rows: pa.Table) -> Pieces:
+    bundle, points = rows["block"][0].as_py(), matrix(rows, "features")
+    bins = Bins.of_all_values(points)
+    codes = bins.encode(points, column(rows, "is_positive"))
+    for forest, (crown, own) in enumerate(zip(crowns, bundles)):
+        if bundle in own:
+            for stems, entries in crown.entries(rows, own == bundle):
+                branches = Growth(crown.planting.settings, crown.growth.state[stems])
+                branches.finish(entries, codes, bins)
+                yield [[bundle], [forest], [stems], *branches.nodes().to_row()]
+
+
+def _finished_leaves(crowns: Sequence[Crown], bundles: Sequence[np.ndarray]) -> Iterator[tuple]:
+    """Branches of a single node for the crowns' leaves that have nothing left to split."""
+    for forest, (crown, own) in enumerate(zip(crowns, bundles)):
+        is_finished = (own >= 0) & (crown.waiting == 0)
+        for bundle in np.unique(own[is_finished]):
+            stems = np.flatnonzero(is_finished & (own == bundle))
+            yield bundle, forest, stems, *Growth(crown.planting.settings, crown.growth.state[stems]).nodes()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,14 @@ NODE_COLUMNS = (
 _LEVELS_PER_SWEEP = 4
 
 
+class Branching(Protocol):
+    """All that it takes to lead points down a tree."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+
+
 class Nodes(NamedTuple):
     """The nodes of some trees, roots first.
 
@@ -41,6 +49,10 @@ class Nodes(NamedTuple):
     def to_row(self) -> list[pa.Array]:
         return [to_lists(values[None]) for values in self]
 
+    def roots(self) -> np.ndarray:
+        """The roots of a whole forest, whose trees are numbered from 0."""
+        return np.arange(self.tree.max() + 1)
+
     def shares(self) -> np.ndarray:
         """Each node's share of positive rows; 0 for a node without rows."""
         return self.positives / np.maximum(self.rows, 1)
@@ -72,7 +84,7 @@ class Nodes(NamedTuple):
         return joined
 
 
-def descend(nodes, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
+def descend(nodes: Branching, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """The leaf that each point reaches from each root, as a matrix of roots by points."""
     reached = np.repeat(roots, len(points)).astype(np.int64)
     moving = np.flatnonzero(nodes.feature[reached] != LEAF)

@@ -11,7 +11,7 @@ from sluicebox.operators.classify.encoding import Encoding, Preprocessing
 from sluicebox.operators.classify.naive_bayes import GaussianNaiveBayes
 from sluicebox.operators.joins import fill_template
 from sluicebox.operators.trees.forest import Forest
-from sluicebox.operators.trees.splitting import ForestSettings
+from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.plans.income import models
 from sluicebox.plans.income.records import DATASETS, SPARSE_DROPPED, Study, write_processed
 from sluicebox.sources.csv_files import write_csv

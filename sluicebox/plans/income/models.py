@@ -19,7 +19,7 @@ from sluicebox.operators.ranking import top_rows
 from sluicebox.operators.trees.attribution import attribute
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.search import cross_validate, settings_grid
-from sluicebox.operators.trees.splitting import ForestSettings
+from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.plans.income.records import FOLDS, Study, stratified_folds
 from sluicebox.session import run_concurrently
 from sluicebox.sources.tables import small_table, write_table

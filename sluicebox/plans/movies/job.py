@@ -13,9 +13,9 @@ from sluicebox.operators.recommend.cold_start import centered_totals, genre_cove
 from sluicebox.operators.recommend.factor_model import FactorModel
 from sluicebox.operators.recommend.factorization import Factorization, factorize
 from sluicebox.operators.recommend.metrics import LIST_LENGTH, MEASURES, measure_predictions
-from sluicebox.operators.recommend.neighbourhood import predict_from_users
 from sluicebox.operators.recommend.ratings import PAIR, combine_ratings, latest_ratings
 from sluicebox.operators.recommend.tuning import compare_neighbourhood_sizes, search_factorizations, split_ratings
+from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.sources.csv_files import write_csv
 from sluicebox.sources.tables import read_table, small_table, write_table
 from sluicebox.storage import materialize

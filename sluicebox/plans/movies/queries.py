@@ -13,7 +13,7 @@ from sluicebox.operators.recommend.baseline import predict_by_biases
 from sluicebox.operators.recommend.cold_start import centered_totals, genre_cover, rank_movies
 from sluicebox.operators.recommend.factorization import factorize
 from sluicebox.operators.recommend.metrics import LIST_LENGTH, measure_users
-from sluicebox.operators.recommend.neighbourhood import predict_from_movies, predict_from_users
+from sluicebox.operators.recommend.movie_based import predict_from_movies
 from sluicebox.operators.recommend.ratings import PAIR, gather_genre_flags, latest_ratings, unseen_movies
 from sluicebox.operators.recommend.similarity import approximate_user_neighbours, movie_similarities, user_neighbours
 from sluicebox.operators.recommend.tuning import (
@@ -22,6 +22,7 @@ from sluicebox.operators.recommend.tuning import (
     search_factorizations,
     split_ratings,
 )
+from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.operators.sampling import hold_out
 from sluicebox.plans.movies.job import (
     TRIAL_FACTORIZATION,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.classify.encoding import Encoding
 from sluicebox.operators.trees.forest import Forest
-from sluicebox.operators.trees.splitting import ForestSettings
+from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.plans.income.models import CHOSEN_FOREST, label_new_records
 from sluicebox.plans.income.records import Study
 from sluicebox.streaming.tables import LiveTable

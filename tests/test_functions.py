@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sluicebox.functions.arrays import joined_ranges, top_columns
+from sluicebox.functions.arrays import distinct_columns, joined_ranges, top_columns
 from sluicebox.functions.hashing import mix, poisson_draws
 from sluicebox.functions.naming import distinct_names, snake_case
 from sluicebox.functions.numeric import exact_share
@@ -40,6 +40,15 @@ def test_top_columns_ignore_rounding_noise():
     assert top_columns(np.array([[0.3, 0.1 + 0.2, 0.2]]), 2).tolist() == [[0, 1]]
 
 
+@pytest.mark.parametrize("height", [1, 8, 9, 100])
+def test_distinct_columns_rebuild_the_matrix(height):
+    random = np.random.default_rng(height)
+    flags = np.ascontiguousarray(random.choice(random.random((height, 40)) < 0.1, 500, axis=1))
+    distinct, places = distinct_columns(flags)
+    assert (distinct[:, places] == flags).all()
+    assert distinct.shape == np.unique(flags, axis=1).shape
+
+
 def test_joined_ranges_skip_empty_ones():
     assert joined_ranges(np.array([5, 9, 2]), np.array([2, 0, 3])).tolist() == [5, 6, 2, 3, 4]
 

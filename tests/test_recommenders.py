@@ -9,9 +9,10 @@ from sluicebox.operators.recommend.cold_start import genre_cover
 from sluicebox.operators.recommend.factor_model import FactorModel
 from sluicebox.operators.recommend.factorization import Factorization, factorize
 from sluicebox.operators.recommend.metrics import error_measures
-from sluicebox.operators.recommend.neighbourhood import Neighbourhood, predict_from_users
+from sluicebox.operators.recommend.neighbourhood import Neighbourhood
 from sluicebox.operators.recommend.similarity import approximate_user_neighbours, user_neighbours
 from sluicebox.operators.recommend.tuning import search_factorizations, split_ratings
+from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.plans.movies import queries, sql
 from sluicebox.plans.movies.job import TRIAL_FACTORIZATION, read_current_ratings
 from sluicebox.sources.tables import read_table

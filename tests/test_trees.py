@@ -10,7 +10,7 @@ from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.grove import branch_pieces
 from sluicebox.operators.trees.nodes import LEAF, Nodes
 from sluicebox.operators.trees.search import cross_validate, settings_grid
-from sluicebox.operators.trees.splitting import ForestSettings
+from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.plans.income import models
 from sluicebox.plans.income.records import Study
 from tests.comparing import rows_of
