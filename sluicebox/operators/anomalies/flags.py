@@ -41,6 +41,13 @@ def exact_cutoff(scores: DataFrame, key: str, share: float | Fraction = CONTAMIN
     return ranked.where(F.col("score_rank") == count).agg(F.max("score")).first()[0]
 
 
+def flag_from_cutoff(scores: DataFrame, cutoff: float | None) -> DataFrame:
+    """Add `flagged` for every row that reaches a cut-off found earlier; None flags nothing."""
+    compared = scores.withColumn("cutoff", F.lit(cutoff).cast("double"))
+    flagged = F.coalesce(ranking_key("score") >= ranking_key("cutoff"), F.lit(False))
+    return compared.withColumn("flagged", flagged).drop("cutoff")
+
+
 def estimate_cutoff(scores: DataFrame, share: float | Fraction = CONTAMINATION) -> DataFrame:
     """One row: `row_count`, a `cutoff` from a quantile sketch, and the exact counts above and at it."""
     scores = materialize(scores.select("score"))

@@ -70,21 +70,27 @@ class Preprocessing:
         """Learn the categories, ranges and label codes from all values that are present."""
         require_columns(labelled.columns, [self.label], "the labelled records")
         records = self.prepare(labelled)
-        found = _distinct_values(records, [*self.one_hot, self.label]).orderBy("category")
-        found = found.limit(CATEGORY_LIMIT + 1).collect()
-        if len(found) > CATEGORY_LIMIT:
-            raise ValueError(f"more than {CATEGORY_LIMIT} categories; use ordinal codes for the widest columns")
-        categories = {name: [value for source, value in found if source == name] for name in [*self.one_hot, self.label]}
-        ranges, codes = {}, None
-        if self.scale:
-            values = {name: present(records, name).cast("double") for name in self.scale}
-            ranges = records.agg(*(F.array(F.min(v), F.max(v)).alias(name) for name, v in values.items())).first().asDict()
+        categories = _categories(records, [*self.one_hot, self.label])
+        ranges = _ranges(records, self.scale) if self.scale else {}
+        codes = None
         if self.ordinal:
             codes = number_rows(_distinct_values(records, self.ordinal), ["category"], "code", within=["source"])
         others = [name for name in records.columns if name not in (self.key, self.label, *self.encoded)]
         return Encoding(self, categories, ranges, others if self.pass_through else [], codes)
 
 
+def _categories(records: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    found = _distinct_values(records, names).orderBy("category").limit(CATEGORY_LIMIT + 1).collect()
+    if len(found) > CATEGORY_LIMIT:
+        raise ValueError(f"more than {CATEGORY_LIMIT} categories; use ordinal codes for the widest columns")
+    return {name: [row.category for row in found if row.source == name] for name in names}
+
+
+def _ranges(records: DataFrame, names: Sequence[str]) -> dict[str, list[float | None]]:
+    values = [present(records, name).cast("double") for name in names]
+    return dict(zip(names, records.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()))
+
+
 def _distinct_values(records: DataFrame, names: Sequence[str]) -> DataFrame:
     texts = records.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in names))
     return texts.unpivot([], None, "source", "category").dropna().distinct()
@@ -137,11 +143,13 @@ class Encoding:
     def gather(self, columns: DataFrame) -> DataFrame:
         """A table from `to_columns` as the key, the list of `features` and the `label` code."""
         key, *rest = map(quoted, columns.columns)
-        features, label = rest[: len(self.features())], rest[len(self.features()) :] or ["NULL"]
-        listed = ", ".join(f"double({name})" for name in features)
-        return columns.selectExpr(key, f"CAST(array({listed}) AS ARRAY<DOUBLE>) AS features", f"int({label[0]}) AS label")
+        count = len(self.features())
+        features = ", ".join(f"double({name})" for name in rest[:count])
+        label = rest[count] if len(rest) > count else "int(NULL)"
+        return columns.selectExpr(key, f"CAST(array({features}) AS ARRAY<DOUBLE>) AS features", f"{label} AS label")
 
     def to_vectors(self, records: DataFrame) -> DataFrame:
+        """The key, the list of `features` and the `label` code, which is null without a label."""
         return self.gather(self.to_columns(records))
 
     def decode_label(self, code: Column | str) -> Column:
@@ -149,18 +157,10 @@ class Encoding:
 
     def check(self, records: DataFrame) -> DataFrame:
         """One row per record and encoded column with a `problem`. A `blocking` one gives null features."""
-        findings = []
-        for name in self.steps.encoded:
-            value = present(records, name)
-            problem = F.when(value.isNull(), "missing")
-            if name in self.ranges:
-                problem = problem.when(~value.between(*map(F.lit, self.ranges[name])), "out_of_range")
-            else:
-                problem = problem.when(F.expr(f"{_code_of(name)} IS NULL"), "unseen_category")
-            found = F.lit(name).alias("column_name"), problem.alias("problem"), value.cast("string").alias("found_value")
-            findings.append(F.struct(*found))
-        listed = self._with_codes(records).select(self.steps.key, F.inline(F.array(*findings)))
-        return listed.where("problem IS NOT NULL").selectExpr("*", "problem != 'out_of_range' AS blocking")
+        coded = self._with_codes(records)
+        findings = F.inline(F.array([self._finding(coded, name) for name in self.steps.encoded]))
+        problems = coded.select(self.steps.key, findings).where("problem IS NOT NULL")
+        return problems.selectExpr("*", "problem != 'out_of_range' AS blocking")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         if any(isinstance(fill.rule, Column) for fill in self.steps.fills):
@@ -178,6 +178,17 @@ class Encoding:
         codes = read_stored(spark, f"{folder}/ordinal_codes") if steps.ordinal else None
         return cls(steps, **fitted, ordinal_codes=codes)
 
+    def _finding(self, coded: DataFrame, name: str) -> Column:
+        value = present(coded, name)
+        problem = F.when(value.isNull(), "missing")
+        if name in self.ranges:
+            problem = problem.when(~value.between(*map(F.lit, self.ranges[name])), "out_of_range")
+        else:
+            problem = problem.when(F.expr(f"{_code_of(name)} IS NULL"), "unseen_category")
+        return F.struct(
+            F.lit(name).alias("column_name"), problem.alias("problem"), value.cast("string").alias("found_value")
+        )
+
     def _with_codes(self, records: DataFrame) -> DataFrame:
         """Add each categorical column's code, counted from 1 and null for an unknown value."""
         records = self.steps.prepare(records)

@@ -7,96 +7,29 @@ lies within that radius. The result is exact, and most points never leave their
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, matrix, row_slices, squared_distances, top_columns
-from sluicebox.functions.hashing import block_of, uniform_draw
+from sluicebox.functions.arrays import matrix, row_slices, squared_distances, top_columns
+from sluicebox.functions.hashing import block_of
 from sluicebox.functions.numeric import RANKING_DECIMALS, ranking_key
-from sluicebox.operators.blocks import Pieces, block_count, map_batches, map_block_pairs
+from sluicebox.operators.blocks import Grid, Pieces, block_count, map_block_pairs
+from sluicebox.operators.classify.cells import Boxes, Cells
 from sluicebox.operators.classify.points import attach, distinct_points, with_point_id
 from sluicebox.operators.ranking import top_per_group
-from sluicebox.operators.trees.nodes import LEAF, descend
 from sluicebox.storage import materialize
 
-RECORDS_PER_CELL = 4_096
-# The cells are drawn from a sample of at most this many numbers, with this many records for each cell.
-SAMPLE_CELLS = 8_000_000
-_SAMPLED_PER_CELL = 64
 # A cell that ends up with more than this on either side is shared between tasks.
-RECORDS_PER_TASK = 16_384
+RECORDS_PER_TASK = 32_768
 POINTS_PER_TASK = 200_000
 
 _FOUND = "point_id STRING, record_id BIGINT, is_positive BOOLEAN, distance DOUBLE"
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """A k-d tree whose leaves are the cells. Children follow their parent, the right after the left."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-
-    @classmethod
-    def cut(cls, sample: np.ndarray, cell_size: float) -> _Cells:
-        """Halve the sample at the mean of its widest feature until each part is small."""
-        parts, splits = [sample], []
-        while len(splits) < len(parts):
-            part, parts[len(splits)] = parts[len(splits)], None
-            split = (LEAF, np.inf, len(splits))
-            if len(part) > cell_size:
-                feature = part.var(axis=0).argmax()
-                threshold = part[:, feature].mean()
-                goes_right = part[:, feature] > threshold
-                if goes_right.any() and not goes_right.all():
-                    split = (feature, threshold, len(parts))
-                    parts += [part[~goes_right], part[goes_right]]
-            splits.append(split)
-        return cls(*map(np.array, zip(*splits)))
-
-    def place(self, frame: DataFrame) -> DataFrame:
-        """Add the `cell` in which each row's features lie."""
-
-        def add_cell(batch: pa.RecordBatch) -> Pieces:
-            yield [*batch.columns, descend(self, matrix(batch, "features"), np.zeros(1, int))[0]]
-
-        return map_batches(frame, add_cell, f"{frame.schema.toDDL()}, cell INT")
-
-    def boxes(self, placed: DataFrame, dimension: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The lowest and highest values below every node, and the size of the fullest cell."""
-        values = placed.selectExpr("cell", "posexplode(features) AS (feature, value)").groupBy("cell", "feature")
-        found = values.agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")).toArrow()
-        low, high = np.full((len(self.left), dimension), np.inf), np.full((len(self.left), dimension), -np.inf)
-        at = column(found, "cell"), column(found, "feature")
-        low[at], high[at] = column(found, "low"), column(found, "high")
-        for node in np.flatnonzero(self.feature != LEAF)[::-1]:
-            children = slice(self.left[node], self.left[node] + 2)
-            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-        return low, high, column(found, "n").max(initial=0)
-
-    def within_radius(self, points: DataFrame, low: np.ndarray, high: np.ndarray) -> DataFrame:
-        """Each point once for every other cell whose box is within its squared `radius`."""
-
-        def reach(batch: pa.RecordBatch) -> Pieces:
-            features, radius, home = matrix(batch, "features"), column(batch, "radius"), column(batch, "cell")
-            pending = [(0, np.arange(batch.num_rows))]
-            while pending:
-                node, rows = pending.pop()
-                gaps = np.maximum(np.maximum(low[node] - features[rows], features[rows] - high[node]), 0)
-                rows = rows[((gaps**2).sum(axis=1) <= radius[rows]) & (home[rows] != node)]
-                if len(rows) and self.feature[node] == LEAF:
-                    yield [batch["point_id"].take(rows), batch["features"].take(rows), np.full(len(rows), node)]
-                elif len(rows):
-                    pending += [(self.left[node], rows), (self.left[node] + 1, rows)]
-
-        return map_batches(points, reach, "point_id STRING, features ARRAY<DOUBLE>, cell INT")
-
-
 def nearest_records(train: DataFrame, records: DataFrame, count: int = 5, slack: float = 1.0) -> DataFrame:
     """Add `neighbour_ids`, nearest first with ties to the smaller id, and their `positive_votes`.
 
@@ -106,26 +39,16 @@ def nearest_records(train: DataFrame, records: DataFrame, count: int = 5, slack:
     # Of many equal records, only the first few can ever be anyone's neighbours.
     known = top_per_group(with_point_id(train), ["point_id"], ["record_id"], count, "copy")
     known = materialize(known.select("record_id", "is_positive", "features"))
-    total, dimension = known.agg(F.count("*"), F.expr("coalesce(max(size(features)), 0)")).first()
-    share = min(_SAMPLED_PER_CELL / RECORDS_PER_CELL, SAMPLE_CELLS / max(total * dimension, 1), 1)
-    sample = known.where(uniform_draw(["record_id"], 0) < share).toArrow().sort_by("record_id")
-    cells = _Cells.cut(matrix(sample, "features"), share * RECORDS_PER_CELL)
+    cells = Cells.around(known)
     known, points = materialize(cells.place(known)), materialize(cells.place(distinct_points(records)))
-    low, high, fullest = cells.boxes(known, dimension)
-
-    def search(asking: DataFrame) -> DataFrame:
-        return _search_cells(asking, known, len(cells.left), block_count(fullest, RECORDS_PER_TASK), count)
+    boxes = cells.measure(known)
 
-    def closest(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["point_id"], [ranking_key("distance"), "record_id"], count, "rank")
+    best = _closest(_search_cells(points, known, boxes, count), count)
+    if len(cells) > 1:
+        at_home = materialize(best.drop("rank"))
+        visitors = materialize(cells.within_radius(points.join(_radii(at_home, count, slack), "point_id"), boxes))
+        best = _closest(at_home.unionByName(_search_cells(visitors, known, boxes, count)), count)
 
-    best = closest(search(points))
-    if len(cells.left) > 1:
-        best = materialize(best.drop("rank"))
-        reach = f"max(distance) / {slack**2} + 2e-{RANKING_DECIMALS}"
-        radii = best.groupBy("point_id").agg(F.expr(f"IF(count(*) < {count}, double('inf'), {reach}) AS radius"))
-        visitors = materialize(cells.within_radius(points.join(radii, "point_id"), low, high))
-        best = closest(best.unionByName(search(visitors)))
     lists = best.groupBy("point_id").agg(
         F.expr("int(count_if(is_positive)) AS positive_votes"),
         F.expr("sort_array(collect_list(struct(rank, record_id))).record_id AS neighbour_ids"),
@@ -134,30 +57,38 @@ def nearest_records(train: DataFrame, records: DataFrame, count: int = 5, slack:
     return voted.withColumn("neighbour_ids", F.expr("coalesce(neighbour_ids, array())"))
 
 
-def _search_cells(points: DataFrame, known: DataFrame, cells: int, known_shards: int, count: int) -> DataFrame:
+def _closest(found: DataFrame, count: int) -> DataFrame:
+    return top_per_group(found, ["point_id"], [ranking_key("distance"), "record_id"], count, "rank")
+
+
+def _radii(best: DataFrame, count: int, slack: float) -> DataFrame:
+    """The squared `radius` within which a record could still displace, or tie with, a point's last neighbour."""
+    reach = f"max(distance) / {slack**2} + 2e-{RANKING_DECIMALS}"
+    return best.groupBy("point_id").agg(F.expr(f"IF(count(*) < {count}, double('inf'), {reach}) AS radius"))
+
+
+def _search_cells(points: DataFrame, known: DataFrame, boxes: Boxes, count: int) -> DataFrame:
     """For each point and each shard of its `cell`, the `count` nearest known records."""
     busiest = points.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
-    point_shards = block_count(busiest, POINTS_PER_TASK)
-
-    def tiled(frame: DataFrame, key: str, own: str, own_shards: int, other: str, other_shards: int) -> DataFrame:
-        sharded = frame.select("*", block_of([key], own_shards).alias(own))
-        sharded = sharded.selectExpr("*", f"explode(sequence(0, {other_shards - 1})) AS {other}")
-        return sharded.selectExpr("*", f"(cell * {point_shards} + point_shard) * {known_shards} + known_shard AS block")
-
-    def search(asking: pa.Table, offered: pa.Table) -> Pieces:
-        offered = offered.sort_by("record_id")
-        features, candidates = matrix(asking, "features"), matrix(offered, "features")
-        for part in row_slices(len(features), len(candidates)):
-            distances = squared_distances(features[part] - candidates[0], candidates - candidates[0])
-            nearest = top_columns(-distances, count)
-            each = np.repeat(np.arange(part.start, part.stop), nearest.shape[1])
-            found = offered.select(["record_id", "is_positive"]).take(nearest.ravel())
-            yield [asking["point_id"].take(each), *found.columns, np.take_along_axis(distances, nearest, 1).ravel()]
-
+    grid = Grid(block_count(busiest, POINTS_PER_TASK), block_count(boxes.fullest, RECORDS_PER_TASK))
+    in_cell = F.col("cell") * grid.tiles + F.col("block")
     return map_block_pairs(
-        tiled(points, "point_id", "point_shard", point_shards, "known_shard", known_shards),
-        tiled(known, "record_id", "known_shard", known_shards, "point_shard", point_shards),
-        cells * point_shards * known_shards,
-        search,
+        grid.along_row(points, block_of(["point_id"], grid.rows)).withColumn("block", in_cell),
+        grid.along_column(known, block_of(["record_id"], grid.columns)).withColumn("block", in_cell),
+        len(boxes.low) * grid.tiles,
+        partial(_search_tile, count=count),
         _FOUND,
     )
+
+
+def _search_tile(asking: pa.Table, offered: pa.Table, count: int) -> Pieces:
+    offered = offered.sort_by("record_id")
+    # Measured from one of the records, which keeps the digits of data far from zero.
+    origin = matrix(offered[:1], "features")
+    points, candidates = matrix(asking, "features") - origin, matrix(offered, "features") - origin
+    for part in row_slices(len(points), len(candidates)):
+        distances = squared_distances(points[part], candidates)
+        nearest = top_columns(-distances, count)
+        point_ids = asking["point_id"][part].take(np.repeat(np.arange(len(nearest)), nearest.shape[1]))
+        found = offered.select(["record_id", "is_positive"]).take(nearest.ravel())
+        yield [point_ids, *found.columns, np.take_along_axis(distances, nearest, axis=1).ravel()]

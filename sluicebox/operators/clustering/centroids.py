@@ -15,8 +15,7 @@ from sluicebox.operators.blocks import Blocked, Pieces, map_against
 from sluicebox.operators.clustering.vectors import Space, Vectors
 from sluicebox.storage import materialize
 
-# Numbers in the centres that a task holds.
-CELLS_PER_BLOCK = 4_000_000
+VECTORS_PER_BLOCK = 65_536
 
 
 def summarize_clusters(members: DataFrame, space: Space, cluster: Sequence[str]) -> DataFrame:
@@ -24,28 +23,30 @@ def summarize_clusters(members: DataFrame, space: Space, cluster: Sequence[str])
 
     Every axis is aggregated on its own, so a large cluster is never gathered in one place.
     """
-    if space.terms is None:
-        cells = members.selectExpr(*cluster, "posexplode(weights) AS (place, weights)").selectExpr("*", "place AS terms")
-    else:
-        cells = members.selectExpr(*cluster, "posexplode_outer(arrays_zip(terms, weights)) AS (place, cell)")
-        cells = cells.select(*cluster, "place", "cell.*")
-    axes = cells.groupBy(*cluster, "terms").agg(
-        F.expr("count_if(coalesce(place, 0) = 0) AS first_cells"),
-        F.expr("struct(terms, count(weights) AS n, avg(weights) AS mean, var_pop(weights) AS variance) AS axis"),
-    )
-    clusters = axes.groupBy(*cluster).agg(
-        F.sum("first_cells").alias("cluster_size"),
-        F.expr("sort_array(collect_list(IF(terms IS NULL, NULL, axis))) AS axes"),
+    by_axis = _cells(members, space, cluster).groupBy(*cluster, "axis")
+    moments = "struct(axis, count(weight) AS n, avg(weight) AS mean, var_pop(weight) AS variance)"
+    per_axis = by_axis.agg(F.count_if("is_first").alias("members"), F.expr(f"{moments} AS moments"))
+    clusters = per_axis.groupBy(*cluster).agg(
+        F.sum("members").alias("cluster_size"),
+        F.expr("sort_array(collect_list(IF(axis IS NULL, NULL, moments))) AS axes"),
     )
     # The members without a cell on an axis are zero there, which adds the second term.
-    error = "axis.n * (axis.variance + axis.mean * axis.mean * (1 - axis.n / cluster_size))"
-    return clusters.selectExpr(
-        *cluster,
-        "cluster_size",
-        f"aggregate(axes, 0D, (total, axis) -> total + {error}) AS sse",
-        "axes.terms AS terms",
-        "transform(axes, axis -> axis.mean * (axis.n / cluster_size)) AS weights",
-    ).select(*cluster, "cluster_size", "sse", *space.columns)
+    error = "x.n * (x.variance + x.mean * x.mean * (1 - x.n / cluster_size))"
+    summaries = clusters.selectExpr(
+        "*",
+        f"aggregate(axes, 0D, (total, x) -> total + {error}) AS sse",
+        "axes.axis AS terms",
+        "transform(axes, x -> x.mean * (x.n / cluster_size)) AS weights",
+    )
+    return summaries.select(*cluster, "cluster_size", "sse", *space.columns)
+
+
+def _cells(members: DataFrame, space: Space, cluster: Sequence[str]) -> DataFrame:
+    """Each stored `weight` with its `axis`. Every member has one row that `is_first`, even without any weight."""
+    terms = "terms" if space.terms is not None else f"sequence(1, {space.dimension})"
+    named = members.selectExpr(*cluster, f"{terms} AS axis", "weights AS weight")
+    cells = named.selectExpr(*cluster, "posexplode_outer(arrays_zip(axis, weight)) AS (place, cell)")
+    return cells.selectExpr(*cluster, "coalesce(place, 0) = 0 AS is_first", "cell.*")
 
 
 def distances_to_own_mean(vectors: Vectors) -> DataFrame:
@@ -83,7 +84,7 @@ def assign_to_nearest(vectors: Vectors, centres: DataFrame) -> DataFrame:
 
 
 def _against_centres(vectors: Vectors, centres: DataFrame, function: Callable) -> tuple[DataFrame, int]:
-    per_block = CELLS_PER_BLOCK // max(vectors.space.dimension, 1)
+    per_block = vectors.space.affordable(VECTORS_PER_BLOCK)
     return map_against(
         Blocked(vectors.frame, vectors.key, per_block),
         Blocked(centres.select("label", *vectors.space.columns), "label", per_block),

@@ -1,8 +1,8 @@
 """K-means for many cluster counts and starts at once.
 
-Comparing nine cluster counts with ten starts each is ninety fits. They all advance in the same pass
-over the data: tasks return per-centre sums, and only the centres travel. Each start is seeded by
-k-means++ and settled on a bounded sample first (Bradley and Fayyad, 1998), so few passes remain.
+Comparing nine cluster counts with ten starts each is ninety fits, and Spark's own k-means would read
+the data anew for each. Here they all advance in the same pass: tasks return per-centre sums, and only
+the centres travel. Each start has settled on a sample before, so few passes remain.
 """
 
 from __future__ import annotations
@@ -10,50 +10,76 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import column, squared_distances
-from sluicebox.operators.blocks import Pieces, map_blocks, sum_over_batches
-from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors, sample_weights
-from sluicebox.session import core_count
+from sluicebox.operators.blocks import sum_over_batches
+from sluicebox.operators.clustering.seeding import seed_centres
+from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors
 
-SEEDING_SAMPLE = 4_096
-# Most numbers in a seeding sample, and in the centres of one pass.
-CELL_LIMIT = 16_000_000
 # A start has settled once no more than this share of the vectors would change cluster.
 SETTLED_SHARE = 0.005
 
 
+class ClusterSums(NamedTuple):
+    """Each cluster's vector sum and size, and how many vectors `moved` out of their earlier cluster."""
+
+    sums: np.ndarray
+    sizes: np.ndarray
+    moved: float
+
+    def means(self) -> np.ndarray:
+        return self.sums / np.maximum(self.sizes, 1)[:, None]
+
+
 @dataclass
 class _Start:
-    """One fit in progress. `centres` cut the data into clusters, whose means are `means`."""
+    """One fit in progress. `centres` cut the data into clusters, whose means are `means`.
+
+    The squared error is the vectors' total squared length minus `explained`.
+    """
 
     means: np.ndarray
     centres: np.ndarray | None = None
     explained: float = -math.inf
     is_settled: bool = False
 
+    def step(self, found: ClusterSums) -> None:
+        """Move the centres to the means, unless that changes next to nothing or empties a cluster."""
+        if self.centres is not None and (found.moved <= SETTLED_SHARE * found.sizes.sum() or not found.sizes.all()):
+            self.is_settled = True
+        else:
+            self.centres, self.means = self.means, found.means()
+            self.explained = round(float((found.sums * self.means).sum()), 9)
+
 
-def fit_kmeans(points: Vectors, ks: Sequence[int], seed: int = 1, starts: int = 10, max_passes: int = 300) -> Clustering:
+def fit_kmeans(
+    points: Vectors, ks: Sequence[int], seed: int = 1, starts: int = 10, max_passes: int = 300
+) -> Clustering:
     """For each k, the start with the least squared error. `points` are distinct, cached and have `copies`."""
-    fits = [_Start(centres) for centres in _seed_centres(points, ks, starts, seed, max_passes)]
+    fits = [_Start(centres) for centres in seed_centres(points, ks, starts, seed, max_passes)]
     if not fits:
         return NO_CLUSTERS
-    together = max(1, CELL_LIMIT // (max(ks) * (points.space.dimension + 1)))
+    together = max(1, points.space.affordable(len(fits) * max(ks)) // max(ks))
     for first in range(0, len(fits), together):
-        for _ in range(max_passes):
-            moving = [fit for fit in fits[first : first + together] if not fit.is_settled]
-            if not moving:
-                break
-            _advance(points, moving)
-    best = {len(fit.centres): fit.centres for fit in sorted(fits, key=lambda fit: round(fit.explained, 9))}
-    reached = sorted(best)
-    winners = [best[k] for k in reached]
-    return Clustering(reached, lambda batch: nearest_of_each(batch, winners))
+        _run_lloyd(points, fits[first : first + together], max_passes)
+    best = {len(fit.centres): fit.centres for fit in sorted(fits, key=lambda fit: fit.explained)}
+    winners = [best[k] for k in sorted(best)]
+    return Clustering(sorted(best), lambda batch: nearest_of_each(batch, winners))
+
+
+def _run_lloyd(points: Vectors, fits: list[_Start], max_passes: int) -> None:
+    earlier = None
+    for _ in range(max_passes):
+        for fit, found in zip(fits, sum_clusters(points, [fit.means for fit in fits], earlier)):
+            fit.step(found)
+        fits = [fit for fit in fits if not fit.is_settled]
+        earlier = [fit.centres for fit in fits]
+        if not fits:
+            break
 
 
 def nearest_of_each(points: np.ndarray, centre_sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -63,11 +89,12 @@ def nearest_of_each(points: np.ndarray, centre_sets: Sequence[np.ndarray]) -> np
     return np.column_stack([part.argmin(axis=1) for part in np.split(distances, ends[:-1], axis=1)])
 
 
-def cluster_sums(
+def sum_clusters(
     points: Vectors, centre_sets: Sequence[np.ndarray], earlier_sets: Sequence[np.ndarray] | None = None
-) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    """One pass. Per set: each cluster's vector sum and size, and how many vectors left their earlier cluster."""
-    space, counts = points.space, [len(centres) for centres in centre_sets]
+) -> list[ClusterSums]:
+    """One pass over the points that sums their clusters under every set of centres."""
+    space = points.space
+    counts = [len(centres) for centres in centre_sets]
     firsts = np.cumsum(counts) - counts
 
     def add_batch(batch: pa.RecordBatch) -> np.ndarray:
@@ -77,69 +104,10 @@ def cluster_sums(
             membership = np.zeros((len(vectors), sum(counts)))
             np.put_along_axis(membership, clusters + firsts, copies[:, None], axis=1)
             totals += membership.T @ np.column_stack([vectors, np.ones(len(vectors))])
-            moved += copies @ (clusters != nearest_of_each(vectors, earlier_sets)) if earlier_sets else copies.sum()
+            if earlier_sets:
+                moved += copies @ (clusters != nearest_of_each(vectors, earlier_sets))
         return np.append(totals, moved)
 
-    totals, moved = np.split(sum_over_batches(points.frame.select(*space.columns, "copies"), add_batch), [-len(counts)])
-    per_set = np.split(totals.reshape(sum(counts), -1), firsts[1:])
-    return [(part[:, :-1], part[:, -1], left) for part, left in zip(per_set, moved)]
-
-
-def _advance(points: Vectors, fits: list[_Start]) -> None:
-    """One step of Lloyd's algorithm for every fit. A step that would empty a cluster is not taken."""
-    earlier = None if fits[0].centres is None else [fit.centres for fit in fits]
-    for fit, (sums, sizes, moved) in zip(fits, cluster_sums(points, [fit.means for fit in fits], earlier)):
-        fit.is_settled = earlier is not None and (moved <= SETTLED_SHARE * sizes.sum() or not sizes.all())
-        if not fit.is_settled:
-            fit.centres, fit.means = fit.means, sums / np.maximum(sizes, 1)[:, None]
-            # The squared error is the vectors' total squared length minus this.
-            fit.explained = float((sums * fit.means).sum())
-
-
-def _seed_centres(points: Vectors, ks: Sequence[int], starts: int, seed: int, max_passes: int) -> list[np.ndarray]:
-    """First centres for every k and start. The starts are dealt to tasks, which all see the same sample."""
-    space, key, trials = points.space, points.key, list(product(sorted(set(ks)), range(starts)))
-    size = max(2 * max(ks), min(SEEDING_SAMPLE, CELL_LIMIT // max(space.dimension, 1)))
-    blocks = min(len(trials), core_count(points.frame.sparkSession))
-
-    def settle(sample: pa.Table) -> Pieces:
-        sample = sample.sort_by(key)
-        vectors, weights = space.dense(sample), sample_weights(sample, size)
-        for number in range(sample["block"][0].as_py(), len(trials), blocks):
-            k, start = trials[number]
-            centres = _spread_out(vectors, weights, k, np.random.default_rng([seed, k, start]))
-            yield [[number], [len(centres)], [_settle(vectors, weights, centres, max_passes).tobytes()]]
-
-    dealt = points.sample(size, seed).withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    seeds = sorted(map_blocks(dealt, blocks, settle, "number INT, k INT, centres BINARY").collect())
-    return [np.frombuffer(centres).reshape(k, space.dimension) for _, k, centres in seeds]
-
-
-def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: up to k vectors that lie far apart, fewer if there are no more distinct ones."""
-    lengths = np.einsum("ij,ij->i", vectors, vectors)
-    chosen, gaps, odds = [], np.inf, weights
-    while len(chosen) < k and odds.any():
-        options = random.choice(len(vectors), 2 + int(math.log(k)) if chosen else 1, p=odds / odds.sum())
-        distances = lengths + lengths[options, None] - 2 * vectors[options] @ vectors.T
-        left = np.minimum(gaps, np.where(distances > 1e-10 * (1 + lengths), distances, 0))
-        best = (left @ weights).argmin()
-        chosen.append(options[best])
-        gaps, odds = left[best], left[best] * weights
-    return vectors[chosen]
-
-
-def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_passes: int) -> np.ndarray:
-    """Lloyd's algorithm on a sample. Only the vectors that change cluster update the sums."""
-    membership, sums, kept = np.zeros((len(centres), len(vectors))), np.zeros_like(centres), centres
-    for _ in range(max_passes):
-        clusters = ((centres**2).sum(axis=1)[:, None] - 2 * centres @ vectors.T).argmin(axis=0)
-        updated = (clusters == np.arange(len(centres))[:, None]) * weights
-        if not updated.any(axis=1).all():
-            break
-        moved, kept = np.flatnonzero((updated != membership).any(axis=0)), centres
-        if not len(moved):
-            break
-        sums += (updated[:, moved] - membership[:, moved]) @ vectors[moved]
-        membership, centres = updated, sums / updated.sum(axis=1)[:, None]
-    return kept
+    added = sum_over_batches(points.frame.select(*space.columns, "copies"), add_batch)
+    totals, moved = added[: -len(counts)].reshape(sum(counts), -1), added[-len(counts) :]
+    return [ClusterSums(part[:, :-1], part[:, -1], count) for part, count in zip(np.split(totals, firsts[1:]), moved)]

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from sluicebox.functions.arrays import column, squared_distances, to_lists
 from sluicebox.operators.blocks import Pieces, map_batches, sum_over_batches
-from sluicebox.operators.clustering.kmeans import CELL_LIMIT, fit_kmeans
+from sluicebox.operators.clustering.kmeans import fit_kmeans
 from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Space, Vectors
 from sluicebox.storage import cached
 
@@ -23,14 +23,14 @@ LANDMARKS = 512
 # Eigenvalues below this share of the largest are rounding noise.
 _NOISE = 1e-10
 
-Mapping = Callable[[np.ndarray], np.ndarray]
+Embedding = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_spectral(
     points: Vectors, ks: Sequence[int], seed: int = 1, gamma: float = 1.0, landmarks: int = LANDMARKS
 ) -> Clustering:
     """Clusters for each k from the k leading eigenvectors. `points` are distinct, cached and have `copies`."""
-    sample = points.sample(max(max(ks), min(landmarks, CELL_LIMIT // max(points.space.dimension, 1))), seed).toArrow()
+    sample = points.sample(max(max(ks), points.space.affordable(landmarks)), seed).toArrow()
     if not sample.num_rows:
         return NO_CLUSTERS
     embed, rank = _spectral_embedding(points, points.space.dense(sample), gamma, max(ks))
@@ -43,7 +43,7 @@ def fit_spectral(
     return Clustering([k for cut in cuts.values() for k in cut.ks], assign)
 
 
-def _spectral_embedding(points: Vectors, landmarks: np.ndarray, gamma: float, most: int) -> tuple[Mapping, int]:
+def _spectral_embedding(points: Vectors, landmarks: np.ndarray, gamma: float, most: int) -> tuple[Embedding, int]:
     """A map to the leading eigenvectors of the random walk over the similarities, and their number."""
 
     def similarities(batch: np.ndarray) -> np.ndarray:
@@ -62,7 +62,9 @@ def _spectral_embedding(points: Vectors, landmarks: np.ndarray, gamma: float, mo
         return (near.T @ (near * copies[:, None] / degrees(near))).ravel()
 
     products = _sum_over(points, normalised_products).reshape(len(landmarks), -1)
-    axes = whitening @ _scaled_eigenvectors(whitening.T @ products @ whitening)[:, :most] * np.sqrt(totals @ to_degree)
+    leading = _scaled_eigenvectors(whitening.T @ products @ whitening)[:, :most]
+    # Scaled by the root of the summed degrees, so that coordinates do not shrink as the table grows.
+    axes = whitening @ leading * np.sqrt(totals @ to_degree)
 
     def embed(batch: np.ndarray) -> np.ndarray:
         near = similarities(batch)
@@ -86,7 +88,7 @@ def _sum_over(points: Vectors, function: Callable[[np.ndarray, np.ndarray], np.n
     )
 
 
-def _cut(points: Vectors, embed: Mapping, k: int, seed: int) -> Clustering:
+def _cut(points: Vectors, embed: Embedding, k: int, seed: int) -> Clustering:
     space, key = points.space, points.key
 
     def embed_batch(batch: pa.RecordBatch) -> Pieces:

@@ -17,6 +17,8 @@ from sluicebox.storage import materialize
 
 # Cluster centres are dense and go to every task, which bounds the number of dimensions.
 DIMENSION_LIMIT = 100_000
+# Most numbers in a sample, in a block of vectors, or in the centres of one pass.
+DENSE_CELL_LIMIT = 8_000_000
 _SPARE_CANDIDATES = 200
 # Room for a point's distances to all centres of one algorithm.
 _ASSIGNING_WIDTH = 512
@@ -41,6 +43,10 @@ class Space:
     def columns(self) -> list[str]:
         return ["weights"] if self.terms is None else ["terms", "weights"]
 
+    def affordable(self, vectors: int) -> int:
+        """`vectors`, or as many dense ones as may be held in one place."""
+        return min(vectors, DENSE_CELL_LIMIT // max(self.dimension, 1))
+
     def dense(self, rows: Rows) -> np.ndarray:
         """The rows' vectors as a matrix. Terms outside this space are left out."""
         if self.terms is None:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from sluicebox.functions.arrays import squared_distances
-from sluicebox.operators.clustering.kmeans import CELL_LIMIT, cluster_sums, nearest_of_each
+from sluicebox.operators.clustering.kmeans import nearest_of_each, sum_clusters
 from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors
 
 MICRO_CLUSTERS = 1_024
@@ -21,15 +21,15 @@ _GATHERING_PASSES = 3
 
 def fit_ward(points: Vectors, ks: Sequence[int], seed: int = 1, groups: int = MICRO_CLUSTERS) -> Clustering:
     """Nested clusters for each k. `points` are distinct, cached and have `copies`."""
-    groups = max(2 * max(ks), min(groups, CELL_LIMIT // max(points.space.dimension, 1)))
+    groups = max(2 * max(ks), points.space.affordable(groups))
     seeds = points.sample(groups, seed).toArrow()
     if not seeds.num_rows:
         return NO_CLUSTERS
     means = points.space.dense(seeds.sort_by(points.key))
     for _ in range(_GATHERING_PASSES if seeds.num_rows == groups else 1):
-        [(sums, sizes, _)] = cluster_sums(points, [means])
-        used = sizes > 0
-        centres, means, sizes = means[used], sums[used] / sizes[used, None], sizes[used]
+        [found] = sum_clusters(points, [means])
+        used = found.sizes > 0
+        centres, means, sizes = means[used], found.means()[used], found.sizes[used]
     reached = sorted({min(k, len(centres)) for k in ks})
     clusters = merge_groups(means, sizes, reached)
     return Clustering(reached, lambda batch: clusters[nearest_of_each(batch, [centres])[:, 0]])

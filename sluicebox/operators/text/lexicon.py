@@ -32,11 +32,11 @@ def base_forms_by_class(lexicon: DataFrame) -> DataFrame:
     A base form is itself a known token of its class.
     """
     entries = lexicon.where("kind = 'lemma' AND replacement IS NOT NULL").select(
-        F.expr("stack(2, word, 0, replacement, 1) AS (token, preference)"),
+        F.expr("stack(2, word, false, replacement, true) AS (token, is_base)"),
         F.when(F.col("pos").isin(*WORD_CLASSES), F.col("pos")).otherwise(WORD_CLASSES[0]).alias("pos"),
         "replacement",
     )
-    lemmas = (f"min(IF(pos = '{name}', struct(preference, replacement), NULL)).replacement" for name in WORD_CLASSES)
+    lemmas = (f"min(IF(pos = '{name}', struct(is_base, replacement), NULL)).replacement" for name in WORD_CLASSES)
     return entries.groupBy("token").agg(F.expr(f"array({', '.join(lemmas)}) AS lemmas"))
 
 

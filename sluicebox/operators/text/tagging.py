@@ -7,10 +7,10 @@ the class that its own entry, neighbours and ending favour, as in naive Bayes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.joins import lookup, sum_by
 from sluicebox.operators.text.lexicon import WORD_CLASSES, base_forms_by_class
 from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
@@ -27,53 +27,60 @@ _ANNOUNCER_EXAMPLES = 20
 _NEUTRAL_EXAMPLES = 5
 # Odds of a class that the lexicon does not list for the token. They make noun the default.
 _UNLISTED_ODDS = {"n": 0.1, "v": 0.01, "a": 0.01, "r": 0.01}
-_CUES = ("before", "after", "ending")
+_CUES = ["before", "after", "ending"]
 
 
 def tag_tokens(token_lists: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per `token` of each list, with its `position`, word class `pos` and `lemma` for that class."""
-    neighbours = "arrays_zip(tokens, array_prepend(tokens, ''), slice(array_append(tokens, ''), 2, size(tokens)))"
-    placed = token_lists.selectExpr(
-        "doc_id",
-        f"posexplode_outer(CAST({neighbours} AS ARRAY<STRUCT<token STRING, before STRING, after STRING>>)) AS (position, at)",
-    )
-    tokens = placed.selectExpr("doc_id", "position", "at.*", "right(at.token, 2) AS ending").dropna(subset="token")
-    tokens = materialize(lookup(tokens, base_forms_by_class(lexicon), "token", "left"))
+    tokens = materialize(lookup(_tokens_with_cues(token_lists), base_forms_by_class(lexicon), "token", "left"))
     evidence = materialize(_learn_cues(tokens))
     for cue in _CUES:
         odds = evidence.where(f"cue = '{cue}'").selectExpr(f"value AS {cue}", f"odds AS {cue}_odds")
         tokens = lookup(tokens, odds, cue, "left")
-    # The ending says nothing that the lexicon's own entry does not, so it counts for unknown tokens only.
-    scores = (
-        f"CASE WHEN lemmas[{place}] IS NOT NULL THEN 1D "
-        f"ELSE {_UNLISTED_ODDS[name]}D * IF(lemmas IS NULL, coalesce(ending_odds[{place}], 1), 1) END "
-        f"* coalesce(before_odds[{place}], 1) * coalesce(after_odds[{place}], 1)"
-        for place, name in enumerate(WORD_CLASSES)
-    )
-    scored = tokens.withColumn("scores", F.expr(f"array({', '.join(scores)})"))
+    scores = ", ".join(_score(place, name) for place, name in enumerate(WORD_CLASSES))
+    scored = tokens.selectExpr("*", f"array({scores}) AS scores")
     chosen = F.expr("int(array_position(scores, array_max(scores))) - 1")
     lemma = F.coalesce(F.col("lemmas")[chosen], "token").alias("lemma")
     return scored.select("doc_id", "position", "token", F.lit(list(WORD_CLASSES))[chosen].alias("pos"), lemma)
 
 
+def _tokens_with_cues(token_lists: DataFrame) -> DataFrame:
+    """Each token with the tokens `before` and `after` it, which are null at the edges, and its `ending`."""
+    shifted = token_lists.selectExpr(
+        "*", "array_prepend(tokens, NULL) AS before", "slice(tokens, 2, size(tokens)) AS after"
+    )
+    placed = shifted.selectExpr("doc_id", "posexplode_outer(arrays_zip(tokens, before, after)) AS (position, at)")
+    tokens = placed.selectExpr("doc_id", "position", "at.tokens AS token", "at.before", "at.after")
+    return tokens.dropna(subset="token").selectExpr("*", "right(token, 2) AS ending")
+
+
+def _score(place: int, name: str) -> str:
+    """The odds of one word class. The ending counts only for tokens that the lexicon does not know."""
+    ending = f"IF(lemmas IS NULL, coalesce(ending_odds[{place}], 1), 1)"
+    own = f"IF(lemmas[{place}] IS NOT NULL, 1D, {_UNLISTED_ODDS[name]}D * {ending})"
+    return f"{own} * coalesce(before_odds[{place}], 1) * coalesce(after_odds[{place}], 1)"
+
+
 def _learn_cues(tokens: DataFrame) -> DataFrame:
     """Per `cue` and `value`, the `odds` by which it raises or lowers each word class."""
-    places = range(len(WORD_CLASSES))
-    listed = [f"bigint(lemmas[{place}] IS NOT NULL)" for place in places]
-    examples = tokens.where(f"{' + '.join(listed)} = 1").selectExpr(*_CUES, f"array({', '.join(listed)}) AS counts")
-    sums = [F.sum(F.col("counts")[place]).alias(name) for place, name in enumerate(WORD_CLASSES)]
-    totals = [(total or 0) + _ANNOUNCER_EXAMPLES for total in examples.agg(*sums).first()]
-    announced = [
-        ("before", word, [_ANNOUNCER_EXAMPLES * (name == announced_class) for name in WORD_CLASSES])
-        for announced_class, words in ANNOUNCERS.items()
+    all_classes = " + ".join(WORD_CLASSES)
+    listed = [f"bigint(lemmas[{place}] IS NOT NULL) AS {name}" for place, name in enumerate(WORD_CLASSES)]
+    examples = tokens.selectExpr(*_CUES, *listed).where(f"{all_classes} = 1")
+    observed = examples.unpivot(list(WORD_CLASSES), _CUES, "cue", "value").dropna(subset="value")
+    counts = sum_by(observed.unionByName(_announced_examples(tokens.sparkSession)), ["cue", "value"])
+
+    totals = [(total or 0) + _ANNOUNCER_EXAMPLES for total in sum_by(examples.drop(*_CUES), []).first()]
+    odds = [
+        f"({name} / {total / sum(totals)!r}D + {_NEUTRAL_EXAMPLES}) / ({all_classes} + {_NEUTRAL_EXAMPLES})"
+        for name, total in zip(WORD_CLASSES, totals)
+    ]
+    return counts.selectExpr("cue", "value", f"array({', '.join(odds)}) AS odds")
+
+
+def _announced_examples(spark: SparkSession) -> DataFrame:
+    rows = [
+        ("before", word, *(_ANNOUNCER_EXAMPLES if name == announced else 0 for name in WORD_CLASSES))
+        for announced, words in ANNOUNCERS.items()
         for word in words.split()
     ]
-    # The edge of a text, given as an empty neighbour, is no cue.
-    observed = examples.unpivot("counts", list(_CUES), "cue", "value").where("value != ''")
-    given = small_table(tokens.sparkSession, announced, "cue STRING, value STRING, counts ARRAY<BIGINT>")
-    counted = observed.unionByName(given).groupBy("cue", "value").agg(*sums)
-    odds = (
-        f"({name} / {total / sum(totals)!r}D + {_NEUTRAL_EXAMPLES}) / ({' + '.join(WORD_CLASSES)} + {_NEUTRAL_EXAMPLES})"
-        for name, total in zip(WORD_CLASSES, totals)
-    )
-    return counted.selectExpr("cue", "value", f"array({', '.join(odds)}) AS odds")
+    return small_table(spark, rows, ", ".join(["cue STRING, value STRING", *(f"{n} BIGINT" for n in WORD_CLASSES)]))

@@ -43,7 +43,8 @@ PLAIN_WORDS = WordRules(contractions=False, base_forms=False, stop_words=False,
 
 def expand_contractions(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each text in lower case with its contractions written out, as `expanded` and `replaced_count`."""
-    pieces = documents.select("doc_id", F.posexplode_outer(matches(lowered("text"), WORD_OR_GAP)).alias("place", "word"))
+    words_and_gaps = matches(lowered("text"), WORD_OR_GAP)
+    pieces = documents.select("doc_id", F.posexplode_outer(words_and_gaps).alias("place", "word"))
     ordered = "sort_array(collect_list(struct(place, coalesce(full_form, word) AS piece)))"
     by_document = lookup(pieces, contractions(lexicon), "word", "left").groupBy("doc_id")
     return by_document.agg(

@@ -90,7 +90,8 @@ def run_clustering_job(
         labels = own.select("algorithm", "k", "doc_id", "label")
         return write_table(labels.hint("rebalance", "k"), f"{folder}/labels", ["k"])
 
-    _, *labels = run_concurrently(spark, [write_scores, *(partial(write_clusters, name) for name in settings.algorithms)])
+    writers = [partial(write_clusters, algorithm) for algorithm in settings.algorithms]
+    _, *labels = run_concurrently(spark, [write_scores, *writers])
     return reduce(DataFrame.unionByName, labels)
 
 

@@ -117,7 +117,7 @@ def article_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the vocabulary, with document counts estimated to within a tenth."""
+    """A quick look at the vocabulary, with document counts estimated to within a tenth."""
     articles, lexicon = (read_table(spark, data_dir, name) for name in ("articles", "word_lists"))
     return TOPIC_TERMS.estimate_vocabulary(articles, lexicon)
 

@@ -12,7 +12,7 @@ from sluicebox.operators.classify.naive_bayes import GaussianNaiveBayes
 from sluicebox.operators.joins import fill_template
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.settings import ForestSettings
-from sluicebox.plans.income import models
+from sluicebox.plans.income import explanations, models
 from sluicebox.plans.income.records import DATASETS, SPARSE_DROPPED, Study, write_processed
 from sluicebox.sources.csv_files import write_csv
 from sluicebox.sources.tables import is_finished, read_stored, read_table, write_table
@@ -63,13 +63,15 @@ def run_income_job(
             store(name, models.search_trees(study, base, options, f"{output_dir}/{name}_winner"))
     forest = Forest.fit(study.train, settings.forest) if settings.explain or settings.predict else None
     if settings.explain:
-        store("feature_importance", models.rank_features(study, forest))
-        attributions = store("attributions", models.explain_test_records(study, forest))
-        store("attribution_details", models.attribution_details(study, attributions))
-        store("attribution_summary", models.summarize_attributions(study, attributions))
+        store("feature_importance", explanations.rank_features(study, forest))
+        attributions = store("attributions", explanations.explain_test_records(study, forest))
+        store("attribution_details", explanations.attribution_details(study, attributions))
+        store("attribution_summary", explanations.summarize_attributions(study, attributions))
     if settings.predict:
-        predictions = store("predictions", models.label_new_records(forest, study.encoding.gather(processed["unlabelled"])))
-        write_csv(predictions.orderBy("record_id").selectExpr("record_id AS id", "income"), f"{output_dir}/predictions.csv")
+        unlabelled = study.encoding.gather(processed["unlabelled"])
+        predictions = store("predictions", models.label_new_records(forest, unlabelled))
+        delivery = predictions.orderBy("record_id").selectExpr("record_id AS id", "income")
+        write_csv(delivery, f"{output_dir}/predictions.csv")
         store("refused", study.encoding.check(read_table(spark, data_dir, DATASETS["unlabelled"])).where("blocking"))
         if refused := predictions.where("refused").count():
             log.warning("%d records were refused; the reasons are in %s/refused", refused, output_dir)

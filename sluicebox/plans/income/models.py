@@ -9,14 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.numeric import ranking_key
 from sluicebox.operators.classify.metrics import measure_classifier
 from sluicebox.operators.classify.naive_bayes import GaussianNaiveBayes
 from sluicebox.operators.classify.nearest import nearest_records
 from sluicebox.operators.classify.points import HAS_ALL_FEATURES
-from sluicebox.operators.joins import lookup
-from sluicebox.operators.ranking import top_rows
-from sluicebox.operators.trees.attribution import attribute
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.search import cross_validate, settings_grid
 from sluicebox.operators.trees.settings import ForestSettings
@@ -46,26 +42,29 @@ FOREST_OPTIONS = {
     "min_samples_leaf": (5, 10),
 }
 
-DETAILED_RECORDS = 10
 _TRUTH = ["record_id", "is_test", "income"]
 
 
-def _high_if(condition: str) -> str:
+def high_if(condition: str) -> str:
+    """SQL for the income that a condition decides; null if the condition is."""
     return f"CASE {condition} WHEN true THEN 'high' WHEN false THEN 'low' END"
 
 
 def classify_by_trees(study: Study, settings: ForestSettings) -> DataFrame:
+    """All records with the `predicted` income and `p_high` of a tree or forest grown on the training side."""
     scored = Forest.fit(study.train, settings).predict(study.records)
-    return scored.selectExpr(*_TRUTH, f"{_high_if('p_positive >= 0.5')} AS predicted", "p_positive AS p_high")
+    return scored.selectExpr(*_TRUTH, f"{high_if('p_positive >= 0.5')} AS predicted", "p_positive AS p_high")
 
 
 def classify_by_neighbours(train: DataFrame, records: DataFrame, slack: float = 1.0) -> DataFrame:
-    majority = _high_if("2 * positive_votes >= nullif(size(neighbour_ids), 0)")
+    """The records with the income `predicted` by their five nearest training records; a tie is high."""
+    majority = high_if("2 * positive_votes >= nullif(size(neighbour_ids), 0)")
     found = nearest_records(train, records, slack=slack)
     return found.selectExpr(*_TRUTH, f"{majority} AS predicted", "positive_votes AS high_votes", "neighbour_ids")
 
 
 def classify_by_bayes(study: Study) -> DataFrame:
+    """All records with both classes' log scores under naive Bayes, and the higher one as `predicted`."""
     model = GaussianNaiveBayes.fit(study.train)
     codes = {income: code for code, income in enumerate(study.encoding.categories["income"])}
     scores = [model.score(codes.get(income)).alias(f"score_{income}") for income in ("high", "low")]
@@ -75,7 +74,10 @@ def classify_by_bayes(study: Study) -> DataFrame:
 def label_new_records(forest: Forest, vectors: DataFrame) -> DataFrame:
     """The predicted `income` and `p_high` of encoded records. One with a null feature is `refused`."""
     return forest.predict(vectors).selectExpr(
-        "record_id", f"NOT {HAS_ALL_FEATURES} AS refused", f"{_high_if('p_positive >= 0.5')} AS income", "p_positive AS p_high"
+        "record_id",
+        f"NOT {HAS_ALL_FEATURES} AS refused",
+        f"{high_if('p_positive >= 0.5')} AS income",
+        "p_positive AS p_high",
     )
 
 
@@ -124,61 +126,10 @@ def search_trees(study: Study, base: ForestSettings, options: Mapping[str, Seque
     best = max(accuracies, key=lambda settings: accuracies[settings] or 0)
     report = write_table(report_models(study, {repr(best): classify_by_trees(study, best)}), report_path).first()
     log.info("Best of the search: %s", report)
-    columns = ", ".join(f"{name} {'STRING' if isinstance(values[0], str) else 'INT'}" for name, values in options.items())
-    return small_table(
-        study.records.sparkSession,
-        [
-            (*(getattr(tried, name) for name in options), accuracy, tried == best, report.test_accuracy if tried == best else None)
-            for tried, accuracy in accuracies.items()
-        ],
-        f"{columns}, cv_accuracy DOUBLE, is_best BOOLEAN, test_accuracy DOUBLE",
-    )
-
-
-def _feature_names(study: Study) -> DataFrame:
-    return study.encoding.spec(study.records.sparkSession).select("feature_index", "feature_name")
-
-
-def rank_features(study: Study, forest: Forest) -> DataFrame:
-    """All features by descending `importance` in the forest."""
-    measured = _feature_names(study).join(forest.importances(), "feature_index", "left").fillna(0.0, "importance")
-    return top_rows(measured, [F.desc("importance"), "feature_index"], len(study.encoding.features()), "importance_rank")
-
-
-def explain_test_records(study: Study, forest: Forest) -> DataFrame:
-    """One row per test record and feature, with the feature's `contribution` to `p_high`."""
-    cells = attribute(forest, study.test).selectExpr(
-        "*", "posexplode(arrays_zip(features, coalesce(contributions, array()))) AS (feature_index, cell)"
-    )
-    return cells.selectExpr(
-        "record_id",
-        "feature_index",
-        "cell.features AS feature_value",
-        "cell.`1` AS contribution",
-        "base_value",
-        "p_positive AS p_high",
-    )
-
-
-def attribution_details(study: Study, attributions: DataFrame, count: int = DETAILED_RECORDS) -> DataFrame:
-    """The named contributions of the first `count` test records, with their true and predicted income."""
-    firsts = study.test.select("record_id", "income").orderBy("record_id").limit(count)
-    named = lookup(lookup(attributions, firsts, "record_id"), _feature_names(study), "feature_index")
-    described = ["record_id", "income", f"{_high_if('p_high >= 0.5')} AS predicted", "feature_name"]
-    return named.selectExpr(*described, *attributions.columns[1:])
-
-
-def summarize_attributions(study: Study, attributions: DataFrame) -> DataFrame:
-    """Per feature, how strongly it moves the predictions, and whether high values move them up."""
-    varies = "min(feature_value) < max(feature_value) AND min(contribution) < max(contribution)"
-    correlation = "try_divide(covar_pop(feature_value, contribution), stddev_pop(feature_value) * stddev_pop(contribution))"
-    summary = attributions.groupBy("feature_index").agg(
-        F.count("*").alias("record_count"),
-        F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
-        F.min("contribution").alias("min_contribution"),
-        F.max("contribution").alias("max_contribution"),
-        F.expr(f"IF({varies}, {correlation}, NULL) AS value_correlation"),
-    )
-    order = [ranking_key("mean_abs_contribution").desc(), "feature_index"]
-    named = _feature_names(study).join(summary, "feature_index")
-    return top_rows(named, order, len(study.encoding.features()), "impact_rank")
+    rows = []
+    for tried, accuracy in accuracies.items():
+        chosen = [getattr(tried, name) for name in options]
+        rows.append((*chosen, accuracy, tried == best, report.test_accuracy if tried == best else None))
+    columns = [f"{name} {'STRING' if isinstance(values[0], str) else 'INT'}" for name, values in options.items()]
+    columns += ["cv_accuracy DOUBLE", "is_best BOOLEAN", "test_accuracy DOUBLE"]
+    return small_table(study.records.sparkSession, rows, ", ".join(columns))

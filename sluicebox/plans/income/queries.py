@@ -10,7 +10,7 @@ from sluicebox.operators.classify.encoding import Preprocessing
 from sluicebox.operators.classify.missing import profile_missing
 from sluicebox.operators.sampling import hold_out
 from sluicebox.operators.trees.forest import Forest
-from sluicebox.plans.income import models, records
+from sluicebox.plans.income import explanations, models, records
 from sluicebox.plans.income.job import fill_predictions, run_income_job, screen_records, store_bayes_model
 from sluicebox.plans.income.records import Study, fit_encoding, read_datasets, stack_datasets
 from sluicebox.sources.tables import read_table, write_table
@@ -28,7 +28,7 @@ def _processed(spark: SparkSession, data_dir: str, steps: Preprocessing) -> Data
 
 def _attributions(spark: SparkSession, data_dir: str) -> tuple[Study, DataFrame]:
     study = Study.prepare(spark, data_dir)
-    return study, models.explain_test_records(study, Forest.fit(study.train, models.CHOSEN_FOREST))
+    return study, explanations.explain_test_records(study, Forest.fit(study.train, models.CHOSEN_FOREST))
 
 
 def all_income_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def income_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by the impurity that they remove in the chosen forest."""
     study = Study.prepare(spark, data_dir)
-    return models.rank_features(study, Forest.fit(study.train, models.CHOSEN_FOREST))
+    return explanations.rank_features(study, Forest.fit(study.train, models.CHOSEN_FOREST))
 
 
 def income_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +167,10 @@ def income_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     study, attributions = _attributions(spark, data_dir)
     folder = scratch_path(spark, "attributions")
     attributions = write_table(attributions, f"{folder}/attributions")
-    write_table(models.attribution_details(study, attributions), f"{folder}/attribution_details")
+    write_table(explanations.attribution_details(study, attributions), f"{folder}/attribution_details")
     return attributions
 
 
 def income_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly, and in which direction, each feature drives the chosen forest's test predictions."""
-    return models.summarize_attributions(*_attributions(spark, data_dir))
+    return explanations.summarize_attributions(*_attributions(spark, data_dir))

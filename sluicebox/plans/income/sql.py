@@ -17,7 +17,8 @@ _BOTH = """
 
 
 def _fitted(categories: list[str], numbers: list[str]) -> str:
-    lists = [f"coalesce(list_sort(list_distinct(list({name}))), []) AS known_{name}" for name in [*categories, "income"]]
+    texts = [*categories, "income"]
+    lists = [f"coalesce(list_sort(list_distinct(list({name}))), []) AS known_{name}" for name in texts]
     ranges = [f"min({name})::DOUBLE AS low_{name}, max({name})::DOUBLE AS high_{name}" for name in numbers]
     return f"{_BOTH}, fitted AS (SELECT {', '.join(lists + ranges)} FROM filled WHERE dataset = 'labelled')"
 
@@ -138,7 +139,8 @@ WITH {_STUDY},
         FROM study own, study other WHERE NOT other.is_test GROUP BY ALL
     ),
     votes AS (SELECT *, len([n FOR n IN found IF n.income = 'high']) AS highs FROM nearest)
-SELECT record_id, is_test, income, CASE 2 * highs >= len(found) WHEN true THEN 'high' WHEN false THEN 'low' END AS predicted,
+SELECT record_id, is_test, income,
+       CASE 2 * highs >= len(found) WHEN true THEN 'high' WHEN false THEN 'low' END AS predicted,
        coalesce(highs, 0)::INT AS high_votes, coalesce([n.id FOR n IN found], []) AS neighbour_ids
 FROM marked LEFT JOIN votes USING (record_id)"""
 

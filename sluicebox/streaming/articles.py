@@ -5,19 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.numeric import ranking_key
-from sluicebox.operators.anomalies.flags import exact_cutoff
+from sluicebox.operators.anomalies.flags import exact_cutoff, flag_from_cutoff
 from sluicebox.operators.anomalies.isolation import grow_isolation_forest, isolation_scores
 from sluicebox.operators.blocks import spread
 from sluicebox.operators.clustering.centroids import assign_to_nearest, summarize_clusters
 from sluicebox.operators.clustering.vectors import Space, Vectors
 from sluicebox.operators.text.weighting import Vectorizer
-from sluicebox.plans.articles.job import TOPIC_COUNT, TOPIC_TERMS, AnomalySettings, ClusteringSettings, cluster_articles
+from sluicebox.plans.articles.job import (
+    TOPIC_COUNT,
+    TOPIC_TERMS,
+    UNCOMMON_CHARACTERS,
+    AnomalySettings,
+    ClusteringSettings,
+    cluster_articles,
+)
 from sluicebox.sources.tables import read_stored, small_table, stored_details, write_table
 from sluicebox.storage import materialize
 from sluicebox.streaming.tables import LiveTable, summed_by
 
 _TERM_COUNTS = "term STRING, doc_count BIGINT, term_count BIGINT"
+_ASSIGNMENTS = "doc_id STRING, label INT, squared_distance DOUBLE"
+_SCORES = "doc_id STRING, score DOUBLE, flagged BOOLEAN"
 
 
 class LiveVocabulary:
@@ -54,10 +62,12 @@ class LiveTopics:
     """Adds each article's nearest stored cluster to `assignments`. `vectorizer` must be the model's."""
 
     def __init__(self, lexicon: DataFrame, model_dir: str, output_dir: str, vectorizer: Vectorizer = TOPIC_TERMS):
-        spark, self._lexicon, self._vectorizer = lexicon.sparkSession, lexicon, vectorizer
-        self._vocabulary, self._means = (read_stored(spark, f"{model_dir}/{name}") for name in ("vocabulary", "means"))
+        spark = lexicon.sparkSession
+        self._lexicon, self._vectorizer = lexicon, vectorizer
+        self._vocabulary = read_stored(spark, f"{model_dir}/vocabulary")
+        self._means = read_stored(spark, f"{model_dir}/means")
         self._space = Space.of_terms(self._vocabulary)
-        self.assignments = LiveTable(spark, f"{output_dir}/assignments", "doc_id STRING, label INT, squared_distance DOUBLE")
+        self.assignments = LiveTable(spark, f"{output_dir}/assignments", _ASSIGNMENTS)
 
     def update(self, articles: DataFrame, batch_id: int) -> None:
         bags = self._vectorizer.apply(articles, self._lexicon, self._vocabulary).bags()
@@ -77,13 +87,16 @@ def store_anomaly_model(articles: DataFrame, model_dir: str, settings: AnomalySe
 class LiveAnomalies:
     """Adds each article's score under the stored forest, and whether it reaches the cut-off, to `scores`."""
 
-    def __init__(self, spark: SparkSession, model_dir: str, output_dir: str, settings: AnomalySettings = AnomalySettings()):
-        self._vectorizer, self._cutoff = settings.vectorizer, stored_details(spark, f"{model_dir}/forest")["cutoff"]
-        self._characters, self._forest = (read_stored(spark, f"{model_dir}/{name}") for name in ("characters", "forest"))
-        self.scores = LiveTable(spark, f"{output_dir}/scores", "doc_id STRING, score DOUBLE, flagged BOOLEAN")
+    def __init__(
+        self, spark: SparkSession, model_dir: str, output_dir: str, vectorizer: Vectorizer = UNCOMMON_CHARACTERS
+    ):
+        self._vectorizer = vectorizer
+        self._characters = read_stored(spark, f"{model_dir}/characters")
+        self._forest = read_stored(spark, f"{model_dir}/forest")
+        self._cutoff = stored_details(spark, f"{model_dir}/forest")["cutoff"]
+        self.scores = LiveTable(spark, f"{output_dir}/scores", _SCORES)
 
     def update(self, articles: DataFrame, batch_id: int) -> None:
         profiles = self._vectorizer.apply(articles, None, self._characters).bags()
-        scores = isolation_scores(profiles, "doc_id", self._forest).withColumn("cutoff", F.lit(self._cutoff).cast("double"))
-        flagged = F.coalesce(ranking_key("score") >= ranking_key("cutoff"), F.lit(False))
-        self.scores.add(batch_id, scores.select("doc_id", "score", flagged.alias("flagged")))
+        scores = isolation_scores(profiles, "doc_id", self._forest).select("doc_id", "score")
+        self.scores.add(batch_id, flag_from_cutoff(scores, self._cutoff))

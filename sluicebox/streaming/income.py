@@ -13,7 +13,9 @@ from sluicebox.plans.income.records import Study
 from sluicebox.streaming.tables import LiveTable
 
 
-def store_forest_model(spark: SparkSession, data_dir: str, model_dir: str, settings: ForestSettings = CHOSEN_FOREST) -> None:
+def store_forest_model(
+    spark: SparkSession, data_dir: str, model_dir: str, settings: ForestSettings = CHOSEN_FOREST
+) -> None:
     """Fit the `encoding` and the `forest` on the labelled records, and store both."""
     study = Study.prepare(spark, data_dir)
     study.encoding.save(spark, f"{model_dir}/encoding")

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.joins import lookup, sum_by
 from sluicebox.operators.recommend.cold_start import genre_cover
 from sluicebox.operators.recommend.ratings import PAIR, latest_ratings, valid_ratings
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.storage import materialize
 from sluicebox.streaming.tables import LiveTable, summed_by
 
+_RATING_SUMS = "user_id BIGINT, movie_id BIGINT, rating_count BIGINT, rating_sum DOUBLE"
+_MOVIE_TOTALS = "movie_id BIGINT, rating_count BIGINT, centered_sum DOUBLE"
+_LIST = "list_rank INT, movie_id BIGINT, mean_centered DOUBLE, new_genres ARRAY<STRING>"
+
 
 class LiveRatings:
     """Keeps each user's current rating of each movie in `ratings`; an older one never replaces it."""
@@ -32,28 +36,25 @@ class LiveColdStartList:
 
     def __init__(self, movies: DataFrame, output_dir: str):
         spark, self._movies = movies.sparkSession, movies
-        self._history = LiveTable(
-            spark,
-            f"{output_dir}/rating_sums",
-            "user_id BIGINT, movie_id BIGINT, rating_count BIGINT, rating_sum DOUBLE",
-            summed_by(*PAIR),
-        )
-        self._totals = LiveTable(
-            spark, f"{output_dir}/movie_totals", "movie_id BIGINT, rating_count BIGINT, centered_sum DOUBLE"
-        )
-        self.list = LiveTable(
-            spark, f"{output_dir}/list", "list_rank INT, movie_id BIGINT, mean_centered DOUBLE, new_genres ARRAY<STRING>"
-        )
+        self._history = LiveTable(spark, f"{output_dir}/rating_sums", _RATING_SUMS, summed_by(*PAIR))
+        self._totals = LiveTable(spark, f"{output_dir}/movie_totals", _MOVIE_TOTALS)
+        self.list = LiveTable(spark, f"{output_dir}/list", _LIST)
 
     def update(self, ratings: DataFrame, batch_id: int) -> None:
         single = valid_ratings(ratings).selectExpr(*PAIR, "1L AS rating_count", "rating AS rating_sum")
-        arrived = materialize(summed_by(*PAIR)(single))
+        arrived = materialize(sum_by(single, PAIR))
         self._history.add(batch_id, arrived)
-        earlier = lookup(self._history.rows_before(batch_id), arrived.select("user_id").distinct(), "user_id", "left_semi")
-        signed = earlier.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(arrived.selectExpr("*", "1 AS sign"))
-        means = signed.groupBy("user_id", "sign").agg(F.expr("sum(rating_sum) / sum(rating_count) AS mean"))
-        changes = lookup(signed, means, ["user_id", "sign"]).selectExpr(
-            "movie_id", "sign * (rating_sum - rating_count * mean) AS centered_sum", "sign * rating_count AS rating_count"
-        )
-        totals = summed_by("movie_id")(self._totals.rows_before(batch_id).unionByName(changes))
+        users = arrived.select("user_id").distinct()
+        earlier = lookup(self._history.rows_before(batch_id), users, "user_id", "left_semi")
+        totals = sum_by(self._totals.rows_before(batch_id).unionByName(_changes(earlier, arrived)), ["movie_id"])
         self.list.replace(batch_id, genre_cover(self._totals.replace(batch_id, totals), self._movies))
+
+
+def _changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The users' earlier ratings centred as before and negated, and all their ratings centred as of now."""
+    twice = earlier.selectExpr("*", "explode(array(-1, 1)) AS sign")
+    signed = twice.unionByName(arrived.selectExpr("*", "1 AS sign"))
+    means = signed.groupBy("user_id", "sign").agg(F.expr("sum(rating_sum) / sum(rating_count) AS mean"))
+    return lookup(signed, means, ["user_id", "sign"]).selectExpr(
+        "movie_id", "sign * (rating_sum - rating_count * mean) AS centered_sum", "sign * rating_count AS rating_count"
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,17 +12,24 @@ from sluicebox.operators.baskets.building import merge_baskets, product_baskets
 from sluicebox.operators.baskets.itemsets import Itemsets, count_pairs, frequent_itemsets, least_count
 from sluicebox.operators.baskets.rules import derive_rules
 from sluicebox.operators.blocks import spread
+from sluicebox.operators.joins import sum_by
 from sluicebox.operators.sampling import threshold_sample
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
 from sluicebox.streaming.feeds import resumable
-from sluicebox.streaming.tables import LiveTable, summed_by
+from sluicebox.streaming.tables import LiveTable
 
 # The pairs of this many items fit into one task. With more, each batch mines the baskets afresh.
 WATCHED_ITEM_LIMIT = 4_000
 
-_add_pairs = summed_by("first", "second")
+_BASKETS = "order_id BIGINT, items ARRAY<STRING>"
+# The row without an item counts the baskets.
+_ITEM_COUNTS = "item STRING, basket_count BIGINT"
+# A row without a second item marks the first as watched.
+_PAIR_COUNTS = "first STRING, second STRING, basket_count BIGINT"
+_PAIR = ["first", "second"]
+_RULES = "antecedent STRING, consequent STRING, basket_count BIGINT, support DOUBLE, confidence DOUBLE, lift DOUBLE"
 
 
 def start_order_sample(
@@ -40,12 +49,8 @@ class LiveBaskets:
 
     def __init__(self, products: DataFrame, output_dir: str):
         self._products = products
-        self.baskets = LiveTable(
-            products.sparkSession,
-            f"{output_dir}/baskets",
-            "order_id BIGINT, items ARRAY<STRING>",
-            lambda rows: merge_baskets(rows, "order_id"),
-        )
+        merge = partial(merge_baskets, key="order_id")
+        self.baskets = LiveTable(products.sparkSession, f"{output_dir}/baskets", _BASKETS, merge)
 
     def gather(self, lines: DataFrame) -> DataFrame:
         return product_baskets(spread(lines, "order_id"), self._products)
@@ -66,48 +71,47 @@ class LivePairRules:
         spark = products.sparkSession
         self._min_support, self._min_confidence = min_support, min_confidence
         self._orders = LiveBaskets(products, output_dir)
-        # The row without an item counts the baskets, and a pair without a second item marks a watched one.
-        self._items = LiveTable(spark, f"{output_dir}/item_counts", "item STRING, basket_count BIGINT")
-        self._pairs = LiveTable(spark, f"{output_dir}/pair_counts", "first STRING, second STRING, basket_count BIGINT")
-        self.rules = LiveTable(
-            spark,
-            f"{output_dir}/rules",
-            "antecedent STRING, consequent STRING, basket_count BIGINT, support DOUBLE, confidence DOUBLE, lift DOUBLE",
-        )
+        self._items = LiveTable(spark, f"{output_dir}/item_counts", _ITEM_COUNTS)
+        self._pairs = LiveTable(spark, f"{output_dir}/pair_counts", _PAIR_COUNTS)
+        self.rules = LiveTable(spark, f"{output_dir}/rules", _RULES)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         changes = self._merge_lines(lines, batch_id)
         held = changes.selectExpr("explode(array_append(items, NULL)) AS item", "sign AS basket_count")
-        items = self._items.replace(batch_id, summed_by("item")(self._items.rows_before(batch_id).unionByName(held)))
-        total = items.where("item IS NULL").agg(F.sum("basket_count")).first()[0] or 0
-        items = items.where("item IS NOT NULL")
-        pairs = self._pairs.replace(batch_id, self._count_pairs(changes, items, total, batch_id))
+        counts = self._items.replace(batch_id, sum_by(self._items.rows_before(batch_id).unionByName(held), ["item"]))
+        total = counts.where("item IS NULL").agg(F.sum("basket_count")).first()[0] or 0
+        items, needed = counts.where("item IS NOT NULL"), least_count(self._min_support, total)
+        pairs = self._pairs.replace(batch_id, sum_by(self._count_pairs(changes, items, needed, batch_id), _PAIR))
 
         sets = pairs.where("second IS NOT NULL").selectExpr("array(first, second) AS items", "basket_count")
         sets = sets.unionByName(items.selectExpr("array(item) AS items", "basket_count"))
-        frequent = Itemsets(sets.where(f"basket_count >= {least_count(self._min_support, total)}"), total)
-        rules = derive_rules(frequent, self._min_confidence).where("size(antecedent) = 1")
-        self.rules.replace(batch_id, rules.withColumns({side: F.get(side, 0) for side in ("antecedent", "consequent")}))
+        rules = derive_rules(Itemsets(sets.where(f"basket_count >= {needed}"), total), self._min_confidence)
+        single_items = {side: F.get(side, 0) for side in ("antecedent", "consequent")}
+        self.rules.replace(batch_id, rules.where("size(antecedent) = 1").withColumns(single_items))
 
     def _merge_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Update the baskets. Returns the touched ones as they were, with `sign` -1, and as they are, with 1."""
         baskets, arrived = self._orders.baskets, materialize(self._orders.gather(lines))
         baskets.add(batch_id, arrived)
-        before = materialize(merge_baskets(baskets.rows_before(batch_id).join(arrived, "order_id", "left_semi"), "order_id"))
+        touched = baskets.rows_before(batch_id).join(arrived, "order_id", "left_semi")
+        before = materialize(merge_baskets(touched, "order_id"))
         joined = arrived.join(before.withColumnRenamed("items", "earlier"), "order_id", "left")
         after = joined.selectExpr("coalesce(array_union(items, earlier), items) AS items", "1L AS sign")
         return after.unionByName(before.selectExpr("items", "-1L AS sign"))
 
-    def _count_pairs(self, changes: DataFrame, items: DataFrame, total: int, batch_id: int) -> DataFrame:
-        needed = least_count(self._min_support, total)
+    def _count_pairs(self, changes: DataFrame, items: DataFrame, needed: int, batch_id: int) -> DataFrame:
+        """Rows that add up to the new pair counts, including every pair that `needed` baskets hold."""
         common = items.where(f"2 * basket_count >= {needed}").orderBy("item").limit(WATCHED_ITEM_LIMIT + 1).collect()
+        all_baskets = self._orders.baskets.read()
         if len(common) > WATCHED_ITEM_LIMIT:
-            mined = frequent_itemsets(self._orders.baskets.read(), self._min_support, max_size=2).table
+            mined = frequent_itemsets(all_baskets, self._min_support, max_size=2).table
             return mined.where("size(items) = 2").selectExpr("items[0] AS first", "items[1] AS second", "basket_count")
+
         earlier = self._pairs.rows_before(batch_id)
-        watched = {first for first, *_ in earlier.where("second IS NULL").collect()}
-        if all(item in watched for item, count in common if count >= needed):
-            return _add_pairs(earlier.unionByName(count_pairs(changes, watched, "sign")))
-        watched = [item for item, _ in common]
-        marks = small_table(changes.sparkSession, [(item, None, 0) for item in watched], earlier.schema.toDDL())
-        return _add_pairs(marks.unionByName(count_pairs(self._orders.baskets.read().selectExpr("*", "1 AS sign"), watched, "sign")))
+        watched = {row["first"] for row in earlier.where("second IS NULL").collect()}
+        if all(row.item in watched for row in common if row.basket_count >= needed):
+            return earlier.unionByName(count_pairs(changes, watched, "sign"))
+
+        watched = [row.item for row in common]
+        marks = small_table(changes.sparkSession, [(item, None, 0) for item in watched], _PAIR_COUNTS)
+        return marks.unionByName(count_pairs(all_baskets.selectExpr("*", "1 AS sign"), watched, "sign"))

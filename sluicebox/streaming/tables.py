@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sluicebox.operators.joins import sum_by
 from sluicebox.sources.tables import is_finished, read_stored, small_table, write_table
 from sluicebox.storage import Location, NewFolder
 
@@ -20,7 +20,7 @@ Merge = Callable[[DataFrame], DataFrame]
 
 def summed_by(*keys: str) -> Merge:
     """The merge that adds up all other columns."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+    return partial(sum_by, keys=keys)
 
 
 class LiveTable:

@@ -5,7 +5,12 @@ import numpy as np
 import pytest
 
 from sluicebox.operators.anomalies.flags import estimate_cutoff, exact_cutoff, flag_top_share
-from sluicebox.operators.anomalies.isolation import IsolationSettings, expected_depth, grow_isolation_forest, isolation_scores
+from sluicebox.operators.anomalies.isolation import (
+    IsolationSettings,
+    expected_depth,
+    grow_isolation_forest,
+    isolation_scores,
+)
 from tests.comparing import rows_of
 
 BAGS = "id INT, terms ARRAY<STRING>, weights ARRAY<DOUBLE>"
@@ -65,6 +70,7 @@ def test_flags_go_by_score_and_numbers_by_key(table):
 
 
 def test_the_estimated_cutoff_leaves_about_the_share_above_it(spark):
-    total, _, above, equal = estimate_cutoff(spark.range(100_000).selectExpr("id DIV 3 AS score"), Fraction(1, 40)).first()
+    scores = spark.range(100_000).selectExpr("id DIV 3 AS score")
+    total, _, above, equal = estimate_cutoff(scores, Fraction(1, 40)).first()
     assert total == 100_000 and equal == 3
     assert above <= 2_500 + 101 and above + equal >= 2_500 - 101

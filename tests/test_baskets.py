@@ -21,25 +21,30 @@ def random_baskets() -> list[list[str]]:
 
 
 def test_baskets_mix_columns_as_text_and_need_a_bought_item(table):
-    lines = table("id INT, name STRING, day INT", [(1, "3", 3), (1, "b", None), (1, "b", 4), (2, None, 5), (None, "x", 1)])
+    rows = [(1, "3", 3), (1, "b", None), (1, "b", 4), (2, None, 5), (None, "x", 1)]
+    lines = table("id INT, name STRING, day INT", rows)
     assert rows_of(build_baskets(lines, "id", ["name", "day"])) == [(1, ["3", "4", "b"])]
 
 
 @pytest.mark.parametrize("max_size", [None, 2])
-@pytest.mark.parametrize("limit, value", [("SHARED_PASS_LIMIT", 20_000), ("SHARED_PASS_LIMIT", 0), ("CANDIDATE_LIMIT", 20)])
+@pytest.mark.parametrize(
+    "limit, value", [("SHARED_PASS_LIMIT", 20_000), ("SHARED_PASS_LIMIT", 0), ("CANDIDATE_LIMIT", 20)]
+)
 def test_every_way_of_mining_finds_what_enumeration_finds(table, monkeypatch, limit, value, max_size):
     monkeypatch.setattr(f"sluicebox.operators.baskets.itemsets.{limit}", value)
     baskets = random_baskets()
-    counts = Counter(
-        items for basket in baskets for size in range(max_size or len(basket)) for items in combinations(sorted(basket), size + 1)
-    )
+    counts = Counter()
+    for basket in baskets:
+        for size in range(max_size or len(basket)):
+            counts.update(combinations(sorted(basket), size + 1))
     found = frequent_itemsets(table("items ARRAY<STRING>", zip(baskets)), 0.07, max_size)
     assert rows_of(found.table) == sorted((list(items), count) for items, count in counts.items() if count >= 21)
 
 
 def test_rules_have_empty_antecedents_and_longer_consequents(table):
     itemsets = frequent_itemsets(table("items ARRAY<STRING>", zip([["a", "b", "c"]] * 2 + [["a"], ["d"]])), 0.5)
-    rules = {("".join(rule.antecedent), "".join(rule.consequent)): rule[3:] for rule in derive_rules(itemsets, 0.5).collect()}
+    found = derive_rules(itemsets, 0.5).collect()
+    rules = {("".join(rule.antecedent), "".join(rule.consequent)): rule[3:] for rule in found}
     assert rules["", "abc"] == (0.5, 0.5, 1.0)
     assert rules["a", "bc"] == pytest.approx((0.5, 2 / 3, 4 / 3))
     assert len(rules) == 3 + 3 * 3 + 7

@@ -16,8 +16,9 @@ KNOWN = 1_000
 
 @pytest.fixture
 def neighbours(table, monkeypatch):
-    for name, value in (("RECORDS_PER_CELL", 40), ("RECORDS_PER_TASK", 25), ("POINTS_PER_TASK", 40)):
-        monkeypatch.setattr(f"sluicebox.operators.classify.nearest.{name}", value)
+    monkeypatch.setattr("sluicebox.operators.classify.cells.RECORDS_PER_CELL", 40)
+    monkeypatch.setattr("sluicebox.operators.classify.nearest.RECORDS_PER_TASK", 25)
+    monkeypatch.setattr("sluicebox.operators.classify.nearest.POINTS_PER_TASK", 40)
     monkeypatch.setattr("sluicebox.operators.blocks.PARTITION_LIMIT", 3)
     records = table(RECORDS, [(row, point, row % 2 == 0) for row, point in enumerate(POINTS)])
 

@@ -34,7 +34,8 @@ def test_loaded_files_can_be_queried(spark, run, tmp_path, tmp_path_factory):
 
 def test_baskets_writes_a_folder_of_rules_per_threshold_pair(run, tmp_path):
     run("baskets --basket-key user_id --item-columns aisle --supports 0.3 --confidences 0.5 0.6")
-    assert sorted(path.name for path in tmp_path.glob("rules/min_support=0.3/*")) == ["min_confidence=0.5", "min_confidence=0.6"]
+    folders = sorted(path.name for path in tmp_path.glob("rules/min_support=0.3/*"))
+    assert folders == ["min_confidence=0.5", "min_confidence=0.6"]
 
 
 def test_recommend_gives_newcomers_the_cold_start_list(spark, run, odd_dir, tmp_path):
@@ -71,6 +72,7 @@ def test_income_predicts_and_explains(spark, run, tmp_path):
     predictions = {row["id"]: row["income"] for row in csv_rows(tmp_path / "predictions.csv")}
     assert len(predictions) == 103 and predictions["-3"] == "" and {"high", "low"} < set(predictions.values())
     assert read_stored(spark, f"{tmp_path}/attribution_details").select("record_id").distinct().count() == 10
-    assert sum(row.importance for row in read_stored(spark, f"{tmp_path}/feature_importance").collect()) == pytest.approx(1)
+    importances = read_stored(spark, f"{tmp_path}/feature_importance").collect()
+    assert sum(row.importance for row in importances) == pytest.approx(1)
     education = read_stored(spark, f"{tmp_path}/attribution_summary").where("feature_name = 'education'").first()
     assert education.impact_rank <= 3 and education.value_correlation > 0.5

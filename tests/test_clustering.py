@@ -35,7 +35,7 @@ def articles(spark, medium_dir) -> Vectors:
 def labelled(articles):
     """Clustered from a seeding sample far smaller than the table, as a large table would be."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("sluicebox.operators.clustering.kmeans.SEEDING_SAMPLE", 300)
+        patch.setattr("sluicebox.operators.clustering.seeding.SEEDING_SAMPLE", 300)
         return cluster_vectors(articles, ["kmeans", "hierarchical"], KS)
 
 
@@ -137,7 +137,7 @@ def test_the_estimated_silhouette_meets_its_tolerance(vectors_of, monkeypatch):
 
 @pytest.mark.parametrize("name", ["nearest_centroid_assign", "cluster_silhouette"])
 def test_measures_do_not_depend_on_the_block_sizes(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("sluicebox.operators.clustering.centroids.CELLS_PER_BLOCK", 64 * 8)
+    monkeypatch.setattr("sluicebox.operators.clustering.centroids.VECTORS_PER_BLOCK", 8)
     monkeypatch.setattr("sluicebox.operators.clustering.silhouette.VECTORS_PER_BLOCK", 200)
     monkeypatch.setattr("sluicebox.operators.clustering.silhouette._FEW_CLUSTERS", 1)
     monkeypatch.setattr("sluicebox.operators.blocks.PARTITION_LIMIT", 3)

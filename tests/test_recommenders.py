@@ -73,13 +73,15 @@ def test_approximate_neighbours_are_true_pairs_and_nearly_the_best(spark, medium
 @pytest.mark.parametrize("seed", range(3))
 def test_genre_cover_equals_walking_down_the_ranking(table, seed):
     chance = random.Random(seed)
-    movies = [(movie, chance.randint(-4, 4) / 4, chance.sample("abcdefghijklmn", chance.randint(0, 3))) for movie in range(60)]
+    names = "abcdefghijklmn"
+    movies = [(movie, chance.randint(-4, 4) / 4, chance.sample(names, chance.randint(0, 3))) for movie in range(60)]
     expected, covered = [], set()
     for movie, _, genres in sorted(movies, key=lambda entry: (-entry[1], entry[0])):
         if not covered.issuperset(genres):
             expected.append((movie, sorted(set(genres) - covered)))
             covered.update(genres)
-    totals = table("movie_id BIGINT, rating_count BIGINT, centered_sum DOUBLE", [(movie, 2, mean) for movie, mean, _ in movies])
+    sums = [(movie, 2, total) for movie, total, _ in movies]
+    totals = table("movie_id BIGINT, rating_count BIGINT, centered_sum DOUBLE", sums)
     catalogue = table("movie_id BIGINT, genres STRING", [(movie, "|".join(genres)) for movie, _, genres in movies])
     assert [(row[1], row[3]) for row in rows_of(genre_cover(totals, catalogue, length=5))] == expected[:5]
     filled = rows_of(genre_cover(totals, catalogue, length=20, fill=True))

@@ -7,7 +7,13 @@ from sluicebox.plans.income.queries import income_prediction_job
 from sluicebox.plans.movies import sql as movie_sql
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import read_table
-from sluicebox.streaming.articles import LiveAnomalies, LiveTopics, LiveVocabulary, store_anomaly_model, store_topic_model
+from sluicebox.streaming.articles import (
+    LiveAnomalies,
+    LiveTopics,
+    LiveVocabulary,
+    store_anomaly_model,
+    store_topic_model,
+)
 from sluicebox.streaming.feeds import for_each_batch, read_feed
 from sluicebox.streaming.income import LiveIncomeLabels, store_forest_model
 from sluicebox.streaming.movies import LiveColdStartList, LiveRatings
@@ -57,7 +63,8 @@ def test_an_order_delivered_again_after_a_restart_is_sampled_once(spark, table,
     for first in (0, 20):
         orders = table(SCHEMAS["shop_orders"], [(order, 1) for order in range(first, first + 40)])
         orders.write.mode("append").parquet(f"{tmp_path}/feed")
-        start_order_sample(read_feed(spark, f"{tmp_path}/feed", "shop_orders"), str(tmp_path), share=1.0).awaitTermination()
+        arriving = read_feed(spark, f"{tmp_path}/feed", "shop_orders")
+        start_order_sample(arriving, str(tmp_path), share=1.0).awaitTermination()
     assert [row[0] for row in rows_of(read_order_sample(spark, str(tmp_path)))] == list(range(60))
 
 
@@ -78,7 +85,8 @@ def test_pair_rules_follow_late_lines_and_items_that_become_frequent(table, tmp_
 
 
 def test_ratings_and_the_cold_start_list_end_at_the_batch_results(spark, odd_dir, tmp_path):
-    ratings, cover = LiveRatings(spark, str(tmp_path)), LiveColdStartList(read_table(spark, odd_dir, "movies"), str(tmp_path))
+    ratings = LiveRatings(spark, str(tmp_path))
+    cover = LiveColdStartList(read_table(spark, odd_dir, "movies"), str(tmp_path))
     for job in (ratings, cover):
         feed_in_halves(job, read_table(spark, odd_dir, "movie_ratings"))
     assert_same_rows(ratings.ratings.read().toArrow(), run_sql(movie_sql.CURRENT_RATINGS, odd_dir))
@@ -99,7 +107,8 @@ def test_arriving_articles_get_their_batch_anomaly_scores(spark, odd_dir, tmp_pa
     job = LiveAnomalies(spark, f"{tmp_path}/model", str(tmp_path))
     feed_in_halves(job, articles)
     scores = job.scores.read()
-    assert rows_of(scores.drop("flagged")) == rows_of(article_queries.article_isolation_scores(spark, odd_dir).drop("mean_path"))
+    in_batch = article_queries.article_isolation_scores(spark, odd_dir)
+    assert rows_of(scores.drop("flagged")) == rows_of(in_batch.drop("mean_path"))
     listed = article_queries.article_anomalies_job(spark, odd_dir)
     assert rows_of(scores.where("flagged").select("doc_id")) == rows_of(listed.select("doc_id"))
 

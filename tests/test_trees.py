@@ -71,7 +71,8 @@ def test_every_split_is_the_best_allowed_one_and_importances_add_their_gains(rec
         node, points, classes = pending.pop()
         assert (nodes.rows[node], nodes.positives[node]) == (len(classes), classes.sum())
         cuts = [values <= cut for values in points.T for cut in set(values)]
-        options = [impurity(classes[left]) + impurity(classes[~left]) for left in cuts if 4 <= left.sum() <= len(left) - 4]
+        allowed = [left for left in cuts if 4 <= left.sum() <= len(left) - 4]
+        options = [impurity(classes[left]) + impurity(classes[~left]) for left in allowed]
         assert (nodes.feature[node] == LEAF) == (len(classes) < 12 or not impurity(classes) or not options)
         if nodes.feature[node] != LEAF:
             values = points[:, nodes.feature[node]]
@@ -79,7 +80,8 @@ def test_every_split_is_the_best_allowed_one_and_importances_add_their_gains(rec
             assert impurity(classes[left]) + impurity(classes[~left]) == pytest.approx(min(options))
             assert nodes.threshold[node] == (values[left].max() + values[~left].min()) / 2
             gains[nodes.feature[node]] += impurity(classes) - min(options)
-            pending += [(nodes.left[node] + side, points[part], classes[part]) for side, part in enumerate((left, ~left))]
+            for side, part in enumerate((left, ~left)):
+                pending.append((nodes.left[node] + side, points[part], classes[part]))
     assert dict(tree.importances().collect()) == pytest.approx(dict(enumerate(gains[:4] / gains.sum())))
 
 
@@ -122,8 +124,9 @@ def test_contributions_are_the_shapley_values(records, request, grown):
         assert row.base_value == pytest.approx(value(row.features, set()))
         for feature in range(4):
             others = [set(some) for size in range(4) for some in combinations(set(range(4)) - {feature}, size)]
-            gains = [(value(row.features, some | {feature}) - value(row.features, some)) / math.comb(3, len(some)) for some in others]
-            assert row.contributions[feature] == pytest.approx(sum(gains) / 4, abs=1e-9)
+            gains = [value(row.features, some | {feature}) - value(row.features, some) for some in others]
+            weights = [1 / (4 * math.comb(3, len(some))) for some in others]
+            assert row.contributions[feature] == pytest.approx(np.dot(gains, weights), abs=1e-9)
 
 
 def test_the_search_scores_each_setting_as_if_it_were_grown_alone(records):
