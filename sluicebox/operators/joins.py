@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sluicebox.storage import cached, materialize
 
+# A table is broadcast only up to this stored size.
+BROADCAST_BYTES = 10 << 20
 # A key is hot if it has at least this many rows, and more than an average shuffle partition.
 HOT_KEY_ROWS = 10_000
 # Keys are counted on a sample in which the smallest hot key has about this many rows.
@@ -18,10 +20,9 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `table` with one row per key.
 
-    A table within `spark.sql.autoBroadcastJoinThreshold` is broadcast; if its plan does not show
-    that, it is written out and measured. A larger one is joined by shuffle, except that the facts of
-    hot keys stay where they are and meet only those keys' rows. `how` is inner, left, left_semi or
-    left_anti.
+    A small table is broadcast; if its plan does not show that it is small, it is written out and
+    measured. A large one is joined by shuffle, except that the facts of hot keys stay where they are
+    and meet only those keys' rows. `how` is inner, left, left_semi or left_anti.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not _fits_broadcast(table):
@@ -32,8 +33,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_BYTES
 
 
 def _is_plain_scan(frame: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from sluicebox.operators.text.weighting import TermMatrix, Vectorizer
 from sluicebox.session import run_concurrently
 from sluicebox.sources.csv_files import write_csv
 from sluicebox.sources.tables import read_stored, read_table, write_table
-from sluicebox.storage import materialize
+from sluicebox.storage import materialize, scratch_scope
 
 # Topics show in the words that neither few nor most articles use.
 TOPIC_TERMS = Vectorizer()
@@ -62,6 +62,7 @@ def cluster_articles(bags: DataFrame, settings: ClusteringSettings) -> Labelled:
     return cluster_vectors(Vectors.of_bags(bags), settings.algorithms, settings.cluster_counts, settings.seed)
 
 
+@scratch_scope()
 def run_clustering_job(
     spark: SparkSession,
     data_dir: str,
@@ -95,6 +96,7 @@ def run_clustering_job(
     return reduce(DataFrame.unionByName, labels)
 
 
+@scratch_scope()
 def run_anomaly_job(
     spark: SparkSession,
     data_dir: str,
@@ -102,11 +104,12 @@ def run_anomaly_job(
     settings: AnomalySettings = AnomalySettings(),
     reuse_features: bool = False,
 ) -> DataFrame:
-    """Write `character_profiles` and `anomalies.csv`, and return the anomalies with their scores."""
+    """Write `character_profiles`, the `anomalies` with their scores and `anomalies.csv`; return the anomalies."""
     path = f"{output_dir}/character_profiles"
     profiles = spread(stored_features(spark, data_dir, path, settings.vectorizer, reuse_features), "doc_id")
     scores = isolation_scores(profiles, "doc_id", grow_isolation_forest(profiles, "doc_id", settings.forest))
-    anomalies = flag_top_share(scores, "doc_id", settings.share).where("flagged").select("anomaly", "doc_id", "score")
+    flagged = flag_top_share(scores, "doc_id", settings.share).where("flagged")
+    anomalies = write_table(flagged.select("anomaly", "doc_id", "score"), f"{output_dir}/anomalies")
     report = with_texts(spark, data_dir, anomalies) if settings.with_text else anomalies
     write_csv(report.drop("score").orderBy("anomaly"), f"{output_dir}/anomalies.csv")
     return anomalies

@@ -11,7 +11,7 @@ from sluicebox.operators.anomalies.flags import estimate_cutoff, flag_top_share
 from sluicebox.operators.anomalies.isolation import grow_isolation_forest, isolation_scores
 from sluicebox.operators.blocks import spread
 from sluicebox.operators.clustering.centroids import distances_to_own_mean
-from sluicebox.operators.clustering.reports import score_runs, top_terms, write_cluster_folders
+from sluicebox.operators.clustering.reports import describe_clusters, score_runs, top_terms, write_cluster_folders
 from sluicebox.operators.clustering.vectors import Vectors
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.text.tagging import tag_tokens
@@ -40,10 +40,13 @@ def _texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return spread(read_table(spark, data_dir, "articles"), "doc_id"), read_table(spark, data_dir, "word_lists")
 
 
+def _term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(fit_articles(spark, data_dir, TOPIC_TERMS).bags())
+
+
 def _topics(spark: SparkSession, data_dir: str, algorithm: str) -> Vectors:
     """The articles' term weights with their `label` among six clusters."""
-    bags = materialize(fit_articles(spark, data_dir, TOPIC_TERMS).bags())
-    labelled = cluster_articles(bags, ClusteringSettings([algorithm], [TOPIC_COUNT]))
+    labelled = cluster_articles(_term_weights(spark, data_dir), ClusteringSettings([algorithm], [TOPIC_COUNT]))
     return labelled.vectors.with_frame(labelled.members())
 
 
@@ -180,7 +183,7 @@ def article_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silhouette and squared error of 2 to 10 clusters under both algorithms."""
     settings = ClusteringSettings()
-    labelled = cluster_articles(materialize(fit_articles(spark, data_dir, TOPIC_TERMS).bags()), settings)
+    labelled = cluster_articles(_term_weights(spark, data_dir), settings)
     scores = score_runs(labelled, settings.seed).where(F.col("k").isin(*settings.cluster_counts))
     return write_table(scores, scratch_path(spark, "scores"), ["algorithm"])
 
@@ -191,6 +194,12 @@ def article_cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.select("label", "term_rank", "term", "weight_sum", "cluster_size")
 
 
+def article_cluster_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and five heaviest terms of every cluster under both algorithms, for choosing k by eye."""
+    labelled = cluster_articles(_term_weights(spark, data_dir), ClusteringSettings())
+    return labelled.name_runs(describe_clusters(labelled.members(), ["run", "label"], count=5))
+
+
 def article_isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each article's characters are, by an isolation forest of 200 trees."""
     profiles = spread(materialize(fit_articles(spark, data_dir, UNCOMMON_CHARACTERS).bags()), "doc_id")

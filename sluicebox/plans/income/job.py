@@ -16,7 +16,7 @@ from sluicebox.plans.income import explanations, models
 from sluicebox.plans.income.records import DATASETS, SPARSE_DROPPED, Study, write_processed
 from sluicebox.sources.csv_files import write_csv
 from sluicebox.sources.tables import is_finished, read_stored, read_table, write_table
-from sluicebox.storage import materialize
+from sluicebox.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ class IncomeSettings:
     split_seed: int = 1
 
 
+@scratch_scope()
 def run_income_job(
     spark: SparkSession, data_dir: str, output_dir: str, settings: IncomeSettings = IncomeSettings()
 ) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ from sluicebox.operators.recommend.tuning import compare_neighbourhood_sizes, se
 from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.sources.csv_files import write_csv
 from sluicebox.sources.tables import read_table, small_table, write_table
-from sluicebox.storage import materialize
+from sluicebox.storage import materialize, scratch_scope
 
 # A smaller model than the final one, quick enough for comparing methods.
 TRIAL_FACTORIZATION = Factorization(factors=100, max_passes=20)
@@ -80,6 +80,7 @@ def recommendation_sheet(
     return sheet.selectExpr("user_id", "cold_start", *places)
 
 
+@scratch_scope()
 def run_recommendation_job(
     spark: SparkSession, data_dir: str, output_dir: str, settings: RecommenderSettings = RecommenderSettings()
 ) -> dict[str, DataFrame]:

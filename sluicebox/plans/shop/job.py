@@ -15,6 +15,7 @@ from sluicebox.operators.joins import lookup
 from sluicebox.operators.sampling import exact_sample
 from sluicebox.sources.stages import Stages
 from sluicebox.sources.tables import read_table
+from sluicebox.storage import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def prepare_baskets(
     yield stages.table("baskets", gather, {"columns": wanted})
 
 
+@scratch_scope()
 def run_basket_job(
     spark: SparkSession,
     data_dir: str,

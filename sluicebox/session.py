@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,5 +39,5 @@ def core_count(spark: SparkSession) -> int:
 def run_concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
     """Make independent calls from several threads, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]

@@ -10,11 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[ScratchFolder]] = ContextVar("scoped_folders")
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -69,11 +72,16 @@ class NewFolder(Location):
 
 
 class ScratchFolder(NewFolder):
-    """A new folder in the shared folder that is removed when the application ends, at the latest."""
+    """A new folder in the shared folder. It lasts until its `scratch_scope` or the application ends."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, shared_folder(spark), f"sluicebox-{purpose}")
         self._system.deleteOnExit(self._path)
+        _scoped_folders.get([]).append(self)
+
+    def discard(self) -> None:
+        super().discard()
+        self._system.cancelDeleteOnExit(self._path)
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Write `frame` here and return a frame that reads it back."""
@@ -93,8 +101,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the intermediate tables made inside, for work that stores all of its results."""
+    folders: list[ScratchFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Path of a new empty folder that lasts as long as the application."""
+    """Path of a new, empty `ScratchFolder`."""
     return ScratchFolder(spark, purpose).path
 
 

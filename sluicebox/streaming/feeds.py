@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.sources.schemas import SCHEMAS
+from sluicebox.storage import scratch_scope
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -15,17 +16,14 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def resumable(stream: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress in `output_dir`.
-
-    It looks for new rows every `interval`, such as '1 minute'. Without one it stops once it has caught up.
-    """
-    writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
 def for_each_batch(
     stream: DataFrame, output_dir: str, update: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Call `update` with each batch and its number. After a failure it gets the same batch again."""
-    return resumable(stream, output_dir, interval).foreachBatch(update).start()
+    """Call `update` with each batch and its number. After a failure it gets the same batch again.
+
+    The progress is kept in `output_dir`. The stream looks for new rows every `interval`, such as
+    '1 minute'; without one it stops once it has caught up.
+    """
+    writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/progress")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.foreachBatch(scratch_scope()(update)).start()

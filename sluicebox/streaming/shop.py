@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.operators.baskets.building import merge_baskets, product_baskets
 from sluicebox.operators.baskets.itemsets import Itemsets, count_pairs, frequent_itemsets, least_count
@@ -17,7 +16,6 @@ from sluicebox.operators.sampling import threshold_sample
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
-from sluicebox.streaming.feeds import resumable
 from sluicebox.streaming.tables import LiveTable
 
 # The pairs of this many items fit into one task. With more, each batch mines the baskets afresh.
@@ -32,16 +30,18 @@ _PAIR = ["first", "second"]
 _RULES = "antecedent STRING, consequent STRING, basket_count BIGINT, support DOUBLE, confidence DOUBLE, lift DOUBLE"
 
 
-def start_order_sample(
-    orders: DataFrame, output_dir: str, share: float = 0.25, seed: int = 1, interval: str | None = None
-) -> StreamingQuery:
-    """Add about `share` of the arriving orders to a table, each once. Only kept ids are remembered."""
-    kept = threshold_sample(orders, "order_id", share, seed).dropDuplicates(["order_id"])
-    return resumable(kept, output_dir, interval).format("parquet").start(f"{output_dir}/sample")
+class LiveOrderSample:
+    """Adds about `share` of the arriving orders to `sample`, each once however late it comes again.
 
+    Repeats are merged in the table, so no executor has to remember the ids.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, share: float = 0.25, seed: int = 1):
+        self._share, self._seed = share, seed
+        self.sample = LiveTable(spark, f"{output_dir}/sample", SCHEMAS["shop_orders"], lambda rows: rows.distinct())
 
-def read_order_sample(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{output_dir}/sample")
+    def update(self, orders: DataFrame, batch_id: int) -> None:
+        self.sample.add(batch_id, threshold_sample(orders, "order_id", self._share, self._seed).distinct())
 
 
 class LiveBaskets:

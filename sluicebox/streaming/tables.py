@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -14,6 +15,7 @@ from sluicebox.storage import Location, NewFolder
 
 # Beyond this many parts the table is rewritten even if the additions are still small.
 PART_LIMIT = 32
+_PART_NAME = re.compile(r"(?P<batch>\d+)-(?P<kind>whole|added)-")
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -77,10 +79,10 @@ class LiveTable:
         """The finished parts from the newest back to the last whole version."""
         parts = []
         for name in reversed(Location(self._spark, self._path).children()):
-            number, kind, _ = name.split("-")
-            if int(number) < before and is_finished(self._spark, f"{self._path}/{name}"):
+            part = _PART_NAME.match(name)
+            if part and int(part["batch"]) < before and is_finished(self._spark, f"{self._path}/{name}"):
                 parts.append(f"{self._path}/{name}")
-                if kind == "whole":
+                if part["kind"] == "whole":
                     break
         return parts
 

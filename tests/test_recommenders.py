@@ -51,6 +51,13 @@ def test_results_do_not_depend_on_the_block_sizes(spark, odd_dir, monkeypatch, n
     assert_same_rows(getattr(queries, name)(spark, odd_dir).toArrow(), run_sql(getattr(sql, name.upper()), odd_dir))
 
 
+def test_pairs_that_stop_searching_early_get_the_same_estimates(current, monkeypatch):
+    train, test = split_ratings(current)
+    at_once = predict_from_users(train, test, Neighbourhood(size=1)).toArrow()
+    monkeypatch.setattr("sluicebox.operators.recommend.similarity.RATINGS_PER_BLOCK", 400)
+    assert_same_rows(predict_from_users(train, test, Neighbourhood(size=1)).toArrow(), at_once)
+
+
 def test_neighbour_estimates_fall_back_to_means(table):
     train = table(RATINGS, [(1, 1, 4.0), (2, 1, 2.0), (2, 2, 3.0), (3, 3, 1.0)])
     pairs = table("user_id BIGINT, movie_id BIGINT", [(1, 2), (1, 3), (1, 9), (9, 1)])

@@ -3,18 +3,20 @@
 import ast
 import math
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from sluicebox.session import run_concurrently
 from sluicebox.sources.basket_csv import format_item_set, load_baskets, write_baskets
 from sluicebox.sources.csv_files import HeaderMismatch
 from sluicebox.sources.deliveries import LAYOUTS, export_csv, load_csv, load_delivery
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.stages import Stages
 from sluicebox.sources.tables import MissingColumns, UnfinishedTable, read_stored, read_table, write_table
-from sluicebox.storage import scratch_path, shared_folder
+from sluicebox.storage import scratch_path, scratch_scope, shared_folder
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_rows import AWKWARD_TEXTS
 
@@ -28,6 +30,14 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_discards_its_own_scratch_tables_only(spark):
+    before = Path(scratch_path(spark, "trial"))
+    with scratch_scope():
+        inside = [scratch_path(spark, "trial"), *run_concurrently(spark, [lambda: scratch_path(spark, "trial")])]
+        assert all(Path(path).exists() for path in inside)
+    assert before.exists() and not any(Path(path).exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

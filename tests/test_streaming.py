@@ -17,7 +17,7 @@ from sluicebox.streaming.articles import (
 from sluicebox.streaming.feeds import for_each_batch, read_feed
 from sluicebox.streaming.income import LiveIncomeLabels, store_forest_model
 from sluicebox.streaming.movies import LiveColdStartList, LiveRatings
-from sluicebox.streaming.shop import LivePairRules, read_order_sample, start_order_sample
+from sluicebox.streaming.shop import LiveOrderSample, LivePairRules
 from sluicebox.streaming.tables import LiveTable, summed_by
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -64,8 +64,9 @@ def test_an_order_delivered_again_after_a_restart_is_sampled_once(spark, table,
         orders = table(SCHEMAS["shop_orders"], [(order, 1) for order in range(first, first + 40)])
         orders.write.mode("append").parquet(f"{tmp_path}/feed")
         arriving = read_feed(spark, f"{tmp_path}/feed", "shop_orders")
-        start_order_sample(arriving, str(tmp_path), share=1.0).awaitTermination()
-    assert [row[0] for row in rows_of(read_order_sample(spark, str(tmp_path)))] == list(range(60))
+        job = LiveOrderSample(spark, str(tmp_path), share=1.0)
+        for_each_batch(arriving, str(tmp_path), job.update).awaitTermination()
+    assert [row[0] for row in rows_of(job.sample.read())] == list(range(60))
 
 
 @pytest.mark.parametrize("watch_limit", [100, 1])
