@@ -122,7 +122,8 @@ def distinct_columns(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances from each point to each centre, as one matrix product."""
-    distances = points @ (-2 * centres.T)
+    distances = points @ centres.T
+    distances *= -2
     distances += np.einsum("ij,ij->i", centres, centres)
     distances += np.einsum("ij,ij->i", points, points)[:, None]
     return np.maximum(distances, 0, out=distances)

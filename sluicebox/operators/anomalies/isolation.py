@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, list_places, matrix, run_starts
+from sluicebox.functions.arrays import column, gather, list_places, matrix, run_starts
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.operators.blocks import Pieces, map_batches, map_blocks
 from sluicebox.operators.clustering.vectors import Space
@@ -23,6 +24,8 @@ from sluicebox.session import core_count
 
 # Most sampled rows, and so leaves, in a whole forest.
 SAMPLE_LIMIT = 2_000_000
+# Working cells that one row takes up in one tree.
+_CELLS_PER_VISIT = 8
 
 # A tree is complete and stored level by level. A branch that ends early always leads left.
 _TREES = "tree INT, sample_size INT, terms ARRAY<STRING>, thresholds ARRAY<DOUBLE>, paths ARRAY<DOUBLE>"
@@ -62,12 +65,10 @@ def grow_isolation_forest(bags: DataFrame, key: str, settings: IsolationSettings
     def grow(rows: pa.Table) -> Pieces:
         rows = rows.sort_by([("tree", "ascending"), ("draw", "ascending")])
         trees = column(rows, "tree")
-        cuts = np.append(run_starts(trees), len(trees))
-        grown = []
-        for first, last in zip(cuts, cuts[1:]):
+        for first, last in pairwise([*run_starts(trees), len(trees)]):
             random = np.random.default_rng([seed, trees[first]])
-            grown.append((trees[first], size, *_grow_tree(rows[first:last][:size], size, random)))
-        yield list(map(list, zip(*grown)))
+            terms, thresholds, paths = _grow_tree(rows[first:last][:size], size, random)
+            yield [[trees[first]], [size], [terms], [thresholds], [paths]]
 
     return map_blocks(drawn.withColumn("block", F.col("tree") % blocks), blocks, grow, _TREES)
 
@@ -98,21 +99,36 @@ def _grow_tree(sample: pa.Table, size: int, random: np.random.Generator) -> tupl
 
 def isolation_scores(bags: DataFrame, key: str, forest: DataFrame) -> DataFrame:
     """Each row's `mean_path` over the trees and its `score`, which nears 1 the sooner it is isolated."""
-    trees = forest.toArrow().sort_by("tree")
-    space, thresholds, paths = _term_space(trees), matrix(trees, "thresholds"), matrix(trees, "paths")
-    axes = list_places(trees, "terms", space.terms)
-    usual = expected_depth(pc.max(trees["sample_size"]).as_py() or 0)
-    height = paths.shape[1].bit_length() - 1 if space.dimension else 0
-    each_tree = np.arange(len(paths))
+    scorer = _Scorer(forest.toArrow().sort_by("tree"))
 
     def score(batch: pa.RecordBatch) -> Pieces:
-        for rows, points in space.slices(batch, 8 * len(paths)):
-            place = np.zeros((len(points), len(paths)), np.int64)
-            for depth in range(height):
-                node = place + (2**depth - 1 + each_tree * thresholds.shape[1])
-                place = 2 * place + (np.take_along_axis(points, axes.take(node), axis=1) > thresholds.take(node))
-            mean_path = paths[each_tree, place].mean(axis=1)
-            yield [rows[key], mean_path, 0.5 ** (mean_path / usual) if usual else np.full(len(points), 0.5)]
+        for rows, points in scorer.space.slices(batch, _CELLS_PER_VISIT * scorer.tree_count):
+            mean_paths = scorer.mean_paths(points)
+            yield [rows[key], mean_paths, scorer.scores(mean_paths)]
 
     schema = f"{bags.select(key).schema.toDDL()}, mean_path DOUBLE, score DOUBLE"
     return map_batches(bags.select(key, "terms", "weights"), score, schema)
+
+
+class _Scorer:
+    """A forest as matrices of trees by nodes, over the `space` of the terms that it splits on."""
+
+    def __init__(self, trees: pa.Table):
+        self.space, self.tree_count = _term_space(trees), trees.num_rows
+        self._axes = list_places(trees, "terms", self.space.terms)
+        self._thresholds, self._paths = matrix(trees, "thresholds"), matrix(trees, "paths")
+        self._height = self._paths.shape[1].bit_length() - 1 if self.space.dimension else 0
+        self._usual_path = expected_depth(pc.max(trees["sample_size"]).as_py() or 0)
+
+    def mean_paths(self, points: np.ndarray) -> np.ndarray:
+        trees = np.arange(self.tree_count)
+        place = np.zeros((len(points), self.tree_count), np.int64)
+        for depth in range(self._height):
+            node = place + (trees * self._thresholds.shape[1] + 2**depth - 1)
+            values = np.take_along_axis(points, gather(self._axes, node), axis=1)
+            place = 2 * place + (values > gather(self._thresholds, node))
+        return self._paths[trees, place].mean(axis=1)
+
+    def scores(self, mean_paths: np.ndarray) -> np.ndarray:
+        """A sample of one row has no paths to compare with, and everything scores one half."""
+        return 0.5 ** (mean_paths / self._usual_path) if self._usual_path else np.full(len(mean_paths), 0.5)

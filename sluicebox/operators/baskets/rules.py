@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -90,27 +91,31 @@ def suggest_items(baskets: DataFrame, key: str, rules: DataFrame, count: int) ->
     """For each basket, the `count` missing items that a rule about its content predicts most surely."""
     rules = rules.where("size(antecedent) > 0 AND size(consequent) = 1")
     rules = materialize(rules.selectExpr("antecedent", "consequent[0] AS item", "confidence"))
-
-    def suggest(rows: Rows, offers: pa.Table) -> Pieces:
-        offers = offers.sort_by("confidence")
-        known = pa.chunked_array(offers["item"].chunks + pc.list_flatten(offers["antecedent"]).chunks).unique().sort()
-        antecedents, offered = coded_sets(offers, "antecedent", known), pc.index_in(offers["item"], known).to_numpy()
-        for part in row_slices(rows.num_rows, len(known)):
-            holds = item_matrix(rows[part], known)
-            sureness = np.zeros(holds.shape)
-            for codes, item, confidence in zip(antecedents, offered, column(offers, "confidence")):
-                sureness[item, holds[codes].all(axis=0)] = confidence
-            sureness = np.ascontiguousarray(np.where(holds, 0, sureness).T)
-            best = top_columns(sureness, count)
-            basket, rank = np.nonzero(np.take_along_axis(sureness, best, axis=1))
-            items = best[basket, rank]
-            yield [rows[key][part].take(basket), rank + 1, known.take(items), sureness[basket, items]]
-
     found, blocks = map_against(
         Blocked(baskets.select(key, "items"), key, BASKETS_PER_BLOCK),
-        Blocked(rules, "item", SETS_PER_BLOCK),
-        suggest,
+        Blocked(rules, "antecedent", SETS_PER_BLOCK),
+        partial(_best_missing_items, key=key, count=count),
         f"{baskets.select(key).schema.toDDL()}, item_rank INT, item STRING, confidence DOUBLE",
     )
+    if blocks == 1:
+        return found
+    surest = found.groupBy(key, "item").agg(F.max("confidence").alias("confidence"))
     order = [ranking_key("confidence").desc(), "item"]
-    return found if blocks == 1 else top_per_group(found, [key], order, count, "item_rank")
+    return top_per_group(surest, [key], order, count, "item_rank").select(found.columns)
+
+
+def _best_missing_items(baskets: Rows, rules: pa.Table, key: str, count: int) -> Pieces:
+    # Surer rules come later and overwrite the others, and items are in order so that ties go to the first.
+    rules = rules.sort_by("confidence")
+    known = pa.chunked_array(rules["item"].chunks + pc.list_flatten(rules["antecedent"]).chunks).unique().sort()
+    antecedents, offered = coded_sets(rules, "antecedent", known), pc.index_in(rules["item"], known).to_numpy()
+    for part in row_slices(baskets.num_rows, len(known)):
+        holds = item_matrix(baskets[part], known)
+        confidences = np.zeros(holds.shape)
+        for antecedent, item, confidence in zip(antecedents, offered, column(rules, "confidence")):
+            confidences[item, holds[antecedent].all(axis=0)] = confidence
+        per_basket = np.ascontiguousarray(np.where(holds, 0, confidences).T)
+        best = top_columns(per_basket, count)
+        basket, rank = np.nonzero(np.take_along_axis(per_basket, best, axis=1))
+        items = best[basket, rank]
+        yield [baskets[key][part].take(basket), rank + 1, known.take(items), per_basket[basket, items]]

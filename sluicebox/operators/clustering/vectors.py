@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -81,9 +82,9 @@ class Vectors:
     def with_frame(self, frame: DataFrame) -> Vectors:
         return replace(self, frame=frame)
 
-    def distinct(self) -> Vectors:
-        """Each vector once, under its smallest key, with the number of its `copies`."""
-        groups = self.frame.groupBy(*self.space.columns)
+    def distinct(self, *kept: str) -> Vectors:
+        """Each vector once per value of the `kept` columns, under its smallest key, with its number of `copies`."""
+        groups = self.frame.groupBy(*self.space.columns, *kept)
         return self.with_frame(groups.agg(F.min(self.key).alias(self.key), F.count("*").alias("copies")))
 
     def sample(self, size: int, seed: int) -> DataFrame:
@@ -123,10 +124,14 @@ def label_vectors(vectors: Vectors, clusterings: Sequence[Clustering]) -> Vector
             yield [*rows.columns, to_lists(np.hstack([assigner(points) for assigner in assigners]))]
 
     assigned = materialize(map_batches(vectors.frame, assign, f"{vectors.frame.schema.toDDL()}, labels ARRAY<INT>"))
-    members = assigned.selectExpr(vectors.key, "posexplode(labels) AS (run, cluster)")
-    firsts = members.groupBy("run", "cluster").agg(F.min(vectors.key).alias("first")).collect()
-    orders = [[] for clustering in clusterings for _ in clustering.ks]
-    for run, cluster, _ in sorted(firsts, key=lambda row: row["first"]):
-        orders[run].append(str(cluster))
-    labels = (f"array_position(array({', '.join(order)}), labels[{run}]) - 1" for run, order in enumerate(orders))
-    return vectors.with_frame(assigned.withColumn("labels", F.expr(f"CAST(array({', '.join(labels)}) AS ARRAY<INT>)")))
+    return vectors.with_frame(_numbered_by_first_member(assigned, vectors.key))
+
+
+def _numbered_by_first_member(assigned: DataFrame, key: str) -> DataFrame:
+    members = assigned.selectExpr(key, "posexplode(labels) AS (run, cluster)")
+    firsts = members.groupBy("run", "cluster").agg(F.min(key).alias("first"))
+    in_order = defaultdict(list)
+    for run, _, cluster in sorted(firsts.select("run", "first", "cluster").collect()):
+        in_order[run].append(str(cluster))
+    labels = [f"array_position(array({', '.join(order)}), labels[{run}]) - 1" for run, order in in_order.items()]
+    return assigned.withColumn("labels", F.expr(f"CAST(array({', '.join(labels)}) AS ARRAY<INT>)"))

@@ -58,7 +58,7 @@ def prepare_baskets(
     def draw() -> DataFrame:
         return sample_orders(read_table(spark, data_dir, "shop_orders"), settings.sample_share, settings.seed)
 
-    sample = stages.table("sample", draw, {"share": settings.sample_share, "seed": settings.seed})
+    sample = stages.table("sample", draw, {"data": data_dir, "share": settings.sample_share, "seed": settings.seed})
     yield sample
 
     order_columns = [name for name in sample.columns if name != "order_id" and name in ("order_dow", *wanted)]

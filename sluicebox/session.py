@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small shuffles here feed expensive steps, so they are not merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Passes and batches repeat the same plans, which can then reuse their compiled code and workers.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sluicebox.session import build_session
+from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import small_table
 from tests.odd_rows import write_odd_tables
 
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        # Short jobs on small tables finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -44,6 +48,15 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory) -> str:
+    """The tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Builds a DataFrame from a schema and rows."""

@@ -7,11 +7,11 @@ import pytest
 
 from sluicebox.operators.baskets.building import build_baskets
 from sluicebox.operators.baskets.itemsets import frequent_itemsets
-from sluicebox.operators.baskets.rules import ThresholdGrid, derive_rules
+from sluicebox.operators.baskets.rules import ThresholdGrid, derive_rules, suggest_items
 from sluicebox.plans.shop import queries, sql
 from sluicebox.plans.shop.job import BasketSettings, run_basket_job
 from sluicebox.sources.tables import read_stored, stored_details
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 def random_baskets() -> list[list[str]]:
@@ -50,6 +50,21 @@ def test_rules_have_empty_antecedents_and_longer_consequents(table):
     assert len(rules) == 3 + 3 * 3 + 7
 
 
+@pytest.mark.parametrize("name", ["basket_rule_suggestions", "rules_on_unsampled_orders"])
+def test_rules_too_many_for_one_task_are_applied_block_by_block(spark, odd_dir, monkeypatch, name):
+    for module in ("itemsets", "rules"):
+        monkeypatch.setattr(f"sluicebox.operators.baskets.{module}.SETS_PER_BLOCK", 300)
+        monkeypatch.setattr(f"sluicebox.operators.baskets.{module}.BASKETS_PER_BLOCK", 1_000)
+    assert_same_rows(getattr(queries, name)(spark, odd_dir).toArrow(), run_sql(getattr(sql, name.upper()), odd_dir))
+
+
+def test_a_basket_with_the_whole_catalogue_gets_its_suggestion(table):
+    everything_else = ["a", *map(str, range(200_000))]
+    baskets = table("id INT, items ARRAY<STRING>", enumerate([everything_else, *[["a", "b"]] * 9]))
+    rules = derive_rules(frequent_itemsets(baskets, 0.5), 0.5)
+    assert rows_of(suggest_items(baskets, "id", rules, 3)) == [(0, 1, "b", 0.9)]
+
+
 def test_estimated_supports_stay_within_their_error(spark, medium_dir):
     baskets = [set(items) for items in run_sql(sql.ORDER_BASKETS, medium_dir)["items"].to_pylist()]
     estimates = {tuple(items): share for items, share in queries.frequent_itemsets_approx(spark, medium_dir).collect()}

@@ -125,12 +125,14 @@ def test_spectral_clustering_separates_nested_rings(vectors_of):
     assert same_groups(fit_spectral(vectors_of(points).distinct(), [2], landmarks=200).assign(points)[:, 0], ring)
 
 
-def test_the_estimated_silhouette_meets_its_tolerance(vectors_of, monkeypatch):
+@pytest.mark.parametrize("copies", [1, 700])
+def test_the_estimated_silhouette_meets_its_tolerance(vectors_of, monkeypatch, copies):
     monkeypatch.setattr("sluicebox.operators.clustering.silhouette.PILOT_SIZE", 50)
-    labels = np.arange(2_000) % 3
-    points = np.random.default_rng(3).normal(size=(2_000, 2)) + 2 * labels[:, None]
+    originals = np.minimum(np.arange(2_000), 2_000 - copies)
+    labels = originals % 3
+    points = np.random.default_rng(3).normal(size=(2_000, 2))[originals] + 2 * labels[:, None]
     vectors = vectors_of(points)
-    vectors = vectors.with_frame(vectors.frame.selectExpr("*", "array(int(id % 3)) AS labels"))
+    vectors = vectors.with_frame(vectors.frame.selectExpr("*", f"array(int(least(id, {2_000 - copies}) % 3)) labels"))
     estimate = estimate_mean_silhouettes(vectors, lambda _: 0.04).first().silhouette
     assert 1e-9 < abs(estimate - plain_silhouettes(points, labels).mean()) < 0.04
 

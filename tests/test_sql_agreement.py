@@ -1,4 +1,6 @@
-"""Every query that has a statement in SQL gives the same rows as DuckDB, odd rows included."""
+"""Every query that has a statement in SQL gives the same rows as DuckDB, on odd rows and on no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,9 +20,18 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "empty_dir"])
+def results(spark, request):
+    """A folder and all queries' results on it. They are computed side by side, as each keeps few cores busy."""
+    folder = request.getfixturevalue(request.param)
+    with ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(lambda q: q(spark, folder).toArrow(), QUERIES[name]) for name in STATEMENTS}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, odd_dir, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), run_sql(STATEMENTS[name], odd_dir))
+def test_query_matches_sql(results, name):
+    folder, futures = results
+    assert_same_rows(futures[name].result(), run_sql(STATEMENTS[name], folder))
 
 
 @pytest.mark.parametrize("name", ["order_baskets", "ratings_combined_job", "article_tfidf"])
