@@ -1,4 +1,4 @@
-"""The command line: load CSV files, run one of the jobs, or store the result of a query."""
+"""The command line: load CSV files, run a job or a stream, or store the result of a query."""
 
 from __future__ import annotations
 
@@ -24,6 +24,7 @@ from sluicebox.plans.vectors import queries as vector_queries
 from sluicebox.session import build_session
 from sluicebox.sources.deliveries import LAYOUTS, load_csv
 from sluicebox.sources.tables import write_table
+from sluicebox.streaming.jobs import STREAMS, run_stream
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -54,6 +55,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     write_table(QUERIES[options.name](spark, options.data), f"{options.output}/{options.name}")
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    run_stream(spark, STREAMS[options.name], options.data, options.feed, options.output, options.interval)
+
+
 def _baskets(spark: SparkSession, options: Namespace) -> None:
     settings = _given(BasketSettings(), options, thresholds=_given(BasketSettings.thresholds, options))
     run_basket_job(spark, options.data, options.output, settings, options.resume)
@@ -106,6 +111,11 @@ def _parser() -> ArgumentParser:
     option = command("query", _query, "store the result of a query as a table")
     option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
 
+    option = command("stream", _stream, "keep a result current as files arrive")
+    option("name", choices=STREAMS)
+    option("--feed", required=True, help="folder in which the Parquet files arrive")
+    option("--interval", help="how often to look, such as '1 minute'; without it, stop when caught up")
+
     option = command("baskets", _baskets, "mine association rules from a sample of the orders")
     option("--sample-share", type=float)
     option("--seed", type=int)

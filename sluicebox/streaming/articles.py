@@ -67,11 +67,14 @@ class LiveTopics:
         self._vocabulary = read_stored(spark, f"{model_dir}/vocabulary")
         self._means = read_stored(spark, f"{model_dir}/means")
         self._space = Space.of_terms(self._vocabulary)
-        self.assignments = LiveTable(spark, f"{output_dir}/assignments", _ASSIGNMENTS)
+        self._assignments = LiveTable(spark, f"{output_dir}/assignments", _ASSIGNMENTS)
 
     def update(self, articles: DataFrame, batch_id: int) -> None:
         bags = self._vectorizer.apply(articles, self._lexicon, self._vocabulary).bags()
-        self.assignments.add(batch_id, assign_to_nearest(Vectors(bags, "doc_id", self._space), self._means))
+        self._assignments.add(batch_id, assign_to_nearest(Vectors(bags, "doc_id", self._space), self._means))
+
+    def read(self) -> DataFrame:
+        return self._assignments.read()
 
 
 def store_anomaly_model(articles: DataFrame, model_dir: str, settings: AnomalySettings = AnomalySettings()) -> None:
@@ -94,9 +97,12 @@ class LiveAnomalies:
         self._characters = read_stored(spark, f"{model_dir}/characters")
         self._forest = read_stored(spark, f"{model_dir}/forest")
         self._cutoff = stored_details(spark, f"{model_dir}/forest")["cutoff"]
-        self.scores = LiveTable(spark, f"{output_dir}/scores", _SCORES)
+        self._scores = LiveTable(spark, f"{output_dir}/scores", _SCORES)
 
     def update(self, articles: DataFrame, batch_id: int) -> None:
         profiles = self._vectorizer.apply(articles, None, self._characters).bags()
         scores = isolation_scores(profiles, "doc_id", self._forest).select("doc_id", "score")
-        self.scores.add(batch_id, flag_from_cutoff(scores, self._cutoff))
+        self._scores.add(batch_id, flag_from_cutoff(scores, self._cutoff))
+
+    def read(self) -> DataFrame:
+        return self._scores.read()

@@ -21,10 +21,13 @@ class LiveRatings:
     """Keeps each user's current rating of each movie in `ratings`; an older one never replaces it."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.ratings = LiveTable(spark, f"{output_dir}/ratings", SCHEMAS["movie_ratings"], latest_ratings)
+        self._ratings = LiveTable(spark, f"{output_dir}/ratings", SCHEMAS["movie_ratings"], latest_ratings)
 
     def update(self, ratings: DataFrame, batch_id: int) -> None:
-        self.ratings.add(batch_id, latest_ratings(ratings))
+        self._ratings.add(batch_id, latest_ratings(ratings))
+
+    def read(self) -> DataFrame:
+        return self._ratings.read()
 
 
 class LiveColdStartList:
@@ -38,7 +41,7 @@ class LiveColdStartList:
         spark, self._movies = movies.sparkSession, movies
         self._history = LiveTable(spark, f"{output_dir}/rating_sums", _RATING_SUMS, summed_by(*PAIR))
         self._totals = LiveTable(spark, f"{output_dir}/movie_totals", _MOVIE_TOTALS)
-        self.list = LiveTable(spark, f"{output_dir}/list", _LIST)
+        self._list = LiveTable(spark, f"{output_dir}/list", _LIST)
 
     def update(self, ratings: DataFrame, batch_id: int) -> None:
         single = valid_ratings(ratings).selectExpr(*PAIR, "1L AS rating_count", "rating AS rating_sum")
@@ -47,7 +50,10 @@ class LiveColdStartList:
         users = arrived.select("user_id").distinct()
         earlier = lookup(self._history.rows_before(batch_id), users, "user_id", "left_semi")
         totals = sum_by(self._totals.rows_before(batch_id).unionByName(_changes(earlier, arrived)), ["movie_id"])
-        self.list.replace(batch_id, genre_cover(self._totals.replace(batch_id, totals), self._movies))
+        self._list.replace(batch_id, genre_cover(self._totals.replace(batch_id, totals), self._movies))
+
+    def read(self) -> DataFrame:
+        return self._list.read()
 
 
 def _changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:

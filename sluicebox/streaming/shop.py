@@ -38,10 +38,13 @@ class LiveOrderSample:
 
     def __init__(self, spark: SparkSession, output_dir: str, share: float = 0.25, seed: int = 1):
         self._share, self._seed = share, seed
-        self.sample = LiveTable(spark, f"{output_dir}/sample", SCHEMAS["shop_orders"], lambda rows: rows.distinct())
+        self._sample = LiveTable(spark, f"{output_dir}/sample", SCHEMAS["shop_orders"], lambda rows: rows.distinct())
 
     def update(self, orders: DataFrame, batch_id: int) -> None:
-        self.sample.add(batch_id, threshold_sample(orders, "order_id", self._share, self._seed).distinct())
+        self._sample.add(batch_id, threshold_sample(orders, "order_id", self._share, self._seed).distinct())
+
+    def read(self) -> DataFrame:
+        return self._sample.read()
 
 
 class LiveBaskets:
@@ -53,11 +56,15 @@ class LiveBaskets:
         self.baskets = LiveTable(products.sparkSession, f"{output_dir}/baskets", _BASKETS, merge)
 
     def gather(self, lines: DataFrame) -> DataFrame:
+        """The baskets of these lines alone."""
         return product_baskets(spread(lines, "order_id"), self._products)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         self.baskets.add(batch_id, self.gather(lines))
 
+    def read(self) -> DataFrame:
+        return self.baskets.read()
+
 
 class LivePairRules:
     """Keeps the `rules` between two products current from running counts.
@@ -73,7 +80,7 @@ class LivePairRules:
         self._orders = LiveBaskets(products, output_dir)
         self._items = LiveTable(spark, f"{output_dir}/item_counts", _ITEM_COUNTS)
         self._pairs = LiveTable(spark, f"{output_dir}/pair_counts", _PAIR_COUNTS)
-        self.rules = LiveTable(spark, f"{output_dir}/rules", _RULES)
+        self._rules = LiveTable(spark, f"{output_dir}/rules", _RULES)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         changes = self._merge_lines(lines, batch_id)
@@ -87,7 +94,10 @@ class LivePairRules:
         sets = sets.unionByName(items.selectExpr("array(item) AS items", "basket_count"))
         rules = derive_rules(Itemsets(sets.where(f"basket_count >= {needed}"), total), self._min_confidence)
         single_items = {side: F.get(side, 0) for side in ("antecedent", "consequent")}
-        self.rules.replace(batch_id, rules.where("size(antecedent) = 1").withColumns(single_items))
+        self._rules.replace(batch_id, rules.where("size(antecedent) = 1").withColumns(single_items))
+
+    def read(self) -> DataFrame:
+        return self._rules.read()
 
     def _merge_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Update the baskets. Returns the touched ones as they were, with `sign` -1, and as they are, with 1."""
@@ -102,7 +112,7 @@ class LivePairRules:
     def _count_pairs(self, changes: DataFrame, items: DataFrame, needed: int, batch_id: int) -> DataFrame:
         """Rows that add up to the new pair counts, including every pair that `needed` baskets hold."""
         common = items.where(f"2 * basket_count >= {needed}").orderBy("item").limit(WATCHED_ITEM_LIMIT + 1).collect()
-        all_baskets = self._orders.baskets.read()
+        all_baskets = self._orders.read()
         if len(common) > WATCHED_ITEM_LIMIT:
             mined = frequent_itemsets(all_baskets, self._min_support, max_size=2).table
             return mined.where("size(items) = 2").selectExpr("items[0] AS first", "items[1] AS second", "basket_count")

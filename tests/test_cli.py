@@ -7,7 +7,9 @@ import pytest
 
 from sluicebox.cli import main
 from sluicebox.plans.movies import sql as movie_sql
+from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import UnfinishedTable, read_stored
+from sluicebox.streaming.jobs import STREAMS
 from tests.comparing import rows_of, run_sql
 
 
@@ -32,6 +34,15 @@ def test_loaded_files_can_be_queried(spark, run, tmp_path, tmp_path_factory):
     assert rows_of(read_stored(spark, f"{tmp_path}/current_ratings").drop("rated_at")) == [(1, 2, 1.5)]
 
 
+def test_a_stream_picks_up_where_its_last_run_ended(spark, table, run, odd_dir, tmp_path, tmp_path_factory):
+    feed = tmp_path_factory.mktemp("feed")
+    for rating in (4.0, 2.0):
+        table(SCHEMAS["movie_ratings"], [(1, 1, rating), (1, int(rating), 3.0)]).write.mode("append").parquet(str(feed))
+        run(f"stream ratings --feed {feed}")
+    current = STREAMS["ratings"].open(spark, odd_dir, str(tmp_path)).read()
+    assert rows_of(current.select("movie_id", "rating")) == [(1, 4.0), (2, 3.0), (4, 3.0)]
+
+
 def test_baskets_writes_a_folder_of_rules_per_threshold_pair(run, tmp_path):
     run("baskets --basket-key user_id --item-columns aisle --supports 0.3 --confidences 0.5 0.6")
     folders = sorted(path.name for path in tmp_path.glob("rules/min_support=0.3/*"))

@@ -66,7 +66,7 @@ def test_an_order_delivered_again_after_a_restart_is_sampled_once(spark, table,
         arriving = read_feed(spark, f"{tmp_path}/feed", "shop_orders")
         job = LiveOrderSample(spark, str(tmp_path), share=1.0)
         for_each_batch(arriving, str(tmp_path), job.update).awaitTermination()
-    assert [row[0] for row in rows_of(job.sample.read())] == list(range(60))
+    assert [row[0] for row in rows_of(job.read())] == list(range(60))
 
 
 @pytest.mark.parametrize("watch_limit", [100, 1])
@@ -82,7 +82,7 @@ def test_pair_rules_follow_late_lines_and_items_that_become_frequent(table, tmp_
     expected = [("jam", "bag", 4, 0.4, 1.0, 1.0), ("tea", "bag", 4, 0.4, 1.0, 1.0)]
     for batch_id in (0, 1, 1, 2):
         job.update(table(SCHEMAS["order_products"], batches[batch_id]), batch_id)
-        assert rows_of(job.rules.read()) == expected[:batch_id]
+        assert rows_of(job.read()) == expected[:batch_id]
 
 
 def test_ratings_and_the_cold_start_list_end_at_the_batch_results(spark, odd_dir, tmp_path):
@@ -90,8 +90,8 @@ def test_ratings_and_the_cold_start_list_end_at_the_batch_results(spark, odd_dir
     cover = LiveColdStartList(read_table(spark, odd_dir, "movies"), str(tmp_path))
     for job in (ratings, cover):
         feed_in_halves(job, read_table(spark, odd_dir, "movie_ratings"))
-    assert_same_rows(ratings.ratings.read().toArrow(), run_sql(movie_sql.CURRENT_RATINGS, odd_dir))
-    assert_same_rows(cover.list.read().toArrow(), run_sql(movie_sql.COLD_START_LIST, odd_dir))
+    assert_same_rows(ratings.read().toArrow(), run_sql(movie_sql.CURRENT_RATINGS, odd_dir))
+    assert_same_rows(cover.read().toArrow(), run_sql(movie_sql.COLD_START_LIST, odd_dir))
 
 
 def test_arriving_articles_get_their_batch_topics(spark, small_dir, tmp_path):
@@ -99,7 +99,7 @@ def test_arriving_articles_get_their_batch_topics(spark, small_dir, tmp_path):
     store_topic_model(articles, lexicon, f"{tmp_path}/model")
     job = LiveTopics(lexicon, f"{tmp_path}/model", str(tmp_path))
     feed_in_halves(job, articles)
-    assert_same_rows(job.assignments.read().toArrow(), article_queries.article_kmeans(spark, small_dir).toArrow())
+    assert_same_rows(job.read().toArrow(), article_queries.article_kmeans(spark, small_dir).toArrow())
 
 
 def test_arriving_articles_get_their_batch_anomaly_scores(spark, odd_dir, tmp_path):
@@ -107,7 +107,7 @@ def test_arriving_articles_get_their_batch_anomaly_scores(spark, odd_dir, tmp_pa
     store_anomaly_model(articles, f"{tmp_path}/model")
     job = LiveAnomalies(spark, f"{tmp_path}/model", str(tmp_path))
     feed_in_halves(job, articles)
-    scores = job.scores.read()
+    scores = job.read()
     in_batch = article_queries.article_isolation_scores(spark, odd_dir)
     assert rows_of(scores.drop("flagged")) == rows_of(in_batch.drop("mean_path"))
     listed = article_queries.article_anomalies_job(spark, odd_dir)
