@@ -48,7 +48,7 @@ def _given(settings, options: Namespace, **nested):
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    load_csv(spark, options.table, options.files, options.data)
+    load_csv(spark, options.table, options.files, options.data, options.one_line_records)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -107,6 +107,7 @@ def _parser() -> ArgumentParser:
     option = command("load", _load, "load CSV files as one of the input tables", has_output=False)
     option("table", choices=LAYOUTS)
     option("files", help="a CSV file, or a folder of them")
+    option("--one-line-records", action="store_true", help="no text holds a line break, so files can be split")
 
     option = command("query", _query, "store the result of a query as a table")
     option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")

@@ -48,6 +48,12 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(partitions, *keys) if scan.rdd.getNumPartitions() < partitions else scan
 
 
+def partition_by_unique(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows by their unique key before they are unfolded, so that regrouping them needs no shuffle."""
+    fewest = min(core_count(scan.sparkSession), _SPREAD_PARTITIONS)
+    return scan.repartition(max(scan.rdd.getNumPartitions(), fewest), key)
+
+
 def _batches(pieces: Pieces, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     keep_working_memory()
     for columns in pieces:

@@ -1,6 +1,7 @@
 """Turning texts into terms: expand contractions, tokenise, reduce to base forms, drop stop words.
 
-Every lookup is a join, so the lexicon may have any size.
+Every lookup is a join, so the lexicon may have any size. The texts are shuffled once, while they are
+still far smaller than their tokens, and all grouping by document then happens in place.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import TOKEN, WORD, WORD_OR_GAP, lowered, matches, padded_characters
+from sluicebox.operators.blocks import partition_by_unique
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.text.lexicon import base_forms, contractions, words_of_kinds
 from sluicebox.operators.text.tagging import tag_tokens
@@ -41,10 +43,14 @@ class WordRules:
 PLAIN_WORDS = WordRules(contractions=False, base_forms=False, stop_words=False, signature_words=False)
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return partition_by_unique(documents.select("doc_id", "text"), "doc_id")
+
+
 def expand_contractions(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each text in lower case with its contractions written out, as `expanded` and `replaced_count`."""
     words_and_gaps = matches(lowered("text"), WORD_OR_GAP)
-    pieces = documents.select("doc_id", F.posexplode_outer(words_and_gaps).alias("place", "word"))
+    pieces = _texts(documents).select("doc_id", F.posexplode_outer(words_and_gaps).alias("place", "word"))
     ordered = "sort_array(collect_list(struct(place, coalesce(full_form, word) AS piece)))"
     by_document = lookup(pieces, contractions(lexicon), "word", "left").groupBy("doc_id")
     return by_document.agg(
@@ -55,9 +61,10 @@ def expand_contractions(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
 def token_lists(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules = WordRules()) -> DataFrame:
     """Each document's `tokens` in text order."""
     if rules.contractions:
-        documents = expand_contractions(documents, lexicon)
-    text = F.col("expanded") if rules.contractions else lowered("text")
-    return documents.select("doc_id", rules.tokenize(text).alias("tokens"))
+        texts, text = expand_contractions(documents, lexicon), F.col("expanded")
+    else:
+        texts, text = _texts(documents), lowered("text")
+    return texts.select("doc_id", rules.tokenize(text).alias("tokens"))
 
 
 def _tokens(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules) -> DataFrame:
@@ -67,7 +74,7 @@ def _tokens(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules) -
         lists = token_lists(documents, lexicon, rules)
         return lists.selectExpr("doc_id", "posexplode_outer(tokens) AS (position, token)").dropna(subset="token")
     # A standard token never reaches beyond its word, so the text need not be put together again.
-    words = documents.select("doc_id", F.posexplode(matches(lowered("text"), WORD)).alias("place", "word"))
+    words = _texts(documents).select("doc_id", F.posexplode(matches(lowered("text"), WORD)).alias("place", "word"))
     parts = F.posexplode(rules.tokenize(F.coalesce("full_form", "word"))).alias("part", "token")
     tokens = lookup(words, contractions(lexicon), "word", "left").select("doc_id", "place", parts)
     return tokens.selectExpr("doc_id", "shiftleft(bigint(place), 32) + part AS position", "token")
@@ -90,7 +97,7 @@ def word_terms(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules
 
 def character_terms(documents: DataFrame) -> DataFrame:
     """One row per character of each word and per blank around it, as `term`."""
-    return documents.select("doc_id", F.explode(padded_characters(lowered("text"))).alias("term"))
+    return _texts(documents).select("doc_id", F.explode(padded_characters(lowered("text"))).alias("term"))
 
 
 def term_lists(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules = WordRules()) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.numeric import exact_share
-from sluicebox.operators.blocks import spread
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.ranking import number_rows
 from sluicebox.operators.text.terms import WordRules, character_terms, word_terms
@@ -62,7 +61,6 @@ class Vectorizer:
 
     def count(self, documents: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
         """`term_count` for each document and each `term` in it."""
-        documents = spread(documents.select("doc_id", "text"), "doc_id")
         terms = word_terms(documents, lexicon, self.words) if self.analyzer == "word" else character_terms(documents)
         return terms.groupBy("doc_id", "term").agg(F.count("*").alias("term_count"))
 

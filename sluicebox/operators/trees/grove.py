@@ -52,8 +52,8 @@ class Grove:
 
     def visit(self, points: DataFrame, visitor: Visitor, schema: str, everywhere: bool = False) -> DataFrame:
         """Call `visitor` on every part of the forests with the points that reach it, or with all points."""
-        crowns = self.crowns
-        node_count, bundle_count = self.branches.agg(F.sum(F.size("tree")), F.max("bundle") + 1).first()
+        crowns, bundle_count = self.crowns, _bundle_count(self.bundles)
+        node_count = self.branches.agg(F.sum(F.size("tree"))).first()[0] or 0
         shards = block_count(points.count(), POINTS_PER_TASK)
         for_all_cores = math.ceil(core_count(points.sparkSession) / shards)
         parts = min(block_count(node_count, NODES_PER_TASK, for_all_cores), bundle_count)
@@ -72,9 +72,9 @@ class Grove:
                 stems = np.concatenate([stems for stems, _ in pieces])
                 yield from visitor(forest, crowns[forest].graft(pieces), np.unique(crowns[forest].tree[stems]), rows)
 
-        grid = Grid(shards, parts)
+        grid = Grid.for_cluster(points.sparkSession, shards, parts)
         return map_block_pairs(
-            grid.at(routed, block_of(["point_id"], shards), F.col("bundle")),
+            grid.at(routed, block_of(["point_id"], grid.rows), F.col("bundle")),
             grid.along_column(self.branches, F.expr(f"int(bigint(bundle) * {parts} DIV {bundle_count})")),
             grid.tiles,
             visit_part,
@@ -108,7 +108,7 @@ def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
     unfinished = [np.where(crown.waiting > 0, own, -1) for crown, own in zip(crowns, bundles)]
     grown = map_blocks(
         route(training, tops, unfinished).withColumnRenamed("bundle", "block"),
-        1 + max(int(own.max()) for own in bundles),
+        _bundle_count(bundles),
         partial(_grow_bundle, crowns, unfinished),
         _BRANCHES,
     )
@@ -120,7 +120,7 @@ def _deal_into_bundles(crowns: Sequence[Crown], capacity: int, cores: int) -> li
     """Deal the crowns' leaves, tree after tree, into equally loaded bundles that fill all cores evenly."""
     total = sum(crown.waiting.sum() for crown in crowns)
     waves = math.ceil(block_count(total, capacity) / cores)
-    load = max(total, 1) / (waves * cores)
+    load = max(total / (waves * cores), *(crown.waiting.max() for crown in crowns), 1)
     bundles, dealt = [], 0
     for crown in crowns:
         nodes = crown.growth.nodes()
@@ -132,6 +132,10 @@ def _deal_into_bundles(crowns: Sequence[Crown], capacity: int, cores: int) -> li
     return bundles
 
 
+def _bundle_count(bundles: Sequence[np.ndarray]) -> int:
+    return 1 + max(int(own.max()) for own in bundles)
+
+
 def _grow_bundle(crowns: Sequence[Crown], bundles: Sequence[np.ndarray], rows: pa.Table) -> Pieces:
     bundle, points = rows["block"][0].as_py(), matrix(rows, "features")
     bins = Bins.of_all_values(points)

@@ -37,7 +37,7 @@ ANY_LANGUAGE = Vectorizer(words=PLAIN_WORDS)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return spread(read_table(spark, data_dir, "articles"), "doc_id"), read_table(spark, data_dir, "word_lists")
+    return read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "word_lists")
 
 
 def _term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +121,7 @@ def article_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick look at the vocabulary, with document counts estimated to within a tenth."""
-    articles, lexicon = (read_table(spark, data_dir, name) for name in ("articles", "word_lists"))
-    return TOPIC_TERMS.estimate_vocabulary(articles, lexicon)
+    return TOPIC_TERMS.estimate_vocabulary(*_texts(spark, data_dir))
 
 
 def article_bow_counts(spark: SparkSession, data_dir: str) -> DataFrame:

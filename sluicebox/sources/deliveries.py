@@ -75,19 +75,21 @@ def export_csv(frame: DataFrame, name: str, path: str) -> None:
     write_csv(frame.selectExpr(*columns), path)
 
 
-def load_csv(spark: SparkSession, name: str, path: str, folder: str) -> Loaded:
+def load_csv(spark: SparkSession, name: str, path: str, folder: str, one_line_records: bool = False) -> Loaded:
     """Load the CSV files at `path` as the table `name` in `folder`, where the jobs will find it.
 
-    Columns may come in any order. A missing or unknown column stops the load with an error.
-    Records that do not fit the schema go to the table `<name>_rejects`.
+    Columns may come in any order. A missing or unknown column stops the load with an error. Records
+    that do not fit the schema go to the table `<name>_rejects`. A file with text columns is read by
+    one task, unless `one_line_records` promises that no text holds a line break.
     """
     layout, declared = LAYOUTS[name], StructType.fromDDL(SCHEMAS[name])
-    headers = _checked_headers(read_header(spark, path), layout, declared.names, path)
     types = {column.name: column.dataType for column in declared.fields}
     times = [column for column, kind in types.items() if isinstance(kind, TimestampType)]
     file_types = {**types, **dict.fromkeys(times, LongType()), **dict.fromkeys(layout.ignored, StringType())}
+
+    headers = _checked_headers(read_header(spark, path), layout, declared.names, path)
     schema = StructType([StructField(header, file_types[column]) for column, header in headers.items()])
-    records = read_csv(spark, path, schema, multi_line=StringType() in types.values())
+    records = read_csv(spark, path, schema, multi_line=StringType() in types.values() and not one_line_records)
     records = records.withColumnsRenamed({header: column for column, header in headers.items()})
     if layout.row_number and layout.row_number not in headers:
         records = _numbered_in_file_order(records, layout.row_number)
@@ -118,6 +120,7 @@ def _checked_headers(found: list[str], layout: Layout, columns: list[str], path:
 
 
 def _numbered_in_file_order(records: DataFrame, name: str) -> DataFrame:
-    # Each file is read whole by one task, so the ids rise in its record order.
-    placed = records.withColumn("_place", F.monotonically_increasing_id())
-    return number_rows(placed, ["file", "_place"], name).withColumn(name, F.col(name) - 1).drop("_place")
+    # The ids rise in record order within each piece of a file.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = number_rows(records.withColumn("_place", place), ["file", "_place"], name)
+    return numbered.withColumn(name, F.col(name) - 1).drop("_place")

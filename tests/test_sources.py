@@ -124,6 +124,24 @@ def test_income_files_are_numbered_in_order_and_need_their_label(spark, tmp_path
         load_csv(spark, "income_train", str(file), str(tmp_path))
 
 
+def test_a_file_that_is_split_between_tasks_is_still_numbered_in_order(spark, tmp_path):
+    file = tmp_path / "income.csv"
+    file.write_text("\n".join([INCOME_HEADER, *(f"{age},a,1,b,c,40,Male,," for age in range(500))]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        loaded = load_csv(spark, "income_test", str(file), str(tmp_path), one_line_records=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows_of(loaded.table.select("record_id", "age")) == [(age, age) for age in range(500)]
+
+
+def test_a_byte_order_mark_and_the_empty_columns_of_a_template_are_passed_over(spark, tmp_path):
+    (tmp_path / "users.csv").write_text("userId,recommendation1,recommendation2\n7,,\n", encoding="utf-8-sig")
+    (tmp_path / "aisles.csv").write_text("aisle_id,aisle\n1,tea\n", encoding="utf-8-sig")
+    assert rows_of(load_csv(spark, "target_users", f"{tmp_path}/users.csv", str(tmp_path)).table) == [(7,)]
+    assert rows_of(load_csv(spark, "aisles", f"{tmp_path}/aisles.csv", str(tmp_path)).table) == [(1, "tea")]
+
+
 def test_item_sets_survive_csv_and_are_python_literals(spark, table, tmp_path):
     rows = [(place, sorted({text, "Tea"})) for place, text in enumerate(TRICKY_TEXTS)]
     baskets = table("order_id BIGINT, items ARRAY<STRING>", [*rows, (-1, sorted(map(str, range(20_000))))])
