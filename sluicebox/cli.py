@@ -38,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("sluicebox").setLevel(logging.INFO)
-    options.run(build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.run(build_session(options.master, settings), options)
 
 
 def _given(settings, options: Namespace, **nested):
@@ -94,6 +95,7 @@ def _count_or_share(text: str) -> int | float:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("sluicebox", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit has chosen one")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, purpose: str, has_output: bool = True) -> Callable:

@@ -132,6 +132,14 @@ SELECT row_number() OVER (ORDER BY movie_rank)::INT AS list_rank, movie_id, mean
        list(genre ORDER BY genre) AS new_genres
 FROM leaders GROUP BY movie_rank, movie_id, mean_centered QUALIFY list_rank <= 10"""
 
+COLD_START_LIST_FILLED = f"""
+WITH {_RANKING}, {_GENRES},
+    leaders AS (SELECT genre, min(movie_rank) AS movie_rank FROM ranking JOIN tagged USING (movie_id) GROUP BY genre)
+SELECT row_number() OVER (ORDER BY count(genre) = 0, movie_rank)::INT AS list_rank, movie_id, mean_centered,
+       coalesce(list(genre ORDER BY genre) FILTER (genre IS NOT NULL), []) AS new_genres
+FROM ranking LEFT JOIN leaders USING (movie_rank)
+GROUP BY movie_rank, movie_id, mean_centered QUALIFY list_rank <= 25"""
+
 CURRENT_RATINGS = f"WITH {_CURRENT} SELECT * FROM latest"
 
 _UNSEEN = """
@@ -165,17 +173,24 @@ WITH {_BASELINE} SELECT user_id, movie_id, rating, estimate, movie_bias, user_bi
 
 USER_PRECISION_RECALL = f"WITH {_BASELINE}, {_PER_USER} SELECT * EXCLUDE (k) FROM per_user"
 
-ITEM_KNN_RECOMMENDATIONS = f"""
+
+def _recommendations(profile: str, topic: str) -> str:
+    return f"""
 WITH {_CURRENT},
     train AS (SELECT user_id, movie_id, rating FROM latest),
     test AS (SELECT *, NULL::DOUBLE AS rating FROM ({_UNSEEN})),
-    {_neighbour_predictions("movie_id", "user_id")}
+    {_neighbour_predictions(profile, topic)}
 SELECT user_id,
        row_number() OVER (PARTITION BY user_id ORDER BY round(estimate, 9) DESC, movie_id)::INT AS list_rank,
        movie_id, estimate
 FROM predictions QUALIFY list_rank <= 10"""
 
 
+ITEM_KNN_RECOMMENDATIONS = _recommendations("movie_id", "user_id")
+
+USER_KNN_RECOMMENDATIONS = _recommendations("user_id", "movie_id")
+
+
 def _sweep_run(seed: int) -> str:
     return f"""(
     WITH {_split(seed)}, {_neighbour_predictions("user_id", "movie_id", "range(5, 141, 15)")}, {_PER_USER}

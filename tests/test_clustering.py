@@ -5,7 +5,7 @@ import pytest
 
 from sluicebox.operators.clustering.algorithms import cluster_vectors
 from sluicebox.operators.clustering.centroids import distances_to_own_mean
-from sluicebox.operators.clustering.reports import score_runs, top_terms
+from sluicebox.operators.clustering.reports import describe_clusters, score_runs, top_terms
 from sluicebox.operators.clustering.silhouette import estimate_mean_silhouettes
 from sluicebox.operators.clustering.spectral import fit_spectral
 from sluicebox.operators.clustering.vectors import Space, Vectors
@@ -112,6 +112,17 @@ def test_scores_terms_and_distances_describe_the_labels(labelled, points_and_lab
     assert distances == pytest.approx(((points - means_of(points, own)[own]) ** 2).sum(axis=1))
 
 
+def test_descriptions_name_the_heaviest_terms_to_one_decimal(labelled, points_and_labels):
+    (points, labels), terms = points_and_labels, labelled.vectors.space.terms
+    rows = labelled.name_runs(describe_clusters(labelled.members(), ["run", "label"], 5)).collect()
+    assert len(rows) == 2 * sum(KS)
+    for row in rows:
+        members = points[labels[row.algorithm, row.k] == row.label]
+        heaviest = np.argsort(-members.sum(axis=0), kind="stable")[:5]
+        assert (row.cluster_size, row.top_terms) == (len(members), terms.take(heaviest).to_pylist())
+        assert row.weight_sums == members.sum(axis=0)[heaviest].round(1).tolist()
+
+
 def test_with_few_distinct_vectors_each_is_a_cluster(vectors_of):
     points = [[1.0, 0.0]] * 50 + [[0.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
     result = cluster_vectors(vectors_of(points), ["kmeans", "hierarchical", "spectral"], [5, 6])

@@ -1,10 +1,14 @@
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.operators.text.tagging import tag_tokens
 from sluicebox.operators.text.terms import PLAIN_WORDS, WordRules, term_lists, token_lists
 from sluicebox.operators.text.weighting import Vectorizer
+from sluicebox.plans.articles.queries import article_lemmas_by_pos, article_tfidf_by_pos
 from sluicebox.sources.schemas import SCHEMAS
+from sluicebox.sources.tables import read_table
 from tests.comparing import rows_of
 
 
@@ -58,6 +62,21 @@ def test_the_tagger_learns_cues_from_the_corpus(texts, lexicon):
     assert [row[-1] for row in rows_of(tagged)] == ["leave", "leaf"]
 
 
+def test_tagged_terms_are_the_lexicons_base_forms_for_the_tags(spark, odd_dir):
+    entries = read_table(spark, odd_dir, "word_lists").collect()
+    stop_words, forms = {entry.word for entry in entries if entry.kind in ("stop", "signature")}, defaultdict(list)
+    for entry in entries:
+        if entry.kind == "lemma" and entry.replacement:
+            forms[entry.word, entry.pos or "n"].append(entry.replacement)
+    tagged = article_lemmas_by_pos(spark, odd_dir).collect()
+    assert all(row.lemma == min(forms[row.token, row.pos], default=row.token) for row in tagged)
+
+    held = {(row.doc_id, row.lemma) for row in tagged if row.lemma not in stop_words}
+    frequencies, total = Counter(term for _, term in held), read_table(spark, odd_dir, "articles").count()
+    expected = {(doc_id, term) for doc_id, term in held if 3 * total <= 100 * frequencies[term] <= 70 * total}
+    assert {row[:2] for row in article_tfidf_by_pos(spark, odd_dir).collect()} == expected
+
+
 @pytest.mark.parametrize("bounds, expected", [((0.03, 0.7), (3, 70)), ((0.07, 0.29), (7, 29)), ((1, 1.0), (1, 100))])
 def test_frequency_bounds_are_exact_shares_or_counts(bounds, expected):
     assert Vectorizer(min_df=bounds[0], max_df=bounds[1]).bounds(100) == expected

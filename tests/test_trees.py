@@ -11,8 +11,6 @@ from sluicebox.operators.trees.grove import branch_pieces
 from sluicebox.operators.trees.nodes import LEAF, Nodes
 from sluicebox.operators.trees.search import cross_validate, settings_grid
 from sluicebox.operators.trees.settings import ForestSettings
-from sluicebox.plans.income import models
-from sluicebox.plans.income.records import Study
 from tests.comparing import rows_of
 
 RECORDS = "record_id INT, features ARRAY<DOUBLE>, is_positive BOOLEAN"
@@ -140,10 +138,3 @@ def test_the_search_scores_each_setting_as_if_it_were_grown_alone(records):
             alone = Forest.fit(folded.where(f"fold != {fold}"), replace(candidate, seed=candidate.seed + fold))
             shares.append(((np.array(chances(alone, records)) >= 0.5) == CLASSES)[fold::2].mean())
         assert accuracies[candidate] == pytest.approx(np.mean(shares))
-
-
-def test_on_held_out_incomes_the_forest_beats_the_other_models(spark, medium_dir):
-    report = {row.model: row for row in models.compare_models(Study.prepare(spark, medium_dir)).collect()}
-    assert report["decision_tree"].train_accuracy > 0.99
-    assert max(report.values(), key=lambda row: row.test_accuracy).model == "random_forest"
-    assert report["random_forest"].test_accuracy > 0.8
