@@ -104,10 +104,10 @@ class LivePairRules:
         baskets, arrived = self._orders.baskets, materialize(self._orders.gather(lines))
         baskets.add(batch_id, arrived)
         touched = baskets.rows_before(batch_id).join(arrived, "order_id", "left_semi")
-        before = materialize(merge_baskets(touched, "order_id"))
-        joined = arrived.join(before.withColumnRenamed("items", "earlier"), "order_id", "left")
-        after = joined.selectExpr("coalesce(array_union(items, earlier), items) AS items", "1L AS sign")
-        return after.unionByName(before.selectExpr("items", "-1L AS sign"))
+        before = merge_baskets(touched, "order_id").withColumnRenamed("items", "earlier")
+        joined = arrived.join(before, "order_id", "left")
+        both = "stack(2, coalesce(array_union(items, earlier), items), 1L, earlier, -1L) AS (items, sign)"
+        return materialize(joined.selectExpr(both).dropna())
 
     def _count_pairs(self, changes: DataFrame, items: DataFrame, needed: int, batch_id: int) -> DataFrame:
         """Rows that add up to the new pair counts, including every pair that `needed` baskets hold."""
