@@ -106,7 +106,8 @@ class LivePairRules:
         touched = baskets.rows_before(batch_id).join(arrived, "order_id", "left_semi")
         before = merge_baskets(touched, "order_id").withColumnRenamed("items", "earlier")
         joined = arrived.join(before, "order_id", "left")
-        both = "stack(2, coalesce(array_union(items, earlier), items), 1L, earlier, -1L) AS (items, sign)"
+        after = "coalesce(array_union(items, earlier), items)"
+        both = f"inline(array(struct({after} AS items, 1L AS sign), struct(earlier AS items, -1L AS sign)))"
         return materialize(joined.selectExpr(both).dropna())
 
     def _count_pairs(self, changes: DataFrame, items: DataFrame, needed: int, batch_id: int) -> DataFrame:
