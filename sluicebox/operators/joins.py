@@ -4,68 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from sluicebox.storage import cached, materialize
+from sluicebox.functions.naming import quoted
+from sluicebox.storage import materialize
 
-# A table is broadcast only up to this stored size.
-BROADCAST_BYTES = 10 << 20
-# A key is hot if it has at least this many rows, and more than an average shuffle partition.
-HOT_KEY_ROWS = 10_000
-# Keys are counted on a sample in which the smallest hot key has about this many rows.
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+# A table is broadcast only up to this size in memory. Its compressed size on disk proves nothing.
+BROADCAST_BYTES = 32 << 20
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `table` with one row per key.
 
-    A small table is broadcast; if its plan does not show that it is small, it is written out and
-    measured. A large one is joined by shuffle, except that the facts of hot keys stay where they are
-    and meet only those keys' rows. `how` is inner, left, left_semi or left_anti.
+    The table is measured, and broadcast if it is small. A large one is joined from its stored rows,
+    which is the form in which adaptive execution splits the facts of a hot key among tasks. Either
+    way the facts are computed once. `how` is inner, left, left_semi or left_anti.
     """
+    table, size = _measured(table)
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not _fits_broadcast(table):
-        table = table if _is_plain_scan(table) else materialize(table)
-        if not _fits_broadcast(table):
-            return _join_hot_keys_apart(facts, table, keys, how)
-    return facts.join(F.broadcast(table), keys, how)
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_BYTES
+    return facts.join(table.hint("broadcast" if size <= BROADCAST_BYTES else "merge"), keys, how)
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table as stored rows, and its decoded size in bytes."""
+    fields = " + ".join(_decoded_bytes(quoted(field.name), field.dataType) for field in table.schema)
+    size = F.expr(f"coalesce(sum({fields}), 0) AS size")
+    if _is_plain_scan(table):
+        return table, table.agg(size).collect()[0].size
+    written = Observation()
+    return materialize(table.observe(written, size)), written.get["size"]
+
+
+def _decoded_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row: a slot of eight, and its content if that varies."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_decoded_bytes('item', kind.elementType)})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_decoded_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _decoded_bytes(f"map_entries({value})", ArrayType(entry))
+    else:
+        return "8L"
+    return f"(8L + coalesce({content}, 0))"
 
 
 def _is_plain_scan(frame: DataFrame) -> bool:
-    """Whether the frame only reads stored rows, whose size Spark knows already."""
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() == "Project":
+    """Whether the frame only reads stored rows, so that reading it twice repeats no work."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
     return plan.children().isEmpty()
 
 
-def _join_hot_keys_apart(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = _hot_keys(facts, keys)
-    if hot.isEmpty():
-        return facts.join(table, keys, how)
-    hot = F.broadcast(hot.toDF(*(f"hot_{key}" for key in keys)))
-    is_hot = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in keys]
-    hot_rows = F.broadcast(materialize(table.join(hot, is_hot, "left_semi")))
-    heavy = facts.join(hot, is_hot, "left_semi").join(hot_rows, keys, how)
-    light = facts.join(hot, is_hot, "left_anti").join(table, keys, how)
-    return heavy.unionByName(light)
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would overload a task. There cannot be more of them than shuffle partitions."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    with cached(facts.select(keys).sample(share, seed=0).groupBy(keys).count()) as counts:
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        is_hot = F.col("count") >= max(share * HOT_KEY_ROWS, total / partitions)
-        return materialize(counts.where(is_hot).select(keys))
-
-
 def sum_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up all other columns per key, under their own names."""
     return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in frame.columns if name not in keys))

@@ -30,6 +30,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, which means the same in every process."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def children(self) -> list[str]:
         """Names in this folder; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []

@@ -66,7 +66,12 @@ def table(spark):
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     """Treat every table as too large to broadcast, with partitions so small that common keys overflow them."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "50"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
     monkeypatch.setattr("sluicebox.operators.joins.BROADCAST_BYTES", -1)
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():

@@ -21,13 +21,12 @@ def digest(key: int, seed: int) -> str:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_keeps_hot_keys_out_of_the_shuffle(table, without_broadcasts, monkeypatch, how):
-    monkeypatch.setattr("sluicebox.operators.joins.HOT_KEY_ROWS", 10)
-    facts = table("key INT", zip([1] * 40 + [None] * 20 + [7] * 10 + [2, 3, 3]))
-    names = table("key INT, name STRING", [(1, "hot"), (3, "cold"), (4, "unused"), (None, "nobody")])
+def test_lookup_splits_a_hot_key_among_tasks(spark, table, without_broadcasts, how):
+    facts = spark.range(30_000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, nullif(id % 500, 0), 1) AS key")
+    names = table("key BIGINT, name STRING", [(1, "hot"), (3, "cold"), (900, "unused"), (None, "nobody")])
     joined = lookup(facts, names, "key", how)
-    assert rows_of(joined) == rows_of(facts.join(names, "key", how))
-    assert "Union" in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(F.broadcast(names), "key", how))
+    assert "skew=true" in plan_of(joined)
 
 
 def test_lookup_broadcasts_only_within_the_threshold(spark):
@@ -37,6 +36,26 @@ def test_lookup_broadcasts_only_within_the_threshold(spark):
     assert "BroadcastHashJoin" not in plan_of(lookup(spark.range(5_000_000), large, "id", "left"))
 
 
+@pytest.mark.parametrize("payload", ["wide", "array(array(wide))", "struct(wide)", "map(1, wide)"])
+def test_lookup_sees_through_compression(spark, payload):
+    rows = spark.range(100_000).selectExpr("id", "repeat('x', 1000) AS wide")
+    compressible = materialize(rows.selectExpr("id", f"{payload} AS payload"))
+    assert "BroadcastHashJoin" not in plan_of(lookup(spark.range(10**9), compressible, "id", "left"))
+
+
+def test_lookup_computes_its_facts_once(spark, without_broadcasts):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    facts = spark.range(1_000).mapInArrow(count_rows, "id BIGINT")
+    assert lookup(lookup(facts, spark.range(10), "id", "left"), spark.range(20), "id").count() == 20
+    assert seen.value == 1_000
+
+
 def test_fill_template_keeps_its_rows_and_columns(table):
     template = table("id INT, answer STRING, note STRING", [(1, None, "a"), (2, "old", "b"), (3, "old", "c")])
     values = table("id INT, answer STRING, extra INT", [(1, "new", 0), (3, None, 0), (4, "stray", 0)])

@@ -35,6 +35,5 @@ def test_query_matches_sql(results, name):
 
 
 @pytest.mark.parametrize("name", ["order_baskets", "ratings_combined_job", "article_tfidf"])
-def test_query_matches_sql_when_every_table_is_large(spark, odd_dir, without_broadcasts, monkeypatch, name):
-    monkeypatch.setattr("sluicebox.operators.joins.HOT_KEY_ROWS", 30)
+def test_query_matches_sql_when_every_table_is_large(spark, odd_dir, without_broadcasts, name):
     assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), run_sql(STATEMENTS[name], odd_dir))
