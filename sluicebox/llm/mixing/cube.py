@@ -2,18 +2,18 @@
 
 Each unit has a chance of being drawn. A step of the *flight* moves the chances at random along a
 direction that changes neither the expected tokens nor the expected documents, until some chance is 0
-or 1. Every unit keeps its expected chance. The *landing* rounds the few units for which no such
-direction is left.
+or 1. Every unit keeps its expected chance. The *landing* tries all roundings of the last few units
+and takes the best balanced one.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 
-# Two totals are balanced, so the flight leaves at most two units open.
-_TOTALS = 2
+# The flight could go on until two units are open, but these are mostly a huge one and a tiny one.
+LANDING_UNITS = 10
+# In the landing, one document too many or too few costs as much as this share of an average one's tokens.
+_DOCUMENT_COST = 0.1
 _TOLERANCE = 1e-9
 
 
@@ -28,7 +28,7 @@ def thin_out(chances: np.ndarray, loads: np.ndarray, left: int, random: np.rando
     triples take a step at once.
     """
     chances = chances.copy()
-    while len(units := np.flatnonzero(is_open(chances))) > max(left, _TOTALS):
+    while len(units := np.flatnonzero(is_open(chances))) > max(left, 2):
         triples = units[: 3 * min(len(units) // 3, len(units) - left)].reshape(-1, 3)
         tokens, documents = loads[triples, 0], loads[triples, 1]
         directions = np.cross(tokens, documents)
@@ -40,18 +40,17 @@ def thin_out(chances: np.ndarray, loads: np.ndarray, left: int, random: np.rando
 
 
 def settle(chances: np.ndarray, loads: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Finish the flight and land, for units in descending order of their tokens. All chances become 0 or 1.
+    """Fly on and land, for units in descending order of their tokens. All chances become 0 or 1.
 
-    Each step moves the largest open unit against all others, which leaves small ones for the landing.
+    Each step moves the largest open unit against all others, so that few large ones are left to land.
     """
     chances = chances.copy()
-    while len(units := np.flatnonzero(is_open(chances))):
+    while len(units := np.flatnonzero(is_open(chances))) > LANDING_UNITS:
         null_space = np.eye(len(units)) - loads[units] @ np.linalg.pinv(loads[units])
         movable = np.flatnonzero(null_space.diagonal() > _TOLERANCE)
-        if not len(movable):
-            chances[units] = _land(chances[units], loads[units])
-            break
         chances[units] = _step(chances[None, units], null_space[movable[:1]], random)[0]
+    if len(units):
+        chances[units] = _land(chances[units], loads[units])
     return chances
 
 
@@ -66,7 +65,8 @@ def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generat
 
 
 def _land(chances: np.ndarray, loads: np.ndarray) -> np.ndarray:
-    """The rounding that misses the expected tokens least, and among those the expected documents."""
-    roundings = np.array(list(product((0.0, 1.0), repeat=len(chances))))
-    token_errors, document_errors = np.abs((roundings - chances) @ loads).round(6).T
-    return roundings[np.lexsort((document_errors, token_errors))[0]]
+    """The rounding that misses the expected totals least."""
+    roundings = np.arange(1 << len(chances))[:, None] >> np.arange(len(chances)) & 1
+    tokens, documents = loads.sum(axis=0)
+    costs = np.abs((roundings - chances) @ loads) @ [1, _DOCUMENT_COST * max(tokens / documents, 1)]
+    return roundings[costs.round(6).argmin()]

@@ -8,18 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.llm.jaccard.join import JaccardJoin
+from sluicebox.llm.languages import LanguageModel
+from sluicebox.llm.licences.scan import scan_licences
 from sluicebox.llm.mixing.sample import Mix
 from sluicebox.llm.mixing.targets import repeating_weights
 from sluicebox.llm.pieces.codec import decode_pieces, encode_pieces
 from sluicebox.llm.pieces.model import PieceModel
-from sluicebox.llm.tables import read_documents, tokenizer_path
+from sluicebox.llm.repeats.removal import kept_bytes, with_repeats
+from sluicebox.llm.search.hamming import nearest_codes, sign_code
+from sluicebox.llm.search.projected import ProjectedSearch
+from sluicebox.llm.tables import in_fold, read_documents, read_labels, tokenizer_path
 from sluicebox.llm.token_files.dataset import read_token_files, write_token_files
 from sluicebox.llm.token_files.vocabulary import Vocabulary
+from sluicebox.llm.toxicity import ToxicityModel
+from sluicebox.sources.tables import read_table
 from sluicebox.storage import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+REPEAT_BYTES = 400
+NEIGHBOURS = 10
 TRAINING_MIX = Mix(repeating_weights([5, 2, 1]), share=1.0, max_repeats=3)
 
 
@@ -35,6 +45,55 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest, and the known licences that it is or states."""
+    return scan_licences(read_documents(spark, data_dir))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without every copy, the first too, of any 400 bytes that occur twice."""
+    marked = with_repeats(read_documents(spark, data_dir).select("doc_id", "text"), REPEAT_BYTES, keep_first=False)
+    return marked.select(
+        "doc_id",
+        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
+        F.expr("aggregate(spans, 0L, (removed, span) -> removed + span.end - span.start) AS n_removed"),
+        F.expr("bigint(size(spans)) AS n_spans"),
+        F.sha2(kept_bytes("text", "spans"), 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a classifier that has not seen the labels of one fifth of the documents."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    model = ToxicityModel.train(documents, read_labels(spark, data_dir).where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the ten whose signs differ from its own in the fewest components."""
+    rows = read_table(spark, data_dir, "embeddings")
+    code = sign_code("embedding").alias("code")
+    return nearest_codes(rows.select("vec_id", code), rows.where("vec_id % 20 = 0").select("vec_id", code), NEIGHBOURS)
+
+
+def projected_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest found by Euclidean distance."""
+    rows = read_table(spark, data_dir, "embeddings")
+    found = ProjectedSearch().nearest(rows, rows.where("vec_id % 100 = 0"), NEIGHBOURS)
+    return found.withColumnRenamed("distance", "score")
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's main language, by a model that has not seen one third of the documents."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    model = LanguageModel.train(documents.where(~held_out))
+    identified = documents.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("found"))
+    return identified.selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "size(found.shares) AS n_languages"
+    )
+
+
 def balanced_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's size and target."""
     plan = TRAINING_MIX.plan(read_documents(spark, data_dir))
@@ -48,3 +107,8 @@ def packed_token_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     write_token_files(read_documents(spark, data_dir), vocabulary, END_OF_DOCUMENT, folder)
     stored = read_token_files(spark, folder, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: those linked by 80% of their five-word shingles."""
+    return JaccardJoin.of(read_documents(spark, data_dir)).components()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pyarrow as pa
@@ -13,6 +14,11 @@ from tests.llm.samples import ODD_TEXTS
 TABLES = ("documents", "embeddings", "labels")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def corpus(small_dir) -> list[dict]:
     """The small documents, followed by odd texts with null languages and sources."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ ODD_TEXTS = [
     "line\r\nbreaks;\r\n\tand\x00nul\x1c\x85\xa0no-break",
     "été été ́ ΟΔΟΣ İstanbul ǅ ß",
     "漢字とかな𠮷野家 🙂👩‍👩‍👧 �",
-    "<s> </s> <unk> <0x41> <|endoftext|> a<|startoftext|>b it's we'LL ¦ a¦b",
+    "<s> </s> <unk> <0x41> <|endoftext|> a<|startoftext|>b it's we'LL ~ a~b",
     "a" * 3_000,
     "ab " * 1_500,
 ]
@@ -26,9 +28,13 @@ ODD_TEXTS = [
 _CLASHING_NAMES = (
     "key block bucket tile size count start end spans score rank copies target weight chance unit document row "
     "doc variant tag offset n_shingles component_id fingerprint band pivot query_id digest licence scope toxic "
-    "shard label lang_pred distance"
+    "shard label lang_pred distance found"
 ).split() + ["odd.name with `marks`"]
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.select("*", *(F.lit("extra").alias(name) for name in _CLASHING_NAMES if name not in frame.columns))
+
+
+def fold_of(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
