@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,25 +50,27 @@ class ProjectedSearch:
         """
         columns = ("bigint(vec_id) AS vec_id", "embedding AS value", "size(embedding) AS width")
         rows, queries = (frame.where(_USABLE).selectExpr(*columns) for frame in (rows, queries))
-        return search_shards(rows, queries, count, self._search)
-
-    def _search(self, shard: pa.Table, queries: pa.Table, nearest: Nearest) -> None:
-        vectors, asked = (matrix(table, "value").astype(float) for table in (shard, queries))
-        directions = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.projections))
-        tree, images = KdTree(vectors @ directions), asked @ directions
-        critical, slack = chi_square_quantile(self.confidence, self.projections), _ROUNDING * (images**2).sum(axis=1)
-        for part in row_slices(len(asked), LEAF_POINTS):
-            searching = np.arange(part.start, part.stop)
-            inner, outer = np.full(len(searching), -1.0), tree.first_radius(images[part], nearest.count + 1) + slack[part]
-            while len(searching):
-                for askers, rows in tree.ring(images[searching], inner, outer):
-                    nearest.offer(searching[askers], rows, _distances(asked, searching[askers], vectors, rows))
-                # The stopping test: P(chi-square <= outer / last neighbour's distance²) >= confidence.
-                needed = np.minimum(critical * nearest.limits[searching] ** 2, tree.farthest(images[searching]))
-                needed += slack[searching]
-                going_on = outer < needed
-                searching, inner = searching[going_on], outer[going_on]
-                outer = np.minimum(_RING_GROWTH * inner, needed[going_on])
+        critical = chi_square_quantile(self.confidence, self.projections)
+        return search_shards(rows, queries, count, partial(_search, self.projections, self.seed, critical))
+
+
+def _search(projections: int, seed: int, critical: float, shard: pa.Table, queries: pa.Table, nearest: Nearest) -> None:
+    vectors, asked = (matrix(table, "value").astype(float) for table in (shard, queries))
+    directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
+    tree, images = KdTree(vectors @ directions), asked @ directions
+    slack = _ROUNDING * (images**2).sum(axis=1) + np.finfo(float).tiny
+    for part in row_slices(len(asked), LEAF_POINTS):
+        searching = np.arange(part.start, part.stop)
+        inner, outer = np.full(len(searching), -1.0), tree.first_radius(images[part], nearest.count + 1) + slack[part]
+        while len(searching):
+            for askers, rows in tree.ring(images[searching], inner, outer):
+                nearest.offer(searching[askers], rows, _distances(asked, searching[askers], vectors, rows))
+            # The stopping test: the ring over the last neighbour's squared distance reaches the critical value.
+            needed = np.minimum(critical * nearest.limits[searching] ** 2, tree.farthest(images[searching]))
+            needed += slack[searching]
+            going_on = outer < needed
+            searching, inner = searching[going_on], outer[going_on]
+            outer = np.minimum(_RING_GROWTH * inner, needed[going_on])
 
 
 def _distances(asked: np.ndarray, queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
