@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from array import array
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sluicebox.llm.tasks import ArrayFunction
-from sluicebox.llm.words import WordMemory, cut_bytes, flat_bytes, spaced_words
+from sluicebox.llm.words import WordMemory, cut_bytes, flat_bytes, words_and_stops
 
-# A call of the library costs far more than a word, so words are encoded together with a mark between them.
-_WORDS_PER_CALL = 256
-_MARK = "¦"
+# A call of the library costs several times as much as a word.
+_WORDS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the tasks, and its number of ids.
 
-    Set `by_word` for a tokenizer that drops ASCII white space and never looks across it. Each distinct
-    word is then encoded once per task, which gives the same ids about ten times sooner.
+    Set `by_word` for a tokenizer that drops ASCII white space, and looks neither across it nor from a
+    letter to following punctuation. Each distinct word is then encoded once per task, which
+    gives the same ids several times sooner.
     """
 
     definition: str
@@ -41,25 +43,41 @@ class Vocabulary:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         if not self.by_word:
-            return lambda texts: pa.array([_ids(tokenizer, text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
-        memory = WordMemory(lambda words: _encode_words(tokenizer, words))
-        return lambda texts: memory.ids_per_text(spaced_words(*flat_bytes(texts)))
+            return partial(_encode_texts, tokenizer)
+        memory = WordMemory(_WordEncoder(tokenizer, self.size))
+        return lambda texts: memory.ids_per_text(words_and_stops(*flat_bytes(texts)))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    mark, encoded = _ids(tokenizer, _MARK), []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        group = words[first : first + _WORDS_PER_CALL]
-        ids = np.array(_ids(tokenizer, f" {_MARK} ".encode().join(group).decode()), np.int32)
-        marks = np.flatnonzero(np.isin(ids, mark))
-        if len(mark) == 1 and len(marks) == len(group) - 1:
-            offsets = np.r_[0, marks - np.arange(len(marks)), len(ids) - len(marks)]
-            encoded.extend(cut_bytes(np.delete(ids, marks), offsets).to_numpy(zero_copy_only=False))
-        else:
-            # Some word holds the mark itself.
-            encoded.extend(array("i", _ids(tokenizer, word.decode())).tobytes() for word in group)
-    return encoded
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([_ids(tokenizer, text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+
+class _WordEncoder:
+    """Gives each word's ids as bytes. Words of letters share a call if the tokenizer marks where words end."""
+
+    def __init__(self, tokenizer: Tokenizer, size: int):
+        self._tokenizer, self._ends_word = tokenizer, np.zeros(size, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        is_plain = pc.utf8_is_alpha(pa.array(words, pa.string())).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        plain, listed, encoded = np.flatnonzero(is_plain), np.array(words, object), np.empty(len(words), object)
+        groups = [plain[first : first + _WORDS_PER_CALL] for first in range(0, len(plain), _WORDS_PER_CALL)]
+        for places in (*groups, *np.flatnonzero(~is_plain)[:, None]):
+            encoded[places] = self._together(listed[places])
+        return encoded.tolist()
+
+    def _together(self, words: np.ndarray) -> np.ndarray:
+        ids = np.frombuffer(array("i", _ids(self._tokenizer, b" ".join(words).decode())), np.int32)
+        ends = 1 + np.flatnonzero(self._ends_word[ids])
+        if len(words) == 1:
+            return np.array([ids.tobytes()], object)
+        if len(ends) == len(words):
+            return cut_bytes(ids, np.insert(ends, 0, 0)).to_numpy(zero_copy_only=False)
+        # The tokenizer made several words of one.
+        return np.concatenate([self._together(half) for half in np.array_split(words, 2)])

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Without the brackets and bars that special tokens are written with.
+_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;=?@"))
 _ASCII_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
 # The odd 32-bit multiplier nearest to the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
@@ -54,6 +56,14 @@ def spaced_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return _runs(data, offsets, ~_ASCII_SPACE.take(data))
 
 
+def words_and_stops(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """As `spaced_words`, but punctuation after a letter of ASCII or Latin-1 starts a new word."""
+    stops = 2 + np.flatnonzero(_PUNCTUATION.take(data[2:]))
+    last, before = data[stops - 1], data[stops - 2]
+    after_letter = _ASCII_LETTER[last] | ((before == 0xC3) & ~np.isin(last, list("×÷".encode())))
+    return _runs(data, offsets, ~_ASCII_SPACE.take(data), stops[after_letter])
+
+
 def letter_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """The runs of letters and combining marks, in any script."""
     inside, wide = _ASCII_LETTER.take(data), np.flatnonzero(data >= 128)
@@ -64,9 +74,9 @@ def letter_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return _runs(data, offsets, inside)
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | int = 0) -> Words:
     after_break = np.concatenate(([True], ~inside))
-    after_break[offsets] = True
+    after_break[offsets] = after_break[cuts] = True
     begins = inside & after_break[:-1]
     counts = np.diff(np.searchsorted(np.flatnonzero(begins), offsets))
     return Words.starting_at(data[inside], np.flatnonzero(begins[inside]), counts)

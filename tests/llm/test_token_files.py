@@ -3,7 +3,10 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sluicebox.llm.queries import WORD_VOCABULARY, packed_token_files
@@ -36,6 +39,18 @@ def test_the_width_is_the_least_that_fits():
         pack(np.array([8]), 3)
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    return [Vocabulary.load(tokenizer_path(WORD_VOCABULARY), by_word).encoder() for by_word in (True, False)]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text() | st.text("aZé×İΣ7 \t\xa0\u0301.,!'s<|>"), min_size=1, max_size=5))
+def test_encoding_word_by_word_changes_no_id(encoders, texts):
+    by_word, whole = (encode(pa.array(texts, pa.string())) for encode in encoders)
+    assert by_word.to_pylist() == whole.to_pylist()
+
+
 def test_files_hold_the_library_ids_in_document_order(spark, corpus, corpus_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("sluicebox.llm.token_files.dataset.SHARD_TEXT_BYTES", 150_000)
     monkeypatch.setattr("sluicebox.llm.token_files.dataset.SLICE_BYTES", 10_000)
