@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.llm.pieces.backtracking import BacktrackingEncoder
 from sluicebox.llm.pieces.model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, byte_of
-from sluicebox.llm.tasks import map_column
+from sluicebox.llm.tasks import ArrayFunction, map_column
 from sluicebox.llm.words import flat_bytes
 
 # What Python's surrogateescape makes of a byte that belongs to no character.
@@ -40,6 +40,16 @@ def decode_pieces(model: PieceModel, ids: Column | str) -> Column:
     return map_column(ids, lambda: PieceDecoder(model), "STRING")
 
 
+def encode_and_decode(model: PieceModel, text: Column | str) -> Column:
+    """A struct of a text's `ids` and the `text` that they decode to, made in one visit to the Python worker."""
+
+    def start() -> ArrayFunction:
+        encode, decode = BacktrackingEncoder(model), PieceDecoder(model)
+        return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "text"])
+
+    return map_column(F.make_valid_utf8(text), start, "ids ARRAY<INT>, text STRING")
+
+
 class PieceDecoder:
     """Decodes slices of id lists."""
 

@@ -13,7 +13,7 @@ from sluicebox.llm.languages import LanguageModel
 from sluicebox.llm.licences.scan import scan_licences
 from sluicebox.llm.mixing.sample import Mix
 from sluicebox.llm.mixing.targets import repeating_weights
-from sluicebox.llm.pieces.codec import decode_pieces, encode_pieces
+from sluicebox.llm.pieces.codec import encode_and_decode
 from sluicebox.llm.pieces.model import PieceModel
 from sluicebox.llm.repeats.removal import kept_bytes, with_repeats
 from sluicebox.llm.search.hamming import nearest_codes, sign_code
@@ -36,12 +36,12 @@ TRAINING_MIX = Mix(repeating_weights([5, 2, 1]), share=1.0, max_repeats=3)
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text with the SentencePiece model and decode it again."""
     model = PieceModel.load(tokenizer_path(PIECE_MODEL))
-    encoded = read_documents(spark, data_dir).select("doc_id", encode_pieces(model, "text").alias("ids"))
-    return encoded.select(
+    encoded = read_documents(spark, data_dir).select("doc_id", encode_and_decode(model, "text").alias("coded"))
+    return encoded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("ARRAY<STRING>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(model, "ids"), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
