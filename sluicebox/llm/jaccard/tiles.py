@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import column, gather, joined_ranges, run_starts
@@ -17,7 +17,7 @@ from sluicebox.llm.tasks import map_groups
 from sluicebox.operators.blocks import Pieces
 from sluicebox.storage import materialize
 
-# A meeting is dealt into parts of about this many shingles, and a tile holds up to four parts.
+# Texts are dealt into parts of about this many shingles, and a tile holds two parts.
 PART_SHINGLES = 40_000
 
 _MEETING = ["pivot", "scale"]
@@ -31,7 +31,7 @@ def likely_tiles(meetings: DataFrame) -> DataFrame:
     """
     homes = meetings.where("probes").groupBy("doc_id").agg(F.min("pivot").alias("pivot"), F.max("n_shingles").alias("n"))
     homes = materialize(homes)
-    parts = materialize(homes.groupBy("pivot").agg(F.expr(f"{_parts('sum(n)')} AS parts")))
+    parts = materialize(homes.groupBy("pivot").agg(_parts("n")))
     guests = homes.where("doc_id != pivot").join(parts, "pivot").selectExpr("pivot", "parts", "doc_id")
     both = ", ".join(f"xxhash64(pivot, pmod(xxhash64(doc_id, {draw}), parts))" for draw in range(2))
     return guests.union(parts.selectExpr("pivot", "parts", "pivot")).selectExpr(
@@ -42,40 +42,46 @@ def likely_tiles(meetings: DataFrame) -> DataFrame:
 def covering_tiles(meetings: DataFrame) -> DataFrame:
     """Tiles in which every probing text meets every indexed text of its meeting that is in another `component`.
 
-    The heaviest component of a meeting is its core, and the other texts are strays. Stray probers meet
-    all indexed texts and the core's probers only the strays, so a connected group costs nothing.
+    The heaviest component of a meeting is its core, and the other texts are strays. Only pairs with a
+    stray are open, so a connected group costs nothing. All meetings of one core share a grid, with the
+    strays on its rows and their partners on its columns. A text visits a tile once, and only if one of
+    its meetings has a partner for it there.
     """
+    seats = materialize(_open_seats(meetings))
+    texts = seats.select("core", "is_row", "doc_id", "n_shingles").distinct()
+    grids = materialize(texts.groupBy("core", "is_row").agg(_parts("n_shingles")))
+    placed = seats.join(grids, ["core", "is_row"]).withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    facing = placed.selectExpr(*_MEETING, "NOT is_row AS is_row", "NOT probes AS probes", "part AS other_part")
+    visits = placed.join(materialize(facing.distinct()), [*_MEETING, "is_row", "probes"])
+    tile = F.expr("IF(is_row, xxhash64(core, part, other_part), xxhash64(core, other_part, part)) AS tile")
+    roles = F.expr("any(probes) AS probes"), F.expr("any(NOT probes) AS indexed")
+    return visits.groupBy(tile, "doc_id", "component").agg(*roles)
+
+
+def _open_seats(meetings: DataFrame) -> DataFrame:
+    """A row for each text, meeting, side of the grid and role in which it has an open pair."""
     sizes = [F.expr(f"sum(IF({role}, n_shingles, 0)) AS {role}") for role in ("probes", "indexed")]
     by_component = meetings.groupBy(*_MEETING, "component").agg(*sizes)
     core = F.expr("max(struct(probes + indexed, component, probes, indexed)) AS core")
     totals = by_component.groupBy(_MEETING).agg(core, *(F.sum(role).alias(role) for role in ("probes", "indexed")))
-    grids = totals.selectExpr(
+    cores = totals.selectExpr(
         *_MEETING,
         "core.component AS core",
-        f"{_parts('probes - core.probes')} AS stray_rows",
-        f"{_parts('indexed')} AS all_columns",
-        f"{_parts('core.probes')} AS core_rows",
-        f"{_parts('indexed - core.indexed')} AS stray_columns",
-    ).where("stray_rows * all_columns + core_rows * stray_columns > 0")
-    lines = [
-        _line("probes AND component != core", "all_columns", "pmod(draw, stray_rows), step"),
-        _line("probes AND component = core", "stray_columns", "pmod(draw, core_rows), step"),
-        _line("indexed", "stray_rows", "step, pmod(draw, all_columns)"),
-        _line("indexed AND component != core", "core_rows", "step, pmod(draw, stray_columns)"),
-    ]
-    placed = meetings.join(materialize(grids), _MEETING).withColumn("draw", F.xxhash64("doc_id"))
-    tile = f"explode(array_distinct(concat({', '.join(lines)}))) AS tile"
-    return placed.selectExpr(tile, "doc_id", "component", "probes", "indexed")
-
-
-def _parts(shingles: str) -> str:
-    return f"ceil(({shingles}) / {PART_SHINGLES})"
-
-
-def _line(condition: str, steps: str, cell: str) -> str:
-    """SQL for the tiles along one row or column of a meeting's grid."""
-    tiles = f"transform(sequence(0L, {steps} - 1), step -> xxhash64(pivot, scale, {cell}))"
-    return f"IF({condition} AND {steps} > 0, {tiles}, array())"
+        "probes > core.probes AND indexed > 0 AS strays_probe",
+        "core.probes > 0 AND indexed > core.indexed AS core_probes",
+    )
+    seats = """stack(4,
+        true, true, strays_probe AND probes AND component != core,
+        false, false, strays_probe AND indexed,
+        true, false, core_probes AND indexed AND component != core,
+        false, true, core_probes AND probes AND component = core
+    ) AS (is_row, probes, is_open)"""
+    members = meetings.join(materialize(cores.where("strays_probe OR core_probes")), _MEETING)
+    return members.selectExpr(*_MEETING, "core", "doc_id", "component", "n_shingles", seats).where("is_open")
+
+
+def _parts(shingles: str) -> Column:
+    return F.expr(f"ceil(sum({shingles}) / {PART_SHINGLES}) AS parts")
 
 
 def verify(tiles: DataFrame, suspects: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
