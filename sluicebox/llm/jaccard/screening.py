@@ -45,8 +45,8 @@ def suspect_fingerprints(sketches: DataFrame) -> DataFrame:
     blocks = block_count(signatures // 3, BLOCK_SIGNATURES, core_count(sketches.sparkSession))
     subsets, schema = sketches.select("owner", "subsets"), "block INT, signatures BINARY, owners BINARY"
     parcels = map_slices(subsets, partial(_post_subsets, blocks), schema, 8 * BLOCK_SIGNATURES)
-    tallies = map_blocks(parcels, blocks, _count_shared, "owner BIGINT, shared BIGINT")
-    shared = tallies.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    holders = map_blocks(parcels, blocks, partial(_report_shared, blocks), "block INT, owners BINARY")
+    shared = map_blocks(holders, blocks, _count_reports, "owner BIGINT, shared BIGINT")
     placements = sketches.where("n_shingles > 0").select("owner", "fingerprint", "spare").distinct()
     return placements.join(shared, "owner", "left").where("coalesce(shared, 0) > spare").select("fingerprint")
 
@@ -83,9 +83,15 @@ def _post_subsets(blocks: int, rows: pa.RecordBatch) -> Pieces:
     yield to_parcels(block_of_signature(signatures, blocks), signatures.astype(np.uint32), owners)
 
 
-def _count_shared(parcels: pa.Table) -> Pieces:
+def _report_shared(blocks: int, parcels: pa.Table) -> Pieces:
     signatures = from_parcels(parcels, "signatures", np.uint32)
     order = np.argsort(signatures)
     starts, owners = run_starts(signatures[order]), from_parcels(parcels, "owners", np.int64)[order]
     is_shared = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-    yield list(np.unique(owners[np.repeat(is_shared, np.diff(starts, append=len(owners)))], return_counts=True))
+    sharing = owners[np.repeat(is_shared, np.diff(starts, append=len(owners)))]
+    sharing.sort()
+    yield to_parcels(block_of_signature(sharing.view(np.uint64), blocks), sharing)
+
+
+def _count_reports(parcels: pa.Table) -> Pieces:
+    yield list(np.unique(from_parcels(parcels, "owners", np.int64), return_counts=True))
