@@ -25,8 +25,10 @@ from sluicebox.storage import materialize, scratch_scope
 
 _ORDERS = (3, 4, 5)
 _CLASSES = 2
+# Every mean includes this many zero vectors, or else any one word would decide a very short text.
+_NEUTRAL_WORDS = 64
 # The decay rates of Adam (Kingma and Ba, 2015), and the gradient below which its steps get shorter.
-_MEAN_DECAY, _SQUARE_DECAY, _FAINT_GRADIENT = 0.9, 0.99, 5e-6
+_MEAN_DECAY, _SQUARE_DECAY, _FAINT_GRADIENT = 0.9, 0.99, 2e-6
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,10 @@ class Training:
     max_bytes: int = 24 << 20
     bucket_bits: int = 18
     dimensions: int = 8
-    steps: int = 200
+    steps: int = 150
     batch_bytes: int = 1 << 20
-    learning_rate: float = 0.7
-    shrinkage: float = 0.2
+    learning_rate: float = 0.5
+    shrinkage: float = 0.3
     seed: int = 0
 
 
@@ -65,11 +67,11 @@ class _Bags(NamedTuple):
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of one number per bucket."""
         by_word = sum_runs(by_bucket.take(self.grams), self.grams_per_word) / np.maximum(self.grams_per_word, 1)
-        return sum_runs(by_word.take(self.places), self.words_per_text) / np.maximum(self.words_per_text, 1)
+        return sum_runs(by_word.take(self.places), self.words_per_text) / (self.words_per_text + _NEUTRAL_WORDS)
 
     def spread(self, by_text: np.ndarray, buckets: int) -> np.ndarray:
         """The transpose of `average`, which carries gradients back to the buckets."""
-        by_place = np.repeat(by_text / np.maximum(self.words_per_text, 1), self.words_per_text)
+        by_place = np.repeat(by_text / (self.words_per_text + _NEUTRAL_WORDS), self.words_per_text)
         by_word = np.bincount(self.places, by_place) / np.maximum(self.grams_per_word, 1)
         return np.bincount(self.grams, np.repeat(by_word, self.grams_per_word), buckets).astype(np.float32)
 
