@@ -89,7 +89,8 @@ def _entries(segments: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All subsets and then all deletions: their signatures, their placements and which are subsets."""
     by_slot = segments.slot_placements
     placements = np.concatenate([by_slot, by_slot[segments.element_slots]])
-    return np.concatenate([segments.signatures, segments.deletions]), placements, np.arange(len(placements)) < len(by_slot)
+    is_subset = np.arange(len(placements)) < len(by_slot)
+    return np.concatenate([segments.signatures, segments.deletions]), placements, is_subset
 
 
 def _return_totals(parcels: pa.Table) -> Pieces:

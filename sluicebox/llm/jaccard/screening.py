@@ -27,7 +27,9 @@ from sluicebox.session import core_count
 # A task compares about this many signatures.
 BLOCK_SIGNATURES = 1 << 20
 
-_SKETCHES = "doc_id BIGINT, fingerprint BINARY, n_shingles BIGINT, indexed BOOLEAN, owner BIGINT, spare INT, subsets BINARY"
+_SKETCHES = (
+    "doc_id BIGINT, fingerprint BINARY, n_shingles BIGINT, indexed BOOLEAN, owner BIGINT, spare INT, subsets BINARY"
+)
 
 
 def sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -29,14 +29,14 @@ def likely_tiles(meetings: DataFrame) -> DataFrame:
 
     In a large group every text goes to two parts at random. The work is linear, and connects near copies.
     """
-    homes = meetings.where("probes").groupBy("doc_id").agg(F.min("pivot").alias("pivot"), F.max("n_shingles").alias("n"))
-    homes = materialize(homes)
-    parts = materialize(homes.groupBy("pivot").agg(_parts("n")))
+    by_text = meetings.where("probes").groupBy("doc_id", "n_shingles")
+    homes = materialize(by_text.agg(F.min("pivot").alias("pivot")))
+    parts = materialize(homes.groupBy("pivot").agg(_parts()))
     guests = homes.where("doc_id != pivot").join(parts, "pivot").selectExpr("pivot", "parts", "doc_id")
     both = ", ".join(f"xxhash64(pivot, pmod(xxhash64(doc_id, {draw}), parts))" for draw in range(2))
-    return guests.union(parts.selectExpr("pivot", "parts", "pivot")).selectExpr(
-        f"explode(array_distinct(array({both}))) AS tile", "doc_id", "doc_id AS component", "true AS probes", "true AS indexed"
-    )
+    seats = "doc_id", "doc_id AS component", "true AS probes", "true AS indexed"
+    hosts = parts.selectExpr("pivot", "parts", "pivot AS doc_id")
+    return guests.union(hosts).selectExpr(f"explode(array_distinct(array({both}))) AS tile", *seats)
 
 
 def covering_tiles(meetings: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def covering_tiles(meetings: DataFrame) -> DataFrame:
     """
     seats = materialize(_open_seats(meetings))
     texts = seats.select("core", "is_row", "doc_id", "n_shingles").distinct()
-    grids = materialize(texts.groupBy("core", "is_row").agg(_parts("n_shingles")))
+    grids = materialize(texts.groupBy("core", "is_row").agg(_parts()))
     placed = seats.join(grids, ["core", "is_row"]).withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
     facing = placed.selectExpr(*_MEETING, "NOT is_row AS is_row", "NOT probes AS probes", "part AS other_part")
     visits = placed.join(materialize(facing.distinct()), [*_MEETING, "is_row", "probes"])
@@ -80,8 +80,8 @@ def _open_seats(meetings: DataFrame) -> DataFrame:
     return members.selectExpr(*_MEETING, "core", "doc_id", "component", "n_shingles", seats).where("is_open")
 
 
-def _parts(shingles: str) -> Column:
-    return F.expr(f"ceil(sum({shingles}) / {PART_SHINGLES}) AS parts")
+def _parts() -> Column:
+    return F.expr(f"ceil(sum(n_shingles) / {PART_SHINGLES}) AS parts")
 
 
 def verify(tiles: DataFrame, suspects: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:

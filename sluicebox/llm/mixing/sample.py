@@ -87,9 +87,9 @@ class Mix:
         origin = F.struct("source")
         targets = source_targets(sources, self.share, self.max_repeats).withColumn("origin", origin).drop("source")
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        return lookup(units.withColumn("origin", origin), targets, "origin").select(
-            *units.columns, "source_size", "target", F.floor(rate).alias("certain"), "blocks", (rate % 1).alias("chance")
-        )
+        copies = F.floor(rate).alias("certain"), "blocks", (rate % 1).alias("chance")
+        targeted = lookup(units.withColumn("origin", origin), targets, "origin")
+        return targeted.select(*units.columns, "source_size", "target", *copies)
 
 
 def _unit_columns() -> list[Column]:

@@ -7,7 +7,7 @@ empty, and other columns are not looked at. Texts of any length are taken whole.
 from __future__ import annotations
 
 import re
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,8 +66,8 @@ class PieceDecoder:
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._unknown_id)
         bounds = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]
         data, offsets = flat_bytes(self._surface_array.take(ids))
-        spans = zip(bounds, bounds[1:])
-        return pa.array([self._text(ids[start:end], data[offsets[start] : offsets[end]]) for start, end in spans], "str")
+        texts = [self._text(ids[start:end], data[offsets[start] : offsets[end]]) for start, end in pairwise(bounds)]
+        return pa.array(texts, pa.string())
 
     def _text(self, ids: np.ndarray, data: np.ndarray) -> str:
         is_control = self._kinds.take(ids) == CONTROL

@@ -45,7 +45,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, choices: int
         keys = hashes[places[starts]].view(np.int64)
         merged = np.union1d(run_starts(keys), run_starts(texts + starts // _LONGEST_RUN))
         texts, anchors = texts[merged], np.diff(merged, append=len(keys))
-        yield Runs(texts, keys[merged], first + starts[merged] - offsets[texts], np.add.reduceat(windows, merged), anchors)
+        windows = np.add.reduceat(windows, merged)
+        yield Runs(texts, keys[merged], first + starts[merged] - offsets[texts], windows, anchors)
 
 
 def doubling_steps(start: int, end: int) -> Iterator[int]:

@@ -37,7 +37,7 @@ class KdTree:
             radii[sides == side] = self._children[side].first_radius(queries[sides == side], count)
         return radii
 
-    def ring(self, queries: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def ring(self, queries: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Leaf by leaf, the pairs of a query and a row that lie beyond its `inner` and within its `outer` distance."""
         pending = [(self, np.arange(len(queries)))]
         while pending:

@@ -9,6 +9,7 @@ WITH codes AS (
     FROM codes AS asking JOIN codes ON asking.vec_id <> codes.vec_id
     WHERE asking.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INTEGER AS rank, vec_id, distance
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INTEGER AS rank,
+       vec_id, distance
 FROM pairs QUALIFY rank <= 10
 """

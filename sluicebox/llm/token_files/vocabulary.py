@@ -62,7 +62,8 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer, size: int):
         self._tokenizer, self._ends_word = tokenizer, np.zeros(size, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
-            self._ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+            ending = [number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]
+            self._ends_word[ending] = True
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
         is_plain = pc.utf8_is_alpha(pa.array(words, pa.string())).to_numpy(zero_copy_only=False) & self._ends_word.any()

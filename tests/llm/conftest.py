@@ -51,3 +51,13 @@ def empty_corpus_dir(small_dir, tmp_path_factory) -> str:
 def texts(table):
     """Builds documents from (doc_id, text) rows."""
     return lambda rows: table("doc_id BIGINT, text STRING", rows)
+
+
+@pytest.fixture(scope="session")
+def apply(texts):
+    """Applies a column function to some texts, and returns the results in their order."""
+
+    def results(function, asked) -> list:
+        return [result for _, result in sorted(texts(enumerate(asked)).select("doc_id", function("text")).collect())]
+
+    return results

@@ -97,7 +97,8 @@ def test_a_connected_meeting_needs_no_tile(spark):
 
 def test_long_paths_and_hubs_become_stars(table):
     path = random.Random(1).sample(range(200), 200)
-    links = [*zip(path, path[1:]), *((node, node + 1) for node in range(300, 360)), *((999, n) for n in range(400, 450))]
+    links = [*zip(path, path[1:]), *((node, node + 1) for node in range(300, 360))]
+    links += [(999, node) for node in range(400, 450)]
     expected = components_of({node for link in links for node in link}, links)
     found = smallest_reachable(table("one BIGINT, other BIGINT", [*links, (7, 7), (None, 3)]))
     assert dict(found.collect()) == {node: parent for node, parent in expected.items() if node != parent}

@@ -11,9 +11,9 @@ from tests.llm.samples import fold_of, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
-def identify(spark, medium_dir, texts):
+def identify(spark, medium_dir, apply):
     model = LanguageModel.train(read_documents(spark, medium_dir))
-    return lambda *asked: [row[1] for row in sorted(texts(enumerate(asked)).select("doc_id", model.identify("text")).collect())]
+    return lambda *asked: apply(model.identify, asked)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,8 @@ def test_a_mixture_gets_its_languages_and_no_others(identify, words_in):
 
 
 def test_the_end_of_a_long_text_counts_and_an_unknown_script_scores_low(identify, words_in):
-    long, foreign = identify(f"{words_in('en', 100)} " * 500 + f"{words_in('es', 100)} " * 900, "совсем другой язык " * 9)
+    mostly_spanish = f"{words_in('en', 100)} " * 500 + f"{words_in('es', 100)} " * 900
+    long, foreign = identify(mostly_spanish, "совсем другой язык " * 9)
     assert long.lang == "es"
     assert foreign.lang != "und" and foreign.score < 0.05
 

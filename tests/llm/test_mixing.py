@@ -67,7 +67,8 @@ def test_a_hot_source_lands_through_several_levels_whatever_the_partitioning(spa
     documents, mix = spark.range(8_000).selectExpr(*columns), Mix(named_weights({"a": 1, "b": 1}), share=0.7)
     plan = mix.plan(documents)
     misses = (F.expr("sum(size * copies) - first(target)"), F.expr("sum(copies - target / source_size)"))
-    assert all(abs(words) <= 100 and abs(count) < 2 for _, words, count in plan.groupBy("source").agg(*misses).collect())
+    for _, words, count in plan.groupBy("source").agg(*misses).collect():
+        assert abs(words) <= 100 and abs(count) < 2
     assert rows_of(plan) == rows_of(mix.plan(documents.orderBy(F.desc("text")).repartition(5)))
 
 

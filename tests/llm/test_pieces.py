@@ -60,7 +60,8 @@ def test_a_full_word_memory_changes_no_id(monkeypatch):
 
 def test_other_model_types_are_refused(tmp_path):
     # Made up for the test: the model file with its type changed from merges to unigram.
-    (tmp_path / "other").write_bytes(Path(PATH).read_bytes().replace(b"\x18\x02 \x80\xfa\x01", b"\x18\x01 \x80\xfa\x01"))
+    changed = Path(PATH).read_bytes().replace(b"\x18\x02 \x80\xfa\x01", b"\x18\x01 \x80\xfa\x01")
+    (tmp_path / "other").write_bytes(changed)
     with pytest.raises(ValueError, match="merge-type"):
         PieceModel.load(str(tmp_path / "other"))
 

@@ -20,7 +20,7 @@ def test_held_out_labels_are_predicted(spark, large_dir):
     assert flagged[0] <= 0.01 and flagged[1] >= 0.9
 
 
-def test_unseen_misspellings_share_the_vectors_of_their_words(table, texts):
+def test_unseen_misspellings_share_the_vectors_of_their_words(table, texts, apply):
     # Made up for the test: random filler words, with an insult in every third text.
     draw = random.Random(0)
     fillers = ["".join(draw.choices("abcdefghijklmnoprstu", k=6)) for _ in range(60)]
@@ -29,7 +29,7 @@ def test_unseen_misspellings_share_the_vectors_of_their_words(table, texts):
     labels = table("doc_id BIGINT, toxic INT", [(number, int(number % 3 == 0)) for number in range(600)])
     model = ToxicityModel.train(texts(rows), labels, Training(bucket_bits=14, steps=60))
     asked = [f"{clean[600]} {word}" for word in ("worthlesss", "w0rthless", "wonderful")]
-    scores = [row[1] for row in sorted(texts(enumerate(asked + ODD_TEXTS)).select("doc_id", model.score("text")).collect())]
+    scores = apply(model.score, asked + ODD_TEXTS)
     assert min(scores[:2]) > 0.5 > scores[2]
     assert all(0 <= score <= 1 for score in scores) and scores[3] == scores[4] == scores[5]
 
