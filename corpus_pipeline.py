@@ -51,7 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     spans = distinct_names([*docs.columns, "spans"])[-1]
     marked, untouched = with_repeats(docs, REPEAT_BYTES, keep_first=True, name=spans), F.size(spans) == 0
     cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(kept_text("text", spans)))
-    return cut.where(untouched | (F.col("text") != "")).withColumn("n_chars", F.expr("bigint(length(text))")).drop(spans)
+    kept = cut.where(untouched | (F.col("text") != "")).drop(spans)
+    return kept.withColumn("n_chars", F.expr("bigint(length(text))"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
