@@ -13,7 +13,7 @@ import numpy as np
 # The flight could go on until two units are open, but these are mostly a huge one and a tiny one.
 LANDING_UNITS = 10
 # In the landing, one document too many or too few costs as much as this share of an average one's tokens.
-_DOCUMENT_COST = 0.1
+_DOCUMENT_COST = 0.5
 _TOLERANCE = 1e-9
 
 
