@@ -18,7 +18,7 @@ from sluicebox.llm.jaccard.join import drop_near_duplicates
 from sluicebox.llm.languages import LanguageModel
 from sluicebox.llm.pieces.codec import encode_pieces
 from sluicebox.llm.pieces.model import PieceModel
-from sluicebox.llm.queries import PIECE_MODEL, REPEAT_BYTES, TRAINING_MIX
+from sluicebox.llm.queries import PIECE_MODEL, TRAINING_MIX
 from sluicebox.llm.repeats.removal import kept_text, with_repeats
 from sluicebox.llm.tables import read_documents, tokenizer_path
 from sluicebox.llm.tasks import prompt_shuffle_cleanup
@@ -26,8 +26,10 @@ from sluicebox.session import build_session
 from sluicebox.sources.tables import write_table
 from sluicebox.storage import scratch_path, scratch_scope
 
-# A text in two languages scores about one half, and one in none of the learned languages nearly zero.
-MIN_LANGUAGE_SCORE = 0.4
+# A document stays if one of the learned languages holds most of its words.
+MIN_LANGUAGE_SCORE = 0.5
+# Fifty short words. Repeated headers and notices are shorter, and stay.
+PASSAGE_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every later copy of a long passage, and recount `n_chars`. A document that is all repeats goes."""
     spans = distinct_names([*docs.columns, "spans"])[-1]
-    marked, untouched = with_repeats(docs, REPEAT_BYTES, keep_first=True, name=spans), F.size(spans) == 0
+    marked, untouched = with_repeats(docs, PASSAGE_BYTES, keep_first=True, name=spans), F.size(spans) == 0
     cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(kept_text("text", spans)))
     kept = cut.where(untouched | (F.col("text") != "")).drop(spans)
     return kept.withColumn("n_chars", F.expr("bigint(length(text))"))
