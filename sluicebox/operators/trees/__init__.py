@@ -1,7 +1,8 @@
 """Two-class decision trees and random forests of any depth, with search and attribution.
 
 Spark's own trees stop at depth 30, have no minimum size for splitting, and hold the whole model in
-one process. These follow PLANET (Panda et al., 2009) instead. A tree's `crown`, the nodes with too
-many rows for one task, is split level by level from histograms that Spark aggregates. The rows of
-each `branch` below are then shuffled to a task that finishes it, and the branches stay a table.
+one process. These follow PLANET (Panda et al., 2009) instead. A tree's `crown`, its top and the nodes
+with too many rows for one task, is split level by level from counts that Spark aggregates. The rows of
+each `branch` below are then shuffled to a task that finishes it, and the branches stay a table. Both
+try every cut, so a tree does not depend on where its crown ends.
 """

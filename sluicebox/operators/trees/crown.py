@@ -2,36 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import Rows, column, gather, matrix, row_slices
-from sluicebox.operators.blocks import Pieces, block_count, map_batches, map_blocks
-from sluicebox.operators.joins import sum_by
+from sluicebox.operators.blocks import Pieces, map_batches
+from sluicebox.operators.trees.cuts import VALUE_COUNTS, best_cuts
 from sluicebox.operators.trees.growth import Growth
 from sluicebox.operators.trees.histograms import Bins, Entries, Histogram, Splits
-from sluicebox.operators.trees.nodes import LEAF, Nodes, descend
+from sluicebox.operators.trees.nodes import Nodes, descend
 from sluicebox.operators.trees.settings import ForestSettings
 
-# In a crown, a feature with more values than this is split only at this many quantiles of them.
-CROWN_BINS = 256
-# Crowns go to every task.
-CROWN_NODE_LIMIT = 4_000_000
-HISTOGRAM_BINS_PER_TASK = 4_000_000
+# Crowns go to every task. At this many nodes they stop, and tasks grow the same trees from larger branches.
+CROWN_NODES = 4_000_000
+# However small the table, roots are split by the cluster, and so are further levels up to this many branches.
+FEWEST_BRANCHES = 8
 # Working cells that one row takes up in one tree. A task handles as many trees at once as fit.
 _CELLS_PER_ENTRY = 8
 
-_HISTOGRAMS = "slot BIGINT, bin INT, rows DOUBLE, positives DOUBLE, distinct_rows DOUBLE"
-_SPLITS = (
-    "node BIGINT, found BOOLEAN, varies BOOLEAN, candidate INT, below INT, above INT, rows DOUBLE, positives DOUBLE, "
-    "left_rows DOUBLE, left_positives DOUBLE, left_distinct DOUBLE, right_distinct DOUBLE"
-)
-
 
 @dataclass(frozen=True)
 class Planting:
@@ -49,22 +42,32 @@ class Crown:
         self.growth = Growth.start(planting.settings)
         self.waiting = np.full(planting.settings.n_estimators, distinct_rows)
 
-    def grow(self, training: DataFrame, bins: Bins, branch_rows: int) -> None:
-        """Split, one level per pass over `training`, all nodes with more than `branch_rows` distinct rows."""
+    def count_values(self, rows: Rows, codes: np.ndarray, bins: Bins, stretches: list[np.ndarray]) -> Pieces:
+        """What these rows add to the `VALUE_COUNTS` of the open nodes, which go by their place in that list."""
+        places, candidates = self.growth.places(), self.growth.candidates(codes.shape[1])
+        for leaves, entries in self.entries(rows, places >= 0):
+            own = candidates[places[leaves]]
+            drawn = Histogram.of(entries, own, codes, bins)
+            distinct = Histogram.of(entries._replace(weight=np.ones(len(entries.row))), own, codes, bins)
+            leaf, candidate = np.divmod(drawn.slot, own.shape[1])
+            stretch, value = (bins.pick(by_bin, own[leaf, candidate], drawn.bin) for by_bin in (stretches, bins.values))
+            min_leaf = np.full(len(leaf), self.planting.settings.min_samples_leaf)
+            counts = drawn.rows, drawn.positives, distinct.rows
+            yield [places[leaves[leaf]], candidate, stretch, min_leaf, value, *counts]
+
+    def split(self, cuts: pa.Table, dimension: int, branch_rows: int, least_depth: int) -> None:
+        """Apply the open nodes' `best_cuts`, and leave open the nodes that are too large or too high for a task."""
         growth = self.growth
-        while len(growth.open):
-            if len(growth.state) > CROWN_NODE_LIMIT:
-                raise ValueError("the tops of the trees are too large to share; use fewer trees or larger branches")
-            self.waiting[growth.open] = 0
-            candidates = growth.candidates(len(bins.sizes))
-            found = self._best_splits(training, candidates, bins)
-            successors = growth.advance(Splits(*(column(found, name) for name in Splits._fields)), candidates, bins)
-
-            sides = np.column_stack([column(found, "left_distinct"), column(found, "right_distinct")])
-            distinct_rows = np.bincount(successors.ravel(), sides.ravel(), len(growth.state))
-            self.waiting = np.pad(self.waiting, (0, len(growth.state) - len(self.waiting)))
-            self.waiting[growth.open] = distinct_rows[growth.open]
-            growth.open = growth.open[self.waiting[growth.open] > branch_rows]
+        self.waiting[growth.open] = 0
+        # A root for which no row was drawn has no cut.
+        growth.open = growth.open[column(cuts, "node")]
+        splits = Splits(*(column(cuts, name) for name in Splits._fields))
+        successors = growth.advance(splits, growth.candidates(dimension), dimension)
+        left, both = column(cuts, "left_points"), column(cuts, "points")
+        points = np.bincount(successors.ravel(), np.column_stack([left, both - left]).ravel(), len(growth.state))
+        self.waiting = np.pad(self.waiting, (0, len(growth.state) - len(self.waiting)))
+        self.waiting[growth.open] = points[growth.open]
+        growth.open = growth.open[((points > branch_rows) | (growth.state["depth"] < least_depth))[growth.open]]
 
     def entries(self, rows: Rows, is_wanted: np.ndarray) -> Iterator[tuple[np.ndarray, Entries]]:
         """For a few trees at a time: the wanted leaves that drawn rows reach, and those rows by place in that list."""
@@ -83,48 +86,30 @@ class Crown:
                 weight = gather(weights, kept).astype(float)
                 yield np.flatnonzero(is_reached), Entries(gather(usable, kept % len(usable)), place, weight)
 
-    def _best_splits(self, training: DataFrame, candidates: np.ndarray, bins: Bins) -> pa.Table:
-        """Tasks count their rows into histograms, Spark adds those up, and only the winners return."""
-        places, per_node = self.growth.places(), candidates.shape[1]
-        min_leaf = self.planting.settings.min_samples_leaf
-
-        def count(batch: pa.RecordBatch) -> Pieces:
-            codes = bins.encode(matrix(batch, "features"), column(batch, "is_positive"))
-            for leaves, entries in self.entries(batch, places >= 0):
-                drawn = Histogram.of(entries, candidates[places[leaves]], codes, bins)
-                once_each = entries._replace(weight=np.ones(len(entries.row)))
-                distinct = Histogram.of(once_each, candidates[places[leaves]], codes, bins)
-                leaf, candidate = np.divmod(drawn.slot, per_node)
-                slot = places[leaves[leaf]] * per_node + candidate
-                yield [slot, drawn.bin, drawn.rows, drawn.positives, distinct.rows]
-
-        def choose(cells: pa.Table) -> Pieces:
-            cells = cells.sort_by([("slot", "ascending"), ("bin", "ascending")])
-            histogram = Histogram(*(column(cells, name) for name in Histogram._fields))
-            splits, best = histogram.best_splits(per_node, min_leaf)
-            left, both = histogram.running(column(cells, "distinct_rows"))
-            yield [*splits, left[best], both[best] - left[best]]
-
-        summed = sum_by(map_batches(training, count, _HISTOGRAMS), ["slot", "bin"])
-        blocks = block_count(bins.sizes[candidates].sum(), HISTOGRAM_BINS_PER_TASK)
-        by_node = summed.selectExpr("*", f"int((slot DIV {per_node}) % {blocks}) AS block")
-        return map_blocks(by_node, blocks, choose, _SPLITS).toArrow().sort_by("node")
-
-
-def quantile_bins(training: DataFrame) -> Bins:
-    """Bins over each feature's distinct values in the whole table."""
-    values = training.selectExpr("posexplode(features) AS (feature, value)").distinct()
-    quantiles = ", ".join(f"{step / CROWN_BINS}D" for step in range(CROWN_BINS + 1))
-    edges = F.expr(f"array_distinct(percentile_approx(value, array({quantiles}))) AS edges")
-    found = sorted(values.groupBy("feature").agg(edges, F.count("*").alias("values")).collect())
-    return Bins([np.array(row.edges) for row in found], [len(row.edges) == row.values for row in found])
+
+def grow_crowns(crowns: Sequence[Crown], training: DataFrame, edges: np.ndarray, branch_rows: int) -> None:
+    """Split all nodes with more than `branch_rows` distinct rows. A level of all forests takes one pass."""
+    trees = sum(crown.planting.settings.n_estimators for crown in crowns)
+    least_depth = max(1, math.ceil(math.log2(FEWEST_BRANCHES / trees)))
+
+    def count(batch: pa.RecordBatch) -> Pieces:
+        points = matrix(batch, "features")
+        bins = Bins(points)
+        codes = bins.encode(points, column(batch, "is_positive"))
+        stretches = list(map(np.searchsorted, edges, bins.values))
+        for forest, crown in enumerate(crowns):
+            for counts in crown.count_values(batch, codes, bins, stretches):
+                yield [np.full(len(counts[0]), forest), *counts]
+
+    growths = [crown.growth for crown in crowns]
+    while any(len(own.open) for own in growths) and sum(len(own.state) for own in growths) < CROWN_NODES:
+        cuts = best_cuts(map_batches(training, count, VALUE_COUNTS)).toArrow().sort_by("node")
+        for forest, crown in enumerate(crowns):
+            crown.split(cuts.filter(column(cuts, "forest") == forest), len(edges), branch_rows, least_depth)
 
 
 def route(frame: DataFrame, crowns: Sequence[Nodes], bundles: Sequence[np.ndarray]) -> DataFrame:
     """Each row once for every `bundle` that has a leaf which it reaches. A bundle of -1 wants no rows."""
-    if all((crown.feature == LEAF).all() for crown in crowns):
-        listed = ", ".join(str(bundle) for bundle in np.unique(np.concatenate(bundles)) if bundle >= 0)
-        return frame.selectExpr("*", f"explode(CAST(array({listed}) AS ARRAY<INT>)) AS bundle")
     tree_count = sum(len(crown.roots()) for crown in crowns)
 
     def send(batch: pa.RecordBatch) -> Pieces:

@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import column, matrix
 from sluicebox.functions.hashing import block_of
-from sluicebox.operators.blocks import Grid, Pieces, block_count, map_block_pairs, map_blocks
+from sluicebox.operators.blocks import Grid, Pieces, block_count, map_block_pairs, map_blocks, spread
 from sluicebox.operators.classify.points import with_point_id
-from sluicebox.operators.trees.crown import Crown, Planting, quantile_bins, route
+from sluicebox.operators.trees.crown import Crown, Planting, grow_crowns, route
+from sluicebox.operators.trees.cuts import stretch_edges
 from sluicebox.operators.trees.growth import Growth
 from sluicebox.operators.trees.histograms import Bins
 from sluicebox.operators.trees.nodes import LEAF, NODE_COLUMNS, Nodes
-from sluicebox.session import core_count, run_concurrently
+from sluicebox.session import core_count
 from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
 
 # A node with no more distinct rows than this is finished by one task.
 ROWS_PER_BRANCH = 100_000
-# A task grows a bundle of branches with this many rows in all, or more if they share the same rows.
+# A task grows a bundle of branches with about this many rows in all.
 ROWS_PER_BUNDLE = 1_000_000
-SHARED_ROWS_PER_BUNDLE = 4_000_000
 # What a task takes when points are run through the trees.
 POINTS_PER_TASK = 200_000
 NODES_PER_TASK = 2_000_000
@@ -96,15 +96,14 @@ def training_rows(records: DataFrame) -> DataFrame:
 
 def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
     """Grow all the forests from `training_rows`: first their crowns, then all branches in one job."""
-    spark, size = training.sparkSession, training.count()
+    spark = training.sparkSession
+    size, dimension = training.agg(F.count("*"), F.expr("coalesce(max(size(features)), 1)")).first()
     training = training.withColumn("row_hash", F.xxhash64("point_id", "is_positive", "fold")).drop("point_id")
-    crowns, capacity = [Crown(planting, size) for planting in plantings], SHARED_ROWS_PER_BUNDLE
-    if size > ROWS_PER_BRANCH:
-        bins, capacity = quantile_bins(training), ROWS_PER_BUNDLE
-        run_concurrently(spark, [partial(crown.grow, training, bins, ROWS_PER_BRANCH) for crown in crowns])
+    crowns = [Crown(planting, size) for planting in plantings]
+    grow_crowns(crowns, spread(training, "row_hash"), stretch_edges(training, size, dimension), ROWS_PER_BRANCH)
 
     tops = [crown.growth.nodes() for crown in crowns]
-    bundles = _deal_into_bundles(crowns, capacity, core_count(spark))
+    bundles = _deal_into_bundles(crowns, core_count(spark))
     unfinished = [np.where(crown.waiting > 0, own, -1) for crown, own in zip(crowns, bundles)]
     grown = map_blocks(
         route(training, tops, unfinished).withColumnRenamed("bundle", "block"),
@@ -116,20 +115,29 @@ def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
     return Grove(tops, bundles, materialize(grown.unionByName(finished)))
 
 
-def _deal_into_bundles(crowns: Sequence[Crown], capacity: int, cores: int) -> list[np.ndarray]:
-    """Deal the crowns' leaves, tree after tree, into equally loaded bundles that fill all cores evenly."""
-    total = sum(crown.waiting.sum() for crown in crowns)
-    waves = math.ceil(block_count(total, capacity) / cores)
-    load = max(total / (waves * cores), *(crown.waiting.max() for crown in crowns), 1)
-    bundles, dealt = [], 0
-    for crown in crowns:
-        nodes = crown.growth.nodes()
-        order = np.argsort(nodes.tree, kind="stable")
-        rows_before = np.empty(len(order))
-        rows_before[order] = dealt + np.cumsum(crown.waiting[order]) - crown.waiting[order]
-        bundles.append(np.where(nodes.feature == LEAF, rows_before // load, -1).astype(np.int64))
-        dealt += crown.waiting.sum()
-    return bundles
+def _deal_into_bundles(crowns: Sequence[Crown], cores: int) -> list[np.ndarray]:
+    """Deal the crowns' leaves into bundles of about equal load.
+
+    The branches of a bundle lie on the same side of their roots' cuts in one feature. They overlap, so
+    a row travels once for many trees, and the rows of the other side never come to that task.
+    """
+    tops = [crown.growth.nodes() for crown in crowns]
+    sides, waiting = np.concatenate(list(map(_root_sides, tops))), np.concatenate([crown.waiting for crown in crowns])
+    leaves = np.flatnonzero(np.concatenate([top.feature for top in tops]) == LEAF)
+    leaves = leaves[np.argsort(sides[leaves], kind="stable")]
+    load = max(min(waiting.sum() // cores, ROWS_PER_BUNDLE), 1)
+    portions = (np.cumsum(waiting[leaves]) - waiting[leaves]) // load
+    bundles = np.full(len(sides), -1)
+    bundles[leaves] = np.unique(portions + sides[leaves], return_inverse=True)[1]
+    return np.split(bundles, np.cumsum([len(top.left) for top in tops])[:-1])
+
+
+def _root_sides(crown: Nodes) -> np.ndarray:
+    """For each node, twice the feature that its root splits on, plus one if it lies to the right."""
+    sides = 2 * crown.feature.astype(np.int64)
+    for depth, (parents, children) in enumerate(crown.levels(crown.roots())):
+        sides[children] = sides[parents] + (children - crown.left[parents]) * (depth == 0)
+    return sides
 
 
 def _bundle_count(bundles: Sequence[np.ndarray]) -> int:
@@ -138,7 +146,7 @@ def _bundle_count(bundles: Sequence[np.ndarray]) -> int:
 
 def _grow_bundle(crowns: Sequence[Crown], bundles: Sequence[np.ndarray], rows: pa.Table) -> Pieces:
     bundle, points = rows["block"][0].as_py(), matrix(rows, "features")
-    bins = Bins.of_all_values(points)
+    bins = Bins(points)
     codes = bins.encode(points, column(rows, "is_positive"))
     for forest, (crown, own) in enumerate(zip(crowns, bundles)):
         if bundle in own:

@@ -59,20 +59,20 @@ class Growth:
         turns = self.state["drawn"][self.open, None] + np.arange(self.settings.features_per_split(dimension))
         return np.take_along_axis(np.argsort(lots, axis=1), np.minimum(turns, dimension - 1), axis=1)
 
-    def advance(self, splits: Splits, candidates: np.ndarray, bins: Bins) -> np.ndarray:
-        """Apply one split per open node. Returns the nodes that its left and its right rows are at now."""
+    def advance(self, splits: Splits, candidates: np.ndarray, dimension: int) -> np.ndarray:
+        """Split each open node between two values. Returns the nodes that its left and its right rows are at now."""
         state, here = self.state, self.open
         state["rows"][here] = splits.rows
         state["positives"][here] = splits.positives
         state["drawn"][here] += candidates.shape[1]
         allowed = self.settings.may_split(state["depth"][here], splits.rows, splits.positives)
-        drawing_again = here[allowed & ~splits.varies & (state["drawn"][here] < len(bins.sizes))]
+        drawing_again = here[allowed & ~splits.varies & (state["drawn"][here] < dimension)]
 
         chosen = np.flatnonzero(splits.found & allowed)
         parents, features = here[chosen], candidates[chosen, splits.candidate[chosen]]
         children = self._children(parents, splits.left_rows[chosen], splits.left_positives[chosen])
         state["feature"][parents] = features
-        state["threshold"][parents] = bins.between(features, splits.below[chosen], splits.above[chosen])
+        state["threshold"][parents] = _midway(splits.below[chosen], splits.above[chosen])
         state["left"][parents] = children["left"][:, 0]
 
         growing = self.settings.may_split(children["depth"], children["rows"], children["positives"])
@@ -89,10 +89,11 @@ class Growth:
         while len(self.open):
             candidates = self.candidates(dimension)
             histogram = Histogram.of(entries, candidates, codes, bins)
-            splits, _ = histogram.best_splits(candidates.shape[1], self.settings.min_samples_leaf)
-            successors = self.advance(splits, candidates, bins)
-
+            splits = histogram.best_splits(candidates.shape[1], self.settings.min_samples_leaf)
             features = candidates[splits.node, splits.candidate]
+            below, above = bins.pick(bins.values, features, np.stack([splits.below, splits.above]))
+            successors = self.advance(splits._replace(below=below, above=above), candidates, dimension)
+
             code = gather(codes, entries.row * dimension + gather(features, entries.node))
             goes_right = code > gather(2 * splits.below + 1, entries.node)
             moved = entries._replace(node=gather(self.places()[successors], 2 * entries.node + goes_right))
@@ -110,6 +111,12 @@ class Growth:
         return children
 
 
+def _midway(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Thresholds that part two values, even if no number lies between them."""
+    middle = low / 2 + high / 2
+    return np.where(middle < high, middle, low)
+
+
 def _new_leaves(shape: int | tuple[int, int]) -> np.ndarray:
     leaves = np.zeros(shape, _NODE_STATE)
     leaves["feature"] = LEAF

@@ -9,8 +9,8 @@ import numpy as np
 from sluicebox.functions.arrays import gather, run_starts
 
 # Stand-ins for the purity of a cut that is not allowed. A real purity is never negative.
-_LEAF_TOO_SMALL = -1.0
-_NOTHING_ON_THE_RIGHT = -2.0
+LEAF_TOO_SMALL = -1.0
+NOTHING_ON_THE_RIGHT = -2.0
 
 
 class Entries(NamedTuple):
@@ -22,36 +22,27 @@ class Entries(NamedTuple):
 
 
 class Bins:
-    """Each feature's ascending upper bin edges. An `exact` feature has a bin for each of its values."""
+    """A bin for each value that a feature takes among some points."""
 
-    def __init__(self, edges: list[np.ndarray], exact: list[bool]):
-        self.sizes = np.array([len(own) for own in edges])
+    def __init__(self, points: np.ndarray):
+        self.values = [np.unique(values) for values in points.T]
+        self.sizes = np.array([len(own) for own in self.values])
         self._starts = np.cumsum(self.sizes) - self.sizes
-        self._edges = np.concatenate(edges)
-        self._exact = np.array(exact)
-
-    @classmethod
-    def of_all_values(cls, points: np.ndarray) -> Bins:
-        return cls([np.unique(values) for values in points.T], [True] * points.shape[1])
 
     def encode(self, points: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
         """Twice each value's bin plus its row's class, which is its place in a class histogram."""
-        edges = np.split(self._edges, self._starts[1:])
-        bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, points.T)])
+        bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(self.values, points.T)])
         return (2 * bins + is_positive[:, None]).astype(np.min_scalar_type(2 * self.sizes.max()))
 
-    def between(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
-        """Thresholds that part two bins: midway between their values, or else the lower one's edge."""
-        low = self._edges[self._starts[feature] + below]
-        high = self._edges[self._starts[feature] + above]
-        middle = low / 2 + high / 2
-        return np.where(self._exact[feature] & (middle < high), middle, low)
+    def pick(self, by_bin: list[np.ndarray], feature: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The given bins' entries of `values`, or of a list of the same shape."""
+        return gather(np.concatenate(by_bin), self._starts[feature] + bins)
 
 
 class Splits(NamedTuple):
     """Per `node`: whether a split was `found`, whether any candidate `varies`, and the best split.
 
-    That split uses the node's `candidate` of this number, and parts the bins `below` and `above`.
+    That split uses the node's `candidate` of this number, and parts the bins or values `below` and `above`.
     """
 
     node: np.ndarray
@@ -99,22 +90,22 @@ class Histogram(NamedTuple):
         so_far -= np.repeat(so_far[starts] - values[starts], lengths)
         return so_far, np.repeat(so_far[starts + lengths - 1], lengths)
 
-    def best_splits(self, per_node: int, min_leaf: int) -> tuple[Splits, np.ndarray]:
-        """Each node's best split, and the place of the last bin on its left."""
+    def best_splits(self, per_node: int, min_leaf: int) -> Splits:
+        """Each node's best split."""
         left, rows = self.running(self.rows)
         left_positives, positives = self.running(self.positives)
         right, right_positives = rows - left, positives - left_positives
         # The Gini impurity falls as this rises.
         purity = left_positives**2 / left + right_positives**2 / np.maximum(right, 1)
-        purity[np.minimum(left, right) < min_leaf] = _LEAF_TOO_SMALL
-        purity[right == 0] = _NOTHING_ON_THE_RIGHT
+        purity[np.minimum(left, right) < min_leaf] = LEAF_TOO_SMALL
+        purity[right == 0] = NOTHING_ON_THE_RIGHT
 
         node, candidate = np.divmod(self.slot, per_node)
         best = _first_maximum_per_run(purity, node)
-        splits = Splits(
+        return Splits(
             node=node[best],
-            found=purity[best] > _LEAF_TOO_SMALL,
-            varies=purity[best] > _NOTHING_ON_THE_RIGHT,
+            found=purity[best] > LEAF_TOO_SMALL,
+            varies=purity[best] > NOTHING_ON_THE_RIGHT,
             candidate=candidate[best],
             below=self.bin[best],
             above=self.bin.take(best + 1, mode="clip"),
@@ -123,7 +114,6 @@ class Histogram(NamedTuple):
             left_rows=left[best],
             left_positives=left_positives[best],
         )
-        return splits, best
 
 
 def _first_maximum_per_run(values: np.ndarray, runs: np.ndarray) -> np.ndarray:

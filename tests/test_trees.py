@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 
 from sluicebox.operators.trees.attribution import attribute
+from sluicebox.operators.trees.crown import route
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.grove import branch_pieces
 from sluicebox.operators.trees.nodes import LEAF, Nodes
 from sluicebox.operators.trees.search import cross_validate, settings_grid
 from sluicebox.operators.trees.settings import ForestSettings
 from tests.comparing import rows_of
+from tests.plain_forest import plain_forest
 
 RECORDS = "record_id INT, features ARRAY<DOUBLE>, is_positive BOOLEAN"
 SMALL_FOREST = ForestSettings(n_estimators=4, bootstrap=True, max_features="sqrt", max_depth=7, min_samples_leaf=2)
@@ -96,17 +98,46 @@ def test_distributed_crowns_give_the_forest_that_single_tasks_give(spark, record
     assert dict(loaded.importances().collect()) == pytest.approx(dict(forest.importances().collect()))
 
 
-def test_a_crown_on_coarse_bins_still_fits_the_training_rows(table, monkeypatch):
-    monkeypatch.setattr("sluicebox.operators.trees.grove.ROWS_PER_BRANCH", 150)
+def test_a_tree_grown_in_small_pieces_fits_all_training_rows(table, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.trees.grove.ROWS_PER_BRANCH", 60)
     monkeypatch.setattr("sluicebox.operators.trees.grove.POINTS_PER_TASK", 60)
     monkeypatch.setattr("sluicebox.operators.trees.grove.NODES_PER_TASK", 10)
-    monkeypatch.setattr("sluicebox.operators.trees.crown.CROWN_BINS", 4)
-    points = np.random.default_rng(7).normal(size=(300, 2))
-    classes = (points.sum(axis=1) > 0).tolist()
-    records = table(RECORDS, zip(range(300), points, classes))
+    monkeypatch.setattr("sluicebox.operators.trees.cuts.VALUES_PER_STRETCH", 150)
+    points = np.random.default_rng(7).normal(size=(600, 2))
+    classes = (np.sin(3 * points[:, 0]) > points[:, 1] / 4).tolist()
+    records = table(RECORDS, zip(range(600), points, classes))
     assert chances(Forest.fit(records, ForestSettings()), records) == classes
 
 
+def test_a_large_table_with_a_many_valued_feature_gets_the_best_cut(spark, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.trees.cuts.VALUES_PER_STRETCH", 17_000)
+    values = np.arange(120_001)
+    classes = (values > 50_199) ^ (values * values % 1_009 < 300)
+    columns = ("array(double(id)) AS features", "(id > 50199) != (id * id % 1009 < 300) AS is_positive")
+    stump = nodes_of(Forest.fit(spark.range(len(values)).selectExpr(*columns), ForestSettings(max_depth=1)))
+    left, right = np.cumsum(classes)[:-1], classes.sum() - np.cumsum(classes)[:-1]
+    impurities = left * (1 - left / values[1:]) + right * (1 - right / values[:0:-1])
+    assert stump.threshold[0] == impurities.argmin() + 0.5
+
+
+def test_no_task_is_sent_the_whole_table(records, forest):
+    routed = route(records, forest.grove.crowns, forest.grove.bundles)
+    assert max(size for _, size in routed.groupBy("bundle").count().collect()) < len(POINTS)
+
+
+def test_a_crown_that_runs_out_of_room_leaves_the_same_forest(records, forest, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.trees.grove.ROWS_PER_BRANCH", 5)
+    monkeypatch.setattr("sluicebox.operators.trees.crown.CROWN_NODES", 20)
+    assert chances(Forest.fit(records, SMALL_FOREST), records) == chances(forest, records)
+
+
+def test_a_forest_agrees_with_an_independently_written_one(records):
+    settings = replace(SMALL_FOREST, n_estimators=150)
+    found = np.array(chances(Forest.fit(records, settings), records))
+    expected = plain_forest(POINTS, CLASSES, POINTS, settings)
+    assert np.abs(found - expected).mean() < 0.03 and ((found >= 0.5) == (expected >= 0.5)).mean() > 0.95
+
+
 @pytest.mark.parametrize("grown", ["forest", "forest_with_crown"])
 def test_contributions_are_the_shapley_values(records, request, grown):
     forest = request.getfixturevalue(grown)
