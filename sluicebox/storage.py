@@ -62,29 +62,22 @@ class Location:
             raise OSError(f"cannot create {self._path.toString()}")
 
 
-class NewFolder(Location):
-    """A uniquely named folder made just now. These are the only folders that the library ever deletes."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
-        self._system.mkdirs(self._path)
-
-    def discard(self) -> None:
-        """Give the space back, once nothing reads this folder any more."""
-        self._system.delete(self._path, True)
+class ScratchFolder(Location):
+    """A uniquely named new folder in the shared folder. It lasts until its `scratch_scope` or the application ends.
 
-
-class ScratchFolder(NewFolder):
-    """A new folder in the shared folder. It lasts until its `scratch_scope` or the application ends."""
+    These are the only folders that the library ever deletes.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, shared_folder(spark), f"sluicebox-{purpose}")
+        self.path = f"{shared_folder(spark)}/sluicebox-{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
         _scoped_folders.get([]).append(self)
 
     def discard(self) -> None:
-        super().discard()
+        """Give the space back, once nothing reads this folder any more."""
+        self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
     def store(self, frame: DataFrame) -> DataFrame:
@@ -123,6 +116,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return ScratchFolder(spark, purpose).path
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a query writes its tables and files: in the folder given, where they stay, or else in a scratch folder."""
+    return output_dir or scratch_path(spark, "output")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and continue from the written result."""
     return ScratchFolder(frame.sparkSession, "table").store(frame)

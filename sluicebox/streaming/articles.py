@@ -10,6 +10,7 @@ from sluicebox.operators.anomalies.isolation import grow_isolation_forest, isola
 from sluicebox.operators.blocks import spread
 from sluicebox.operators.clustering.centroids import assign_to_nearest, summarize_clusters
 from sluicebox.operators.clustering.vectors import Space, Vectors
+from sluicebox.operators.joins import sum_by
 from sluicebox.operators.text.weighting import Vectorizer
 from sluicebox.plans.articles.job import (
     TOPIC_COUNT,
@@ -19,33 +20,33 @@ from sluicebox.plans.articles.job import (
     ClusteringSettings,
     cluster_articles,
 )
-from sluicebox.sources.tables import read_stored, small_table, stored_details, write_table
+from sluicebox.sources.tables import read_stored, stored_details, write_table
 from sluicebox.storage import materialize
-from sluicebox.streaming.tables import LiveTable, summed_by
+from sluicebox.streaming.tables import AppendedTable, LiveTable
 
-_TERM_COUNTS = "term STRING, doc_count BIGINT, term_count BIGINT"
+_TERMS = "term STRING, doc_count BIGINT, term_count BIGINT, in_vocabulary BOOLEAN"
 _ASSIGNMENTS = "doc_id STRING, label INT, squared_distance DOUBLE"
 _SCORES = "doc_id STRING, score DOUBLE, flagged BOOLEAN"
 
 
 class LiveVocabulary:
-    """Keeps every term's document and occurrence counts. The row without a term counts the articles."""
+    """Keeps the table of `terms` with their counts, and whether each is `in_vocabulary` for the articles so far."""
 
     def __init__(self, lexicon: DataFrame, output_dir: str, vectorizer: Vectorizer = TOPIC_TERMS):
-        self._lexicon, self._vectorizer = lexicon, vectorizer
-        self._counts = LiveTable(lexicon.sparkSession, f"{output_dir}/terms", _TERM_COUNTS, summed_by("term"))
+        spark, self._lexicon, self._vectorizer = lexicon.sparkSession, lexicon, vectorizer
+        self._terms = LiveTable(spark, f"{output_dir}/terms", _TERMS)
+        self._total = LiveTable(spark, f"{output_dir}/article_total", "articles BIGINT")
 
     def update(self, articles: DataFrame, batch_id: int) -> None:
+        earlier = self._total.rows_before(batch_id)
+        total = earlier.selectExpr(f"coalesce(sum(articles), 0) + {articles.count()} AS articles")
+        is_kept = F.col("doc_count").between(*self._vectorizer.bounds(self._total.replace(total).first().articles))
         cells = self._vectorizer.count(articles, self._lexicon).selectExpr("term", "1L AS doc_count", "term_count")
-        arrived = small_table(articles.sparkSession, [(None, articles.count(), 0)], _TERM_COUNTS)
-        self._counts.add(batch_id, summed_by("term")(cells.unionByName(arrived)))
+        counts = sum_by(self._terms.rows_before(batch_id).select(cells.columns).union(cells), ["term"])
+        self._terms.replace(counts.withColumn("in_vocabulary", is_kept))
 
     def read(self) -> DataFrame:
-        """All terms so far. `in_vocabulary` depends on the number of articles, so it is decided on reading."""
-        counts = self._counts.read()
-        total = counts.where("term IS NULL").agg(F.sum("doc_count")).first()[0] or 0
-        is_kept = F.col("doc_count").between(*self._vectorizer.bounds(total))
-        return counts.where("term IS NOT NULL").withColumn("in_vocabulary", is_kept)
+        return self._terms.read()
 
 
 def store_topic_model(
@@ -67,7 +68,7 @@ class LiveTopics:
         self._vocabulary = read_stored(spark, f"{model_dir}/vocabulary")
         self._means = read_stored(spark, f"{model_dir}/means")
         self._space = Space.of_terms(self._vocabulary)
-        self._assignments = LiveTable(spark, f"{output_dir}/assignments", _ASSIGNMENTS)
+        self._assignments = AppendedTable(spark, f"{output_dir}/assignments", _ASSIGNMENTS)
 
     def update(self, articles: DataFrame, batch_id: int) -> None:
         bags = self._vectorizer.apply(articles, self._lexicon, self._vocabulary).bags()
@@ -97,7 +98,7 @@ class LiveAnomalies:
         self._characters = read_stored(spark, f"{model_dir}/characters")
         self._forest = read_stored(spark, f"{model_dir}/forest")
         self._cutoff = stored_details(spark, f"{model_dir}/forest")["cutoff"]
-        self._scores = LiveTable(spark, f"{output_dir}/scores", _SCORES)
+        self._scores = AppendedTable(spark, f"{output_dir}/scores", _SCORES)
 
     def update(self, articles: DataFrame, batch_id: int) -> None:
         profiles = self._vectorizer.apply(articles, None, self._characters).bags()

@@ -10,7 +10,7 @@ from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.plans.income.models import CHOSEN_FOREST, label_new_records
 from sluicebox.plans.income.records import Study
-from sluicebox.streaming.tables import LiveTable
+from sluicebox.streaming.tables import AppendedTable, MergedTable
 
 
 def store_forest_model(
@@ -33,13 +33,14 @@ class LiveIncomeLabels:
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str):
         self._encoding = Encoding.load(spark, f"{model_dir}/encoding")
         self._forest = Forest.load(spark, f"{model_dir}/forest")
-        self._predictions = LiveTable(
+        self._predictions = MergedTable(
             spark,
             f"{output_dir}/predictions",
             "record_id BIGINT, batch_id BIGINT, refused BOOLEAN, income STRING, p_high DOUBLE",
+            "record_id",
             _newest_per_record,
         )
-        self.refusals = LiveTable(
+        self.refusals = AppendedTable(
             spark, f"{output_dir}/refusals", "record_id BIGINT, column_name STRING, problem STRING, found_value STRING"
         )
 

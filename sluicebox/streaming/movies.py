@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,7 @@ from sluicebox.operators.joins import lookup, sum_by
 from sluicebox.operators.recommend.cold_start import genre_cover
 from sluicebox.operators.recommend.ratings import PAIR, latest_ratings, valid_ratings
 from sluicebox.sources.schemas import SCHEMAS
-from sluicebox.storage import materialize
-from sluicebox.streaming.tables import LiveTable, summed_by
+from sluicebox.streaming.tables import LiveTable, MergedTable
 
 _RATING_SUMS = "user_id BIGINT, movie_id BIGINT, rating_count BIGINT, rating_sum DOUBLE"
 _MOVIE_TOTALS = "movie_id BIGINT, rating_count BIGINT, centered_sum DOUBLE"
@@ -21,7 +22,7 @@ class LiveRatings:
     """Keeps each user's current rating of each movie in `ratings`; an older one never replaces it."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._ratings = LiveTable(spark, f"{output_dir}/ratings", SCHEMAS["movie_ratings"], latest_ratings)
+        self._ratings = MergedTable(spark, f"{output_dir}/ratings", SCHEMAS["movie_ratings"], "user_id", latest_ratings)
 
     def update(self, ratings: DataFrame, batch_id: int) -> None:
         self._ratings.add(batch_id, latest_ratings(ratings))
@@ -39,18 +40,17 @@ class LiveColdStartList:
 
     def __init__(self, movies: DataFrame, output_dir: str):
         spark, self._movies = movies.sparkSession, movies
-        self._history = LiveTable(spark, f"{output_dir}/rating_sums", _RATING_SUMS, summed_by(*PAIR))
+        add_up = partial(sum_by, keys=PAIR)
+        self._history = MergedTable(spark, f"{output_dir}/rating_sums", _RATING_SUMS, "user_id", add_up)
         self._totals = LiveTable(spark, f"{output_dir}/movie_totals", _MOVIE_TOTALS)
         self._list = LiveTable(spark, f"{output_dir}/list", _LIST)
 
     def update(self, ratings: DataFrame, batch_id: int) -> None:
         single = valid_ratings(ratings).selectExpr(*PAIR, "1L AS rating_count", "rating AS rating_sum")
-        arrived = materialize(sum_by(single, PAIR))
-        self._history.add(batch_id, arrived)
-        users = arrived.select("user_id").distinct()
-        earlier = lookup(self._history.rows_before(batch_id), users, "user_id", "left_semi")
+        arrived, nearby = self._history.add(batch_id, sum_by(single, PAIR))
+        earlier = lookup(nearby, arrived.select("user_id").distinct(), "user_id", "left_semi")
         totals = sum_by(self._totals.rows_before(batch_id).unionByName(_changes(earlier, arrived)), ["movie_id"])
-        self._list.replace(batch_id, genre_cover(self._totals.replace(batch_id, totals), self._movies))
+        self._list.replace(genre_cover(self._totals.replace(totals), self._movies))
 
     def read(self) -> DataFrame:
         return self._list.read()

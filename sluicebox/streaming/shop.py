@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.operators.baskets.building import merge_baskets, product_baskets
-from sluicebox.operators.baskets.itemsets import Itemsets, count_pairs, frequent_itemsets, least_count
+from sluicebox.operators.baskets.itemsets import Itemsets, count_pairs, least_count
 from sluicebox.operators.baskets.rules import derive_rules
 from sluicebox.operators.blocks import spread
 from sluicebox.operators.joins import sum_by
@@ -16,10 +16,7 @@ from sluicebox.operators.sampling import threshold_sample
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
-from sluicebox.streaming.tables import LiveTable
-
-# The pairs of this many items fit into one task. With more, each batch mines the baskets afresh.
-WATCHED_ITEM_LIMIT = 4_000
+from sluicebox.streaming.tables import LiveTable, MergedTable
 
 _BASKETS = "order_id BIGINT, items ARRAY<STRING>"
 # The row without an item counts the baskets.
@@ -38,7 +35,9 @@ class LiveOrderSample:
 
     def __init__(self, spark: SparkSession, output_dir: str, share: float = 0.25, seed: int = 1):
         self._share, self._seed = share, seed
-        self._sample = LiveTable(spark, f"{output_dir}/sample", SCHEMAS["shop_orders"], lambda rows: rows.distinct())
+        self._sample = MergedTable(
+            spark, f"{output_dir}/sample", SCHEMAS["shop_orders"], "order_id", lambda rows: rows.distinct()
+        )
 
     def update(self, orders: DataFrame, batch_id: int) -> None:
         self._sample.add(batch_id, threshold_sample(orders, "order_id", self._share, self._seed).distinct())
@@ -53,17 +52,17 @@ class LiveBaskets:
     def __init__(self, products: DataFrame, output_dir: str):
         self._products = products
         merge = partial(merge_baskets, key="order_id")
-        self.baskets = LiveTable(products.sparkSession, f"{output_dir}/baskets", _BASKETS, merge)
+        self._baskets = MergedTable(products.sparkSession, f"{output_dir}/baskets", _BASKETS, "order_id", merge)
 
-    def gather(self, lines: DataFrame) -> DataFrame:
-        """The baskets of these lines alone."""
-        return product_baskets(spread(lines, "order_id"), self._products)
+    def merge(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Returns the baskets of these lines alone, and earlier baskets among which are all that they add to."""
+        return self._baskets.add(batch_id, product_baskets(spread(lines, "order_id"), self._products))
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        self.baskets.add(batch_id, self.gather(lines))
+        self.merge(lines, batch_id)
 
     def read(self) -> DataFrame:
-        return self.baskets.read()
+        return self._baskets.read()
 
 
 class LivePairRules:
@@ -71,7 +70,8 @@ class LivePairRules:
 
     A batch takes back what its orders' baskets had contributed and adds what they hold now. Pairs
     are counted only among watched items: those with half the minimum support at the last full count.
-    A new full count is needed only when an unwatched item becomes frequent.
+    Their number is bounded by twice the mean basket size over that support. A new full count is
+    needed only when an unwatched item becomes frequent.
     """
 
     def __init__(self, products: DataFrame, output_dir: str, min_support: float = 0.005, min_confidence: float = 0.05):
@@ -85,25 +85,24 @@ class LivePairRules:
     def update(self, lines: DataFrame, batch_id: int) -> None:
         changes = self._merge_lines(lines, batch_id)
         held = changes.selectExpr("explode(array_append(items, NULL)) AS item", "sign AS basket_count")
-        counts = self._items.replace(batch_id, sum_by(self._items.rows_before(batch_id).unionByName(held), ["item"]))
+        counts = self._items.replace(sum_by(self._items.rows_before(batch_id).unionByName(held), ["item"]))
         total = counts.where("item IS NULL").agg(F.sum("basket_count")).first()[0] or 0
         items, needed = counts.where("item IS NOT NULL"), least_count(self._min_support, total)
-        pairs = self._pairs.replace(batch_id, sum_by(self._count_pairs(changes, items, needed, batch_id), _PAIR))
+        pairs = self._pairs.replace(sum_by(self._count_pairs(changes, items, needed, batch_id), _PAIR))
 
         sets = pairs.where("second IS NOT NULL").selectExpr("array(first, second) AS items", "basket_count")
         sets = sets.unionByName(items.selectExpr("array(item) AS items", "basket_count"))
         rules = derive_rules(Itemsets(sets.where(f"basket_count >= {needed}"), total), self._min_confidence)
         single_items = {side: F.get(side, 0) for side in ("antecedent", "consequent")}
-        self._rules.replace(batch_id, rules.where("size(antecedent) = 1").withColumns(single_items))
+        self._rules.replace(rules.where("size(antecedent) = 1").withColumns(single_items))
 
     def read(self) -> DataFrame:
         return self._rules.read()
 
     def _merge_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Update the baskets. Returns the touched ones as they were, with `sign` -1, and as they are, with 1."""
-        baskets, arrived = self._orders.baskets, materialize(self._orders.gather(lines))
-        baskets.add(batch_id, arrived)
-        touched = baskets.rows_before(batch_id).join(arrived, "order_id", "left_semi")
+        arrived, earlier = self._orders.merge(lines, batch_id)
+        touched = earlier.join(arrived, "order_id", "left_semi")
         before = merge_baskets(touched, "order_id").withColumnRenamed("items", "earlier")
         joined = arrived.join(before, "order_id", "left")
         after = "coalesce(array_union(items, earlier), items)"
@@ -112,12 +111,7 @@ class LivePairRules:
 
     def _count_pairs(self, changes: DataFrame, items: DataFrame, needed: int, batch_id: int) -> DataFrame:
         """Rows that add up to the new pair counts, including every pair that `needed` baskets hold."""
-        common = items.where(f"2 * basket_count >= {needed}").orderBy("item").limit(WATCHED_ITEM_LIMIT + 1).collect()
-        all_baskets = self._orders.read()
-        if len(common) > WATCHED_ITEM_LIMIT:
-            mined = frequent_itemsets(all_baskets, self._min_support, max_size=2).table
-            return mined.where("size(items) = 2").selectExpr("items[0] AS first", "items[1] AS second", "basket_count")
-
+        common = items.where(f"2 * basket_count >= {needed}").collect()
         earlier = self._pairs.rows_before(batch_id)
         watched = {row["first"] for row in earlier.where("second IS NULL").collect()}
         if all(row.item in watched for row in common if row.basket_count >= needed):
@@ -125,4 +119,4 @@ class LivePairRules:
 
         watched = [row.item for row in common]
         marks = small_table(changes.sparkSession, [(item, None, 0) for item in watched], _PAIR_COUNTS)
-        return marks.unionByName(count_pairs(all_baskets.selectExpr("*", "1 AS sign"), watched, "sign"))
+        return marks.unionByName(count_pairs(self._orders.read().selectExpr("*", "1 AS sign"), watched, "sign"))

@@ -1,92 +1,88 @@
-"""A Parquet table that a stream updates exactly once per batch."""
+"""Plain Parquet tables that a stream updates exactly once per batch.
+
+Each table's folder holds its current rows and nothing else, so any tool can read it between batches.
+Before a batch changes rows, it copies them to the table `<name>_before`. A batch that is repeated after
+a failure starts from that copy and writes the same result. There are never more than these two versions.
+"""
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import sum_by
-from sluicebox.sources.tables import is_finished, read_stored, small_table, write_table
-from sluicebox.storage import Location, NewFolder
-
-# Beyond this many parts the table is rewritten even if the additions are still small.
-PART_LIMIT = 32
-_PART_NAME = re.compile(r"(?P<batch>\d+)-(?P<kind>whole|added)-")
-
-Merge = Callable[[DataFrame], DataFrame]
+from sluicebox.sources.tables import is_finished, read_stored, small_table, stored_details, write_table
+from sluicebox.storage import Location, materialize
 
-
-def summed_by(*keys: str) -> Merge:
-    """The merge that adds up all other columns."""
-    return partial(sum_by, keys=keys)
+# This many consecutive ids share a bucket, so ids that rise with time touch few buckets.
+IDS_PER_RUN = 4_096
 
 
 class LiveTable:
-    """The last whole version of a table and the batches added since, which `merge` combines by key.
+    """A table that each batch replaces as a whole, such as running totals or a short report."""
 
-    A batch only writes its own rows. The table is rewritten once the additions are as large as it,
-    so the cost of a batch does not grow with the table. Every part carries its batch's number and
-    counts only when finished, which makes a repeated batch harmless.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
-        self._merge = merge or (lambda rows: rows)
-        self._written: list[NewFolder] = []
 
     def read(self) -> DataFrame:
-        """The current table."""
-        parts = self._parts()
-        return self._merge(self._rows_of(parts)) if len(parts) > 1 else self._rows_of(parts)
+        return self._stored(self._schema)
 
     def rows_before(self, batch_id: int) -> DataFrame:
-        """All rows as they were before this batch, not yet merged."""
-        return self._rows_of(self._parts(before=batch_id))
+        """The table as it was before this batch."""
+        return self._keep(batch_id, self.read())
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return write_table(rows, self._path)
+
+    def _stored(self, schema: str) -> DataFrame:
+        nothing = small_table(self._spark, [], schema)
+        if not Location(self._spark, self._path).exists():
+            return nothing
+        return self._spark.read.schema(schema).parquet(self._path).select(nothing.columns)
+
+    def _keep(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Copy the rows aside, unless an earlier attempt at this batch has done so."""
+        path = f"{self._path}_before"
+        if is_finished(self._spark, path) and stored_details(self._spark, path)["batch"] == batch_id:
+            return read_stored(self._spark, path)
+        return write_table(rows, path, details={"batch": batch_id})
+
+    def _replace_partitions(self, rows: DataFrame, partition: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition).parquet(self._path)
+
+
+class AppendedTable(LiveTable):
+    """A table to which each batch adds a partition. Nothing is ever rewritten."""
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Merge a batch's rows, which have no key twice, into the table."""
-        parts = self._parts(before=batch_id)
-        *added, whole = [Location(self._spark, part).size() for part in parts] or [0]
-        if not parts:
-            self._write(batch_id, "whole", rows)
-        elif sum(added) >= whole or len(parts) >= PART_LIMIT:
-            self._write(batch_id, "whole", self._merge(self._rows_of(parts).unionByName(rows)))
-        else:
-            self._write(batch_id, "added", rows)
-
-    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return it as stored."""
-        self._write(batch_id, "whole", rows)
-        return self.read()
-
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        earlier = self._parts(before=batch_id)
-        if self._parts(before=batch_id + 1) != earlier:
-            return
-        folder = NewFolder(self._spark, self._path, f"{batch_id:012d}-{kind}")
-        write_table(rows, folder.path)
-        # The previous version stays, for running readers and in case this batch is repeated.
-        for outdated in self._written:
-            if outdated.path not in earlier:
-                outdated.discard()
-        self._written = [*(kept for kept in self._written if kept.path in earlier), folder]
-
-    def _parts(self, before: float = math.inf) -> list[str]:
-        """The finished parts from the newest back to the last whole version."""
-        parts = []
-        for name in reversed(Location(self._spark, self._path).children()):
-            part = _PART_NAME.match(name)
-            if part and int(part["batch"]) < before and is_finished(self._spark, f"{self._path}/{name}"):
-                parts.append(f"{self._path}/{name}")
-                if part["kind"] == "whole":
-                    break
-        return parts
-
-    def _rows_of(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return small_table(self._spark, [], self._schema)
-        return reduce(DataFrame.unionByName, (read_stored(self._spark, part) for part in parts))
+        self._replace_partitions(rows.withColumn("batch", F.lit(batch_id)), "batch")
+
+
+class MergedTable(LiveTable):
+    """A table in buckets of the integer `key`, whose rows `merge` combines. A batch rewrites the buckets it touches.
+
+    Like Spark's own state, it gets as many buckets as there are shuffle partitions when it is created.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, schema)
+        self._key, self._merge = key, merge
+
+    def add(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge a batch's rows into the table. Returns them as stored, and the earlier rows of their buckets."""
+        bucket = F.expr(f"int(pmod(xxhash64({self._key} DIV {IDS_PER_RUN}), {self._bucket_count()}))")
+        arrived = materialize(rows)
+        is_touched = F.col("bucket").isin([number for (number,) in arrived.select(bucket).distinct().collect()])
+        touched = self._stored(f"{self._schema}, bucket INT").where(is_touched).drop("bucket")
+        before = self._keep(batch_id, touched)
+        merged = self._merge(before.unionByName(arrived)).withColumn("bucket", bucket)
+        self._replace_partitions(merged.hint("rebalance", "bucket"), "bucket")
+        return arrived, before
+
+    def _bucket_count(self) -> int:
+        layout = Location(self._spark, f"{self._path}/_buckets")
+        if not layout.exists():
+            layout.publish_text(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(layout.read_text())

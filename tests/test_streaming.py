@@ -1,6 +1,10 @@
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sluicebox.operators.joins import sum_by
 from sluicebox.plans.articles import queries as article_queries
 from sluicebox.plans.income.models import CHOSEN_FOREST
 from sluicebox.plans.income.queries import income_prediction_job
@@ -18,10 +22,10 @@ from sluicebox.streaming.feeds import for_each_batch, read_feed
 from sluicebox.streaming.income import LiveIncomeLabels, store_forest_model
 from sluicebox.streaming.movies import LiveColdStartList, LiveRatings
 from sluicebox.streaming.shop import LiveOrderSample, LivePairRules
-from sluicebox.streaming.tables import LiveTable, summed_by
+from sluicebox.streaming.tables import IDS_PER_RUN, AppendedTable, MergedTable
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
-COUNTS = "key STRING, n BIGINT"
+COUNTS = "key BIGINT, n BIGINT"
 
 
 def feed_in_halves(job, rows) -> None:
@@ -30,16 +34,34 @@ def feed_in_halves(job, rows) -> None:
         job.update(rows.where(f"_metadata.row_index % 2 = {batch_id}"), batch_id)
 
 
-def test_a_live_table_counts_each_batch_once_and_tidies_up_after_itself(spark, table, tmp_path):
-    live = LiveTable(spark, str(tmp_path), COUNTS, summed_by("key"))
-    assert rows_of(live.read()) == []
-    half_written = tmp_path / "000000000001-added-stopped"
-    table(COUNTS, [("a", 1_000)]).write.parquet(str(half_written))
-    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6):
-        live.add(batch_id, table(COUNTS, [("a", 1), ("b", batch_id)]))
-    assert rows_of(live.read()) == [("a", 7), ("b", 21)]
-    assert rows_of(summed_by("key")(live.rows_before(6))) == [("a", 6), ("b", 15)]
-    assert half_written.exists() and not list(tmp_path.glob("000000000000-*"))
+def counts_at(spark, path) -> MergedTable:
+    return MergedTable(spark, str(path), COUNTS, "key", partial(sum_by, keys=["key"]))
+
+
+def test_after_many_restarts_two_versions_remain_and_any_reader_sees_each_key_once(spark, table, tmp_path):
+    assert rows_of(counts_at(spark, tmp_path / "counts").read()) == []
+    for batch_id in sorted([*range(7), 1, 2, 6]):
+        _, before = counts_at(spark, tmp_path / "counts").add(batch_id, table(COUNTS, [(1, 1), (2, batch_id)]))
+    assert rows_of(before) == [(1, 6), (2, 15)]
+    assert pq.read_table(tmp_path / "counts", columns=["n"]).sort_by("n")["n"].to_pylist() == [7, 21]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 4
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, table, tmp_path):
+    counts = counts_at(spark, tmp_path / "counts")
+    counts.add(0, table(COUNTS, [(run * IDS_PER_RUN, 1) for run in range(30)]))
+    files = set(tmp_path.glob("counts/*/*.parquet"))
+    counts.add(1, table(COUNTS, [(0, 1)]))
+    counts.add(2, table(COUNTS, []))
+    assert len(files) == 3 and len(files & set(tmp_path.glob("counts/*/*.parquet"))) == 2
+    assert [n for _, n in rows_of(counts.read())] == [2] + [1] * 29
+
+
+def test_an_appended_batch_counts_once(spark, table, tmp_path):
+    log = AppendedTable(spark, str(tmp_path / "log"), COUNTS)
+    for batch_id in (0, 1, 1):
+        log.add(batch_id, table(COUNTS, [(batch_id, 5)]))
+    assert rows_of(log.read()) == [(0, 5), (1, 5)]
 
 
 def test_a_stream_that_fails_after_writing_resumes_without_counting_twice(spark, table, tmp_path):
@@ -69,9 +91,7 @@ def test_an_order_delivered_again_after_a_restart_is_sampled_once(spark, table,
     assert [row[0] for row in rows_of(job.read())] == list(range(60))
 
 
-@pytest.mark.parametrize("watch_limit", [100, 1])
-def test_pair_rules_follow_late_lines_and_items_that_become_frequent(table, tmp_path, monkeypatch, watch_limit):
-    monkeypatch.setattr("sluicebox.streaming.shop.WATCHED_ITEM_LIMIT", watch_limit)
+def test_pair_rules_follow_late_lines_and_items_that_become_frequent(table, tmp_path):
     products = table(SCHEMAS["products"], [(1, "bag"), (2, "jam"), (3, "tea")])
     job = LivePairRules(products, str(tmp_path), min_support=0.4, min_confidence=0.9)
     batches = [
