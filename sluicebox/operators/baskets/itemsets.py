@@ -2,8 +2,9 @@
 
 Baskets stay where they are, as one bitmap per frequent item. Each pass sends out a bounded list of
 candidate sets, every task counts them in its own baskets, and Spark adds the counts. Nothing is
-shuffled by item, so an item that is in most baskets costs no more than any other. When there are
-too many candidates to send out, Spark's FP-growth takes over.
+shuffled by item, so an item that is in most baskets costs no more than any other. A size with more
+candidates than one pass takes is counted in several. Only the frequent sets come back, and their
+number depends on the support and the length of the baskets, not on how many baskets there are.
 """
 
 from __future__ import annotations
@@ -16,18 +17,26 @@ from itertools import combinations, groupby, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import Rows, column, list_lengths, list_owners, list_places, row_slices
+from sluicebox.functions.arrays import (
+    WORKING_CELLS,
+    Rows,
+    column,
+    joined_ranges,
+    list_lengths,
+    list_owners,
+    list_places,
+    row_slices,
+    run_starts,
+)
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.numeric import exact_share
 from sluicebox.operators.blocks import Blocked, Pieces, map_against, map_batches
 from sluicebox.storage import cached, materialize
 
-# Most itemsets that are held outside Spark, counting those found and those about to be counted.
-CANDIDATE_LIMIT = 1_000_000
+CANDIDATES_PER_PASS = 1_000_000
 # Candidates of several sizes share one pass as long as they are no more than this.
 SHARED_PASS_LIMIT = 20_000
 _BITMAP_BITS = 1 << 24
@@ -63,11 +72,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int | No
     """Every set of items that at least `min_support` of the baskets hold."""
     with cached(baskets.select("items")) as item_lists:
         total = item_lists.count()
-        min_count = least_count(min_support, total)
-        table = _mine_by_counting(item_lists, min_count, max_size)
-        if table is None:
-            table = _mine_by_pattern_growth(item_lists, min_count, total, max_size)
-    return Itemsets(table, total)
+        return Itemsets(_mine(item_lists, least_count(min_support, total), max_size), total)
 
 
 def sample_for_estimates(lines: DataFrame, key: str, seed: int) -> DataFrame:
@@ -100,21 +105,23 @@ def recount(itemsets: Itemsets, baskets: DataFrame, key: str) -> Itemsets:
 
 
 def count_pairs(baskets: DataFrame, names: Iterable[str], weight: str) -> DataFrame:
-    """Partial sums of the baskets' `weight` for each `first` < `second` among a bounded list of names.
+    """Partial sums of the baskets' `weight` for each `first` < `second` among the names.
 
-    A task multiplies its baskets' item matrix with itself, so no basket is unfolded into its pairs.
+    A task adds up the pairs of a batch before it hands them on, a bounded number at a time.
     """
     known = pa.array(sorted(names), pa.string())
 
-    def multiply(batch: pa.RecordBatch) -> Pieces:
-        together = np.zeros((len(known), len(known)))
-        for part in row_slices(batch.num_rows, len(known)):
-            holds = item_matrix(batch[part], known).astype(np.float32)
-            together += (holds * column(batch[part], weight).astype(np.float32)) @ holds.T
-        first, second = np.nonzero(np.triu(together, 1))
-        yield [known.take(first), known.take(second), together[first, second]]
+    def add_pairs(batch: pa.RecordBatch) -> Pieces:
+        codes = list_places(batch, "items", known)
+        owners, codes = np.divmod(np.sort((list_owners(batch, "items") << 32 | codes)[codes >= 0]), 1 << 32)
+        later, weights = np.searchsorted(owners, owners, "right") - np.arange(len(owners)) - 1, column(batch, weight)
+        for firsts in np.split(np.arange(len(codes)), run_starts(np.cumsum(later) // WORKING_CELLS)[1:]):
+            keys = np.repeat(codes[firsts] << 32, later[firsts]) | codes[joined_ranges(firsts + 1, later[firsts])]
+            pairs, places = np.unique(keys, return_inverse=True)
+            sums = np.bincount(places, np.repeat(weights[owners[firsts]], later[firsts]))
+            yield [known.take(pairs >> 32), known.take(pairs & 0xFFFFFFFF), sums]
 
-    return map_batches(baskets.select("items", weight), multiply, "first STRING, second STRING, basket_count BIGINT")
+    return map_batches(baskets.select("items", weight), add_pairs, "first STRING, second STRING, basket_count BIGINT")
 
 
 def item_matrix(baskets: Rows, known: pa.Array) -> np.ndarray:
@@ -130,37 +137,36 @@ def coded_sets(sets: pa.Table, name: str, known: pa.Array) -> list[np.ndarray]:
     return np.split(list_places(sets, name, known), np.cumsum(list_lengths(sets, name))[:-1])
 
 
-def _mine_by_counting(item_lists: DataFrame, min_count: int, max_size: int | None) -> DataFrame | None:
-    """The frequent sets, or None once they and their candidates outgrow the limit."""
+def _mine(item_lists: DataFrame, min_count: int, max_size: int | None) -> DataFrame:
     item_counts = item_lists.select(F.explode("items").alias("item")).groupBy("item").count()
-    singles = item_counts.where(f"count >= {min_count}").orderBy("item").limit(CANDIDATE_LIMIT + 1).collect()
-    if len(singles) > CANDIDATE_LIMIT:
-        return None
+    singles = sorted(item_counts.where(f"count >= {min_count}").collect())
     names = [name for name, _ in singles]
     found = {(code,): count for code, (_, count) in enumerate(singles)}
     with cached(_bitmaps(item_lists, names)) as bitmaps:
-        level = list(found)
-        while candidates := _candidates_after(level, max_size):
-            if len(found) + len(candidates) > CANDIDATE_LIMIT:
-                return None
-            counts = _count(bitmaps, candidates, len(names)).where(f"baskets >= {min_count}").collect()
-            found.update((candidates[index], count) for index, count in sorted(counts))
-            level = [codes for codes in found if len(codes) == len(candidates[-1])]
+        size = 1
+        while size != max_size and (level := [codes for codes in found if len(codes) == size]):
+            size += 1
+            for candidates in _passes_after(level, max_size):
+                counts = _count(bitmaps, candidates, len(names)).where(f"baskets >= {min_count}").collect()
+                found.update((candidates[index], count) for index, count in sorted(counts))
+                size = len(candidates[-1])
     items = pa.array([[names[code] for code in codes] for codes in found], pa.list_(pa.string()))
     table = pa.table({"items": items, "basket_count": pa.array(found.values(), pa.int64())})
     return item_lists.sparkSession.createDataFrame(table)
 
 
-def _candidates_after(level: list[Codes], max_size: int | None) -> list[Codes]:
-    """Candidates one item larger than the sets in `level`, and larger ones too while they are few."""
-    candidates: list[Codes] = []
-    while level and len(level[0]) != max_size:
-        room = SHARED_PASS_LIMIT - len(candidates) if candidates else CANDIDATE_LIMIT
-        level = list(islice(_extensions(level), max(room, 0) + 1))
-        if candidates and len(level) > room:
+def _passes_after(level: list[Codes], max_size: int | None) -> Iterator[list[Codes]]:
+    """For each pass, candidates one item larger than the sets in `level`. If they are few, larger ones join them."""
+    pending = _extensions(level)
+    candidates = largest = list(islice(pending, CANDIDATES_PER_PASS))
+    while largest and len(largest[0]) != max_size and len(candidates) < min(SHARED_PASS_LIMIT, CANDIDATES_PER_PASS):
+        largest = list(islice(_extensions(largest), SHARED_PASS_LIMIT))
+        if len(candidates) + len(largest) > SHARED_PASS_LIMIT:
             break
-        candidates += level
-    return candidates
+        candidates = candidates + largest
+    while candidates:
+        yield candidates
+        candidates = list(islice(pending, CANDIDATES_PER_PASS))
 
 
 def _extensions(level: list[Codes]) -> Iterator[Codes]:
@@ -203,10 +209,3 @@ def _count(bitmaps: DataFrame, candidates: list[Codes], item_count: int) -> Data
 
     partial = bitmaps.mapInArrow(count_partition, "candidate BIGINT, baskets BIGINT")
     return partial.groupBy("candidate").agg(F.sum("baskets").alias("baskets"))
-
-
-def _mine_by_pattern_growth(item_lists: DataFrame, min_count: int, total: int, max_size: int | None) -> DataFrame:
-    # Half a basket less, so that Spark's own conversion back to a count cannot be off by one.
-    model = FPGrowth(minSupport=(min_count - 0.5) / total).fit(item_lists)
-    table = model.freqItemsets.selectExpr("sort_array(items) AS items", "freq AS basket_count")
-    return materialize(table.where(f"size(items) <= {max_size}") if max_size else table)

@@ -28,9 +28,9 @@ def test_baskets_mix_columns_as_text_and_need_a_bought_item(table):
 
 @pytest.mark.parametrize("max_size", [None, 2])
 @pytest.mark.parametrize(
-    "limit, value", [("SHARED_PASS_LIMIT", 20_000), ("SHARED_PASS_LIMIT", 0), ("CANDIDATE_LIMIT", 20)]
+    "limit, value", [("SHARED_PASS_LIMIT", 20_000), ("SHARED_PASS_LIMIT", 0), ("CANDIDATES_PER_PASS", 20)]
 )
-def test_every_way_of_mining_finds_what_enumeration_finds(table, monkeypatch, limit, value, max_size):
+def test_any_division_into_passes_finds_what_enumeration_finds(table, monkeypatch, limit, value, max_size):
     monkeypatch.setattr(f"sluicebox.operators.baskets.itemsets.{limit}", value)
     baskets = random_baskets()
     counts = Counter()
