@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import column, matrix
 from sluicebox.functions.hashing import uniform_draw
-from sluicebox.operators.blocks import Pieces, map_batches
+from sluicebox.operators.blocks import Pieces, map_batches, map_blocks
 from sluicebox.operators.trees.nodes import LEAF, descend
 
 RECORDS_PER_CELL = 8_192
-# The cells are drawn from a sample with this many records for each, but of at most this many numbers.
+# The cells are drawn from a sample with this many records for each. A task takes this many of its numbers.
 _SAMPLED_PER_CELL = 64
-SAMPLED_NUMBER_LIMIT = 8_000_000
+SAMPLED_NUMBERS_PER_TASK = 8_000_000
 
 
 class Boxes(NamedTuple):
-    """The lowest and highest values of the records below every node, and the size of the fullest cell."""
+    """The lowest and highest values of the records below every node."""
 
     low: np.ndarray
     high: np.ndarray
-    fullest: int
 
     def squared_distances(self, node: int, points: np.ndarray) -> np.ndarray:
         gaps = np.maximum(np.maximum(self.low[node] - points, points - self.high[node]), 0)
@@ -46,12 +45,9 @@ class Cells:
         return len(self.left)
 
     @classmethod
-    def around(cls, records: DataFrame) -> Cells:
-        """Halve a sample of the records at the mean of its widest feature until each part is small."""
-        total, dimension = records.agg(F.count("*"), F.expr("coalesce(max(size(features)), 0)")).first()
-        share = min(_SAMPLED_PER_CELL / RECORDS_PER_CELL, SAMPLED_NUMBER_LIMIT / max(total * dimension, 1), 1)
-        sample = records.where(uniform_draw(["record_id"], 0) < share).toArrow().sort_by("record_id")
-        nodes, pending = [], deque([matrix(sample, "features")])
+    def halving(cls, sample: np.ndarray) -> Cells:
+        """Halve the sample at the mean of its widest feature until each part is small."""
+        nodes, pending = [], deque([sample])
         while pending:
             part, node = pending.popleft(), (LEAF, np.inf, len(nodes))
             if len(part) > min(_SAMPLED_PER_CELL, RECORDS_PER_CELL):
@@ -64,6 +60,15 @@ class Cells:
             nodes.append(node)
         return cls(*map(np.array, zip(*nodes)))
 
+    def refined(self, parts: dict[int, Cells]) -> Cells:
+        """These cells with some of them replaced by their parts."""
+        starts = np.cumsum([len(self), *map(len, parts.values())])[:-1]
+        shifted = [(own.feature, own.threshold, own.left + start) for own, start in zip(parts.values(), starts)]
+        fields = list(map(np.concatenate, zip((self.feature, self.threshold, self.left), *shifted)))
+        for values in fields:
+            values[list(parts)] = values[starts]
+        return Cells(*fields)
+
     def place(self, frame: DataFrame) -> DataFrame:
         """Add the `cell` in which each row's features lie."""
 
@@ -76,8 +81,7 @@ class Cells:
     def measure(self, placed: DataFrame) -> Boxes:
         """The true extent of the placed records, which is far tighter than the cuts alone."""
         values = placed.selectExpr("cell", "posexplode(features) AS (feature, value)").groupBy("cell", "feature")
-        extents = values.agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
-        extents = extents.toArrow()
+        extents = values.agg(F.min("value").alias("low"), F.max("value").alias("high")).toArrow()
         cell, feature = column(extents, "cell"), column(extents, "feature")
         shape = len(self), feature.max(initial=0) + 1
         low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
@@ -85,7 +89,7 @@ class Cells:
         for node in np.flatnonzero(self.feature != LEAF)[::-1]:
             children = slice(self.left[node], self.left[node] + 2)
             low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-        return Boxes(low, high, column(extents, "size").max(initial=0))
+        return Boxes(low, high)
 
     def within_radius(self, points: DataFrame, boxes: Boxes) -> DataFrame:
         """Each point once for every other `cell` whose box is within its squared `radius`."""
@@ -102,3 +106,30 @@ class Cells:
                     pending += [(self.left[node], rows), (self.left[node] + 1, rows)]
 
         return map_batches(points, reach, "point_id STRING, features ARRAY<DOUBLE>, cell INT")
+
+
+def cells_around(records: DataFrame) -> Cells:
+    """Cells of about `RECORDS_PER_CELL` records, however many there are.
+
+    Each cell is halved again and again by a task of its own. If its sample is too large for a task, a
+    thinner one gives coarser parts, and these are divided in the next pass.
+    """
+    fullest, dimension = records.agg(F.count("*"), F.expr("coalesce(max(size(features)), 1)")).first()
+    cells, placed = Cells.halving(np.empty((0, dimension))), records.withColumn("cell", F.lit(0))
+    full_share = min(_SAMPLED_PER_CELL / RECORDS_PER_CELL, 1)
+    while True:
+        share = min(full_share, SAMPLED_NUMBERS_PER_TASK / max(fullest * dimension, 1))
+        sample = placed.where(uniform_draw(["record_id"], len(cells)) < share).withColumnRenamed("cell", "block")
+        schema = "cell INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, left ARRAY<INT>"
+        divided = sorted(map_blocks(sample, len(cells), _halve_cell, schema).collect())
+        cells = cells.refined({cell: Cells(*map(np.array, fields)) for cell, *fields in divided})
+        if share == full_share or not divided:
+            return cells
+        placed = cells.place(records)
+        fullest = placed.groupBy("cell").count().agg(F.max("count")).first()[0]
+
+
+def _halve_cell(sample: pa.Table) -> Pieces:
+    parts = Cells.halving(matrix(sample.sort_by("record_id"), "features"))
+    if len(parts) > 1:
+        yield [sample["block"][:1], [parts.feature], [parts.threshold], [parts.left]]

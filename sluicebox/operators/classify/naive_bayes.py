@@ -43,17 +43,23 @@ class GaussianNaiveBayes:
     @classmethod
     def fit(cls, train: DataFrame, smoothing: float = VARIANCE_SMOOTHING) -> GaussianNaiveBayes:
         """Learn from `features` and the integer `label`."""
+        return cls.fit_each(train, [smoothing])[0]
+
+    @classmethod
+    def fit_each(cls, train: DataFrame, smoothings: Sequence[float]) -> list[GaussianNaiveBayes]:
+        """One model per smoothing, from a single pass."""
         cells = train.selectExpr("label", "posexplode(features) AS (feature, value)").groupBy("label", "feature")
         moments = sorted(cells.agg(F.count("value"), F.avg("value"), F.var_pop("value")).collect())
         by_label = {label: [row[2:] for row in rows] for label, rows in groupby(moments, key=lambda row: row.label)}
         if not by_label:
-            return cls([])
+            return [cls([])] * len(smoothings)
         sizes, means, variances = np.moveaxis(np.array(list(by_label.values())), 2, 0)
         priors = sizes[:, 0] / sizes[:, 0].sum()
         if not variances.any() and np.allclose(means, means[0], rtol=1e-12, atol=0):
-            return cls([])
-        variances = variances + smoothing * (priors @ (variances + (means - priors @ means) ** 2)).max()
-        return cls(list(map(ClassProfile, by_label, priors.tolist(), means.tolist(), variances.tolist())))
+            return [cls([])] * len(smoothings)
+        largest = (priors @ (variances + (means - priors @ means) ** 2)).max()
+        raised = ((variances + smoothing * largest).tolist() for smoothing in smoothings)
+        return [cls(list(map(ClassProfile, by_label, priors.tolist(), means.tolist(), own))) for own in raised]
 
     def score(self, label: int | None) -> Column:
         """The log of the class's prior times the density of a row's `features`; null for an unknown class."""

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import matrix, row_slices, squared_distances, top_columns
-from sluicebox.functions.hashing import block_of
 from sluicebox.functions.numeric import RANKING_DECIMALS, ranking_key
-from sluicebox.operators.blocks import Grid, Pieces, block_count, map_block_pairs
-from sluicebox.operators.classify.cells import Boxes, Cells
+from sluicebox.operators.blocks import Pieces, block_count, map_block_pairs
+from sluicebox.operators.classify.cells import cells_around
 from sluicebox.operators.classify.points import attach, distinct_points, with_point_id
+from sluicebox.operators.joins import sum_by
 from sluicebox.operators.ranking import top_per_group
+from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
 
 # A cell that ends up with more than this on either side is shared between tasks.
@@ -31,7 +32,7 @@ _FOUND = "point_id STRING, record_id BIGINT, is_positive BOOLEAN, distance DOUBL
 
 
 def nearest_records(train: DataFrame, records: DataFrame, count: int = 5, slack: float = 1.0) -> DataFrame:
-    """Add `neighbour_ids`, nearest first with ties to the smaller id, and their `positive_votes`.
+    """Add `neighbour_ids`, nearest first with ties to the smaller id, their `neighbour_classes` and `positive_votes`.
 
     `train` has `record_id`, `features` and `is_positive`. With a `slack` above 1, fewer cells are
     visited, and no listed neighbour is more than that factor farther than the true last one.
@@ -39,22 +40,26 @@ def nearest_records(train: DataFrame, records: DataFrame, count: int = 5, slack:
     # Of many equal records, only the first few can ever be anyone's neighbours.
     known = top_per_group(with_point_id(train), ["point_id"], ["record_id"], count, "copy")
     known = materialize(known.select("record_id", "is_positive", "features"))
-    cells = Cells.around(known)
+    cells = cells_around(known)
     known, points = materialize(cells.place(known)), materialize(cells.place(distinct_points(records)))
-    boxes = cells.measure(known)
 
-    best = _closest(_search_cells(points, known, boxes, count), count)
+    best = _closest(_search_cells(points, known, count), count)
     if len(cells) > 1:
         at_home = materialize(best.drop("rank"))
-        visitors = materialize(cells.within_radius(points.join(_radii(at_home, count, slack), "point_id"), boxes))
-        best = _closest(at_home.unionByName(_search_cells(visitors, known, boxes, count)), count)
+        searching = points.join(_radii(at_home, count, slack), "point_id")
+        visitors = materialize(cells.within_radius(searching, cells.measure(known)))
+        best = _closest(at_home.unionByName(_search_cells(visitors, known, count)), count)
 
-    lists = best.groupBy("point_id").agg(
-        F.expr("int(count_if(is_positive)) AS positive_votes"),
-        F.expr("sort_array(collect_list(struct(rank, record_id))).record_id AS neighbour_ids"),
-    )
-    voted = attach(records, lists).fillna(0, "positive_votes")
-    return voted.withColumn("neighbour_ids", F.expr("coalesce(neighbour_ids, array())"))
+    in_order = F.expr("sort_array(collect_list(struct(rank, record_id, is_positive))) AS found")
+    ranked = best.groupBy("point_id").agg(in_order)
+    lists = {"neighbour_ids": "found.record_id", "neighbour_classes": "found.is_positive"}
+    listed = attach(records, ranked).withColumns({name: F.coalesce(field, F.array()) for name, field in lists.items()})
+    return listed.drop("found").withColumn("positive_votes", F.expr(positive_votes(count)))
+
+
+def positive_votes(count: int) -> str:
+    """SQL for the number of positive ones among a record's first `count` neighbours."""
+    return f"size(array_remove(slice(neighbour_classes, 1, {count:d}), false))"
 
 
 def _closest(found: DataFrame, count: int) -> DataFrame:
@@ -67,18 +72,23 @@ def _radii(best: DataFrame, count: int, slack: float) -> DataFrame:
     return best.groupBy("point_id").agg(F.expr(f"IF(count(*) < {count}, double('inf'), {reach}) AS radius"))
 
 
-def _search_cells(points: DataFrame, known: DataFrame, boxes: Boxes, count: int) -> DataFrame:
-    """For each point and each shard of its `cell`, the `count` nearest known records."""
-    busiest = points.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
-    grid = Grid(block_count(busiest, POINTS_PER_TASK), block_count(boxes.fullest, RECORDS_PER_TASK))
-    in_cell = F.col("cell") * grid.tiles + F.col("block")
-    return map_block_pairs(
-        grid.along_row(points, block_of(["point_id"], grid.rows)).withColumn("block", in_cell),
-        grid.along_column(known, block_of(["record_id"], grid.columns)).withColumn("block", in_cell),
-        len(boxes.low) * grid.tiles,
-        partial(_search_tile, count=count),
-        _FOUND,
-    )
+def _search_cells(points: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """For each point and each shard of its `cell`, the `count` nearest known records. Each cell has its own grid."""
+    sides = points.selectExpr("cell", "1 AS asking", "0 AS offered").union(known.selectExpr("cell", "0", "1"))
+    grids, tiles = [], 0
+    for cell, asking, offered in sorted(sum_by(sides, ["cell"]).where("asking > 0").collect()):
+        rows, columns = block_count(asking, POINTS_PER_TASK), block_count(offered, RECORDS_PER_TASK)
+        grids.append((cell, tiles, rows, columns))
+        tiles += rows * columns
+    grids = F.broadcast(small_table(points.sparkSession, grids, "cell INT, first INT, height INT, width INT"))
+
+    def send(frame: DataFrame, steps: str, row: str, column: str) -> DataFrame:
+        copies = frame.join(grids, "cell").selectExpr("*", f"explode(sequence(0, {steps} - 1)) AS step")
+        return copies.selectExpr(*frame.columns, f"int(first + {row} * width + {column}) AS block")
+
+    left = send(points, "width", "pmod(xxhash64(point_id), height)", "step")
+    right = send(known, "height", "step", "pmod(xxhash64(record_id), width)")
+    return map_block_pairs(left, right, max(tiles, 1), partial(_search_tile, count=count), _FOUND)
 
 
 def _search_tile(asking: pa.Table, offered: pa.Table, count: int) -> Pieces:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sluicebox.operators.classify.cells import cells_around
 from sluicebox.operators.classify.metrics import measure_classifier
 from sluicebox.operators.classify.naive_bayes import GaussianNaiveBayes
 from sluicebox.operators.classify.nearest import nearest_records
@@ -17,6 +18,7 @@ KNOWN = 1_000
 @pytest.fixture
 def neighbours(table, monkeypatch):
     monkeypatch.setattr("sluicebox.operators.classify.cells.RECORDS_PER_CELL", 40)
+    monkeypatch.setattr("sluicebox.operators.classify.cells.SAMPLED_NUMBERS_PER_TASK", 600)
     monkeypatch.setattr("sluicebox.operators.classify.nearest.RECORDS_PER_TASK", 25)
     monkeypatch.setattr("sluicebox.operators.classify.nearest.POINTS_PER_TASK", 40)
     monkeypatch.setattr("sluicebox.operators.blocks.PARTITION_LIMIT", 3)
@@ -45,6 +47,22 @@ def test_approximate_neighbours_stay_within_their_slack(neighbours):
         assert len(set(found)) == 5 and distances[found].max() <= 1.5 * np.sort(distances)[4] + 1e-9
 
 
+def test_cells_keep_splitting_when_the_sample_outgrows_a_task(spark, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.classify.cells.RECORDS_PER_CELL", 20)
+    monkeypatch.setattr("sluicebox.operators.classify.cells.SAMPLED_NUMBERS_PER_TASK", 200)
+    monkeypatch.setattr("sluicebox.operators.blocks.PARTITION_LIMIT", 3)
+    records = spark.range(5_000).selectExpr("id AS record_id", "array(sin(id), cos(7 * id)) AS features")
+    assert max(size for _, size in cells_around(records).place(records).groupBy("cell").count().collect()) <= 20
+
+
+def test_naive_bayes_scores_worked_by_hand(table):
+    # Class 0 has the mean 1, variance 1 and prior 1/3. Class 1 has the mean 6, variance 4 and prior 2/3.
+    train = table("features ARRAY<DOUBLE>, label INT", [([0.0], 0), ([2.0], 0)] + [([4.0], 1), ([8.0], 1)] * 2)
+    model = GaussianNaiveBayes.fit(train, smoothing=0)
+    scores = train.where("features[0] = 2").select(model.score(0), model.score(1), model.predict()).first()
+    assert scores == pytest.approx((-1.098612 - 0.918939 - 0.5, -0.405465 - 1.612086 - 2, 0), abs=1e-5)
+
+
 def test_naive_bayes_has_no_verdict_when_nothing_varies(table):
     train = table("features ARRAY<DOUBLE>, label INT", [([0.1], 0)] * 3 + [([0.1], 1)] * 7)
     model = GaussianNaiveBayes.fit(train)
