@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.naming import distinct_names
 from sluicebox.llm.jaccard.join import drop_near_duplicates
 from sluicebox.llm.languages import LanguageModel
-from sluicebox.llm.pieces.codec import encode_pieces
+from sluicebox.llm.pieces.codec import encode_and_decode
 from sluicebox.llm.pieces.model import PieceModel
 from sluicebox.llm.queries import PIECE_MODEL, TRAINING_MIX
 from sluicebox.llm.repeats.removal import kept_text, with_repeats
@@ -63,10 +63,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per input row: `doc_id`, `lang`, `source`, the SentencePiece `ids` and `n_tokens`."""
-    ids = encode_pieces(PieceModel.load(tokenizer_path(PIECE_MODEL)), "text")
-    encoded = docs.select("doc_id", "lang", "source", ids.alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """A row per input row with the SentencePiece `ids`, `n_tokens` and whether they decode to the same text."""
+    coded = encode_and_decode(PieceModel.load(tokenizer_path(PIECE_MODEL)), "text").alias("coded")
+    results = "coded.ids", "bigint(size(coded.ids)) AS n_tokens", "coded.text = coalesce(text, '') AS is_lossless"
+    return docs.select("doc_id", "lang", "source", "text", coded).selectExpr("doc_id", "lang", "source", *results)
 
 
 STAGES = [
