@@ -71,7 +71,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Keep one row of each component, with all its columns: the one with the smallest id. Null ids go."""
     keepers = JaccardJoin.of(documents, similarity).components().where("doc_id = component_id").select("doc_id")
     rows = documents.select("doc_id", F.struct(*map(quoted, documents.columns)).alias("document"))
-    return rows.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("document.*")
+    one_row = F.expr("min_by(document, xxhash64(document.text)) AS document")
+    return rows.join(keepers, "doc_id", "left_semi").groupBy("doc_id").agg(one_row).select("document.*")
 
 
 def _classes_and_suspects(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
