@@ -2,11 +2,11 @@
 
 A signature has two lists: the indexed sets that have it as a subset, and those that have it as a
 deletion. Blocks of texts count their signatures, the counts are added up across blocks, and the totals
-go back. Each text then spends its probes on the shortest lists, which steers it clear of empty
+go back. Each text then spends its probes on the cheapest lists, which steers it clear of empty
 segments and boilerplate. However frequent a signature is, it costs one record per block.
 
 Similar texts share hundreds of lists. So that they meet once and not hundreds of times, lists with the
-same smallest member, the `pivot`, and about the same length, the `scale`, form one *meeting*.
+same smallest member, the `pivot`, and the same `scale` of length and subset size form one *meeting*.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ from sluicebox.session import core_count
 # A block of texts has about this many shingles.
 BLOCK_SHINGLES = 300_000
 
+# What one member of a list costs, by the size of the subset that they share. Texts that share several
+# shingles are mostly near copies, which one comparison connects. Those that share none are strangers.
+_COST_BY_SUBSET_SIZE = np.array([1 << 20, 1 << 8, 1 << 3, 1])
 _NO_PIVOT = np.iinfo(np.int64).max
 
 
@@ -112,16 +115,19 @@ def _choose_probes(similarity: Similarity, texts: pa.Table, parcels: pa.Table) -
 
     # A first probe reads the subset's list of subsets. A second also reads its list of deletions, and
     # the lists of subsets of its own deletions.
-    own_deletions = np.bincount(segments.element_slots, subsets[~is_subset], is_subset.sum()).astype(np.int64)
-    by_slot = segments.allocate(other_subsets[is_subset], deletions[is_subset] + own_deletions)
+    sizes = np.bincount(segments.element_slots, minlength=is_subset.sum())
+    own_deletions = np.bincount(segments.element_slots, subsets[~is_subset], len(sizes)).astype(np.int64)
+    whole, shortened = (_COST_BY_SUBSET_SIZE.take(size, mode="clip") for size in (sizes, sizes - 1))
+    second_costs = whole * deletions[is_subset] + shortened * own_deletions
+    by_slot = segments.allocate(whole * other_subsets[is_subset], second_costs)
     probes = np.concatenate([by_slot, by_slot[segments.element_slots] - 1])
-    visits = []
+    size_classes, visits = np.minimum(np.concatenate([sizes, sizes[segments.element_slots] - 1]), 2), []
     for lengths, probing, listed in (
         (subsets, (probes >= 1) & (other_subsets > 0), indexed & is_subset),
         (deletions, (probes == 2) & (deletions > 0), indexed & ~is_subset),
     ):
         entries = np.flatnonzero(probing | listed)
-        scales = np.frexp(lengths[entries])[1] // 3
+        scales = np.frexp(lengths[entries])[1] // 3 * 3 + size_classes[entries]
         fields = [pivots[entries], scales, segments.sets[placements[entries]], probing[entries], listed[entries]]
         visits.append(pa.table(fields, names=["pivot", "scale", "set", "probes", "indexed"]))
     by_meeting = pa.concat_tables(visits).group_by(["pivot", "scale", "set"], use_threads=False)
