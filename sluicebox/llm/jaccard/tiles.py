@@ -18,7 +18,9 @@ from sluicebox.operators.blocks import Pieces
 from sluicebox.storage import materialize
 
 # Texts are dealt into parts of about this many shingles, and a tile holds two parts.
-PART_SHINGLES = 40_000
+PART_SHINGLES = 200_000
+# A text counts this much more, so that a part of very short ones does not hold too many pairs.
+_SHINGLES_PER_TEXT = 50
 
 _MEETING = ["pivot", "scale"]
 _LINKS = "doc_id BIGINT, other_id BIGINT, n_common BIGINT, n_union BIGINT, component BIGINT, other_component BIGINT"
@@ -70,18 +72,18 @@ def _open_seats(meetings: DataFrame) -> DataFrame:
         "probes > core.probes AND indexed > 0 AS strays_probe",
         "core.probes > 0 AND indexed > core.indexed AS core_probes",
     )
-    seats = """stack(4,
-        true, true, strays_probe AND probes AND component != core,
-        false, false, strays_probe AND indexed,
-        true, false, core_probes AND indexed AND component != core,
-        false, true, core_probes AND probes AND component = core
-    ) AS (is_row, probes, is_open)"""
+    seats = """inline(array_compact(array(
+        IF(strays_probe AND probes AND component != core, (true, true), NULL),
+        IF(strays_probe AND indexed, (false, false), NULL),
+        IF(core_probes AND indexed AND component != core, (true, false), NULL),
+        IF(core_probes AND probes AND component = core, (false, true), NULL)
+    ))) AS (is_row, probes)"""
     members = meetings.join(materialize(cores.where("strays_probe OR core_probes")), _MEETING)
-    return members.selectExpr(*_MEETING, "core", "doc_id", "component", "n_shingles", seats).where("is_open")
+    return members.selectExpr(*_MEETING, "core", "doc_id", "component", "n_shingles", seats)
 
 
 def _parts() -> Column:
-    return F.expr(f"ceil(sum(n_shingles) / {PART_SHINGLES}) AS parts")
+    return F.expr(f"ceil(sum(n_shingles + {_SHINGLES_PER_TEXT}) / {PART_SHINGLES}) AS parts")
 
 
 def verify(tiles: DataFrame, suspects: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:

@@ -76,7 +76,7 @@ def test_components_equal_brute_force(spark, corpus, corpus_dir):
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(percent=60, words=1)])
 def test_groups_larger_than_a_tile_lose_no_link(texts, monkeypatch, similarity):
-    monkeypatch.setattr("sluicebox.llm.jaccard.tiles.PART_SHINGLES", 600)
+    monkeypatch.setattr("sluicebox.llm.jaccard.tiles.PART_SHINGLES", 1_000)
     monkeypatch.setattr("sluicebox.llm.jaccard.probing.BLOCK_SHINGLES", 6_000)
     draw = random.Random(similarity.percent)
     made = edited_copies(draw, 100, 200, 35 // similarity.words)
