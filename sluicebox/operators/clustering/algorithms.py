@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.blocks import spread
 from sluicebox.operators.clustering.kmeans import fit_kmeans
 from sluicebox.operators.clustering.spectral import fit_spectral
-from sluicebox.operators.clustering.vectors import Vectors, label_vectors
+from sluicebox.operators.clustering.vectors import Resolution, Vectors, label_vectors
 from sluicebox.operators.clustering.ward import fit_ward
 from sluicebox.session import core_count, run_concurrently
 from sluicebox.storage import cached
@@ -38,7 +38,9 @@ class Labelled:
         return named.select("run.*", *(name for name in frame.columns if name != "run"))
 
 
-def cluster_vectors(vectors: Vectors, algorithms: Sequence[str], ks: Sequence[int], seed: int = 1) -> Labelled:
+def cluster_vectors(
+    vectors: Vectors, algorithms: Sequence[str], ks: Sequence[int], seed: int = 1, resolution: Resolution = Resolution()
+) -> Labelled:
     """Cluster with every algorithm into every number of clusters in `ks`.
 
     Equal vectors are fitted once, with their number as a weight, and always share a label. A k above
@@ -51,7 +53,7 @@ def cluster_vectors(vectors: Vectors, algorithms: Sequence[str], ks: Sequence[in
     partitions = max(vectors.frame.rdd.getNumPartitions(), core_count(vectors.frame.sparkSession))
     with cached(vectors.distinct().frame.repartition(partitions, vectors.key)) as frame:
         points = vectors.with_frame(frame)
-        calls = [partial(ALGORITHMS[name], points, ks, seed) for name in algorithms]
+        calls = [partial(ALGORITHMS[name], points, ks, seed, resolution) for name in algorithms]
         fits = run_concurrently(frame.sparkSession, calls)
     labelled = label_vectors(vectors.with_frame(spread(vectors.frame, vectors.key)), fits)
     return Labelled(labelled, [(name, k) for name, fit in zip(algorithms, fits) for k in fit.ks])

@@ -84,7 +84,7 @@ def assign_to_nearest(vectors: Vectors, centres: DataFrame) -> DataFrame:
 
 
 def _against_centres(vectors: Vectors, centres: DataFrame, function: Callable) -> tuple[DataFrame, int]:
-    per_block = vectors.space.affordable(VECTORS_PER_BLOCK)
+    per_block = vectors.space.block_rows(VECTORS_PER_BLOCK)
     return map_against(
         Blocked(vectors.frame, vectors.key, per_block),
         Blocked(centres.select("label", *vectors.space.columns), "label", per_block),

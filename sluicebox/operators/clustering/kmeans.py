@@ -2,7 +2,7 @@
 
 Comparing nine cluster counts with ten starts each is ninety fits, and Spark's own k-means would read
 the data anew for each. Here they all advance in the same pass: tasks return per-centre sums, and only
-the centres travel. Each start has settled on a sample before, so few passes remain.
+the centres travel. Each start has settled on a summary of all vectors before, so few passes remain.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ import pyarrow as pa
 
 from sluicebox.functions.arrays import column, squared_distances
 from sluicebox.operators.blocks import sum_over_batches
-from sluicebox.operators.clustering.seeding import seed_centres
-from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors
+from sluicebox.operators.clustering.seeding import draw_candidates, first_centres
+from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Resolution, Vectors
 
 # A start has settled once no more than this share of the vectors would change cluster.
 SETTLED_SHARE = 0.005
+# Starts share a pass while their centres have this many numbers in all. No result depends on it.
+CENTRE_CELLS_PER_PASS = 8_000_000
 
 
 class ClusterSums(NamedTuple):
@@ -57,13 +59,21 @@ class _Start:
 
 
 def fit_kmeans(
-    points: Vectors, ks: Sequence[int], seed: int = 1, starts: int = 10, max_passes: int = 300
+    points: Vectors,
+    ks: Sequence[int],
+    seed: int = 1,
+    resolution: Resolution = Resolution(),
+    starts: int = 10,
+    max_passes: int = 300,
 ) -> Clustering:
     """For each k, the start with the least squared error. `points` are distinct, cached and have `copies`."""
-    fits = [_Start(centres) for centres in seed_centres(points, ks, starts, seed, max_passes)]
-    if not fits:
+    candidates = draw_candidates(points, resolution.candidates, 2 * max(ks), seed)
+    if not len(candidates):
         return NO_CLUSTERS
-    together = max(1, points.space.affordable(len(fits) * max(ks)) // max(ks))
+    [groups] = sum_clusters(points, [candidates])
+    means, sizes = groups.means()[groups.sizes > 0], groups.sizes[groups.sizes > 0]
+    fits = [_Start(centres) for centres in first_centres(means, sizes, ks, starts, seed, max_passes)]
+    together = max(1, CENTRE_CELLS_PER_PASS // (max(ks) * max(points.space.dimension, 1)))
     for first in range(0, len(fits), together):
         _run_lloyd(points, fits[first : first + together], max_passes)
     best = {len(fit.centres): fit.centres for fit in sorted(fits, key=lambda fit: fit.explained)}

@@ -1,4 +1,11 @@
-"""First centres for k-means: k-means++ and Lloyd's algorithm on a bounded sample (Bradley and Fayyad, 1998)."""
+"""First centres for k-means from all vectors, by scalable k-means++ (Bahmani et al., 2012).
+
+Half of the candidates are drawn evenly. For the other half, every vector of the table gets a chance in
+proportion to its squared distance from these, so that no far-off group is missed. One more pass gathers
+every vector into its nearest candidate's group.
+
+All starts then run k-means++ and Lloyd's algorithm on the groups' means, weighted by their sizes.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +15,52 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import Pieces, map_blocks
-from sluicebox.operators.clustering.vectors import Vectors, sample_weights
-from sluicebox.session import core_count
+from sluicebox.functions.arrays import column, squared_distances
+from sluicebox.functions.hashing import uniform_draw
+from sluicebox.operators.blocks import Pieces, map_batches
+from sluicebox.operators.clustering.vectors import Vectors
+from sluicebox.storage import cached
 
-SEEDING_SAMPLE = 4_096
 # Squared distances below this share of a vector's squared length are rounding noise.
 _NOISE = 1e-10
 
 
-def seed_centres(points: Vectors, ks: Sequence[int], starts: int, seed: int, max_steps: int) -> list[np.ndarray]:
-    """Centres for every k and start. The starts are dealt to tasks, which all see the same sample."""
-    space, key = points.space, points.key
-    trials = list(product(sorted(set(ks)), range(starts)))
-    size = max(2 * max(ks), space.affordable(SEEDING_SAMPLE))
-    blocks = min(len(trials), core_count(points.frame.sparkSession))
-
-    def run_trials(sample: pa.Table) -> Pieces:
-        sample = sample.sort_by(key)
-        vectors, weights = space.dense(sample), sample_weights(sample, size)
-        for number in range(sample["block"][0].as_py(), len(trials), blocks):
-            k, start = trials[number]
-            centres = _spread_out(vectors, weights, k, np.random.default_rng([seed, k, start]))
-            yield [[number], [len(centres)], [_settle(vectors, weights, centres, max_steps).tobytes()]]
-
-    dealt = points.sample(size, seed).withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    seeds = sorted(map_blocks(dealt, blocks, run_trials, "number INT, k INT, centres BINARY").collect())
-    return [np.frombuffer(row.centres).reshape(row.k, space.dimension) for row in seeds]
+def draw_candidates(points: Vectors, wanted: int, fewest: int, seed: int) -> np.ndarray:
+    """About `wanted` vectors that cover the table, and at least `fewest` if it has that many distinct ones."""
+    per_pass = max(wanted // 2, fewest)
+    candidates = points.space.dense(points.sample(per_pass, seed).toArrow())
+    if len(candidates) < per_pass:
+        return candidates
+    with cached(_with_costs(points, candidates)) as costed:
+        # Rounded, so that the order of the additions cannot change who is drawn.
+        total = float(f"{costed.agg(F.sum('cost')).first()[0]:.6g}")
+        drawn = costed.where(uniform_draw([points.key], ~seed) * total < F.col("cost") * per_pass).toArrow()
+    return np.vstack([candidates, points.space.dense(drawn.sort_by(points.key))]) if len(drawn) else candidates
+
+
+def _with_costs(points: Vectors, candidates: np.ndarray) -> DataFrame:
+    """Add `cost`: the squared distance to the nearest candidate, for all copies of the vector."""
+    space = points.space
+
+    def add_costs(batch: pa.RecordBatch) -> Pieces:
+        for rows, vectors in space.slices(batch, len(candidates)):
+            gaps = squared_distances(vectors, candidates).min(axis=1)
+            gaps[gaps <= _NOISE * (1 + (vectors**2).sum(axis=1))] = 0
+            yield [*rows.columns, gaps * column(rows, "copies")]
+
+    return map_batches(points.frame, add_costs, f"{points.frame.schema.toDDL()}, cost DOUBLE")
+
+
+def first_centres(
+    means: np.ndarray, sizes: np.ndarray, ks: Sequence[int], starts: int, seed: int, max_steps: int
+) -> list[np.ndarray]:
+    """Centres for every k and start, from the means and sizes of the candidates' groups."""
+    trials = product(sorted(set(ks)), range(starts))
+    spread = (_spread_out(means, sizes, k, np.random.default_rng([seed, k, start])) for k, start in trials)
+    return [_settle(means, sizes, centres, max_steps) for centres in spread]
 
 
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -9,17 +9,20 @@ cuts the embedded vectors.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import column, squared_distances, to_lists
 from sluicebox.operators.blocks import Pieces, map_batches, sum_over_batches
 from sluicebox.operators.clustering.kmeans import fit_kmeans
-from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Space, Vectors
+from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Resolution, Space, Vectors
+from sluicebox.session import run_concurrently
 from sluicebox.storage import cached
 
-LANDMARKS = 512
 # Eigenvalues below this share of the largest are rounding noise.
 _NOISE = 1e-10
 
@@ -27,14 +30,18 @@ Embedding = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_spectral(
-    points: Vectors, ks: Sequence[int], seed: int = 1, gamma: float = 1.0, landmarks: int = LANDMARKS
+    points: Vectors, ks: Sequence[int], seed: int = 1, resolution: Resolution = Resolution(), gamma: float = 1.0
 ) -> Clustering:
     """Clusters for each k from the k leading eigenvectors. `points` are distinct, cached and have `copies`."""
-    sample = points.sample(max(max(ks), points.space.affordable(landmarks)), seed).toArrow()
-    if not sample.num_rows:
+    landmarks = points.space.dense(points.sample(max(max(ks), resolution.landmarks), seed).toArrow())
+    if not len(landmarks):
         return NO_CLUSTERS
-    embed, rank = _spectral_embedding(points, points.space.dense(sample), gamma, max(ks))
-    cuts = {k: _cut(points, embed, k, seed) for k in sorted({min(k, rank) for k in ks})}
+    embed, rank = _spectral_embedding(points, landmarks, gamma, max(ks))
+    reached = sorted({min(k, rank) for k in ks})
+    with cached(_embedded(points, embed, len(landmarks))) as embedded:
+        leading = {k: embedded.withColumn("weights", F.slice("weights", 1, k)) for k in reached}
+        fits = [partial(fit_kmeans, Vectors(leading[k], points.key, Space(k)), [k], seed, resolution) for k in reached]
+        cuts = dict(zip(reached, run_concurrently(embedded.sparkSession, fits)))
 
     def assign(batch: np.ndarray) -> np.ndarray:
         embedded = embed(batch)
@@ -50,7 +57,7 @@ def _spectral_embedding(points: Vectors, landmarks: np.ndarray, gamma: float, mo
         return np.exp(-gamma * squared_distances(batch, landmarks))
 
     whitening = _scaled_eigenvectors(similarities(landmarks))
-    totals = _sum_over(points, lambda batch, copies: copies @ similarities(batch))
+    totals = _sum_over(points, len(landmarks), lambda batch, copies: copies @ similarities(batch))
     to_degree = whitening @ (whitening.T @ totals)
 
     def degrees(near: np.ndarray) -> np.ndarray:
@@ -61,7 +68,7 @@ def _spectral_embedding(points: Vectors, landmarks: np.ndarray, gamma: float, mo
         near = similarities(batch)
         return (near.T @ (near * copies[:, None] / degrees(near))).ravel()
 
-    products = _sum_over(points, normalised_products).reshape(len(landmarks), -1)
+    products = _sum_over(points, len(landmarks), normalised_products).reshape(len(landmarks), -1)
     leading = _scaled_eigenvectors(whitening.T @ products @ whitening)[:, :most]
     # Scaled by the root of the summed degrees, so that coordinates do not shrink as the table grows.
     axes = whitening @ leading * np.sqrt(totals @ to_degree)
@@ -80,21 +87,19 @@ def _scaled_eigenvectors(symmetric: np.ndarray) -> np.ndarray:
     return vectors[:, kept] / np.sqrt(values[kept])
 
 
-def _sum_over(points: Vectors, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def _sum_over(points: Vectors, width: int, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     space = points.space
     return sum_over_batches(
         points.frame,
-        lambda batch: sum(function(dense, column(rows, "copies")) for rows, dense in space.slices(batch, LANDMARKS)),
+        lambda batch: sum(function(dense, column(rows, "copies")) for rows, dense in space.slices(batch, width)),
     )
 
 
-def _cut(points: Vectors, embed: Embedding, k: int, seed: int) -> Clustering:
+def _embedded(points: Vectors, embed: Embedding, width: int) -> DataFrame:
     space, key = points.space, points.key
 
     def embed_batch(batch: pa.RecordBatch) -> Pieces:
-        for rows, dense in space.slices(batch, LANDMARKS):
-            yield [rows[key], rows["copies"], to_lists(embed(dense)[:, :k])]
+        for rows, dense in space.slices(batch, width):
+            yield [rows[key], rows["copies"], to_lists(embed(dense))]
 
-    schema = f"{points.key_schema}, copies BIGINT, weights ARRAY<DOUBLE>"
-    with cached(map_batches(points.frame, embed_batch, schema)) as embedded:
-        return fit_kmeans(Vectors(embedded, key, Space(k)), [k], seed)
+    return map_batches(points.frame, embed_batch, f"{points.key_schema}, copies BIGINT, weights ARRAY<DOUBLE>")

@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import Rows, column, flattened, list_owners, list_places, matrix, row_slices, to_lists
+from sluicebox.functions.arrays import Rows, flattened, list_owners, list_places, matrix, row_slices, to_lists
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.operators.blocks import Pieces, map_batches
 from sluicebox.storage import materialize
 
 # Cluster centres are dense and go to every task, which bounds the number of dimensions.
 DIMENSION_LIMIT = 100_000
-# Most numbers in a sample, in a block of vectors, or in the centres of one pass.
+# Most numbers in a block of vectors.
 DENSE_CELL_LIMIT = 8_000_000
 _SPARE_CANDIDATES = 200
 # Room for a point's distances to all centres of one algorithm.
@@ -44,9 +44,9 @@ class Space:
     def columns(self) -> list[str]:
         return ["weights"] if self.terms is None else ["terms", "weights"]
 
-    def affordable(self, vectors: int) -> int:
-        """`vectors`, or as many dense ones as may be held in one place."""
-        return min(vectors, DENSE_CELL_LIMIT // max(self.dimension, 1))
+    def block_rows(self, most: int) -> int:
+        """How many dense vectors, up to `most`, go into one block of work. No result depends on it."""
+        return max(1, min(most, DENSE_CELL_LIMIT // max(self.dimension, 1)))
 
     def dense(self, rows: Rows) -> np.ndarray:
         """The rows' vectors as a matrix. Terms outside this space are left out."""
@@ -88,17 +88,24 @@ class Vectors:
         return self.with_frame(groups.agg(F.min(self.key).alias(self.key), F.count("*").alias("copies")))
 
     def sample(self, size: int, seed: int) -> DataFrame:
-        """A priority sample (Duffield, Lund and Thorup, 2007) of distinct vectors; see `sample_weights`."""
+        """A priority sample (Duffield, Lund and Thorup, 2007) of distinct vectors, by their copies."""
         ranked = self.frame.withColumn("priority", F.col("copies") / uniform_draw([self.key], seed))
         # Over twice the wanted number pass this bar, and only they travel to the final selection.
         bar = self.frame.count() / (2 * size + _SPARE_CANDIDATES)
         return ranked.where(F.col("priority") >= bar).orderBy(F.desc("priority"), self.key).limit(size)
 
 
-def sample_weights(sample: Rows, size: int) -> np.ndarray:
-    """How many vectors each sampled one stands for. One with very many copies keeps their number."""
-    cutoff = column(sample, "priority").min() if sample.num_rows == size else 0.0
-    return np.maximum(column(sample, "copies"), cutoff)
+@dataclass(frozen=True)
+class Resolution:
+    """How many vectors sum up the table for each algorithm, whatever its size or dimension.
+
+    K-means starts from `candidates`, Ward's method merges `groups`, and spectral clustering measures
+    similarities against `landmarks`. A task holds that many dense vectors.
+    """
+
+    candidates: int = 1_024
+    groups: int = 1_024
+    landmarks: int = 512
 
 
 @dataclass(frozen=True)

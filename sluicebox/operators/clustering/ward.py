@@ -13,15 +13,14 @@ import numpy as np
 
 from sluicebox.functions.arrays import squared_distances
 from sluicebox.operators.clustering.kmeans import nearest_of_each, sum_clusters
-from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Vectors
+from sluicebox.operators.clustering.vectors import NO_CLUSTERS, Clustering, Resolution, Vectors
 
-MICRO_CLUSTERS = 1_024
 _GATHERING_PASSES = 3
 
 
-def fit_ward(points: Vectors, ks: Sequence[int], seed: int = 1, groups: int = MICRO_CLUSTERS) -> Clustering:
+def fit_ward(points: Vectors, ks: Sequence[int], seed: int = 1, resolution: Resolution = Resolution()) -> Clustering:
     """Nested clusters for each k. `points` are distinct, cached and have `copies`."""
-    groups = max(2 * max(ks), points.space.affordable(groups))
+    groups = max(2 * max(ks), resolution.groups)
     seeds = points.sample(groups, seed).toArrow()
     if not seeds.num_rows:
         return NO_CLUSTERS
