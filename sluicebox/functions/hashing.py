@@ -23,9 +23,14 @@ def seeded_digest(keys: Sequence[str], seed: int) -> Column:
     return F.expr(f"md5(concat_ws(':', {texts}, '{seed:d}'))")
 
 
+def digest_number(keys: Sequence[str], seed: int) -> Column:
+    """The first eight digits of `seeded_digest` as a number below 2**32."""
+    return F.conv(F.substring(seeded_digest(keys, seed), 1, 8), 16, 10).cast("bigint")
+
+
 def one_in(parts: int, keys: Sequence[str], seed: int) -> Column:
     """True for about one key in `parts`: those whose first eight digest digits are divisible by it."""
-    return F.conv(F.substring(seeded_digest(keys, seed), 1, 8), 16, 10).cast("bigint") % parts == 0
+    return digest_number(keys, seed) % parts == 0
 
 
 def uniform_draw(keys: Sequence[str], seed: int) -> Column:

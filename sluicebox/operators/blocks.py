@@ -65,8 +65,18 @@ def _schemas(ddl: str) -> tuple[StructType, pa.Schema]:
     return schema, to_arrow_schema(schema)
 
 
-def _by_block(frame: DataFrame, blocks: int) -> GroupedData:
-    return frame.repartitionById(min(blocks, PARTITION_LIMIT), "block").groupBy("block")
+class Dealt(NamedTuple):
+    """A frame that is partitioned by its `block` already. Cached, it serves many steps with one shuffle."""
+
+    frame: DataFrame
+
+    @classmethod
+    def of(cls, frame: DataFrame | Dealt, blocks: int) -> Dealt:
+        return frame if isinstance(frame, Dealt) else cls(frame.repartitionById(min(blocks, PARTITION_LIMIT), "block"))
+
+
+def _by_block(frame: DataFrame | Dealt, blocks: int) -> GroupedData:
+    return Dealt.of(frame, blocks).frame.groupBy("block")
 
 
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Pieces], schema: str) -> DataFrame:
@@ -92,7 +102,11 @@ def map_blocks(frame: DataFrame, blocks: int, function: Callable[[pa.Table], Pie
 
 
 def map_block_pairs(
-    left: DataFrame, right: DataFrame, blocks: int, function: Callable[[pa.Table, pa.Table], Pieces], schema: str
+    left: DataFrame | Dealt,
+    right: DataFrame,
+    blocks: int,
+    function: Callable[[pa.Table, pa.Table], Pieces],
+    schema: str,
 ) -> DataFrame:
     """Run `function` on the left and right rows of each `block` that occurs on both sides."""
     spark_schema, arrow_schema = _schemas(schema)

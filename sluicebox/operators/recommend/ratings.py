@@ -17,8 +17,8 @@ PAIR = ["user_id", "movie_id"]
 RATING_SCALE = (1.0, 5.0)
 
 COMBINED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "avg_user_rating", "centered_rating"]
-# Every genre becomes a column, and a wider table is of no use to anyone.
-GENRE_COLUMN_LIMIT = 2_000
+# Genres beyond this many share one list column, since a wider table is of no use to anyone.
+GENRE_COLUMNS = 2_000
 
 MOVIES_PER_SHELF = 4_096
 CANDIDATES_PER_TASK = 20_000_000
@@ -53,6 +53,7 @@ def combine_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating row with its title, its centred rating and a 0/1 column for each genre that was rated.
 
     The genre columns follow `COMBINED_COLUMNS` in code point order and are named after their genres.
+    Any genres beyond `GENRE_COLUMNS` follow in the list `further_genres`.
     """
     movies = movie_genres(movies)
     genres = _rated_genres(ratings, movies)
@@ -60,23 +61,25 @@ def combine_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     details = movies.select("movie_id", "title", flags.alias("flags"))
     cleaned = ratings.withColumn("rating", F.when(is_finite("rating"), F.col("rating")))
     combined = lookup(center_on_user_mean(cleaned), details, "movie_id", "left")
-    indicators = [f"int(coalesce(flags[{place}], false))" for place in range(len(genres))]
-    return combined.selectExpr(*COMBINED_COLUMNS, *indicators).toDF(*distinct_names([*COMBINED_COLUMNS, *genres]))
+    named, further = genres[:GENRE_COLUMNS], len(genres[GENRE_COLUMNS:])
+    indicators = [f"int(coalesce(flags[{place}], false))" for place in range(len(named))]
+    if further:
+        rest = f"coalesce(slice(flags, {len(named) + 1}, {further}), array_repeat(false, {further}))"
+        named, indicators = [*named, "further_genres"], [*indicators, f"CAST({rest} AS ARRAY<INT>)"]
+    return combined.selectExpr(*COMBINED_COLUMNS, *indicators).toDF(*distinct_names([*COMBINED_COLUMNS, *named]))
 
 
 def _rated_genres(ratings: DataFrame, movies: DataFrame) -> list[str]:
     rated = movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_semi")
-    found = rated.select(F.explode("genres").alias("genre")).distinct().orderBy("genre")
-    genres = [row.genre for row in found.limit(GENRE_COLUMN_LIMIT + 1).collect()]
-    if len(genres) > GENRE_COLUMN_LIMIT:
-        raise ValueError(f"more than {GENRE_COLUMN_LIMIT} genres cannot each have a column")
-    return genres
+    return sorted(row.genre for row in rated.select(F.explode("genres").alias("genre")).distinct().collect())
 
 
 def gather_genre_flags(combined: DataFrame) -> DataFrame:
     """The combined table with its genre columns as one list, so that its schema is fixed."""
-    genres = ", ".join(map(quoted, combined.columns[len(COMBINED_COLUMNS) :]))
-    return combined.selectExpr(*COMBINED_COLUMNS, f"CAST(array({genres}) AS ARRAY<INT>) AS genre_flags")
+    lists = ["CAST(array() AS ARRAY<INT>)"]
+    for name, kind in combined.dtypes[len(COMBINED_COLUMNS) :]:
+        lists.append(f"array({quoted(name)})" if kind == "int" else quoted(name))
+    return combined.selectExpr(*COMBINED_COLUMNS, f"concat({', '.join(lists)}) AS genre_flags")
 
 
 def known_users(ratings: DataFrame, users: DataFrame) -> DataFrame:

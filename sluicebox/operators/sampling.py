@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.hashing import one_in, seeded_digest, uniform_draw
+from sluicebox.functions.hashing import digest_number, seeded_digest, uniform_draw
 from sluicebox.functions.numeric import exact_share
 from sluicebox.operators.ranking import number_rows
 from sluicebox.storage import cached
@@ -62,9 +63,14 @@ def threshold_sample(frame: DataFrame, key: str, share: float, seed: int) -> Dat
     return frame.where(seeded_digest([key], seed) < f"{int(fraction * 16**_DIGEST_DIGITS):032x}")
 
 
-def hold_out(frame: DataFrame, keys: Sequence[str], parts: int, seed: int) -> DataFrame:
-    """Add `is_test`, true for about one row in `parts` and independent of all other rows."""
-    return frame.withColumn("is_test", one_in(parts, keys, seed))
+def hold_out(frame: DataFrame, keys: Sequence[str], parts: int, seed: int, share: float | None = None) -> DataFrame:
+    """Add `is_test`, true for about one row in `parts` and independent of all other rows.
+
+    Any other `share` takes whole parts and the beginning of the next, so a larger hold-out contains a smaller one.
+    """
+    number = digest_number(keys, seed)
+    limit = 2**32 if share is None else math.ceil(exact_share(share) * parts * 2**32)
+    return frame.withColumn("is_test", number % parts * 2**32 + number < limit)
 
 
 def deal_folds(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,29 @@ from sluicebox.operators.recommend.cold_start import centered_totals, genre_cove
 from sluicebox.operators.recommend.factor_model import FactorModel
 from sluicebox.operators.recommend.factorization import Factorization, factorize
 from sluicebox.operators.recommend.metrics import LIST_LENGTH, MEASURES, measure_predictions
+from sluicebox.operators.recommend.movie_based import predict_from_movies
+from sluicebox.operators.recommend.neighbourhood import Neighbourhood
 from sluicebox.operators.recommend.ratings import PAIR, combine_ratings, latest_ratings
 from sluicebox.operators.recommend.tuning import compare_neighbourhood_sizes, search_factorizations, split_ratings
 from sluicebox.operators.recommend.user_based import predict_from_users
+from sluicebox.session import run_concurrently
 from sluicebox.sources.csv_files import write_csv
-from sluicebox.sources.tables import read_table, small_table, write_table
+from sluicebox.sources.tables import read_table, write_table
 from sluicebox.storage import materialize, scratch_scope
 
 # A smaller model than the final one, quick enough for comparing methods.
 TRIAL_FACTORIZATION = Factorization(factors=100, max_passes=20)
+NEIGHBOUR_MODELS = {"user_knn": predict_from_users, "item_knn": predict_from_movies}
+
+
+@dataclass(frozen=True)
+class Evaluation:
+    """Which `models` are measured on one hold-out, and the settings of the two neighbour models."""
+
+    models: Sequence[str] = ("user_knn", "mf")
+    test_share: float = 0.2
+    split_seed: int = 1
+    neighbourhood: Neighbourhood = Neighbourhood()
 
 
 @dataclass(frozen=True)
@@ -34,12 +49,14 @@ class RecommenderSettings:
     recommend: bool = True
 
     factorization: Factorization = Factorization()
+    evaluation: Evaluation = Evaluation()
     list_length: int = LIST_LENGTH
     fill_cold_start_list: bool = False
     neighbourhood_sizes: Sequence[int] = tuple(range(5, 141, 15))
     sweep_seeds: Sequence[int] = tuple(range(1, 11))
     factor_counts: Sequence[int] = (200, 400, 600, 800, 1000)
     pass_limits: Sequence[int] = (50, 100, 150)
+    regularizations: Sequence[float] = ()
 
 
 def read_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +71,25 @@ def write_combined_ratings(spark: SparkSession, data_dir: str, output_dir: str)
     return write_table(combined, f"{output_dir}/combined")
 
 
-def compare_recommenders(current: DataFrame) -> DataFrame:
-    """The measures of the user-based and the factor model, trained and tested on the same split."""
-    train, test = split_ratings(current)
-    by_neighbours = predict_from_users(train, test).selectExpr("'user_knn' AS model", *test.columns, "estimate")
-    by_factors = factorize(train, TRIAL_FACTORIZATION).predict(test).selectExpr("'mf' AS model", "*")
-    measured = measure_predictions(by_neighbours.unionByName(by_factors), ["model"])
-    models = small_table(current.sparkSession, [("user_knn",), ("mf",)], "model STRING")
-    return models.join(measured, "model", "left").fillna(0, "test_ratings").select("model", "test_ratings", *MEASURES)
+def compare_recommenders(current: DataFrame, evaluation: Evaluation = Evaluation()) -> DataFrame:
+    """A row of measures per model, all trained and tested on the same split.
+
+    `fallback_count` is the number of held-out ratings for which a neighbour model found too few neighbours.
+    """
+    train, test = split_ratings(current, evaluation.split_seed, evaluation.test_share)
+
+    def measure(model: str) -> DataFrame:
+        if model == "mf":
+            estimates, fallbacks = factorize(train, TRIAL_FACTORIZATION).predict(test), None
+        else:
+            estimates = materialize(NEIGHBOUR_MODELS[model](train, test, evaluation.neighbourhood))
+            fallbacks = estimates.where(F.col("neighbour_count") < evaluation.neighbourhood.min_size).count()
+        fallback_count = F.lit(fallbacks).cast("bigint").alias("fallback_count")
+        measured = measure_predictions(estimates)
+        return measured.select(F.lit(model).alias("model"), "test_ratings", fallback_count, *MEASURES)
+
+    rows = run_concurrently(current.sparkSession, [partial(measure, model) for model in evaluation.models])
+    return reduce(DataFrame.union, rows)
 
 
 def recommendation_sheet(
@@ -92,21 +120,21 @@ def run_recommendation_job(
     outputs = {"combined": write_combined_ratings(spark, data_dir, output_dir)}
     current = materialize(read_current_ratings(spark, data_dir))
 
-    def store(name: str, frame: DataFrame) -> DataFrame:
-        outputs[name] = write_table(frame, f"{output_dir}/{name}")
+    def store(name: str, frame: DataFrame, **details) -> DataFrame:
+        outputs[name] = write_table(frame, f"{output_dir}/{name}", details=details)
         return outputs[name]
 
     if settings.evaluate:
-        store("evaluation", compare_recommenders(current))
+        store("evaluation", compare_recommenders(current, settings.evaluation))
     if settings.sweep_neighbourhoods:
         sweep = compare_neighbourhood_sizes(current, settings.neighbourhood_sizes, settings.sweep_seeds)
         store("neighbourhood_sizes", sweep)
     if settings.search_factors:
-        search = search_factorizations(current, settings.factor_counts, settings.pass_limits, settings.factorization)
-        store("factor_search", search)
+        grid = settings.factor_counts, settings.pass_limits, settings.factorization, settings.regularizations
+        store("factor_search", search_factorizations(current, *grid, with_train_error=True))
     if settings.recommend:
         model = factorize(current, settings.factorization)
-        store("model", model.to_table())
+        store("model", model.to_table(), passes=model.passes)
         inputs = [read_table(spark, data_dir, name) for name in ("movie_ratings", "movies", "target_users")]
         sheet = store("recommendations", recommendation_sheet(model, *inputs, settings))
         delivery = sheet.drop("cold_start").orderBy("user_id").withColumnRenamed("user_id", "userId")

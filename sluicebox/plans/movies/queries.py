@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.functions.numeric import ranking_key
@@ -13,7 +11,8 @@ from sluicebox.operators.recommend.baseline import predict_by_biases
 from sluicebox.operators.recommend.cold_start import centered_totals, genre_cover, rank_movies
 from sluicebox.operators.recommend.factorization import factorize
 from sluicebox.operators.recommend.metrics import LIST_LENGTH, measure_users
-from sluicebox.operators.recommend.movie_based import predict_from_movies
+from sluicebox.operators.recommend.movie_based import predict_from_movies, recommend_from_movies
+from sluicebox.operators.recommend.neighbourhood import Neighbourhood
 from sluicebox.operators.recommend.ratings import PAIR, gather_genre_flags, latest_ratings, unseen_movies
 from sluicebox.operators.recommend.similarity import approximate_user_neighbours, movie_similarities, user_neighbours
 from sluicebox.operators.recommend.tuning import (
@@ -25,7 +24,9 @@ from sluicebox.operators.recommend.tuning import (
 from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.operators.sampling import hold_out
 from sluicebox.plans.movies.job import (
+    NEIGHBOUR_MODELS,
     TRIAL_FACTORIZATION,
+    Evaluation,
     RecommenderSettings,
     compare_recommenders,
     read_current_ratings,
@@ -33,7 +34,7 @@ from sluicebox.plans.movies.job import (
     write_combined_ratings,
 )
 from sluicebox.sources.tables import read_table, write_table
-from sluicebox.storage import materialize, scratch_path
+from sluicebox.storage import materialize, output_folder
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,26 +49,31 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return split_ratings(read_current_ratings(spark, data_dir))
 
 
-def _best_candidates(spark: SparkSession, data_dir: str, predict: Callable[..., DataFrame]) -> DataFrame:
-    estimates = predict(_current(spark, data_dir), materialize(unseen_movie_candidates(spark, data_dir)))
-    order = [ranking_key("estimate").desc(), "movie_id"]
-    best = top_per_group(estimates, ["user_id"], order, LIST_LENGTH, "list_rank")
-    return best.select("user_id", "list_rank", "movie_id", "estimate")
-
-
-def ratings_combined_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_combined_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored table of ratings with titles and centred ratings, its genre columns shown as one list."""
-    return gather_genre_flags(write_combined_ratings(spark, data_dir, scratch_path(spark, "ratings")))
+    return gather_genre_flags(write_combined_ratings(spark, data_dir, output_folder(spark, output_dir)))
 
 
-def movie_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_recommendations_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten movies for each requested user: from the factor model, or the cold-start list for newcomers."""
-    return run_recommendation_job(spark, data_dir, scratch_path(spark, "recommendations"))["recommendations"]
+    return run_recommendation_job(spark, data_dir, output_folder(spark, output_dir))["recommendations"]
 
 
 def recommender_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-based and the factor model side by side on one hold-out."""
-    return compare_recommenders(read_current_ratings(spark, data_dir))
+    return compare_recommenders(read_current_ratings(spark, data_dir)).drop("fallback_count")
+
+
+def neighbour_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both neighbour models with their default settings, and with fewer but better supported neighbours."""
+    current, models = _current(spark, data_dir), list(NEIGHBOUR_MODELS)
+    chosen = Evaluation(models, test_share=0.3, neighbourhood=Neighbourhood(size=20, min_size=3, scale=(0.5, 5.0)))
+
+    def measure(setting: str, evaluation: Evaluation) -> DataFrame:
+        measures = compare_recommenders(current, evaluation)
+        return measures.selectExpr("model", f"'{setting}' AS setting", "* EXCEPT (model)")
+
+    return measure("default", Evaluation(models)).union(measure("chosen", chosen))
 
 
 def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,22 +151,25 @@ def user_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_k_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored measures of ten neighbourhood sizes, each averaged over ten hold-outs."""
     settings = RecommenderSettings()
     current = read_current_ratings(spark, data_dir)
     measures = compare_neighbourhood_sizes(current, settings.neighbourhood_sizes, settings.sweep_seeds)
-    return write_table(measures, scratch_path(spark, "sweep"))
+    return write_table(measures, f"{output_folder(spark, output_dir)}/sweep")
 
 
 def item_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for each requested user, by the item-based neighbour model."""
-    return _best_candidates(spark, data_dir, predict_from_movies)
+    users = read_table(spark, data_dir, "target_users")
+    return recommend_from_movies(_current(spark, data_dir), _ratings(spark, data_dir), users, LIST_LENGTH)
 
 
 def user_knn_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for each requested user, by the user-based neighbour model."""
-    return _best_candidates(spark, data_dir, predict_from_users)
+    estimates = predict_from_users(_current(spark, data_dir), materialize(unseen_movie_candidates(spark, data_dir)))
+    best = top_per_group(estimates, ["user_id"], [ranking_key("estimate").desc(), "movie_id"], LIST_LENGTH, "list_rank")
+    return best.select("user_id", "list_rank", "movie_id", "estimate")
 
 
 def mf_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +178,9 @@ def mf_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return factorize(train, TRIAL_FACTORIZATION).predict(test)
 
 
-def mf_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def mf_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored biases and 600 factors of every user and movie, trained on all ratings."""
-    return write_table(factorize(_current(spark, data_dir)).to_table(), scratch_path(spark, "model"))
+    return write_table(factorize(_current(spark, data_dir)).to_table(), f"{output_folder(spark, output_dir)}/model")
 
 
 def mf_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,5 +190,13 @@ def mf_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mf_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen sizes and training lengths of the factor model, compared by three-fold cross-validation."""
-    settings = RecommenderSettings()
-    return search_factorizations(read_current_ratings(spark, data_dir), settings.factor_counts, settings.pass_limits)
+    settings, current = RecommenderSettings(), read_current_ratings(spark, data_dir)
+    search = search_factorizations(current, settings.factor_counts, settings.pass_limits)
+    return search.drop("regularisation", "passes", "train_rmse")
+
+
+def mf_regularisation_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three strengths of regularisation for the final model, with the errors on seen and on held-out ratings."""
+    final, current = RecommenderSettings.factorization, read_current_ratings(spark, data_dir)
+    grid = [final.factors], [final.max_passes], final, (0.015, 0.05, 0.1)
+    return search_factorizations(current, *grid, with_train_error=True).drop("n_factors", "n_epochs", "passes")

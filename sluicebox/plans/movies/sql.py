@@ -8,12 +8,12 @@ _CURRENT = """
     )"""
 
 
-def _split(seed: int = 1) -> str:
+def _split(seed: int = 1, share: float = 0.2) -> str:
     return f"""{_CURRENT},
     marked AS (
         SELECT user_id, movie_id, rating,
-               ('0x' || md5(user_id || ':' || movie_id || ':{seed}')[1:8])::BIGINT % 5 = 0 AS is_test
-        FROM latest
+               (digest % 5 + digest / 2 ** 32) / 5 < {share} AS is_test
+        FROM (SELECT *, ('0x' || md5(user_id || ':' || movie_id || ':{seed}')[1:8])::BIGINT AS digest FROM latest)
     ),
     train AS (SELECT user_id, movie_id, rating FROM marked WHERE NOT is_test),
     test AS (SELECT user_id, movie_id, rating FROM marked WHERE is_test)"""
@@ -29,11 +29,11 @@ def _similarities(ratings: str, profile: str, topic: str) -> str:
     )"""
 
 
-def _clipped(value: str) -> str:
-    return f"CASE WHEN {value} < 1 THEN 1 WHEN {value} > 5 THEN 5 ELSE {value} END"
+def _clipped(value: str, lowest: float = 1) -> str:
+    return f"CASE WHEN {value} < {lowest} THEN {lowest} WHEN {value} > 5 THEN 5 ELSE {value} END"
 
 
-def _neighbour_predictions(profile: str, topic: str, sizes: str = "[40]") -> str:
+def _neighbour_predictions(profile: str, topic: str, sizes: str = "[40]", fewest: int = 1, lowest: float = 1) -> str:
     """`predictions` for the rows of `test` from `train`, for each neighbourhood size `k`."""
     return f"""{_similarities("train", profile, topic)},
     means AS (SELECT {profile}, avg(rating) AS mean FROM train GROUP BY ALL),
@@ -52,12 +52,12 @@ def _neighbour_predictions(profile: str, topic: str, sizes: str = "[40]") -> str
     ),
     unclipped AS (
         SELECT k, user_id, movie_id, rating, coalesce(found, 0)::INT AS neighbour_count,
-               coalesce(if({topic} IN (SELECT {topic} FROM train), mean + coalesce(shift, 0), NULL),
+               coalesce(if({topic} IN (SELECT {topic} FROM train), mean + if(found >= {fewest}, shift, 0), NULL),
                         (SELECT avg(rating) FROM train)) AS raw
         FROM (SELECT * FROM test, sizes) LEFT JOIN shifts USING (k, user_id, movie_id)
         LEFT JOIN means USING ({profile})
     ),
-    predictions AS (SELECT *, {_clipped("raw")} AS estimate FROM unclipped)"""
+    predictions AS (SELECT *, {_clipped("raw", lowest)} AS estimate FROM unclipped)"""
 
 
 _PER_USER = """
@@ -208,3 +208,22 @@ SELECT k::INT AS k, avg(rmse) AS rmse, avg(mae) AS mae,
        avg(precision_at_10) AS precision_at_10, avg(recall_at_10) AS recall_at_10
 FROM range(5, 141, 15) sizes(k) LEFT JOIN ({" UNION ALL ".join(map(_sweep_run, range(1, 11)))}) USING (k)
 GROUP BY k"""
+
+
+def _evaluation(model: str, setting: str, share: float, size: int, fewest: int, lowest: float) -> str:
+    sides = ("user_id", "movie_id") if model == "user_knn" else ("movie_id", "user_id")
+    return f"""(
+    WITH {_split(share=share)}, {_neighbour_predictions(*sides, f"[{size}]", fewest, lowest)}, {_PER_USER}
+    SELECT '{model}' AS model, '{setting}' AS setting, count(*) AS test_ratings,
+           count(*) FILTER (neighbour_count < {fewest}) AS fallback_count,
+           sqrt(avg((rating - estimate) ** 2)) AS rmse, avg(abs(rating - estimate)) AS mae,
+           if(rmse IS NULL, NULL, (SELECT avg(precision_at_10) FROM per_user)) AS precision_at_10,
+           if(rmse IS NULL, NULL, (SELECT avg(recall_at_10) FROM per_user)) AS recall_at_10
+    FROM predictions)"""
+
+
+NEIGHBOUR_EVALUATION_JOB = " UNION ALL ".join(
+    _evaluation(model, *setting)
+    for model in ("user_knn", "item_knn")
+    for setting in (("default", 0.2, 40, 1, 1), ("chosen", 0.3, 20, 3, 0.5))
+)

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sluicebox.operators.blocks import Dealt, map_block_pairs
 from sluicebox.operators.recommend.baseline import predict_by_biases
 from sluicebox.operators.recommend.cold_start import genre_cover
 from sluicebox.operators.recommend.factor_model import FactorModel
 from sluicebox.operators.recommend.factorization import Factorization, factorize
-from sluicebox.operators.recommend.metrics import error_measures
+from sluicebox.operators.recommend.metrics import error_measures, measure_users
+from sluicebox.operators.recommend.movie_based import predict_from_movies
 from sluicebox.operators.recommend.neighbourhood import Neighbourhood
 from sluicebox.operators.recommend.similarity import approximate_user_neighbours, user_neighbours
 from sluicebox.operators.recommend.tuning import search_factorizations, split_ratings
@@ -16,8 +18,8 @@ from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.plans.movies import queries, sql
 from sluicebox.plans.movies.job import TRIAL_FACTORIZATION, read_current_ratings
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import materialize
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from sluicebox.storage import cached, materialize
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 RATINGS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
 SMALL_MODEL = Factorization(factors=12, max_passes=3)
@@ -51,6 +53,11 @@ def test_results_do_not_depend_on_the_block_sizes(spark, odd_dir, monkeypatch, n
     assert_same_rows(getattr(queries, name)(spark, odd_dir).toArrow(), run_sql(getattr(sql, name.upper()), odd_dir))
 
 
+def test_genres_beyond_the_widest_table_give_the_same_flags(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.recommend.ratings.GENRE_COLUMNS", 5)
+    assert_same_rows(queries.ratings_combined_job(spark, odd_dir).toArrow(), run_sql(sql.RATINGS_COMBINED_JOB, odd_dir))
+
+
 def test_pairs_that_stop_searching_early_get_the_same_estimates(current, monkeypatch):
     train, test = split_ratings(current)
     at_once = predict_from_users(train, test, Neighbourhood(size=1)).toArrow()
@@ -65,6 +72,40 @@ def test_neighbour_estimates_fall_back_to_means(table):
     assert rows_of(predict_from_users(train, pairs, Neighbourhood(min_size=2)))[0] == (1, 2, 4.0, 1)
 
 
+def test_movie_based_estimates_worked_by_hand(table):
+    # Movies 1 and 3 share user 1 only, so their cosine is 1. That of movies 2 and 3 is 24 / 25.
+    train = table(RATINGS, [(1, 1, 2.0), (1, 2, 3.0), (2, 2, 4.0), (1, 3, 4.0), (2, 3, 3.0), (3, 1, 4.0), (3, 2, 2.0)])
+    estimate = predict_from_movies(train, table("user_id BIGINT, movie_id BIGINT", [(3, 3)])).first()
+    assert estimate[2:] == pytest.approx((3.5 + (1 * (4 - 3) + 0.96 * (2 - 3)) / 1.96, 2))
+
+
+def test_biases_worked_by_hand(table):
+    # The mean is 3, movie 2 lies 1 below it, and user 2 lies 1.5 below what movie 1 leads one to expect.
+    train = table(RATINGS, [(1, 1, 5.0), (2, 1, 2.0), (1, 2, 2.0)])
+    estimates = predict_by_biases(train, table(RATINGS, [(2, 2, 1.0), (9, 2, 1.0), (1, 9, 1.0)]))
+    assert [row[3:] for row in rows_of(estimates)] == [(3.75, 0.0, 0.75), (1.0, -1.0, -1.5), (2.0, -1.0, 0.0)]
+
+
+def test_precision_and_recall_worked_by_hand(table):
+    # The two best estimates are recommended, one rightly, and three of the four movies are liked.
+    rows = [(1, 1, 2.0, 5.0), (1, 2, 4.0, 4.0), (1, 3, 5.0, 4.0), (1, 4, 3.5, 1.0), (2, 1, 1.0, 3.4)]
+    measured = measure_users(table(f"{RATINGS}, estimate DOUBLE", rows), top=2)
+    assert rows_of(measured.select("user_id", "precision_at_2", "recall_at_2")) == [(1, 0.5, 1 / 3), (2, 0, 0)]
+
+
+def test_neighbour_tiles_run_once_when_nothing_is_broadcast(current, without_broadcasts):
+    assert plan_of(predict_from_users(*split_ratings(current))).count("FlatMapCoGroupsInArrow") == 1
+
+
+def test_ratings_that_are_dealt_and_cached_are_not_shuffled_again(current):
+    blocked = current.withColumn("block", F.expr("int(pmod(user_id, 3))"))
+    with cached(Dealt.of(blocked, 3).frame) as dealt:
+        dealt.count()
+        paired = map_block_pairs(Dealt(dealt), blocked.limit(9), 3, lambda left, _: iter([[[len(left)]]]), "size INT")
+        before_cache = plan_of(paired).partition("InMemoryTableScan")[0]
+    assert "FlatMapCoGroupsInArrow" in before_cache and "Exchange" not in before_cache
+
+
 def test_approximate_neighbours_are_true_pairs_and_nearly_the_best(spark, medium_dir):
     ratings = materialize(read_current_ratings(spark, medium_dir))
     everyone = user_neighbours(ratings, count=1_000).collect()
@@ -153,3 +194,12 @@ def test_factor_search_tells_short_training_from_long_and_tests_the_winners(curr
     assert [row.n_epochs for row in rows] == [1, 3] and rows[0].mean_rmse != rows[1].mean_rmse
     assert [row.best_by_rmse for row in rows] == [row.mean_rmse == min(r.mean_rmse for r in rows) for row in rows]
     assert all((row.recall_at_10 is not None) == (row.best_by_rmse or row.best_by_mae) for row in rows)
+
+
+def test_stronger_regularisation_fits_less_closely_and_cross_validates_within_bounds(spark, medium_dir):
+    deviation = read_current_ratings(spark, medium_dir).agg(F.stddev_pop("rating")).first()[0]
+    weak, middle, strong = rows = sorted(queries.mf_regularisation_search(spark, medium_dir).collect())
+    assert weak.train_rmse < middle.train_rmse < strong.train_rmse
+    assert all(row.train_rmse < row.mean_rmse and 0.55 <= row.mean_rmse / deviation <= 1 for row in rows)
+    assert strong.mean_rmse <= 0.9 * deviation
+    assert [row.best_by_mae for row in rows] == [row.mean_mae == min(own.mean_mae for own in rows) for row in rows]
