@@ -1,86 +1,131 @@
-"""Part-of-speech tagging that learns from the corpus it tags.
+"""Part-of-speech tagging with a hidden Markov model learned from annotated sentences.
 
-No hand-tagged text is needed. Tokens that the lexicon lists under a single word class serve as
-examples, and Spark counts which neighbours and endings go with each class. Every token then takes
-the class that its own entry, neighbours and ending favour, as in naive Bayes.
+Spark counts which tags follow each other, and which go with each token and with each ending. A token's
+own counts decide where it is frequent; a rare or new one leans on its ending and on the classes that
+the lexicon gives it. These odds are worked out once per distinct token and joined to the texts, and
+the most likely sequence of tags is found by the Viterbi algorithm.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.arrays import list_lengths, to_lists
+from sluicebox.operators.blocks import Pieces, map_batches
 from sluicebox.operators.joins import lookup, sum_by
 from sluicebox.operators.text.lexicon import WORD_CLASSES, base_forms_by_class
-from sluicebox.sources.tables import small_table
+from sluicebox.sources.tables import read_stored, stored_details, write_table
 from sluicebox.storage import materialize
 
-# English words that announce the class of the next one. Each counts as a few examples, which
-# decides in a small corpus and fades in a large one.
-ANNOUNCERS = {
-    "n": "a an the this these those my your his her its our their each every some any no of",
-    "v": "to i you he she we they will would can could shall should may might must do does did has have had not",
-    "a": "very too so more most less least quite rather",
-}
-_ANNOUNCER_EXAMPLES = 20
-# A cue starts out with this many examples that favour no class.
-_NEUTRAL_EXAMPLES = 5
-# Odds of a class that the lexicon does not list for the token. They make noun the default.
-_UNLISTED_ODDS = {"n": 0.1, "v": 0.01, "a": 0.01, "r": 0.01}
-_CUES = ["before", "after", "ending"]
-
-
-def tag_tokens(token_lists: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per `token` of each list, with its `position`, word class `pos` and `lemma` for that class."""
-    tokens = materialize(lookup(_tokens_with_cues(token_lists), base_forms_by_class(lexicon), "token", "left"))
-    evidence = materialize(_learn_cues(tokens))
-    for cue in _CUES:
-        odds = evidence.where(f"cue = '{cue}'").selectExpr(f"value AS {cue}", f"odds AS {cue}_odds")
-        tokens = lookup(tokens, odds, cue, "left")
-    scores = ", ".join(_score(place, name) for place, name in enumerate(WORD_CLASSES))
-    scored = tokens.selectExpr("*", f"array({scores}) AS scores")
-    chosen = F.expr("int(array_position(scores, array_max(scores))) - 1")
-    lemma = F.coalesce(F.col("lemmas")[chosen], "token").alias("lemma")
-    return scored.select("doc_id", "position", "token", F.lit(list(WORD_CLASSES))[chosen].alias("pos"), lemma)
-
-
-def _tokens_with_cues(token_lists: DataFrame) -> DataFrame:
-    """Each token with the tokens `before` and `after` it, which are null at the edges, and its `ending`."""
-    shifted = token_lists.selectExpr(
-        "*", "array_prepend(tokens, NULL) AS before", "slice(tokens, 2, size(tokens)) AS after"
-    )
-    placed = shifted.selectExpr("doc_id", "posexplode_outer(arrays_zip(tokens, before, after)) AS (position, at)")
-    tokens = placed.selectExpr("doc_id", "position", "at.tokens AS token", "at.before", "at.after")
-    return tokens.dropna(subset="token").selectExpr("*", "right(token, 2) AS ending")
-
-
-def _score(place: int, name: str) -> str:
-    """The odds of one word class. The ending counts only for tokens that the lexicon does not know."""
-    ending = f"IF(lemmas IS NULL, coalesce(ending_odds[{place}], 1), 1)"
-    own = f"IF(lemmas[{place}] IS NOT NULL, 1D, {_UNLISTED_ODDS[name]}D * {ending})"
-    return f"{own} * coalesce(before_odds[{place}], 1) * coalesce(after_odds[{place}], 1)"
-
-
-def _learn_cues(tokens: DataFrame) -> DataFrame:
-    """Per `cue` and `value`, the `odds` by which it raises or lowers each word class."""
-    all_classes = " + ".join(WORD_CLASSES)
-    listed = [f"bigint(lemmas[{place}] IS NOT NULL) AS {name}" for place, name in enumerate(WORD_CLASSES)]
-    examples = tokens.selectExpr(*_CUES, *listed).where(f"{all_classes} = 1")
-    observed = examples.unpivot(list(WORD_CLASSES), _CUES, "cue", "value").dropna(subset="value")
-    counts = sum_by(observed.unionByName(_announced_examples(tokens.sparkSession)), ["cue", "value"])
-
-    totals = [(total or 0) + _ANNOUNCER_EXAMPLES for total in sum_by(examples.drop(*_CUES), []).first()]
-    odds = [
-        f"({name} / {total / sum(totals)!r}D + {_NEUTRAL_EXAMPLES}) / ({all_classes} + {_NEUTRAL_EXAMPLES})"
-        for name, total in zip(WORD_CLASSES, totals)
-    ]
-    return counts.selectExpr("cue", "value", f"array({', '.join(odds)}) AS odds")
-
-
-def _announced_examples(spark: SparkSession) -> DataFrame:
-    rows = [
-        ("before", word, *(_ANNOUNCER_EXAMPLES if name == announced else 0 for name in WORD_CLASSES))
-        for announced, words in ANNOUNCERS.items()
-        for word in words.split()
-    ]
-    return small_table(spark, rows, ", ".join(["cue STRING, value STRING", *(f"{n} BIGINT" for n in WORD_CLASSES)]))
+# Function words have tags of their own, which tell much about their neighbours. They are reported as the default class.
+TAGS = (*WORD_CLASSES, "det", "prep", "pron", "aux", "conj")
+# From the most general to the most specific: the token's listed classes with its last 0 to 3 letters, and the token.
+_CUES = [*(f"classes || right(token, {letters})" for letters in range(4)), "token"]
+# A cue's counts are joined by this many examples that follow the more general cue.
+_BORROWED_EXAMPLES = 1
+# Stands for the start and the end of a sentence among the tags.
+_EDGE = len(TAGS)
+
+
+def word_class(tag: str) -> str:
+    """SQL for the word class of a tag; null if the tag is."""
+    return f"CASE WHEN {tag} IN {WORD_CLASSES} THEN {tag} WHEN {tag} IS NOT NULL THEN '{WORD_CLASSES[0]}' END"
+
+
+def sentence_lists(sentences: DataFrame) -> DataFrame:
+    """Annotated sentences as equally long lists of `tokens` and `tags`, without the entries that have no token."""
+    entries = "filter(coalesce(tokens, array()), entry -> entry.token IS NOT NULL)"
+    return sentences.selectExpr("sentence_id", f"{entries}.token AS tokens", f"{entries}.tag AS tags")
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """`cues` has a count per tag for each `cue` and `value`; `transitions` counts the tags after each tag."""
+
+    cues: DataFrame
+    transitions: np.ndarray
+
+    @classmethod
+    def fit(cls, sentences: DataFrame, lexicon: DataFrame) -> Tagger:
+        """Learn from `sentence_lists`. A null tag teaches nothing, and an unknown one is the default class."""
+        codes = f"transform(tags, tag -> IF(tag IS NULL, NULL, greatest(array_position(array{TAGS}, tag) - 1, 0)))"
+        coded = sentences.selectExpr("tokens", f"{codes} AS tags")
+        shifted = f"inline(arrays_zip(array_prepend(tags, {_EDGE}L), array_append(tags, {_EDGE}L), tokens))"
+        steps = coded.selectExpr(f"{shifted} AS (before, tag, token)")
+        steps = materialize(steps.groupBy("before", "tag", "token").count())
+        transitions = np.zeros((_EDGE + 1, _EDGE + 1))
+        for before, tag, count in sum_by(steps.drop("token").dropna(), ["before", "tag"]).collect():
+            transitions[before, tag] = count
+        by_tag = (F.expr(f"double(sum(IF(tag = {code}, count, 0))) AS {tag}") for code, tag in enumerate(TAGS))
+        tokens = _with_classes(steps.dropna(subset=["token", "tag"]).groupBy("token").agg(*by_tag), lexicon)
+        cued = tokens.selectExpr("*", f"posexplode(array({', '.join(_CUES)})) AS (cue, value)")
+        # For an ending every token counts once, since new tokens resemble the rare ones.
+        shares = (f"{tag} / IF(cue = {len(_CUES) - 1}, 1, {' + '.join(TAGS)}) AS {tag}" for tag in TAGS)
+        return cls(materialize(sum_by(cued.selectExpr("cue", "value", *shares), ["cue", "value"])), transitions)
+
+    def save(self, path: str) -> None:
+        write_table(self.cues, path, details={"transitions": self.transitions.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Tagger:
+        return cls(read_stored(spark, path), np.array(stored_details(spark, path)["transitions"]))
+
+    def tag(self, token_lists: DataFrame, lexicon: DataFrame, key: str = "doc_id") -> DataFrame:
+        """One row per `token` of each list, with its `position`, word class `pos` and `lemma` for that class."""
+        stored = materialize(token_lists.select(key, "tokens"))
+        tokens = stored.selectExpr(key, "posexplode(tokens) AS (position, token)")
+        described = lookup(tokens, self._odds(_with_classes(tokens.select("token").distinct(), lexicon)), "token")
+        entries = F.expr("sort_array(collect_list(struct(position, token, lemmas, odds))) AS entries")
+        lists = described.groupBy(key).agg(entries).select(key, "entries.token", "entries.lemmas", "entries.odds")
+        counts = self.transitions + 1
+        # The odds of a token already hold how frequent each tag is, so the steps must not count that again.
+        steps = np.log(counts / counts.sum(axis=1, keepdims=True) / counts.sum(axis=0))
+
+        def choose_tags(batch: pa.RecordBatch) -> Pieces:
+            odds, lengths = batch["odds"].flatten().flatten().to_numpy().reshape(-1, _EDGE), list_lengths(batch, "odds")
+            yield [*batch.columns[:-1], to_lists(most_likely_tags(odds, lengths, steps), lengths)]
+
+        tagged = map_batches(lists, choose_tags, f"{lists.drop('odds').schema.toDDL()}, tags ARRAY<INT>")
+        placed = tagged.selectExpr(key, "posexplode(arrays_zip(token, lemmas, tags)) AS (position, at)")
+        chosen = f"IF(at.tags < {len(WORD_CLASSES)}, at.tags, 0)"
+        lemma = f"coalesce(at.lemmas[{chosen}], at.token) AS lemma"
+        return placed.selectExpr(key, "position", "at.token", f"array{WORD_CLASSES}[{chosen}] AS pos", lemma)
+
+    def _odds(self, tokens: DataFrame) -> DataFrame:
+        """For distinct tokens, their `lemmas` and the logarithm of each tag's probability as `odds`."""
+        cued = tokens.selectExpr("token", "lemmas", f"posexplode(array({', '.join(_CUES)})) AS (cue, value)")
+        by_tag, total = f"array({', '.join(TAGS)})", " + ".join(TAGS)
+        counts = self.cues.selectExpr("cue", "value", f"struct(cue, {by_tag} AS counts, {total} AS total) AS known")
+        by_token = lookup(cued, counts, ["cue", "value"], "left").groupBy("token", "lemmas")
+        evidence = by_token.agg(F.sort_array(F.collect_list("known")).alias("seen"))
+        blended = f"(own + {_BORROWED_EXAMPLES} * general) / (next.total + {_BORROWED_EXAMPLES})"
+        refine = f"(shares, next) -> zip_with(next.counts, shares, (own, general) -> {blended})"
+        finish = "shares -> transform(shares, share -> float(ln(share)))"
+        odds = f"aggregate(seen, array_repeat(1 / {_EDGE}, {_EDGE}), {refine}, {finish}) AS odds"
+        return evidence.selectExpr("token", "lemmas", odds)
+
+
+def _with_classes(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the `lemmas` of distinct tokens, and as `classes` a flag for each class that the lexicon lists."""
+    flags = (f"string(int(lemmas[{place}] IS NOT NULL))" for place in range(len(WORD_CLASSES)))
+    return tokens.join(base_forms_by_class(lexicon), "token", "left").withColumn("classes", F.expr(" || ".join(flags)))
+
+
+def most_likely_tags(odds: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The Viterbi algorithm for many sequences at once, from log scores per token and tag, and per two tags."""
+    starts, scores = np.cumsum(lengths) - lengths, odds.astype(float)
+    scores[starts] += steps[-1, :-1]
+    scores[starts + lengths - 1] += steps[:-1, -1]
+    for position in range(1, lengths.max()):
+        here = starts[lengths > position] + position
+        scores[here] += (scores[here - 1, :, None] + steps[:-1, :-1]).max(axis=1)
+    tags = scores.argmax(axis=1)
+    for position in range(lengths.max() - 1, 0, -1):
+        here = starts[lengths > position] + position
+        tags[here - 1] = (scores[here - 1] + steps[:-1, tags[here]].T).argmax(axis=1)
+    return tags

@@ -16,7 +16,7 @@ from sluicebox.functions.text import TOKEN, WORD, WORD_OR_GAP, lowered, matches,
 from sluicebox.operators.blocks import partition_by_unique
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.text.lexicon import base_forms, contractions, words_of_kinds
-from sluicebox.operators.text.tagging import tag_tokens
+from sluicebox.operators.text.tagging import Tagger
 
 
 @dataclass(frozen=True)
@@ -24,13 +24,13 @@ class WordRules:
     """The steps from text to terms.
 
     `tokens` is a pattern, or a function from a column of lower-case text to a column of token lists.
-    `pos_tagging` chooses each base form by the token's word class in its context. Signature words
+    With a `tagger`, each base form is that of the token's word class in its context. Signature words
     are further stop words that only the corpus at hand needs.
     """
 
     contractions: bool = True
     base_forms: bool = True
-    pos_tagging: bool = False
+    tagger: Tagger | None = None
     stop_words: bool = True
     signature_words: bool = True
     tokens: str | Callable[[Column], Column] = TOKEN
@@ -82,8 +82,8 @@ def _tokens(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules) -
 
 def word_terms(documents: DataFrame, lexicon: DataFrame | None, rules: WordRules = WordRules()) -> DataFrame:
     """One row per occurrence of a `term`. Stop words go last, so they catch inflected forms as well."""
-    if rules.base_forms and rules.pos_tagging:
-        terms = tag_tokens(token_lists(documents, lexicon, rules), lexicon).withColumnRenamed("lemma", "term")
+    if rules.base_forms and rules.tagger:
+        terms = rules.tagger.tag(token_lists(documents, lexicon, rules), lexicon).withColumnRenamed("lemma", "term")
     elif rules.base_forms:
         tokens = lookup(_tokens(documents, lexicon, rules), base_forms(lexicon), "token", "left")
         terms = tokens.withColumn("term", F.coalesce("lemma", "token"))

@@ -1,9 +1,9 @@
-"""The article jobs: clustering by terms, and finding anomalies by characters."""
+"""The article jobs: learning word classes, clustering by terms, and finding anomalies by characters."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -15,7 +15,9 @@ from sluicebox.operators.anomalies.isolation import IsolationSettings, grow_isol
 from sluicebox.operators.blocks import spread
 from sluicebox.operators.clustering.algorithms import Labelled, cluster_vectors
 from sluicebox.operators.clustering.reports import score_runs, write_cluster_folders
-from sluicebox.operators.clustering.vectors import Vectors
+from sluicebox.operators.clustering.vectors import Resolution, Vectors
+from sluicebox.operators.sampling import hold_out
+from sluicebox.operators.text.tagging import Tagger, sentence_lists, word_class
 from sluicebox.operators.text.weighting import TermMatrix, Vectorizer
 from sluicebox.session import run_concurrently
 from sluicebox.sources.csv_files import write_csv
@@ -25,16 +27,22 @@ from sluicebox.storage import materialize, scratch_scope
 # Topics show in the words that neither few nor most articles use.
 TOPIC_TERMS = Vectorizer()
 TOPIC_COUNT = 6
+# One annotated sentence in this many is held out for measuring the tagger.
+SENTENCE_PARTS = 5
 # Spam and garbled text show in the characters that most articles do without.
 UNCOMMON_CHARACTERS = Vectorizer(analyzer="character", weighting="count", min_df=1, max_df=0.4)
 
 
 @dataclass(frozen=True)
 class ClusteringSettings:
+    """With `pos_tagging`, a tagger learned from `tagged_sentences` chooses the base forms."""
+
     algorithms: Sequence[str] = ("kmeans", "hierarchical")
     cluster_counts: Sequence[int] = tuple(range(2, 11))
     seed: int = 1
     vectorizer: Vectorizer = TOPIC_TERMS
+    pos_tagging: bool = False
+    resolution: Resolution = Resolution()
 
 
 @dataclass(frozen=True)
@@ -45,21 +53,58 @@ class AnomalySettings:
     vectorizer: Vectorizer = UNCOMMON_CHARACTERS
 
 
-def fit_articles(spark: SparkSession, data_dir: str, vectorizer: Vectorizer) -> TermMatrix:
+def fit_tagger(spark: SparkSession, data_dir: str) -> Tagger:
+    """A tagger that has learned from all annotated sentences."""
+    return Tagger.fit(_sentences(spark, data_dir), read_table(spark, data_dir, "word_lists"))
+
+
+def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentence_lists(spread(read_table(spark, data_dir, "tagged_sentences"), "sentence_id"))
+
+
+@scratch_scope()
+def run_tagger_job(spark: SparkSession, data_dir: str, output_dir: str, seed: int = 1) -> DataFrame:
+    """Store a `tagger`, and measure it on sentences that it has not seen.
+
+    Writes and returns their tokens with `true_pos` and `pos` as `held_out`, and also writes their
+    `accuracy` and the `confusion` counts per true and predicted class.
+    """
+    lexicon = read_table(spark, data_dir, "word_lists")
+    sentences = hold_out(_sentences(spark, data_dir), ["sentence_id"], SENTENCE_PARTS, seed)
+    Tagger.fit(sentences.where("NOT is_test"), lexicon).save(f"{output_dir}/tagger")
+    tagged = Tagger.load(spark, f"{output_dir}/tagger").tag(sentences.where("is_test"), lexicon, "sentence_id")
+    truth = sentences.where("is_test").selectExpr("sentence_id", "posexplode(tags) AS (position, tag)")
+    columns = ("sentence_id", "position", "token", f"{word_class('tag')} AS true_pos", "pos")
+    compared = tagged.join(truth, ["sentence_id", "position"]).selectExpr(*columns)
+    held_out = write_table(compared, f"{output_dir}/held_out")
+    confusion = held_out.dropna(subset="true_pos").groupBy("true_pos", "pos").agg(F.count("*").alias("tokens"))
+    accuracy = F.expr("try_divide(sum(IF(pos = true_pos, tokens, 0)), sum(tokens)) AS accuracy")
+    write_table(write_table(confusion, f"{output_dir}/confusion").agg(accuracy), f"{output_dir}/accuracy")
+    return held_out
+
+
+def fit_articles(spark: SparkSession, data_dir: str, vectorizer: Vectorizer, pos_tagging: bool = False) -> TermMatrix:
+    if pos_tagging:
+        vectorizer = replace(vectorizer, words=replace(vectorizer.words, tagger=fit_tagger(spark, data_dir)))
     lexicon = read_table(spark, data_dir, "word_lists") if vectorizer.needs_lexicon else None
     return vectorizer.fit(read_table(spark, data_dir, "articles"), lexicon)
 
 
-def stored_features(spark: SparkSession, data_dir: str, path: str, vectorizer: Vectorizer, reuse: bool) -> DataFrame:
+def stored_features(
+    spark: SparkSession, data_dir: str, path: str, vectorizer: Vectorizer, reuse: bool, pos_tagging: bool = False
+) -> DataFrame:
     """Every article's bag of weighted terms, stored at `path`.
 
     With `reuse` the texts are not read at all, and a missing or unfinished table is an error.
     """
-    return read_stored(spark, path) if reuse else write_table(fit_articles(spark, data_dir, vectorizer).bags(), path)
+    if reuse:
+        return read_stored(spark, path)
+    return write_table(fit_articles(spark, data_dir, vectorizer, pos_tagging).bags(), path)
 
 
 def cluster_articles(bags: DataFrame, settings: ClusteringSettings) -> Labelled:
-    return cluster_vectors(Vectors.of_bags(bags), settings.algorithms, settings.cluster_counts, settings.seed)
+    vectors = Vectors.of_bags(bags)
+    return cluster_vectors(vectors, settings.algorithms, settings.cluster_counts, settings.seed, settings.resolution)
 
 
 @scratch_scope()
@@ -73,9 +118,11 @@ def run_clustering_job(
     """Write `term_weights` and a folder per algorithm, and return the labels of all algorithms and ks.
 
     An algorithm's folder holds `labels` per k, `members` and `terms` per k and cluster, and `scores`.
-    Each is replaced whole, so nothing of an earlier run with other cluster counts stays behind.
+    `labels.csv` has the labels per k once more, and `silhouettes.csv` each k's silhouette. Each is
+    replaced whole, so nothing of an earlier run with other cluster counts stays behind.
     """
-    bags = stored_features(spark, data_dir, f"{output_dir}/term_weights", settings.vectorizer, reuse_features)
+    path = f"{output_dir}/term_weights"
+    bags = stored_features(spark, data_dir, path, settings.vectorizer, reuse_features, settings.pos_tagging)
     labelled = cluster_articles(bags, settings)
     is_requested = F.col("k").isin(*settings.cluster_counts)
     members = labelled.name_runs(labelled.members()).where(is_requested)
@@ -83,13 +130,17 @@ def run_clustering_job(
     def write_scores() -> None:
         scores = materialize(score_runs(labelled, settings.seed).where(is_requested))
         for algorithm in settings.algorithms:
-            write_table(scores.where(F.col("algorithm") == algorithm), f"{output_dir}/{algorithm}/scores")
+            own = write_table(scores.where(F.col("algorithm") == algorithm), f"{output_dir}/{algorithm}/scores")
+            by_k = own.select("k", "silhouette").coalesce(1).sortWithinPartitions("k")
+            write_csv(by_k, f"{output_dir}/{algorithm}/silhouettes.csv")
 
     def write_clusters(algorithm: str) -> DataFrame:
         folder, own = f"{output_dir}/{algorithm}", members.where(F.col("algorithm") == algorithm)
         write_cluster_folders(own.drop("algorithm"), ["k", "label"], folder)
-        labels = own.select("algorithm", "k", "doc_id", "label")
-        return write_table(labels.hint("rebalance", "k"), f"{folder}/labels", ["k"])
+        labels = own.select("algorithm", "k", "doc_id", "label").hint("rebalance", "k")
+        labels = write_table(labels, f"{folder}/labels", ["k"])
+        write_csv(labels.drop("algorithm"), f"{folder}/labels.csv", ["k"])
+        return labels
 
     writers = [partial(write_clusters, algorithm) for algorithm in settings.algorithms]
     _, *labels = run_concurrently(spark, [write_scores, *writers])

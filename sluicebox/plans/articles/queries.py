@@ -14,7 +14,6 @@ from sluicebox.operators.clustering.centroids import distances_to_own_mean
 from sluicebox.operators.clustering.reports import describe_clusters, score_runs, top_terms, write_cluster_folders
 from sluicebox.operators.clustering.vectors import Vectors
 from sluicebox.operators.joins import lookup
-from sluicebox.operators.text.tagging import tag_tokens
 from sluicebox.operators.text.terms import PLAIN_WORDS, WordRules, expand_contractions, term_lists, token_lists
 from sluicebox.operators.text.weighting import Vectorizer
 from sluicebox.plans.articles.job import (
@@ -24,14 +23,16 @@ from sluicebox.plans.articles.job import (
     ClusteringSettings,
     cluster_articles,
     fit_articles,
+    fit_tagger,
     run_anomaly_job,
     run_clustering_job,
+    run_tagger_job,
     stored_features,
     with_texts,
 )
 from sluicebox.sources.csv_files import write_csv
-from sluicebox.sources.tables import read_table, write_table
-from sluicebox.storage import materialize, scratch_path
+from sluicebox.sources.tables import read_stored, read_table, write_table
+from sluicebox.storage import materialize, output_folder
 
 ANY_LANGUAGE = Vectorizer(words=PLAIN_WORDS)
 
@@ -62,19 +63,43 @@ def _character_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy("doc_id").agg(F.count("term").alias("score"))
 
 
-def article_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labels_and_silhouettes(spark: SparkSession, data_dir: str, folder: str, settings: ClusteringSettings) -> DataFrame:
+    labels = run_clustering_job(spark, data_dir, folder, settings)
+    scores = reduce(DataFrame.union, (read_stored(spark, f"{folder}/{name}/scores") for name in settings.algorithms))
+    return lookup(labels, scores.selectExpr("algorithm", "k", "silhouette AS mean_silhouette"), ["algorithm", "k"])
+
+
+def pos_tagger_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The tokens of the held-out sentences with their true word class and the one that the stored tagger gives."""
+    return run_tagger_job(spark, data_dir, output_folder(spark, output_dir))
+
+
+def article_pos_clustering_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every article's label under k-means and Ward's method on tagged base forms, with each run's silhouette."""
+    settings = ClusteringSettings(pos_tagging=True)
+    return _labels_and_silhouettes(spark, data_dir, output_folder(spark, output_dir), settings)
+
+
+def article_spectral_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every article's label among 2 to 10 spectral clusters, with each count's silhouette."""
+    settings = ClusteringSettings(["spectral"])
+    labels = _labels_and_silhouettes(spark, data_dir, output_folder(spark, output_dir), settings)
+    return labels.drop("algorithm")
+
+
+def article_clustering_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every article's label under k-means and Ward's method, for 2 to 10 clusters."""
-    return run_clustering_job(spark, data_dir, scratch_path(spark, "clusters"))
+    return run_clustering_job(spark, data_dir, output_folder(spark, output_dir))
 
 
-def article_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_anomalies_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The most unusual articles by their characters, with score and text."""
-    return with_texts(spark, data_dir, run_anomaly_job(spark, data_dir, scratch_path(spark, "anomalies")))
+    return with_texts(spark, data_dir, run_anomaly_job(spark, data_dir, output_folder(spark, output_dir)))
 
 
-def article_features_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_features_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both feature tables, then summarise each article from what a restarted run finds there."""
-    folder, summaries = scratch_path(spark, "features"), []
+    folder, summaries = output_folder(spark, output_dir), []
     for name, vectorizer in (("terms", TOPIC_TERMS), ("characters", UNCOMMON_CHARACTERS)):
         stored_features(spark, data_dir, f"{folder}/{name}", vectorizer, reuse=False)
         found = stored_features(spark, data_dir, f"{folder}/{name}", vectorizer, reuse=True)
@@ -102,7 +127,7 @@ def article_terms(spark: SparkSession, data_dir: str, rules: WordRules = WordRul
 def article_lemmas_by_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with the word class that its context suggests, and its base form for that class."""
     articles, lexicon = _texts(spark, data_dir)
-    return tag_tokens(token_lists(articles, lexicon), lexicon)
+    return fit_tagger(spark, data_dir).tag(token_lists(articles, lexicon), lexicon)
 
 
 def article_vocabulary(
@@ -141,7 +166,7 @@ def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_tfidf_by_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles' TF-IDF weights with each token reduced to the base form of its tagged word class."""
-    return fit_articles(spark, data_dir, Vectorizer(words=WordRules(pos_tagging=True))).weights()
+    return fit_articles(spark, data_dir, TOPIC_TERMS, pos_tagging=True).weights()
 
 
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +174,12 @@ def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return ANY_LANGUAGE.fit(read_table(spark, data_dir, "documents")).weights()
 
 
-def cluster_folders_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_folders_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a folder of members and of ranked terms for each language, and return the stored terms."""
     documents = read_table(spark, data_dir, "documents")
     labels = documents.where("lang != ''").selectExpr("doc_id", "lang AS cluster")
     members = ANY_LANGUAGE.fit(documents).bags().join(labels, "doc_id")
-    return write_cluster_folders(materialize(members), ["cluster"], scratch_path(spark, "clusters"))
+    return write_cluster_folders(materialize(members), ["cluster"], output_folder(spark, output_dir))
 
 
 def article_char_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +187,10 @@ def article_char_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_articles(spark, data_dir, UNCOMMON_CHARACTERS).kept_counts().toDF("doc_id", "symbol", "symbol_count")
 
 
-def article_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Six topics by the best of ten k-means starts; the labels are also written as CSV."""
     topics = _topics(spark, data_dir, "kmeans")
-    write_csv(topics.frame.select("doc_id", "label"), scratch_path(spark, "clusters"))
+    write_csv(topics.frame.select("doc_id", "label"), f"{output_folder(spark, output_dir)}/labels.csv")
     return distances_to_own_mean(topics)
 
 
@@ -179,12 +204,12 @@ def article_spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_cluster_sizes(_topics(spark, data_dir, "spectral").frame)
 
 
-def article_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_cluster_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored silhouette and squared error of 2 to 10 clusters under both algorithms."""
     settings = ClusteringSettings()
     labelled = cluster_articles(_term_weights(spark, data_dir), settings)
     scores = score_runs(labelled, settings.seed).where(F.col("k").isin(*settings.cluster_counts))
-    return write_table(scores, scratch_path(spark, "scores"), ["algorithm"])
+    return write_table(scores, f"{output_folder(spark, output_dir)}/scores", ["algorithm"])
 
 
 def article_cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

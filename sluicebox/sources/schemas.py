@@ -19,6 +19,7 @@ SCHEMAS = {
     "target_users": "user_id BIGINT",
     "articles": "doc_id STRING, text STRING",
     "word_lists": "word STRING, kind STRING, pos STRING, replacement STRING",
+    "tagged_sentences": "sentence_id BIGINT, tokens ARRAY<STRUCT<token: STRING, tag: STRING>>",
     "documents": "doc_id BIGINT, text STRING, lang STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
     "income_train": f"{_INCOME_ANSWERS}, income STRING",

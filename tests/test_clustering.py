@@ -8,14 +8,16 @@ from sluicebox.operators.clustering.centroids import distances_to_own_mean
 from sluicebox.operators.clustering.reports import describe_clusters, score_runs, top_terms
 from sluicebox.operators.clustering.silhouette import estimate_mean_silhouettes
 from sluicebox.operators.clustering.spectral import fit_spectral
-from sluicebox.operators.clustering.vectors import Space, Vectors
+from sluicebox.operators.clustering.vectors import Resolution, Space, Vectors
 from sluicebox.operators.clustering.ward import fit_ward, merge_groups
 from sluicebox.plans.articles.job import TOPIC_TERMS, fit_articles
+from sluicebox.plans.articles.queries import article_spectral_clusters, article_spectral_sweep
 from sluicebox.plans.vectors import queries, sql
 from sluicebox.storage import materialize
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 KS = [2, 5, 6]
+FEW_CANDIDATES = Resolution(candidates=300)
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +35,8 @@ def articles(spark, medium_dir) -> Vectors:
 
 @pytest.fixture(scope="module")
 def labelled(articles):
-    """Clustered from a seeding sample far smaller than the table, as a large table would be."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("sluicebox.operators.clustering.seeding.SEEDING_SAMPLE", 300)
-        return cluster_vectors(articles, ["kmeans", "hierarchical"], KS)
+    """Clustered from far fewer candidates than the table has rows, as a large table would be."""
+    return cluster_vectors(articles, ["kmeans", "hierarchical"], KS, resolution=FEW_CANDIDATES)
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,17 @@ def plain_silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array(values)
 
 
+def plain_kmeans(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    centres = random.choice(points, 1)
+    while len(centres) < k:
+        gaps = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+    for _ in range(30):
+        labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        centres = means_of(points, labels)
+    return labels
+
+
 def same_groups(first, second) -> bool:
     return len(set(zip(first, second))) == len(set(first)) == len(set(second))
 
@@ -90,7 +101,7 @@ def test_labels_are_all_used_and_numbered_by_first_member(points_and_labels):
 def test_kmeans_and_micro_clusters_come_close_to_exact_ward(articles, points_and_labels):
     points, labels = points_and_labels
     exact = merge_groups(points, np.ones(len(points)), KS)
-    coarse = fit_ward(articles.distinct(), KS, groups=100).assign(points)
+    coarse = fit_ward(articles.distinct(), KS, resolution=Resolution(groups=100)).assign(points)
     for place, k in enumerate(KS):
         nearest = np.linalg.norm(points[:, None] - means_of(points, labels["kmeans", k]), axis=2).argmin(axis=1)
         assert (nearest == labels["kmeans", k]).mean() >= 0.99
@@ -99,6 +110,36 @@ def test_kmeans_and_micro_clusters_come_close_to_exact_ward(articles, points_and
     assert len(set(zip(coarse[:, 1], coarse[:, 2]))) == 6
 
 
+def test_lower_memory_limits_change_no_label(articles, labelled, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.clustering.vectors.DENSE_CELL_LIMIT", 1_000)
+    monkeypatch.setattr("sluicebox.operators.clustering.kmeans.CENTRE_CELLS_PER_PASS", 100 * articles.space.dimension)
+    limited = cluster_vectors(articles, ["kmeans", "hierarchical"], KS, resolution=FEW_CANDIDATES)
+    assert rows_of(limited.vectors.frame) == rows_of(labelled.vectors.frame)
+
+
+def test_a_tiny_far_group_gets_a_cluster_however_few_the_candidates(vectors_of):
+    points = np.random.default_rng(4).normal(size=(3_000, 2))
+    points[-2:] += 500
+    result = cluster_vectors(vectors_of(points), ["kmeans"], [2], resolution=Resolution(candidates=16))
+    assert [row[-1] for row in rows_of(result.vectors.frame)] == [[0]] * 2_998 + [[1]] * 2
+
+
+def test_spectral_labels_come_close_to_exact_spectral_clustering(spark, medium_dir, points_and_labels, tmp_path):
+    points, random = points_and_labels[0], np.random.default_rng(5)
+    similarities = np.exp(-np.array([((points - point) ** 2).sum(axis=1) for point in points]))
+    scale = similarities.sum(axis=1) ** -0.5
+    exact = np.linalg.eigh(scale[:, None] * similarities * scale)[1][:, ::-1] * scale[:, None]
+    sweep = article_spectral_sweep(spark, medium_dir, str(tmp_path)).toArrow().to_pandas().sort_values("doc_id")
+    assert sorted(set(sweep.k)) == list(range(2, 11)) and len(list(tmp_path.glob("spectral/labels.csv/k=*"))) == 9
+    for k, rows in sweep.groupby("k"):
+        best = max(explained(exact[:, :k], plain_kmeans(exact[:, :k], k, random)) for _ in range(10))
+        assert explained(exact[:, :k], rows.label.to_numpy()) >= 0.85 * best
+    six = sweep[sweep.k == 6]
+    silhouette = plain_silhouettes(points, six.label.to_numpy()).mean()
+    assert six.mean_silhouette.iloc[0] == pytest.approx(silhouette, abs=0.005)
+    assert [row[1] for row in rows_of(article_spectral_clusters(spark, medium_dir))] == six.label.tolist()
+
+
 def test_scores_terms_and_distances_describe_the_labels(labelled, points_and_labels):
     points, labels = points_and_labels
     for algorithm, k, silhouette, sse, drop in score_runs(labelled).collect():
@@ -133,7 +174,8 @@ def test_with_few_distinct_vectors_each_is_a_cluster(vectors_of):
 def test_spectral_clustering_separates_nested_rings(vectors_of):
     angles, ring = np.random.default_rng(2).uniform(0, 2 * np.pi, 600), np.arange(600) % 2
     points = np.column_stack([np.cos(angles), np.sin(angles)]) * (1 + 4 * ring[:, None])
-    assert same_groups(fit_spectral(vectors_of(points).distinct(), [2], landmarks=200).assign(points)[:, 0], ring)
+    fitted = fit_spectral(vectors_of(points).distinct(), [2], resolution=Resolution(landmarks=200))
+    assert same_groups(fitted.assign(points)[:, 0], ring)
 
 
 @pytest.mark.parametrize("copies", [1, 700])

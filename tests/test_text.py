@@ -1,14 +1,15 @@
 from collections import Counter, defaultdict
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators.text.tagging import tag_tokens
+from sluicebox.operators.text.tagging import Tagger, sentence_lists
 from sluicebox.operators.text.terms import PLAIN_WORDS, WordRules, term_lists, token_lists
 from sluicebox.operators.text.weighting import Vectorizer
-from sluicebox.plans.articles.queries import article_lemmas_by_pos, article_tfidf_by_pos
+from sluicebox.plans.articles.queries import article_lemmas_by_pos, article_tfidf_by_pos, pos_tagger_job
 from sluicebox.sources.schemas import SCHEMAS
-from sluicebox.sources.tables import read_table
+from sluicebox.sources.tables import read_stored, read_table
 from tests.comparing import rows_of
 
 
@@ -32,6 +33,18 @@ def texts(table):
     return lambda *texts: table("doc_id INT, text STRING", enumerate(texts))
 
 
+@pytest.fixture(scope="module")
+def annotated(table):
+    """Builds annotated sentences from texts of token/tag words, with some odd rows."""
+
+    def build(*texts: str):
+        rows = [(number, [tuple(word.split("/")) for word in text.split()]) for number, text in enumerate(texts * 10)]
+        rows += [(-1, None), (-2, [None, (None, "v"), ("leaves", None), ("um", "interjection")])]
+        return sentence_lists(table(SCHEMAS["tagged_sentences"], rows))
+
+    return build
+
+
 @pytest.mark.parametrize(
     "rules, terms",
     [
@@ -40,7 +53,6 @@ def texts(table):
         (WordRules(base_forms=False), "we have cats were"),
         (WordRules(stop_words=False), "we have cat be"),
         (WordRules(signature_words=False), "we have cat regards"),
-        (WordRules(pos_tagging=True), "we have cat"),
         (WordRules(tokens=r"\S+"), "we have 2 cats,"),
         (WordRules(tokens=lambda text: F.split(text, ",? ")), "we have 2 cat"),
     ],
@@ -49,17 +61,41 @@ def test_each_step_has_a_switch(texts, lexicon, rules, terms):
     assert term_lists(texts("We've 2 CATS, were regards"), lexicon, rules).first().terms == terms.split()
 
 
-def test_the_context_decides_between_base_forms(texts, lexicon):
+def test_the_context_decides_between_base_forms(texts, lexicon, annotated):
+    taught = "the/det leaves/n", "cats/n", "she/pron leaves/v the/det meeting/n", "we/pron were/aux meeting/v"
+    tagger = Tagger.fit(annotated(*taught), lexicon)
+    assert term_lists(texts("We've 2 CATS"), lexicon, WordRules(tagger=tagger)).first().terms == ["we", "have", "cat"]
     documents = texts("the leaves", "she leaves", "leaves", "were meeting", "the meeting", "unlisted", "", None)
-    last_tokens = {doc_id: row[2:] for doc_id, *row in rows_of(tag_tokens(token_lists(documents, lexicon), lexicon))}
+    last_tokens = {doc_id: row[2:] for doc_id, *row in rows_of(tagger.tag(token_lists(documents, lexicon), lexicon))}
     expected = [["n", "leaf"], ["v", "leave"], ["n", "leaf"], ["v", "meet"], ["n", "meeting"], ["n", "unlisted"]]
     assert last_tokens == dict(enumerate(expected))
 
 
-def test_the_tagger_learns_cues_from_the_corpus(texts, lexicon):
-    documents = texts("zo leaves", "ka leaves", *["zo were", "ka cats"] * 20)
-    tagged = tag_tokens(token_lists(documents, lexicon), lexicon).where("token = 'leaves'")
-    assert [row[-1] for row in rows_of(tagged)] == ["leave", "leaf"]
+def test_the_tagger_learns_from_context_and_endings_and_survives_storing(spark, annotated, texts, lexicon, tmp_path):
+    taught = "zo/pron leaves/v", "ka/det leaves/n", "zo/pron runs/v madly/r", "zo/pron eats/v ka/det cats/n"
+    Tagger.fit(annotated(*taught), lexicon).save(str(tmp_path))
+    documents = token_lists(texts("zo leaves oddly", "ka leaves", None), lexicon)
+    tagged = Tagger.load(spark, str(tmp_path)).tag(documents, lexicon)
+    assert ["/".join(row[-2:]) for row in rows_of(tagged)] == ["n/zo", "v/leave", "r/oddly", "n/ka", "n/leaf"]
+
+
+def test_the_tagger_halves_the_errors_of_each_tokens_most_frequent_class(spark, medium_dir, tmp_path):
+    held_out, seen = pos_tagger_job(spark, medium_dir, str(tmp_path)).collect(), defaultdict(Counter)
+    entries = []
+    for sentence_id, tokens in read_table(spark, medium_dir, "tagged_sentences").collect():
+        kept = [(token, tag if tag in ("v", "a", "r", None) else "n") for token, tag in filter(None, tokens or [])]
+        kept = [entry for entry in kept if entry[0] is not None]
+        if int(md5(f"{sentence_id}:1".encode()).hexdigest()[:8], 16) % 5 == 0:
+            entries += [(sentence_id, position, *entry) for position, entry in enumerate(kept)]
+        else:
+            for token, tag in kept:
+                seen[token].update(tag or ())
+    assert sorted(row[:4] for row in held_out) == sorted(entries)
+    known = [row for row in held_out if row.true_pos]
+    baseline = sum(row.true_pos != max(sorted(seen[row.token]), key=seen[row.token].get, default="n") for row in known)
+    errors = sum(row.true_pos != row.pos for row in known)
+    assert errors <= baseline / 2
+    assert read_stored(spark, f"{tmp_path}/accuracy").first().accuracy == pytest.approx(1 - errors / len(known))
 
 
 def test_tagged_terms_are_the_lexicons_base_forms_for_the_tags(spark, odd_dir):
