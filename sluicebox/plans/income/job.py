@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluicebox.operators.classify.encoding import Encoding, Preprocessing
 from sluicebox.operators.classify.naive_bayes import GaussianNaiveBayes
+from sluicebox.operators.classify.points import HAS_ALL_FEATURES
 from sluicebox.operators.joins import fill_template
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.plans.income import explanations, models
+from sluicebox.plans.income.classifiers import Classifier, classify
 from sluicebox.plans.income.records import DATASETS, SPARSE_DROPPED, Study, write_processed
+from sluicebox.session import run_concurrently
 from sluicebox.sources.csv_files import write_csv
 from sluicebox.sources.tables import is_finished, read_stored, read_table, write_table
 from sluicebox.storage import materialize, scratch_scope
@@ -33,6 +39,7 @@ class IncomeSettings:
     preprocessing: Preprocessing = SPARSE_DROPPED
     forest: ForestSettings = models.CHOSEN_FOREST
     split_seed: int = 1
+    test_share: float | None = None
 
 
 @scratch_scope()
@@ -46,7 +53,7 @@ def run_income_job(
     `feature_importance`, `attributions`, `attribution_details` and `attribution_summary`; `predict`
     adds `predictions`, also as CSV, and the reasons for the `refused` records.
     """
-    study = Study.prepare(spark, data_dir, settings.preprocessing, settings.split_seed)
+    study = Study.prepare(spark, data_dir, settings.preprocessing, settings.split_seed, settings.test_share)
     processed = write_processed(spark, data_dir, output_dir, study.encoding)
     outputs = {f"{dataset}_processed": table for dataset, table in processed.items()}
 
@@ -79,6 +86,40 @@ def run_income_job(
     return outputs
 
 
+@scratch_scope()
+def run_labelling_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    classifiers: Mapping[str, Classifier],
+    test_share: float | None = None,
+    seed: int = 1,
+) -> DataFrame:
+    """Train each of the named classifiers on one split, and let it label the unlabelled records.
+
+    Replaces and returns `predictions`. Also replaces `predictions.csv` with a folder per model, the
+    `model_report` on the held-out records, and the reasons for the `refused` records.
+    """
+    study = Study.prepare(spark, data_dir, seed=seed, test_share=test_share)
+    unlabelled = read_table(spark, data_dir, DATASETS["unlabelled"])
+    # The unlabelled records are on neither side of the split.
+    records = materialize(study.test.unionByName(study.encoding.to_vectors(unlabelled), allowMissingColumns=True))
+
+    def label(name: str) -> DataFrame:
+        labelled = classify(study, [classifiers[name]], study.train, records).withColumn("model", F.lit(name))
+        return materialize(labelled.withColumn("refused", ~F.expr(HAS_ALL_FEATURES)).drop("features"))
+
+    by_model = dict(zip(classifiers, run_concurrently(spark, [partial(label, name) for name in classifiers])))
+    write_table(models.report_models(study, by_model).drop("train_accuracy"), f"{output_dir}/model_report")
+    write_table(study.encoding.check(unlabelled).where("blocking"), f"{output_dir}/refused")
+    labels = reduce(DataFrame.unionByName, by_model.values()).where("is_test IS NULL")
+    labels = labels.selectExpr("model", "record_id", "refused", "predicted AS income")
+    predictions = write_table(labels, f"{output_dir}/predictions")
+    delivery = predictions.selectExpr("model", "record_id AS id", "income").orderBy("model", "id")
+    write_csv(delivery, f"{output_dir}/predictions.csv", ["model"])
+    return predictions
+
+
 def screen_records(encoding: Encoding, records: DataFrame, output_dir: str) -> DataFrame:
     """Write all `problems`, the records with a blocking one to `quarantine` and the rest to `accepted`."""
     problems = write_table(encoding.check(records), f"{output_dir}/problems")

@@ -11,18 +11,25 @@ from sluicebox.operators.classify.missing import profile_missing
 from sluicebox.operators.sampling import hold_out
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.plans.income import explanations, models, records
-from sluicebox.plans.income.job import fill_predictions, run_income_job, screen_records, store_bayes_model
+from sluicebox.plans.income.classifiers import CLASSIFIERS, NaiveBayes, Neighbours, search_classifiers
+from sluicebox.plans.income.job import (
+    fill_predictions,
+    run_income_job,
+    run_labelling_job,
+    screen_records,
+    store_bayes_model,
+)
 from sluicebox.plans.income.records import Study, fit_encoding, read_datasets, stack_datasets
-from sluicebox.sources.tables import read_table, write_table
-from sluicebox.storage import scratch_path
+from sluicebox.sources.tables import read_table, small_table, write_table
+from sluicebox.storage import output_folder
 
 # Approximate neighbours may be this factor farther away than the true ones.
 NEIGHBOUR_SLACK = 1.1
 
 
-def _processed(spark: SparkSession, data_dir: str, steps: Preprocessing) -> DataFrame:
+def _processed(spark: SparkSession, data_dir: str, steps: Preprocessing, output_dir: str | None) -> DataFrame:
     encoding = fit_encoding(spark, data_dir, steps)
-    tables = records.write_processed(spark, data_dir, scratch_path(spark, "income"), encoding)
+    tables = records.write_processed(spark, data_dir, output_folder(spark, output_dir), encoding)
     return stack_datasets({dataset: encoding.gather(table) for dataset, table in tables.items()})
 
 
@@ -36,14 +43,14 @@ def all_income_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_datasets(read_datasets(spark, data_dir))
 
 
-def income_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_features_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both record sets encoded and stored, without the two mostly unanswered questions."""
-    return _processed(spark, data_dir, records.SPARSE_DROPPED)
+    return _processed(spark, data_dir, records.SPARSE_DROPPED, output_dir)
 
 
-def income_features_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_features_filled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both record sets encoded and stored, with the two mostly unanswered questions filled in."""
-    return _processed(spark, data_dir, records.SPARSE_FILLED)
+    return _processed(spark, data_dir, records.SPARSE_FILLED, output_dir)
 
 
 def income_model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +58,33 @@ def income_model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.compare_models(Study.prepare(spark, data_dir))
 
 
-def income_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chosen forest's verdict on every unlabelled record."""
-    return run_income_job(spark, data_dir, scratch_path(spark, "income"))["predictions"]
+    return run_income_job(spark, data_dir, output_folder(spark, output_dir))["predictions"]
 
 
-def income_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_any_model_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each of the four classifiers' verdict on every unlabelled record, after holding out 30% for a report."""
+    classifiers, folder = CLASSIFIERS | {"knn": Neighbours(15)}, output_folder(spark, output_dir)
+    return run_labelling_job(spark, data_dir, folder, classifiers, test_share=0.3)
+
+
+def income_metric_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five neighbour counts and five smoothings of naive Bayes, cross-validated under each of four metrics."""
+    study, rows = Study.prepare(spark, data_dir), []
+    for model, grid in (
+        ("knn", {Neighbours(count): count for count in (1, 5, 15, 25, 51)}),
+        ("gaussian_nb", {NaiveBayes(smoothing): smoothing for smoothing in (1e-9, 0.001, 0.01, 0.1, 1)}),
+    ):
+        trials = search_classifiers(study, list(grid))
+        rows += [(model, float(grid[classifier]), *scores) for classifier, *scores in trials]
+    columns = "model STRING, setting DOUBLE, metric STRING, cv_score DOUBLE, is_best BOOLEAN, test_score DOUBLE"
+    return small_table(spark, rows, columns)
+
+
+def income_saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The predictions table as filled from a stored naive Bayes model, after a first and a repeated run."""
-    folder, unlabelled = scratch_path(spark, "income"), read_table(spark, data_dir, "income_test")
+    folder, unlabelled = output_folder(spark, output_dir), read_table(spark, data_dir, "income_test")
     store_bayes_model(spark, data_dir, f"{folder}/model")
     fill_predictions(unlabelled, f"{folder}/model", f"{folder}/predictions")
     return fill_predictions(unlabelled, f"{folder}/model", f"{folder}/predictions")
@@ -88,17 +114,18 @@ def income_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both record sets with their categories as ordinal numbers and their numbers unchanged."""
-    steps = replace(records.SPARSE_DROPPED, one_hot=(), ordinal=records.CATEGORIES, scale=())
+    steps = replace(records.ORDINAL_CODES, scale=())
     both = all_income_records(spark, data_dir)
     keyed = both.selectExpr("struct(dataset, record_id) AS record_id", *records.CATEGORIES, *records.NUMBERS)
     coded = fit_encoding(spark, data_dir, steps).to_columns(keyed)
     return coded.selectExpr("record_id.*", *(f"{name} AS {name}_code" for name in records.CATEGORIES), *records.NUMBERS)
 
 
-def income_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_input_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What is wrong with the unlabelled records, going by what training saw; they are also sorted into two tables."""
     unlabelled = read_table(spark, data_dir, "income_test")
-    return screen_records(fit_encoding(spark, data_dir), unlabelled, scratch_path(spark, "income"))
+    encoding = fit_encoding(spark, data_dir, records.ORDINAL_CODES)
+    return screen_records(encoding, unlabelled, output_folder(spark, output_dir))
 
 
 def income_holdout_split(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
@@ -144,16 +171,16 @@ def income_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.measure_sides(income_gaussian_nb(spark, data_dir))
 
 
-def income_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """336 settings of the decision tree compared by five-fold cross-validation."""
-    study = Study.prepare(spark, data_dir)
-    return models.search_trees(study, models.UNPRUNED_TREE, models.TREE_OPTIONS, scratch_path(spark, "winner"))
+    study, folder = Study.prepare(spark, data_dir), output_folder(spark, output_dir)
+    return models.search_trees(study, models.UNPRUNED_TREE, models.TREE_OPTIONS, f"{folder}/winner")
 
 
-def income_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """64 settings of the random forest compared by five-fold cross-validation."""
-    study = Study.prepare(spark, data_dir)
-    return models.search_trees(study, models.UNPRUNED_FOREST, models.FOREST_OPTIONS, scratch_path(spark, "winner"))
+    study, folder = Study.prepare(spark, data_dir), output_folder(spark, output_dir)
+    return models.search_trees(study, models.UNPRUNED_FOREST, models.FOREST_OPTIONS, f"{folder}/winner")
 
 
 def income_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +189,10 @@ def income_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.rank_features(study, Forest.fit(study.train, models.CHOSEN_FOREST))
 
 
-def income_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_attributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each feature's Shapley contribution to every test prediction; ten records are also stored in detail."""
     study, attributions = _attributions(spark, data_dir)
-    folder = scratch_path(spark, "attributions")
+    folder = output_folder(spark, output_dir)
     attributions = write_table(attributions, f"{folder}/attributions")
     write_table(explanations.attribution_details(study, attributions), f"{folder}/attribution_details")
     return attributions

@@ -31,6 +31,8 @@ BIRTH_BY_RULE = Fill("gave_birth_this_year", rule="IF(sex = 'Male', 'No', 'Maybe
 SPARSE_DROPPED = Preprocessing(
     key="record_id", label="income", drop=(ENGLISH.column, BIRTH_BY_RULE.column), one_hot=CATEGORIES, scale=NUMBERS
 )
+# Ordinal codes are a table, so there may be any number of categories.
+ORDINAL_CODES = replace(SPARSE_DROPPED, one_hot=(), ordinal=CATEGORIES)
 SPARSE_FILLED = replace(
     SPARSE_DROPPED,
     drop=(),
@@ -85,12 +87,19 @@ class Study:
     records: DataFrame
 
     @classmethod
-    def prepare(cls, spark: SparkSession, data_dir: str, steps: Preprocessing = SPARSE_DROPPED, seed: int = 1) -> Study:
+    def prepare(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        steps: Preprocessing = SPARSE_DROPPED,
+        seed: int = 1,
+        test_share: float | None = None,
+    ) -> Study:
         encoding = fit_encoding(spark, data_dir, steps)
         usable = usable_records(spread(read_table(spark, data_dir, DATASETS["labelled"]), "record_id"), steps)
         vectors = encoding.to_vectors(usable).withColumn("income", encoding.decode_label("label"))
-        split = hold_out(vectors.selectExpr("*", "income = 'high' AS is_positive"), ["record_id"], HOLDOUT_PARTS, seed)
-        return cls(encoding, materialize(split))
+        records = vectors.selectExpr("*", "income = 'high' AS is_positive")
+        return cls(encoding, materialize(hold_out(records, ["record_id"], HOLDOUT_PARTS, seed, test_share)))
 
     @property
     def train(self) -> DataFrame:

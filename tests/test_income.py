@@ -1,13 +1,17 @@
 """The income models on held-out records."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.settings import ForestSettings
-from sluicebox.plans.income import explanations, models
-from sluicebox.plans.income.records import Study
-from sluicebox.sources.tables import read_stored
+from sluicebox.plans.income import explanations, models, queries
+from sluicebox.plans.income.records import Study, stratified_folds
+from sluicebox.sources.tables import read_stored, read_table
 from sluicebox.storage import materialize
+from tests.plain_forest import plain_forest
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +19,74 @@ def study(spark, medium_dir):
     return Study.prepare(spark, medium_dir)
 
 
+def arrays_of(records, *names: str) -> list[np.ndarray]:
+    rows = records.toArrow().sort_by("record_id")
+    return [np.array(rows[name].to_pylist()) for name in names]
+
+
+def plain_neighbours(points: np.ndarray, classes: np.ndarray, asked: np.ndarray, count: int) -> np.ndarray:
+    nearest = (np.argsort(((points - point) ** 2).sum(axis=1).round(9), kind="stable")[:count] for point in asked)
+    return np.array([classes[rows].mean() >= 0.5 for rows in nearest])
+
+
+def plain_bayes(points: np.ndarray, classes: np.ndarray, asked: np.ndarray, smoothing: float) -> np.ndarray:
+    scores = []
+    for own in (points[classes], points[~classes]):
+        variances = own.var(axis=0) + smoothing * points.var(axis=0).max()
+        costs = (asked - own.mean(axis=0)) ** 2 / variances + np.log(variances)
+        scores.append(np.log(len(own)) - costs.sum(axis=1) / 2)
+    return scores[0] >= scores[1]
+
+
+def test_the_metric_search_equals_plain_cross_validation(spark, small_dir):
+    dealt = stratified_folds(Study.prepare(spark, small_dir).train)
+    points, classes, folds = arrays_of(dealt, "features", "is_positive", "fold")
+    rows = queries.income_metric_search(spark, small_dir).collect()
+    assert len(rows) == 40 and sum(row.is_best for row in rows) == 8
+    for row in rows:
+        rivals = [own.cv_score for own in rows if (own.model, own.metric) == (row.model, row.metric)]
+        assert (row.test_score is not None) == row.is_best
+        assert not row.is_best or row.cv_score == pytest.approx(max(rivals))
+        learn, setting = (plain_neighbours, int(row.setting)) if row.model == "knn" else (plain_bayes, row.setting)
+        scores = []
+        for held_out in (folds == fold for fold in range(5)):
+            high, said = classes[held_out], learn(points[~held_out], classes[~held_out], points[held_out], setting)
+            right = said == high
+            groups = {"accuracy": [...], "recall_low": [~high], "precision_low": [~said], "auc": [high, ~high]}
+            scores.append(np.mean([right[group].mean() for group in groups[row.metric]]))
+        assert row.cv_score == pytest.approx(np.mean(scores))
+
+
+def test_any_classifier_labels_new_records_as_a_plain_one_does(spark, medium_dir):
+    own_split = Study.prepare(spark, medium_dir, test_share=0.3)
+    assert own_split.test.count() / own_split.records.count() == pytest.approx(0.3, abs=0.02)
+    learned = arrays_of(own_split.train, "features", "is_positive")
+    vectors = own_split.encoding.to_vectors(read_table(spark, medium_dir, "income_test"))
+    [asked] = arrays_of(vectors.where("array_compact(features) = features"), "features")
+    labels = queries.income_any_model_prediction_job(spark, medium_dir)
+    assert labels.count() == 4 * vectors.count() and labels.where("refused = (income IS NOT NULL)").isEmpty()
+    for model, expected, least in (
+        ("knn", plain_neighbours(*learned, asked, 15), 1),
+        ("gaussian_nb", plain_bayes(*learned, asked, 1e-9), 1),
+        ("decision_tree", plain_forest(*learned, asked, models.UNPRUNED_TREE) >= 0.5, 0.85),
+        ("random_forest", plain_forest(*learned, asked, replace(models.CHOSEN_FOREST, n_estimators=40)) >= 0.5, 0.93),
+    ):
+        [found] = arrays_of(labels.where(f"model = '{model}' AND NOT refused"), "income")
+        assert ((found == "high") == expected).mean() >= least
+
+
+@pytest.mark.parametrize("base", [models.UNPRUNED_TREE, replace(models.UNPRUNED_FOREST, n_estimators=20)])
+def test_searched_accuracies_are_those_of_an_independent_learner(study, tmp_path, base):
+    points, classes, folds = arrays_of(stratified_folds(study.train), "features", "is_positive", "fold")
+    options = {"max_depth": (5, 10), "min_samples_leaf": (20,)}
+    for row in models.search_trees(study, base, options, str(tmp_path)).collect():
+        settings, right = replace(base, max_depth=row.max_depth, min_samples_leaf=20), []
+        for held_out in (folds == fold for fold in range(5)):
+            shares = plain_forest(points[~held_out], classes[~held_out], points[held_out], settings)
+            right.append(((shares >= 0.5) == classes[held_out]).mean())
+        assert row.cv_accuracy == pytest.approx(np.mean(right), abs=0.02)
+
+
 def test_the_forest_beats_the_other_models(study):
     report = {row.model: row for row in models.compare_models(study).collect()}
     assert report["decision_tree"].train_accuracy > 0.99
