@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,19 +12,27 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.clustering.algorithms import ALGORITHMS
+from sluicebox.operators.trees.search import settings_grid
 from sluicebox.plans.articles import queries as article_queries
-from sluicebox.plans.articles.job import AnomalySettings, ClusteringSettings, run_anomaly_job, run_clustering_job
+from sluicebox.plans.articles.job import (
+    AnomalySettings,
+    ClusteringSettings,
+    run_anomaly_job,
+    run_clustering_job,
+    run_tagger_job,
+)
 from sluicebox.plans.income import queries as income_queries
-from sluicebox.plans.income.job import IncomeSettings, run_income_job
-from sluicebox.plans.income.records import SPARSE_FILLED
+from sluicebox.plans.income.classifiers import CLASSIFIERS, METRICS, search_classifiers
+from sluicebox.plans.income.job import IncomeSettings, run_income_job, run_labelling_job
+from sluicebox.plans.income.records import SPARSE_FILLED, Study
 from sluicebox.plans.movies import queries as movie_queries
-from sluicebox.plans.movies.job import RecommenderSettings, run_recommendation_job
+from sluicebox.plans.movies.job import NEIGHBOUR_MODELS, RecommenderSettings, run_recommendation_job
 from sluicebox.plans.shop import queries as shop_queries
 from sluicebox.plans.shop.job import BasketSettings, run_basket_job
 from sluicebox.plans.vectors import queries as vector_queries
 from sluicebox.session import build_session
 from sluicebox.sources.deliveries import LAYOUTS, load_csv
-from sluicebox.sources.tables import write_table
+from sluicebox.sources.tables import small_table, write_table
 from sluicebox.streaming.jobs import STREAMS, run_stream
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -53,7 +62,9 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    write_table(QUERIES[options.name](spark, options.data), f"{options.output}/{options.name}")
+    query, path = QUERIES[options.name], f"{options.output}/{options.name}"
+    kept = {"output_dir": f"{path}_outputs"} if "output_dir" in inspect.signature(query).parameters else {}
+    write_table(query(spark, options.data, **kept), path)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -67,14 +78,17 @@ def _baskets(spark: SparkSession, options: Namespace) -> None:
 
 def _recommend(spark: SparkSession, options: Namespace) -> None:
     factorization = _given(RecommenderSettings.factorization, options)
-    settings = _given(RecommenderSettings(), options, factorization=factorization)
+    usual = RecommenderSettings.evaluation
+    evaluation = _given(usual, options, neighbourhood=_given(usual.neighbourhood, options))
+    settings = _given(RecommenderSettings(), options, factorization=factorization, evaluation=evaluation)
     run_recommendation_job(spark, options.data, options.output, settings)
 
 
 def _cluster(spark: SparkSession, options: Namespace) -> None:
     usual = ClusteringSettings.vectorizer
     vectorizer = _given(usual, options, words=_given(usual.words, options))
-    settings = _given(ClusteringSettings(), options, vectorizer=vectorizer)
+    resolution = _given(ClusteringSettings.resolution, options)
+    settings = _given(ClusteringSettings(), options, vectorizer=vectorizer, resolution=resolution)
     run_clustering_job(spark, options.data, options.output, settings, options.reuse_features)
 
 
@@ -88,6 +102,23 @@ def _income(spark: SparkSession, options: Namespace) -> None:
     run_income_job(spark, options.data, options.output, settings)
 
 
+def _tagger(spark: SparkSession, options: Namespace) -> None:
+    run_tagger_job(spark, options.data, options.output, options.seed)
+
+
+def _label(spark: SparkSession, options: Namespace) -> None:
+    classifiers = {name: _given(CLASSIFIERS[name], options) for name in options.models}
+    run_labelling_job(spark, options.data, options.output, classifiers, options.test_share, options.seed)
+
+
+def _tune(spark: SparkSession, options: Namespace) -> None:
+    study = Study.prepare(spark, options.data, test_share=options.test_share)
+    trials = search_classifiers(study, settings_grid(CLASSIFIERS[options.model], options.grid), options.metrics)
+    rows = [(repr(classifier), *scores) for classifier, *scores in trials]
+    columns = "settings STRING, metric STRING, cv_score DOUBLE, is_best BOOLEAN, test_score DOUBLE"
+    write_table(small_table(spark, rows, columns), f"{options.output}/{options.model}_search")
+
+
 def _count_or_share(text: str) -> int | float:
     return int(text) if text.isdigit() else float(text)
 
@@ -111,7 +142,7 @@ def _parser() -> ArgumentParser:
     option("files", help="a CSV file, or a folder of them")
     option("--one-line-records", action="store_true", help="no text holds a line break, so files can be split")
 
-    option = command("query", _query, "store the result of a query as a table")
+    option = command("query", _query, "store the result of a query as a table, and what else it writes beside it")
     option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
 
     option = command("stream", _stream, "keep a result current as files arrive")
@@ -129,12 +160,22 @@ def _parser() -> ArgumentParser:
     option("--resume", action="store_true", help="keep the stages that an earlier run finished")
 
     option = command("recommend", _recommend, "recommend movies to the requested users")
-    option("--evaluate", action="store_true", help="compare the neighbour and the factor model")
+    option("--evaluate", action="store_true", help="compare models on held-out ratings")
+    option("--models", nargs="+", choices=[*NEIGHBOUR_MODELS, "mf"], help="the models to compare")
+    option("--test-share", type=float)
+    option("--split-seed", type=int)
+    option("--neighbours", dest="size", type=int)
+    option("--min-neighbours", dest="min_size", type=int)
+    option("--scale", nargs=2, type=float, help="lowest and highest estimate of the neighbour models")
     option("--sweep-neighbourhoods", action="store_true", help="compare neighbourhood sizes")
     option("--search-factors", action="store_true", help="compare factor counts and training lengths")
     option("--no-recommend", dest="recommend", action="store_false")
     option("--factors", type=int)
     option("--regularization", type=float)
+    option("--max-passes", type=int)
+    option("--tolerance", type=float, help="stop once a pass lowers the loss by less than this share")
+    for axis, kind in (("--factor-counts", int), ("--pass-limits", int), ("--regularizations", float)):
+        option(axis, nargs="+", type=kind, help="values for --search-factors")
     option("--list-length", type=int)
     option("--fill-cold-start-list", action="store_true")
 
@@ -142,6 +183,9 @@ def _parser() -> ArgumentParser:
     option("--algorithms", nargs="+", choices=ALGORITHMS)
     option("--cluster-counts", nargs="+", type=int)
     option("--seed", type=int)
+    uses = {"candidates": "k-means starts from", "groups": "Ward merges", "landmarks": "spectral clustering uses"}
+    for size, purpose in uses.items():
+        option(f"--{size}", type=int, help=f"how many vectors {purpose}")
     option("--weighting", choices=["tfidf", "count", "binary"])
     for bound in ("--min-df", "--max-df"):
         option(bound, type=_count_or_share, help="a number of articles such as 5, or a share such as 0.5")
@@ -151,6 +195,9 @@ def _parser() -> ArgumentParser:
         option(f"--no-{step.replace('_', '-')}", dest=step, action="store_false")
     option("--reuse-features", action="store_true", help="start from the stored term weights")
 
+    option = command("tagger", _tagger, "learn word classes from annotated sentences")
+    option("--seed", type=int, default=1)
+
     option = command("anomalies", _anomalies, "list the articles with the most unusual characters")
     option("--share", type=float, help="share of the articles to flag")
     option("--trees", type=int)
@@ -166,5 +213,20 @@ def _parser() -> ArgumentParser:
     option("--fill-sparse", dest="preprocessing", action="store_const", const=SPARSE_FILLED)
     option("--n-estimators", type=int)
     option("--max-depth", type=int)
+    option("--test-share", type=float)
     option("--seed", type=int)
+
+    option = command("label", _label, "predict incomes with any of the four classifiers")
+    option("models", nargs="+", choices=CLASSIFIERS)
+    for setting in ("--neighbours", "--n-estimators", "--max-depth", "--min-samples-split", "--min-samples-leaf"):
+        option(setting, type=int)
+    option("--smoothing", type=float, help="share of the largest variance that naive Bayes adds to all")
+    option("--test-share", type=float)
+    option("--seed", type=int, default=1)
+
+    option = command("tune", _tune, "cross-validate a grid of settings for any of the four classifiers")
+    option("model", choices=CLASSIFIERS)
+    option("grid", type=json.loads, help='settings and their values as JSON, such as {"neighbours": [5, 25]}')
+    option("--metrics", nargs="+", choices=METRICS, default=METRICS[:1])
+    option("--test-share", type=float)
     return parser

@@ -30,7 +30,7 @@ from sluicebox.plans.shop.job import (
 from sluicebox.sources.basket_csv import load_baskets, write_baskets
 from sluicebox.sources.stages import Stages
 from sluicebox.sources.tables import read_table, small_table, write_table
-from sluicebox.storage import materialize, scratch_path
+from sluicebox.storage import materialize, output_folder
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.05
@@ -40,20 +40,20 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "order_products"), "order_id")
 
 
-def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_rules_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rules between products in a quarter of the orders, for twenty pairs of thresholds."""
-    return run_basket_job(spark, data_dir, scratch_path(spark, "baskets"))
+    return run_basket_job(spark, data_dir, output_folder(spark, output_dir))
 
 
-def basket_weekday_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_weekday_rules_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The basket job with the weekday as one more item, to see what sells on which day."""
     settings = BasketSettings(item_columns=("product_name", "order_dow"))
-    return run_basket_job(spark, data_dir, scratch_path(spark, "baskets"), settings)
+    return run_basket_job(spark, data_dir, output_folder(spark, output_dir), settings)
 
 
-def basket_stages_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_stages_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each stage does in a run that stops after `lines`, in its restart and in a rebuild."""
-    folder = scratch_path(spark, "baskets")
+    folder = output_folder(spark, output_dir)
     report = []
     for run_no, (stop_after, rebuild) in enumerate([(2, False), (None, False), (None, True)], start=1):
         stages = Stages(spark, folder, rebuild)
@@ -62,10 +62,12 @@ def basket_stages_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, report, "run_no INT, stage STRING, action STRING, row_count BIGINT")
 
 
-def order_sample(spark: SparkSession, data_dir: str, share: float = 0.25, seed: int = 1) -> DataFrame:
+def order_sample(
+    spark: SparkSession, data_dir: str, share: float = 0.25, seed: int = 1, output_dir: str | None = None
+) -> DataFrame:
     """A stored, repeatable sample of exactly `share` of the orders."""
     sample = sample_orders(read_table(spark, data_dir, "shop_orders"), share, seed)
-    return write_table(sample, scratch_path(spark, "sample"))
+    return write_table(sample, f"{output_folder(spark, output_dir)}/sample")
 
 
 def sampled_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +91,9 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_baskets(_lines(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
-def baskets_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def baskets_csv_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The baskets as their receiver gets them: written as CSV with one field per set, and parsed."""
-    folder = scratch_path(spark, "exchange")
+    folder = output_folder(spark, output_dir)
     write_baskets(order_baskets(spark, data_dir), f"{folder}/baskets.csv")
     return load_baskets(spark, f"{folder}/baskets.csv", folder).table
 

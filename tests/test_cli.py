@@ -9,7 +9,7 @@ from sluicebox.cli import main
 from sluicebox.plans.movies import sql as movie_sql
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import UnfinishedTable, read_stored
-from sluicebox.streaming.jobs import STREAMS
+from sluicebox.storage import scratch_scope
 from tests.comparing import rows_of, run_sql
 
 
@@ -34,12 +34,12 @@ def test_loaded_files_can_be_queried(spark, run, tmp_path, tmp_path_factory):
     assert rows_of(read_stored(spark, f"{tmp_path}/current_ratings").drop("rated_at")) == [(1, 2, 1.5)]
 
 
-def test_a_stream_picks_up_where_its_last_run_ended(spark, table, run, odd_dir, tmp_path, tmp_path_factory):
+def test_a_stream_picks_up_where_its_last_run_ended(spark, table, run, tmp_path, tmp_path_factory):
     feed = tmp_path_factory.mktemp("feed")
     for rating in (4.0, 2.0):
         table(SCHEMAS["movie_ratings"], [(1, 1, rating), (1, int(rating), 3.0)]).write.mode("append").parquet(str(feed))
         run(f"stream ratings --feed {feed}")
-    current = STREAMS["ratings"].open(spark, odd_dir, str(tmp_path)).read()
+    current = spark.read.parquet(f"{tmp_path}/ratings")
     assert rows_of(current.select("movie_id", "rating")) == [(1, 4.0), (2, 3.0), (4, 3.0)]
 
 
@@ -69,6 +69,34 @@ def test_cluster_restarts_from_stored_weights_and_leaves_nothing_old(spark, run,
         folders = sorted(path.parts[-2:] for path in tmp_path.glob(f"hierarchical/{name}/k=*/label=*"))
         assert folders == [("k=2", "label=0"), ("k=2", "label=1")]
     assert [row.k for row in read_stored(spark, f"{tmp_path}/hierarchical/scores").collect()] == [2]
+    assert [row["k"] for row in csv_rows(tmp_path / "hierarchical/silhouettes.csv")] == ["2"]
+    [labels] = tmp_path.glob("hierarchical/labels.csv/k=*")
+    assert labels.name == "k=2" and list(csv_rows(labels)[0]) == ["doc_id", "label"]
+
+
+def test_what_a_query_writes_on_the_side_stays_in_the_output_folder(spark, run, tmp_path):
+    with scratch_scope():
+        run("query income_input_check")
+        run("query cluster_folders_export")
+    assert read_stored(spark, f"{tmp_path}/income_input_check_outputs/quarantine").where("record_id = -3").count() == 1
+    assert list(tmp_path.glob("cluster_folders_export_outputs/members/cluster=en/*.parquet"))
+
+
+def test_the_movie_based_model_is_evaluated_on_a_chosen_share(spark, run, tmp_path):
+    run("recommend --no-recommend --evaluate --models item_knn --test-share 0.5 --neighbours 5 --scale 3 3")
+    [row] = read_stored(spark, f"{tmp_path}/evaluation").collect()
+    assert row.test_ratings == pytest.approx(read_stored(spark, f"{tmp_path}/combined").count() / 2, rel=0.1)
+    assert (row.model, row.recall_at_10) == ("item_knn", 0)
+
+
+def test_any_classifier_can_be_tuned_and_used_for_labels(spark, run, tmp_path):
+    run('tune gaussian_nb {"smoothing":[0.1,1000]} --metrics auc')
+    assert [row.settings for row in read_stored(spark, f"{tmp_path}/gaussian_nb_search").collect() if row.is_best] == [
+        "NaiveBayes(smoothing=0.1)"
+    ]
+    run("label knn --neighbours 3 --test-share 0.1")
+    assert len(csv_rows(tmp_path / "predictions.csv/model=knn")) == 103
+    assert read_stored(spark, f"{tmp_path}/model_report").first().test_rows < 60
 
 
 def test_anomalies_are_listed_in_document_order_with_their_texts(run, tmp_path):
