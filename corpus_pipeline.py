@@ -24,7 +24,7 @@ from sluicebox.llm.tables import read_documents, tokenizer_path
 from sluicebox.llm.tasks import prompt_shuffle_cleanup
 from sluicebox.session import build_session
 from sluicebox.sources.tables import write_table
-from sluicebox.storage import scratch_path, scratch_scope
+from sluicebox.storage import output_folder, scratch_scope
 
 # A document stays if one of the learned languages holds most of its words.
 MIN_LANGUAGE_SCORE = 0.5
@@ -80,7 +80,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table `documents`. Each leaves a table under its name in `output_dir`."""
-    docs, folder = read_documents(spark, sf_dir), output_dir or scratch_path(spark, "pipeline")
+    docs, folder = read_documents(spark, sf_dir), output_folder(spark, output_dir)
     for name, stage in STAGES:
         with scratch_scope(), prompt_shuffle_cleanup(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
