@@ -23,7 +23,8 @@ class JaccardJoin:
 
     Documents have a `doc_id` and a `text`, and other columns are ignored. A null text or one without
     words has the empty set and links to nothing, and so does a row with a null id. Repeated rows give
-    repeated results. Different texts under one id share that id's links. An empty table stays empty.
+    repeated results. Each of several texts under one id gets its class's component, and links go by id,
+    so they can join groups. An empty table stays empty.
     """
 
     similarity: Similarity

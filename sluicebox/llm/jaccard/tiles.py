@@ -14,6 +14,7 @@ from sluicebox.functions.arrays import column, gather, joined_ranges, run_starts
 from sluicebox.llm.jaccard.segments import Similarity
 from sluicebox.llm.jaccard.shingles import numbered_shingles
 from sluicebox.llm.tasks import map_groups
+from sluicebox.llm.words import sum_runs
 from sluicebox.operators.blocks import Pieces
 from sluicebox.storage import materialize
 
@@ -107,6 +108,8 @@ def _links(similarity: Similarity, spanning: bool, rows: pa.RecordBatch) -> Iter
     coded = rows["text"].dictionary_encode()
     sets, texts = numbered_shingles(coded.dictionary, similarity.words), coded.indices.to_numpy()
     starts, sizes = sets.starts[texts], sets.sizes[texts]
+    # A shingle that only one text here has is in no intersection, which rules out most pairs unseen.
+    shareable = sum_runs(np.minimum(np.bincount(sets.elements) - 1, 1)[sets.elements], sets.sizes)[texts]
     components, probes, indexed = column(rows, "component").copy(), column(rows, "probes"), column(rows, "indexed")
     held, has_probed = np.zeros(len(sets.elements), bool), np.zeros(len(rows), bool)
     firsts = run_starts(column(rows, "tile"))
@@ -115,7 +118,8 @@ def _links(similarity: Similarity, spanning: bool, rows: pa.RecordBatch) -> Iter
             size, has_probed[row] = sizes[row], True
             untried = indexed[tile] & (components[tile] != components[row]) & ~(has_probed[tile] & indexed[row])
             others = tile.start + np.flatnonzero(untried)
-            others = others[similarity.holds(np.minimum(sizes[others], size), np.maximum(sizes[others], size))]
+            at_most = np.minimum(shareable[others], shareable[row])
+            others = others[similarity.holds(at_most, size + sizes[others] - at_most)]
             if not len(others):
                 continue
             own, lengths = sets.elements[starts[row] : starts[row] + size], sizes[others]
