@@ -35,11 +35,13 @@ PASSAGE_BYTES = 250
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    Null texts and texts without letters go. A null `lang` is filled with the language found.
+    Null texts and texts without letters go; if nothing could be learned, only these do. A null `lang`
+    is filled with the language found.
     """
-    found = distinct_names([*docs.columns, "found"])[-1]
-    identified = docs.withColumn(found, LanguageModel.train(docs).identify("text"))
-    accepted = identified.where(F.col(found).score >= MIN_LANGUAGE_SCORE)
+    model, found = LanguageModel.train(docs), distinct_names([*docs.columns, "found"])[-1]
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    accepted = docs.withColumn(found, model.identify("text")).where(F.col(found).score >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", F.col(found).lang)).drop(found)
 
 
