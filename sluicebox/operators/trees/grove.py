@@ -52,16 +52,14 @@ class Grove:
 
     def visit(self, points: DataFrame, visitor: Visitor, schema: str, everywhere: bool = False) -> DataFrame:
         """Call `visitor` on every part of the forests with the points that reach it, or with all points."""
-        crowns, bundle_count = self.crowns, _bundle_count(self.bundles)
-        node_count = self.branches.agg(F.sum(F.size("tree"))).first()[0] or 0
-        shards = block_count(points.count(), POINTS_PER_TASK)
-        for_all_cores = math.ceil(core_count(points.sparkSession) / shards)
-        parts = min(block_count(node_count, NODES_PER_TASK, for_all_cores), bundle_count)
+        crowns, shards = self.crowns, block_count(points.count(), POINTS_PER_TASK)
+        part_of = self._parts(at_least=math.ceil(core_count(points.sparkSession) / shards))
+        parts = int(part_of.max()) + 1
         # Routing pays off only once single trees are cut into several parts.
         if everywhere or parts <= sum(len(crown.roots()) for crown in crowns):
             routed = points.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS bundle")
         else:
-            routed = route(points, crowns, [own * parts // bundle_count for own in self.bundles])
+            routed = route(points, crowns, [np.where(own < 0, -1, part_of[own]) for own in self.bundles])
             busiest = routed.groupBy("bundle").count().agg(F.max("count")).first()[0]
             shards = block_count(busiest or 0, POINTS_PER_TASK)
 
@@ -75,12 +73,19 @@ class Grove:
         grid = Grid.for_cluster(points.sparkSession, shards, parts)
         return map_block_pairs(
             grid.at(routed, block_of(["point_id"], grid.rows), F.col("bundle")),
-            grid.along_column(self.branches, F.expr(f"int(bigint(bundle) * {parts} DIV {bundle_count})")),
+            grid.along_column(self.branches, F.lit(part_of.astype(np.int32))[F.col("bundle")]),
             grid.tiles,
             visit_part,
             schema,
         )
 
+    def _parts(self, at_least: int) -> np.ndarray:
+        """Each bundle's part. Parts are runs of bundles with about equally many nodes."""
+        sizes = self.branches.groupBy("bundle").agg(F.sum(F.size("tree")).alias("nodes")).toArrow()
+        nodes = np.bincount(column(sizes, "bundle"), column(sizes, "nodes"), _bundle_count(self.bundles))
+        per_part = max(nodes.sum() / block_count(nodes.sum(), NODES_PER_TASK, at_least), 1)
+        return np.unique((np.cumsum(nodes) - nodes / 2) // per_part, return_inverse=True)[1]
+
 
 def branch_pieces(branches: pa.Table) -> list[tuple[np.ndarray, Nodes]]:
     """Rows of the branches table in the form that `Nodes.graft` takes."""
