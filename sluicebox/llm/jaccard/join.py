@@ -14,6 +14,7 @@ from sluicebox.llm.jaccard.screening import sketch, suspect_fingerprints
 from sluicebox.llm.jaccard.segments import Similarity
 from sluicebox.llm.jaccard.tiles import covering_tiles, likely_tiles, verify
 from sluicebox.llm.tasks import prompt_shuffle_cleanup
+from sluicebox.operators.joins import lookup
 from sluicebox.storage import ScratchFolder, materialize
 
 
@@ -38,7 +39,7 @@ class JaccardJoin:
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
         with prompt_shuffle_cleanup(documents.sparkSession):
             members, suspect_ids = _classes_and_suspects(texts, similarity)
-            suspects = materialize(texts.join(suspect_ids, "doc_id").distinct())
+            suspects = materialize(lookup(texts, suspect_ids, "doc_id").distinct())
             meetings = materialize(find_meetings(suspects, similarity))
         return cls(similarity, members, suspects, meetings)
 
