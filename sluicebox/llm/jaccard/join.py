@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sluicebox.llm.jaccard.components import smallest_reachable
 from sluicebox.llm.jaccard.probing import find_meetings
 from sluicebox.llm.jaccard.screening import sketch, suspect_fingerprints
 from sluicebox.llm.jaccard.segments import Similarity
-from sluicebox.llm.jaccard.tiles import covering_tiles, likely_tiles, verify
+from sluicebox.llm.jaccard.tiles import OpenPairs, likely_tiles, verify
 from sluicebox.llm.tasks import prompt_shuffle_cleanup
 from sluicebox.operators.joins import lookup
 from sluicebox.storage import ScratchFolder, materialize
@@ -41,14 +42,14 @@ class JaccardJoin:
             members, suspect_ids = _classes_and_suspects(texts, similarity)
             suspects = materialize(lookup(texts, suspect_ids, "doc_id").distinct())
             meetings = materialize(find_meetings(suspects, similarity))
-        return cls(similarity, members, suspects, meetings)
+        return cls(similarity, members, suspects, meetings.withColumn("component", F.col("doc_id")))
 
     def links(self) -> DataFrame:
         """Every link between two classes: `class_id` < `other_class_id`, with `n_common` and `n_union`.
 
         A group of near copies has links in the square of its size. `components` does not need them all.
         """
-        tiles = covering_tiles(self._meetings.withColumn("component", F.col("doc_id")))
+        tiles = OpenPairs(self._meetings).covering_tiles()
         ends = ("least(doc_id, other_id) AS class_id", "greatest(doc_id, other_id) AS other_class_id")
         found = verify(tiles, self._suspects, self.similarity, spanning=False)
         return found.selectExpr(*ends, "n_common", "n_union").distinct()
@@ -56,18 +57,24 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """A row per document: `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches) and `class_id`.
 
-        A cheap first pass connects most of each group. The second tries all candidates that are still apart.
+        Cheap passes connect most of each group, and the last one tries all candidates that are still apart.
         """
+        meetings, merges = self._meetings, []
+
+        def connect(tiles: DataFrame) -> DataFrame:
+            found = verify(tiles, self._suspects, self.similarity, spanning=True)
+            merges.append(smallest_reachable(found.select("component", "other_component")))
+            return _merged(meetings, merges[-1])
+
         with prompt_shuffle_cleanup(self.members.sparkSession):
-            first = self._connect(likely_tiles(self._meetings))
-            second = self._connect(covering_tiles(materialize(_relabel(self._meetings, "doc_id", first))))
-        labelled = _relabel(_relabel(self.members, "class_id", first), "component", second)
+            meetings = materialize(connect(likely_tiles(meetings)))
+            open_pairs = OpenPairs(meetings)
+            if open_pairs.are_many():
+                open_pairs = OpenPairs(materialize(connect(open_pairs.likely_tiles())))
+            connect(open_pairs.covering_tiles())
+        labelled = reduce(_merged, merges, self.members.withColumn("component", F.col("class_id")))
         return labelled.selectExpr("doc_id", "n_shingles", "component AS component_id", "class_id")
 
-    def _connect(self, tiles: DataFrame) -> DataFrame:
-        found = verify(tiles, self._suspects, self.similarity, spanning=True)
-        return smallest_reachable(found.select("component", "other_component"))
-
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, with all its columns: the one with the smallest id. Null ids go."""
@@ -91,7 +98,7 @@ def _classes_and_suspects(texts: DataFrame, similarity: Similarity) -> tuple[Dat
     return members, classes.where("suspect").selectExpr("class_id AS doc_id", "size AS n_shingles")
 
 
-def _relabel(rows: DataFrame, label: str, parents: DataFrame) -> DataFrame:
-    """Set the column `component` to the parent of `label`, or to `label` itself where it has none."""
-    joined = rows.join(parents.withColumnRenamed("node", label), label, "left")
-    return joined.withColumn("component", F.coalesce("parent", label)).drop("parent")
+def _merged(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """Replace each `component` that has a parent by that parent."""
+    joined = rows.join(parents.withColumnRenamed("node", "component"), "component", "left")
+    return joined.withColumn("component", F.coalesce("parent", "component")).drop("parent")

@@ -112,24 +112,30 @@ def _choose_probes(similarity: Similarity, texts: pa.Table, parcels: pa.Table) -
     subsets, deletions, pivots = (np.append(field, 0).astype(np.int64)[places] for field in lists[1:4])
     indexed = segments.indexed[placements] & (places >= 0)
     other_subsets = subsets - (indexed & is_subset)
-
-    # A first probe reads the subset's list of subsets. A second also reads its list of deletions, and
-    # the lists of subsets of its own deletions.
-    sizes = np.bincount(segments.element_slots, minlength=is_subset.sum())
-    own_deletions = np.bincount(segments.element_slots, subsets[~is_subset], len(sizes)).astype(np.int64)
-    whole, shortened = (_COST_BY_SUBSET_SIZE.take(size, mode="clip") for size in (sizes, sizes - 1))
-    second_costs = whole * deletions[is_subset] + shortened * own_deletions
-    by_slot = segments.allocate(whole * other_subsets[is_subset], second_costs)
-    probes = np.concatenate([by_slot, by_slot[segments.element_slots] - 1])
-    size_classes, visits = np.minimum(np.concatenate([sizes, sizes[segments.element_slots] - 1]), 2), []
+    probes, sizes = _allocate(segments, other_subsets, deletions)
+    visits = []
     for lengths, probing, listed in (
         (subsets, (probes >= 1) & (other_subsets > 0), indexed & is_subset),
         (deletions, (probes == 2) & (deletions > 0), indexed & ~is_subset),
     ):
         entries = np.flatnonzero(probing | listed)
-        scales = np.frexp(lengths[entries])[1] // 3 * 3 + size_classes[entries]
+        scales = np.frexp(lengths[entries])[1] // 3 * 3 + np.minimum(sizes[entries], 2)
         fields = [pivots[entries], scales, segments.sets[placements[entries]], probing[entries], listed[entries]]
         visits.append(pa.table(fields, names=["pivot", "scale", "set", "probes", "indexed"]))
     by_meeting = pa.concat_tables(visits).group_by(["pivot", "scale", "set"], use_threads=False)
     pivots, scales, rows, *roles = by_meeting.aggregate([("probes", "any"), ("indexed", "any")]).columns
     yield [pivots, scales, texts["doc_id"].take(rows), sets.sizes[rows.to_numpy()], *roles]
+
+
+def _allocate(segments: Segments, subsets: np.ndarray, deletions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the lengths of both lists of all `_entries`: how many of them each entry reads, and its subset's size.
+
+    A first probe reads a subset's list of subsets. A second also reads its list of deletions, and the
+    lists of subsets of its own deletions.
+    """
+    slots = len(segments.signatures)
+    sizes = np.bincount(segments.element_slots, minlength=slots)
+    whole, shortened = (_COST_BY_SUBSET_SIZE.take(size, mode="clip") for size in (sizes, sizes - 1))
+    own_deletions = np.bincount(segments.element_slots, subsets[slots:], slots).astype(np.int64)
+    probes = segments.allocate(whole * subsets[:slots], whole * deletions[:slots] + shortened * own_deletions)
+    return tuple(np.concatenate([by_slot, by_slot[segments.element_slots] - 1]) for by_slot in (probes, sizes))

@@ -22,6 +22,8 @@ from sluicebox.storage import materialize
 PART_SHINGLES = 200_000
 # A text counts this much more, so that a part of very short ones does not hold too many pairs.
 _SHINGLES_PER_TEXT = 50
+# Covering a grid of this many rows costs no more than trying to shrink it first.
+_FEW_ROWS = 4
 
 _MEETING = ["pivot", "scale"]
 _LINKS = "doc_id BIGINT, other_id BIGINT, n_common BIGINT, n_union BIGINT, component BIGINT, other_component BIGINT"
@@ -42,23 +44,35 @@ def likely_tiles(meetings: DataFrame) -> DataFrame:
     return guests.union(hosts).selectExpr(f"explode(array_distinct(array({both}))) AS tile", *seats)
 
 
-def covering_tiles(meetings: DataFrame) -> DataFrame:
-    """Tiles in which every probing text meets every indexed text of its meeting that is in another `component`.
+class OpenPairs:
+    """The pairs of a probing and an indexed text of one meeting that are not yet in the same `component`.
 
     The heaviest component of a meeting is its core, and the other texts are strays. Only pairs with a
     stray are open, so a connected group costs nothing. All meetings of one core share a grid, with the
-    strays on its rows and their partners on its columns. A text visits a tile once, and only if one of
-    its meetings has a partner for it there.
+    strays on its rows and their partners on its columns.
     """
-    seats = materialize(_open_seats(meetings))
-    texts = seats.select("core", "is_row", "doc_id", "n_shingles").distinct()
-    grids = materialize(texts.groupBy("core", "is_row").agg(_parts()))
-    placed = seats.join(grids, ["core", "is_row"]).withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
-    facing = placed.selectExpr(*_MEETING, "NOT is_row AS is_row", "NOT probes AS probes", "part AS other_part")
-    visits = placed.join(materialize(facing.distinct()), [*_MEETING, "is_row", "probes"])
-    tile = F.expr("IF(is_row, xxhash64(core, part, other_part), xxhash64(core, other_part, part)) AS tile")
-    roles = F.expr("any(probes) AS probes"), F.expr("any(NOT probes) AS indexed")
-    return visits.groupBy(tile, "doc_id", "component").agg(*roles)
+
+    def __init__(self, meetings: DataFrame):
+        self._seats = materialize(_open_seats(meetings))
+        texts = self._seats.select("core", "is_row", "doc_id", "n_shingles").distinct()
+        self._grids = materialize(texts.groupBy("core", "is_row").agg(_parts()))
+
+    def are_many(self) -> bool:
+        return not self._grids.where(f"is_row AND parts > {_FEW_ROWS}").isEmpty()
+
+    def likely_tiles(self) -> DataFrame:
+        """Few tiles that mix each core with its strays, enough to join the large pieces of one group."""
+        return likely_tiles(self._seats.selectExpr("core AS pivot", "doc_id", "n_shingles", "true AS probes"))
+
+    def covering_tiles(self) -> DataFrame:
+        """Tiles that hold every open pair. A text visits a tile once, and only if it has a partner there."""
+        placed = self._seats.join(self._grids, ["core", "is_row"])
+        placed = placed.withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+        facing = placed.selectExpr(*_MEETING, "NOT is_row AS is_row", "NOT probes AS probes", "part AS other_part")
+        visits = placed.join(materialize(facing.distinct()), [*_MEETING, "is_row", "probes"])
+        tile = F.expr("IF(is_row, xxhash64(core, part, other_part), xxhash64(core, other_part, part)) AS tile")
+        roles = F.expr("any(probes) AS probes"), F.expr("any(NOT probes) AS indexed")
+        return visits.groupBy(tile, "doc_id", "component").agg(*roles)
 
 
 def _open_seats(meetings: DataFrame) -> DataFrame:

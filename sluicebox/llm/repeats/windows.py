@@ -38,7 +38,7 @@ _NARROWING = 16
 _FRAGMENT = ["doc", "tag"]
 _RUNS = "doc BIGINT, tag BIGINT, key BIGINT, start INT, windows INT, anchors INT"
 _PIECES = "bucket BIGINT, crowded BOOLEAN, doc BIGINT, variant BIGINT, start INT, text BINARY"
-_VERDICTS = "doc BIGINT, variant BIGINT, start INT, end INT, text BINARY"
+_FINDINGS = "doc BIGINT, variant BIGINT, start INT, end INT, text BINARY"
 
 
 def repeated_spans(texts: DataFrame, window: int, keep_first: bool) -> DataFrame:
@@ -51,12 +51,12 @@ def repeated_spans(texts: DataFrame, window: int, keep_first: bool) -> DataFrame
         for number in count():
             folder, written = ScratchFolder(texts.sparkSession, "repeats"), Observation()
             with scratch_scope():
-                verdicts = _one_pass(fragments, window, keep_first, number)
-                verdicts = folder.store(verdicts.observe(written, F.count("text").alias("fragments")))
-            found.append(verdicts.where("text IS NULL").drop("text"))
+                findings = _one_pass(fragments, window, keep_first, number)
+                findings = folder.store(findings.observe(written, F.count("text").alias("fragments")))
+            found.append(findings.where("text IS NULL").drop("text"))
             if not written.get["fragments"]:
                 break
-            fragments = verdicts.where("text IS NOT NULL").selectExpr("doc", "variant", "text", "start AS offset")
+            fragments = findings.where("text IS NOT NULL").selectExpr("doc", "variant", "text", "start AS offset")
     return reduce(DataFrame.union, found)
 
 
@@ -67,7 +67,7 @@ def _one_pass(fragments: DataFrame, window: int, keep_first: bool, number: int)
     runs = materialize(map_slices(fragments.select(*_FRAGMENT, "text"), partial(_summarise, window, number), _RUNS))
     wanted = fragments.dropDuplicates(_FRAGMENT).join(_runs_to_sort(runs, window), _FRAGMENT)
     pieces = map_slices(wanted, partial(_cut, window), _PIECES)
-    return map_groups(pieces, "bucket", partial(_sort, window, keep_first), _VERDICTS, _SORTED_BYTES)
+    return map_groups(pieces, "bucket", partial(_sort, window, keep_first), _FINDINGS, _SORTED_BYTES)
 
 
 def _runs_to_sort(runs: DataFrame, window: int) -> DataFrame:

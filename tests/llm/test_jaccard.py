@@ -13,7 +13,7 @@ from sluicebox.llm.jaccard.components import smallest_reachable
 from sluicebox.llm.jaccard.join import JaccardJoin, drop_near_duplicates
 from sluicebox.llm.jaccard.segments import Similarity
 from sluicebox.llm.jaccard.shingles import Sets
-from sluicebox.llm.jaccard.tiles import covering_tiles
+from sluicebox.llm.jaccard.tiles import OpenPairs
 from sluicebox.llm.queries import jaccard_components
 from tests.comparing import rows_of
 from tests.llm.samples import with_clashing_columns
@@ -92,7 +92,7 @@ def test_groups_larger_than_a_tile_lose_no_link(texts, monkeypatch, similarity):
 
 def test_a_connected_meeting_needs_no_tile(spark):
     columns = ("0L AS pivot", "0 AS scale", "id AS doc_id", "500L AS n_shingles", "true AS probes", "true AS indexed")
-    assert covering_tiles(spark.range(50_000).selectExpr(*columns, "0L AS component")).isEmpty()
+    assert OpenPairs(spark.range(50_000).selectExpr(*columns, "0L AS component")).covering_tiles().isEmpty()
 
 
 def test_long_paths_and_hubs_become_stars(table):
