@@ -65,7 +65,8 @@ class Mix:
         drawn = self._draw(documents).where("copies > 0").selectExpr("struct(doc_id, source, size) AS unit", "copies")
         whole = F.struct(*map(quoted, documents.columns))
         rows = documents.select(F.struct(*_unit_columns()).alias("unit"), whole.alias("document"))
-        return rows.join(drawn, "unit").selectExpr("document", "explode(sequence(1, copies))").select("document.*")
+        repeated = lookup(rows, drawn, "unit").selectExpr("document", "explode(sequence(1, copies))")
+        return repeated.select("document.*")
 
     def _draw(self, documents: DataFrame) -> DataFrame:
         units, settled = self._expected_copies(documents), []
