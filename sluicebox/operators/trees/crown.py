@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sluicebox.functions.arrays import Rows, column, gather, matrix, row_slices
+from sluicebox.functions.arrays import Rows, column, gather, matrix, row_slices, run_starts
 from sluicebox.operators.blocks import Pieces, map_batches
 from sluicebox.operators.trees.cuts import VALUE_COUNTS, best_cuts
 from sluicebox.operators.trees.growth import Growth
@@ -103,21 +103,29 @@ def grow_crowns(crowns: Sequence[Crown], training: DataFrame, edges: np.ndarray,
 
     growths = [crown.growth for crown in crowns]
     while any(len(own.open) for own in growths) and sum(len(own.state) for own in growths) < CROWN_NODES:
-        cuts = best_cuts(map_batches(training, count, VALUE_COUNTS)).toArrow().sort_by("node")
+        cuts = best_cuts(map_batches(training, count, VALUE_COUNTS), edges.shape[1] + 1).toArrow().sort_by("node")
         for forest, crown in enumerate(crowns):
             crown.split(cuts.filter(column(cuts, "forest") == forest), len(edges), branch_rows, least_depth)
 
 
 def route(frame: DataFrame, crowns: Sequence[Nodes], bundles: Sequence[np.ndarray]) -> DataFrame:
     """Each row once for every `bundle` that has a leaf which it reaches. A bundle of -1 wants no rows."""
-    tree_count = sum(len(crown.roots()) for crown in crowns)
 
     def send(batch: pa.RecordBatch) -> Pieces:
-        for part in row_slices(batch.num_rows, _CELLS_PER_ENTRY * tree_count):
-            points = matrix(batch[part], "features")
-            reached = np.vstack([own[descend(crown, points, crown.roots())] for crown, own in zip(crowns, bundles)])
-            visits = reached.astype(np.int64) * len(points) + np.arange(len(points))
-            bundle, row = np.divmod(np.unique(visits[reached >= 0]), len(points))
-            yield [*batch[part].take(row).columns, bundle]
+        for bundle, rows in rows_by_bundle(batch, crowns, bundles):
+            yield [*rows.columns, np.full(len(rows), bundle)]
 
     return map_batches(frame, send, f"{frame.schema.toDDL()}, bundle INT")
+
+
+def rows_by_bundle(
+    batch: pa.RecordBatch, crowns: Sequence[Nodes], bundles: Sequence[np.ndarray]
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """For a slice of the batch at a time, each bundle with the rows that reach it."""
+    for part in row_slices(batch.num_rows, sum(len(crown.roots()) for crown in crowns)):
+        points = matrix(batch[part], "features")
+        reached = np.vstack([own[descend(crown, points, crown.roots())] for crown, own in zip(crowns, bundles)])
+        visits = np.sort((reached.astype(np.int64) * len(points) + np.arange(len(points)))[reached >= 0])
+        bundle, row = np.divmod(visits[run_starts(visits)], len(points))
+        starts = run_starts(bundle)
+        yield from zip(bundle[starts], map(batch[part].take, np.split(row, starts[1:])))

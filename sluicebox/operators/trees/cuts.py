@@ -9,7 +9,7 @@ the work: the cuts inside them are all tried.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import block_count
@@ -23,6 +23,7 @@ VALUE_COUNTS = (
     "rows DOUBLE, positives DOUBLE, points DOUBLE"
 )
 _SLOT = ["forest", "node", "candidate"]
+_STRETCH = [*_SLOT, "stretch"]
 # Drawn rows, the positive ones among them, and distinct rows.
 _COUNTS = ["rows", "positives", "points"]
 
@@ -44,17 +45,16 @@ def stretch_edges(training: DataFrame, size: int, dimension: int) -> np.ndarray:
     return np.array([own for _, own in sorted(values.groupBy("feature").agg(edges).collect())])
 
 
-def best_cuts(partial_counts: DataFrame) -> DataFrame:
+def best_cuts(partial_counts: DataFrame, stretches: int) -> DataFrame:
     """From rows of `VALUE_COUNTS`, a row per `forest` and `node` with the fields of `Splits` and its `points`."""
-    stretch = [*_SLOT, "stretch"]
-    counts = sum_by(partial_counts, [*stretch, "min_leaf", "value"])
-    so_far = Window.partitionBy(stretch).orderBy("value")
-    cuts = counts.join(_stretch_totals(counts).hint("merge"), stretch).select(
+    counts = sum_by(partial_counts, [*_STRETCH, "min_leaf", "value"])
+    so_far, whole = _running_and_whole(_STRETCH, "value")
+    cuts = _with_other_stretches(counts, stretches).select(
         *_SLOT,
         "min_leaf",
         F.col("value").alias("below"),
         F.coalesce(F.lead("value").over(so_far), "next_value", "value").alias("above"),
-        *(F.col(f"all_{name}").alias(name) for name in _COUNTS),
+        *((F.col(f"other_{name}") + F.sum(name).over(whole)).alias(name) for name in _COUNTS),
         *((F.col(f"earlier_{name}") + F.sum(name).over(so_far)).alias(f"left_{name}") for name in _COUNTS),
     )
     # Of equally good cuts the first candidate's lowest wins, as it does inside a task.
@@ -63,16 +63,23 @@ def best_cuts(partial_counts: DataFrame) -> DataFrame:
     return best.selectExpr("*", f"-cost > {LEAF_TOO_SMALL} AS found", f"-cost > {NOTHING_ON_THE_RIGHT} AS varies")
 
 
-def _stretch_totals(counts: DataFrame) -> DataFrame:
-    """Per stretch: the counts of its whole slot and of the stretches before it, and the first value after it."""
+def _with_other_stretches(counts: DataFrame, stretches: int) -> DataFrame:
+    """Add the counts of the slot's other stretches and of its earlier ones, and the first value of the next."""
+    if stretches == 1:
+        nothing = {f"{which}_{name}": F.lit(0) for which in ("other", "earlier") for name in _COUNTS}
+        return counts.withColumns({"next_value": F.lit(None), **nothing})
     sums = (F.sum(name).alias(name) for name in _COUNTS)
-    stretches = counts.groupBy(*_SLOT, "stretch").agg(F.min("value").alias("first_value"), *sums)
-    so_far = Window.partitionBy(_SLOT).orderBy("stretch")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return stretches.select(
-        *_SLOT,
-        "stretch",
+    so_far, whole = _running_and_whole(_SLOT, "stretch")
+    totals = counts.groupBy(_STRETCH).agg(F.min("value").alias("first_value"), *sums)
+    others = totals.select(
+        *_STRETCH,
         F.lead("first_value").over(so_far).alias("next_value"),
-        *(F.sum(name).over(whole).alias(f"all_{name}") for name in _COUNTS),
+        *((F.sum(name).over(whole) - F.col(name)).alias(f"other_{name}") for name in _COUNTS),
         *((F.sum(name).over(so_far) - F.col(name)).alias(f"earlier_{name}") for name in _COUNTS),
     )
+    return counts.join(others.hint("merge"), _STRETCH)
+
+
+def _running_and_whole(groups: list[str], order: str) -> tuple[WindowSpec, WindowSpec]:
+    so_far = Window.partitionBy(groups).orderBy(order)
+    return so_far, so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import column, matrix
 from sluicebox.functions.hashing import block_of
-from sluicebox.operators.blocks import Grid, Pieces, block_count, map_block_pairs, map_blocks, spread
+from sluicebox.operators.blocks import Grid, Pieces, block_count, map_batches, map_block_pairs, map_blocks, spread
 from sluicebox.operators.classify.points import with_point_id
-from sluicebox.operators.trees.crown import Crown, Planting, grow_crowns, route
+from sluicebox.operators.trees.crown import Crown, Planting, grow_crowns, route, rows_by_bundle
 from sluicebox.operators.trees.cuts import stretch_edges
 from sluicebox.operators.trees.growth import Growth
 from sluicebox.operators.trees.histograms import Bins
@@ -103,19 +103,22 @@ def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
     """Grow all the forests from `training_rows`: first their crowns, then all branches in one job."""
     spark = training.sparkSession
     size, dimension = training.agg(F.count("*"), F.expr("coalesce(max(size(features)), 1)")).first()
-    training = training.withColumn("row_hash", F.xxhash64("point_id", "is_positive", "fold")).drop("point_id")
+    hashed = training.withColumn("row_hash", F.xxhash64("point_id", "is_positive", "fold")).drop("point_id")
+    training = spread(hashed, "row_hash")
     crowns = [Crown(planting, size) for planting in plantings]
-    grow_crowns(crowns, spread(training, "row_hash"), stretch_edges(training, size, dimension), ROWS_PER_BRANCH)
+    grow_crowns(crowns, training, stretch_edges(training, size, dimension), ROWS_PER_BRANCH)
 
     tops = [crown.growth.nodes() for crown in crowns]
     bundles = _deal_into_bundles(crowns, core_count(spark))
     unfinished = [np.where(crown.waiting > 0, own, -1) for crown, own in zip(crowns, bundles)]
-    grown = map_blocks(
-        route(training, tops, unfinished).withColumnRenamed("bundle", "block"),
-        _bundle_count(bundles),
-        partial(_grow_bundle, crowns, unfinished),
-        _BRANCHES,
-    )
+
+    def pack_rows(batch: pa.RecordBatch) -> Pieces:
+        """A row goes to many bundles, so those of one bundle travel together as a single value."""
+        for bundle, rows in rows_by_bundle(batch, tops, unfinished):
+            yield [[bundle], [rows.schema.serialize().to_pybytes() + rows.serialize().to_pybytes()]]
+
+    packed = map_batches(training, pack_rows, "block INT, rows BINARY")
+    grown = map_blocks(packed, _bundle_count(bundles), partial(_grow_bundle, crowns, unfinished), _BRANCHES)
     finished = small_table(spark, _finished_leaves(crowns, bundles), _BRANCHES)
     return Grove(tops, bundles, materialize(grown.unionByName(finished)))
 
@@ -149,8 +152,9 @@ def _bundle_count(bundles: Sequence[np.ndarray]) -> int:
     return 1 + max(int(own.max()) for own in bundles)
 
 
-def _grow_bundle(crowns: Sequence[Crown], bundles: Sequence[np.ndarray], rows: pa.Table) -> Pieces:
-    bundle, points = rows["block"][0].as_py(), matrix(rows, "features")
+def _grow_bundle(crowns: Sequence[Crown], bundles: Sequence[np.ndarray], packed: pa.Table) -> Pieces:
+    rows = pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in packed["rows"])
+    bundle, points = packed["block"][0].as_py(), matrix(rows, "features")
     bins = Bins(points)
     codes = bins.encode(points, column(rows, "is_positive"))
     for forest, (crown, own) in enumerate(zip(crowns, bundles)):
