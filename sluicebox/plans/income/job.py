@@ -54,7 +54,12 @@ def run_income_job(
     adds `predictions`, also as CSV, and the reasons for the `refused` records.
     """
     study = Study.prepare(spark, data_dir, settings.preprocessing, settings.split_seed, settings.test_share)
-    processed = write_processed(spark, data_dir, output_dir, study.encoding)
+
+    def grow() -> Forest | None:
+        return Forest.fit(study.train, settings.forest) if settings.explain or settings.predict else None
+
+    process = partial(write_processed, spark, data_dir, output_dir, study.encoding)
+    forest, processed = run_concurrently(spark, [grow, process])
     outputs = {f"{dataset}_processed": table for dataset, table in processed.items()}
 
     def store(name: str, frame: DataFrame) -> DataFrame:
@@ -69,7 +74,6 @@ def run_income_job(
             ("forest_search", models.UNPRUNED_FOREST, models.FOREST_OPTIONS),
         ):
             store(name, models.search_trees(study, base, options, f"{output_dir}/{name}_winner"))
-    forest = Forest.fit(study.train, settings.forest) if settings.explain or settings.predict else None
     if settings.explain:
         store("feature_importance", explanations.rank_features(study, forest))
         attributions = store("attributions", explanations.explain_test_records(study, forest))

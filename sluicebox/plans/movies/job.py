@@ -117,13 +117,26 @@ def run_recommendation_job(
     `combined` is always written. The switches add `evaluation`, `neighbourhood_sizes`,
     `factor_search`, and `model` with `recommendations`, which is also written as CSV.
     """
-    outputs = {"combined": write_combined_ratings(spark, data_dir, output_dir)}
-    current = materialize(read_current_ratings(spark, data_dir))
+    outputs, current = {}, materialize(read_current_ratings(spark, data_dir))
 
     def store(name: str, frame: DataFrame, **details) -> DataFrame:
         outputs[name] = write_table(frame, f"{output_dir}/{name}", details=details)
         return outputs[name]
 
+    def combine() -> None:
+        outputs["combined"] = write_combined_ratings(spark, data_dir, output_dir)
+
+    def deliver(model: FactorModel) -> None:
+        inputs = [read_table(spark, data_dir, name) for name in ("movie_ratings", "movies", "target_users")]
+        sheet = store("recommendations", recommendation_sheet(model, *inputs, settings))
+        delivery = sheet.drop("cold_start").orderBy("user_id").withColumnRenamed("user_id", "userId")
+        write_csv(delivery, f"{output_dir}/recommendations.csv")
+
+    def recommend() -> None:
+        model = factorize(current, settings.factorization)
+        keep_model = partial(store, "model", model.to_table(), passes=model.passes)
+        run_concurrently(spark, [keep_model, partial(deliver, model)])
+
     if settings.evaluate:
         store("evaluation", compare_recommenders(current, settings.evaluation))
     if settings.sweep_neighbourhoods:
@@ -132,11 +145,5 @@ def run_recommendation_job(
     if settings.search_factors:
         grid = settings.factor_counts, settings.pass_limits, settings.factorization, settings.regularizations
         store("factor_search", search_factorizations(current, *grid, with_train_error=True))
-    if settings.recommend:
-        model = factorize(current, settings.factorization)
-        store("model", model.to_table(), passes=model.passes)
-        inputs = [read_table(spark, data_dir, name) for name in ("movie_ratings", "movies", "target_users")]
-        sheet = store("recommendations", recommendation_sheet(model, *inputs, settings))
-        delivery = sheet.drop("cold_start").orderBy("user_id").withColumnRenamed("user_id", "userId")
-        write_csv(delivery, f"{output_dir}/recommendations.csv")
+    run_concurrently(spark, [combine, recommend] if settings.recommend else [combine])
     return outputs
