@@ -34,15 +34,6 @@ class Location:
         """The full address, which means the same in every process."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
-    def children(self) -> list[str]:
-        """Names in this folder; none if it does not exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
