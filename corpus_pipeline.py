@@ -32,12 +32,18 @@ MIN_LANGUAGE_SCORE = 0.5
 PASSAGE_BYTES = 250
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand texts to Python 8 MB at a time. A batch is held several times over outside the heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
     Null texts and texts without letters go; if nothing could be learned, only these do. A null `lang`
     is filled with the language found.
     """
+    _use_small_batches(spark)
     model, found = LanguageModel.train(docs), distinct_names([*docs.columns, "found"])[-1]
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -66,6 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per input row with the SentencePiece `ids`, `n_tokens` and whether they decode to the same text."""
+    _use_small_batches(spark)
     coded = encode_and_decode(PieceModel.load(tokenizer_path(PIECE_MODEL)), "text").alias("coded")
     results = "coded.ids", "bigint(size(coded.ids)) AS n_tokens", "coded.text = coalesce(text, '') AS is_lossless"
     return docs.select("doc_id", "lang", "source", "text", coded).selectExpr("doc_id", "lang", "source", *results)
