@@ -1,17 +1,25 @@
 import math
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from sluicebox.functions.arrays import to_lists
+from sluicebox.operators.trees import grove
 from sluicebox.operators.trees.attribution import attribute
+from sluicebox.operators.trees.coded_rows import CodedRows
 from sluicebox.operators.trees.crown import route
 from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.grove import branch_pieces
-from sluicebox.operators.trees.nodes import LEAF, Nodes
+from sluicebox.operators.trees.growth import Growth
+from sluicebox.operators.trees.histograms import Entries
+from sluicebox.operators.trees.nodes import LEAF, Nodes, descend
 from sluicebox.operators.trees.search import cross_validate, settings_grid
 from sluicebox.operators.trees.settings import ForestSettings
+from sluicebox.storage import materialize
 from tests.comparing import rows_of
 from tests.plain_forest import plain_forest
 
@@ -169,3 +177,51 @@ def test_the_search_scores_each_setting_as_if_it_were_grown_alone(records):
             alone = Forest.fit(folded.where(f"fold != {fold}"), replace(candidate, seed=candidate.seed + fold))
             shares.append(((np.array(chances(alone, records)) >= 0.5) == CLASSES)[fold::2].mean())
         assert accuracies[candidate] == pytest.approx(np.mean(shares))
+
+
+def coded_rows(points: np.ndarray, classes: np.ndarray, numbers: np.ndarray) -> CodedRows:
+    details = {"row_hash": numbers * -(2**40), "copies": numbers % 3 + 1, "fold": numbers % 5}
+    return CodedRows.of(pa.table({"features": to_lists(points[numbers]), "is_positive": classes[numbers], **details}))
+
+
+def with_peak_bytes(call):
+    tracemalloc.start()
+    try:
+        return call(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_rows_reach_a_task_unchanged_in_a_fraction_of_their_size():
+    chance, numbers = np.random.default_rng(8), np.arange(100_000)
+    points = np.column_stack([numbers // 900 / 7, chance.random((len(numbers), 29)) < 0.2])
+    classes, names = chance.random(len(numbers)) < 0.3, ["row_count", "bin_counts", "bin_values", "content"]
+    packs = pa.concat_tables(pa.table(coded_rows(points, classes, own).pack(), names) for own in np.split(numbers, 50))
+    rows, peak = with_peak_bytes(lambda: CodedRows.unpack(packs))
+    expected = coded_rows(points, classes, numbers)
+    assert all(map(np.array_equal, [*rows.bins.values, *rows[1:]], [*expected.bins.values, *expected[1:]]))
+    assert packs.nbytes < points.nbytes / 10 and peak < points.nbytes / 3
+
+
+def test_a_branch_with_many_nodes_and_many_values_needs_no_bin_for_every_pairing():
+    chance, numbers = np.random.default_rng(9), np.arange(40_000)
+    points, classes = chance.normal(size=(len(numbers), 2)), chance.random(len(numbers)) < 0.5
+    rows, growth = coded_rows(points, classes, numbers), Growth.start(ForestSettings(n_estimators=200))
+    entries = Entries(numbers, numbers % 200, np.ones(len(numbers)))
+    _, peak = with_peak_bytes(lambda: growth.finish(entries, rows.codes, rows.bins))
+    assert peak < 100e6
+    nodes = growth.nodes()
+    for tree in (0, 199):
+        [leaves] = descend(nodes, points[tree::200].copy(), np.array([tree]))
+        assert np.array_equal(nodes.shares()[leaves], classes[tree::200])
+
+
+def test_the_search_stores_no_branches_and_does_not_depend_on_their_size(records, monkeypatch):
+    folded, stored = records.selectExpr("*", "record_id % 2 AS fold"), []
+    candidates = settings_grid(SMALL_FOREST, {"n_estimators": [2, 4], "max_depth": [1, 0]})
+    monkeypatch.setattr(grove, "materialize", lambda frame: stored.extend(frame.columns) or materialize(frame))
+    at_once = cross_validate(folded, candidates, folds=2)
+    assert "features" in stored and "threshold" not in stored
+    monkeypatch.setattr(grove, "ROWS_PER_BRANCH", 60)
+    monkeypatch.setattr(grove, "ROWS_PER_BUNDLE", 130)
+    assert cross_validate(folded, candidates, folds=2) == at_once
