@@ -65,6 +65,17 @@ def test_pairs_that_stop_searching_early_get_the_same_estimates(current, monkeyp
     assert_same_rows(predict_from_users(train, test, Neighbourhood(size=1)).toArrow(), at_once)
 
 
+def test_raters_of_several_blocks_are_ranked_inside_the_task(current, monkeypatch):
+    train, test = split_ratings(current)
+    at_once = predict_from_users(train, test, Neighbourhood(size=3)).toArrow()
+    monkeypatch.setattr("sluicebox.operators.recommend.similarity.RATINGS_PER_BLOCK", 400)
+    assert "deviation" not in plan_of(predict_from_users(train, test, Neighbourhood(size=3)))
+    monkeypatch.setattr("sluicebox.operators.recommend.user_based.NEIGHBOURS_AT_ONCE", 200)
+    for blocks in (24, 1):
+        monkeypatch.setattr("sluicebox.operators.recommend.similarity.BLOCKS_PER_TILE", blocks)
+        assert_same_rows(predict_from_users(train, test, Neighbourhood(size=3)).toArrow(), at_once)
+
+
 def test_neighbour_estimates_fall_back_to_means(table):
     train = table(RATINGS, [(1, 1, 4.0), (2, 1, 2.0), (2, 2, 3.0), (3, 3, 1.0)])
     pairs = table("user_id BIGINT, movie_id BIGINT", [(1, 2), (1, 3), (1, 9), (9, 1)])
