@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from sluicebox.functions.arrays import to_lists
-from sluicebox.operators.trees import grove
+from sluicebox.operators.trees import grove, search
 from sluicebox.operators.trees.attribution import attribute
 from sluicebox.operators.trees.coded_rows import CodedRows
 from sluicebox.operators.trees.crown import route
@@ -225,3 +225,13 @@ def test_the_search_stores_no_branches_and_does_not_depend_on_their_size(records
     monkeypatch.setattr(grove, "ROWS_PER_BRANCH", 60)
     monkeypatch.setattr(grove, "ROWS_PER_BUNDLE", 130)
     assert cross_validate(folded, candidates, folds=2) == at_once
+
+
+def test_the_votes_of_a_search_travel_packed_and_add_up_in_any_number_of_shards(records, monkeypatch):
+    folded, sent = records.selectExpr("*", "record_id % 2 AS fold"), []
+    candidates = settings_grid(SMALL_FOREST, {"n_estimators": [2, 4]})
+    at_once = cross_validate(folded, candidates, folds=2)
+    monkeypatch.setattr(search, "VOTERS_PER_TASK", 60)
+    monkeypatch.setattr(search, "try_out", lambda *given: sent.append(materialize(grove.try_out(*given))) or sent[0])
+    assert cross_validate(folded, candidates, folds=2) == at_once
+    assert sent[0].count() < len(POINTS) / 4
