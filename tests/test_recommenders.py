@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Dealt, map_block_pairs
+from sluicebox.operators.recommend import tuning
 from sluicebox.operators.recommend.baseline import predict_by_biases
 from sluicebox.operators.recommend.cold_start import genre_cover
 from sluicebox.operators.recommend.factor_model import FactorModel
@@ -18,7 +20,7 @@ from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.plans.movies import queries, sql
 from sluicebox.plans.movies.job import TRIAL_FACTORIZATION, read_current_ratings
 from sluicebox.sources.tables import read_table
-from sluicebox.storage import cached, materialize
+from sluicebox.storage import cached, materialize, shared_folder
 from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 RATINGS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
@@ -214,3 +216,10 @@ def test_stronger_regularisation_fits_less_closely_and_cross_validates_within_bo
     assert all(row.train_rmse < row.mean_rmse and 0.55 <= row.mean_rmse / deviation <= 1 for row in rows)
     assert strong.mean_rmse <= 0.9 * deviation
     assert [row.best_by_mae for row in rows] == [row.mean_mae == min(own.mean_mae for own in rows) for row in rows]
+
+
+def test_a_trial_of_the_factor_search_leaves_no_model_behind(spark, current):
+    stored = set(os.listdir(shared_folder(spark)))
+    dealt = current.selectExpr("*", "pmod(hash(user_id, movie_id), 2) AS fold")
+    [(_, errors)] = tuning._fold_errors(dealt, SMALL_MODEL, 0, [1], with_train_error=False)
+    assert errors.rmse > 0 and set(os.listdir(shared_folder(spark))) == stored
