@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Dealt, map_block_pairs
-from sluicebox.operators.recommend import tuning
+from sluicebox.operators.recommend import movie_based, tuning
 from sluicebox.operators.recommend.baseline import predict_by_biases
 from sluicebox.operators.recommend.cold_start import genre_cover
 from sluicebox.operators.recommend.factor_model import FactorModel
@@ -223,3 +223,8 @@ def test_a_trial_of_the_factor_search_leaves_no_model_behind(spark, current):
     dealt = current.selectExpr("*", "pmod(hash(user_id, movie_id), 2) AS fold")
     [(_, errors)] = tuning._fold_errors(dealt, SMALL_MODEL, 0, [1], with_train_error=False)
     assert errors.rmse > 0 and set(os.listdir(shared_folder(spark))) == stored
+
+
+def test_a_task_holds_no_more_movie_pairs_when_ratings_are_many(spark):
+    grid, _, _ = movie_based._grid(spark.range(3_000), ratings=20_000_000, pairs=0)
+    assert 3_000**2 / grid.rows <= 1_000_000
