@@ -4,10 +4,10 @@ import pytest
 
 from sluicebox.operators.baskets.building import product_baskets
 from sluicebox.operators.recommend.cold_start import centered_totals
-from sluicebox.operators.text.terms import PLAIN_WORDS
+from sluicebox.operators.text.terms import PLAIN_WORDS, expand_contractions
 from sluicebox.operators.text.weighting import Vectorizer
 from sluicebox.sources.tables import read_table
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
 
 
 @pytest.fixture
@@ -36,3 +36,12 @@ def test_terms_are_counted_without_python_and_with_one_shuffle_of_the_texts(read
 
 def test_plain_texts_are_tokenised_once(read):
     assert plan_of(Vectorizer(words=PLAIN_WORDS).count(read("documents"))).count("regexp_extract_all") == 1
+
+
+def test_tasks_that_unfold_texts_are_sized_by_the_texts(read, monkeypatch):
+    articles, lexicon = read("articles"), read("word_lists")
+    expected = rows_of(expand_contractions(articles, lexicon))
+    size = articles.selectExpr("sum(octet_length(text))").first()[0]
+    monkeypatch.setattr("sluicebox.operators.text.terms.TEXT_BYTES_PER_TASK", size // 11 + 1)
+    expanded = expand_contractions(articles, lexicon)
+    assert expanded.rdd.getNumPartitions() == 11 and rows_of(expanded) == expected
