@@ -4,6 +4,7 @@ import pytest
 
 from sluicebox.operators.baskets.building import product_baskets
 from sluicebox.operators.recommend.cold_start import centered_totals
+from sluicebox.operators.text.tagging import Tagger, sentence_lists
 from sluicebox.operators.text.terms import PLAIN_WORDS, expand_contractions
 from sluicebox.operators.text.weighting import Vectorizer
 from sluicebox.sources.tables import read_table
@@ -45,3 +46,12 @@ def test_tasks_that_unfold_texts_are_sized_by_the_texts(read, monkeypatch):
     monkeypatch.setattr("sluicebox.operators.text.terms.TEXT_BYTES_PER_TASK", size // 11 + 1)
     expanded = expand_contractions(articles, lexicon)
     assert expanded.rdd.getNumPartitions() == 11 and rows_of(expanded) == expected
+
+
+def test_tagging_shuffles_token_lists_and_only_the_odds_of_rare_tokens(read, monkeypatch):
+    sentences, lexicon = sentence_lists(read("tagged_sentences")), read("word_lists")
+    tagger = Tagger.fit(sentences, lexicon)
+    tagged = tagger.tag(sentences, lexicon, "sentence_id")
+    assert "Exchange hashpartitioning" not in plan_of(tagged).partition("Generate posexplode(tokens")[0]
+    monkeypatch.setattr("sluicebox.operators.text.tagging.COMMON_TOKENS", 20)
+    assert rows_of(tagger.tag(sentences, lexicon, "sentence_id")) == rows_of(tagged)
