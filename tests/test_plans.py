@@ -3,6 +3,8 @@
 import pytest
 
 from sluicebox.operators.baskets.building import product_baskets
+from sluicebox.operators.clustering.algorithms import Labelled
+from sluicebox.operators.clustering.vectors import Vectors
 from sluicebox.operators.recommend.cold_start import centered_totals
 from sluicebox.operators.text.tagging import Tagger, sentence_lists
 from sluicebox.operators.text.terms import PLAIN_WORDS, expand_contractions
@@ -55,3 +57,12 @@ def test_tagging_shuffles_token_lists_and_only_the_odds_of_rare_tokens(read, mon
     assert "Exchange hashpartitioning" not in plan_of(tagged).partition("Generate posexplode(tokens")[0]
     monkeypatch.setattr("sluicebox.operators.text.tagging.COMMON_TOKENS", 20)
     assert rows_of(tagger.tag(sentences, lexicon, "sentence_id")) == rows_of(tagged)
+
+
+def test_a_vector_is_shuffled_once_for_all_clustering_runs(table):
+    rows = [(doc, ["a"], [1.0], [doc % 2, doc % 3]) for doc in range(6)]
+    frame = table("doc_id BIGINT, terms ARRAY<STRING>, weights ARRAY<DOUBLE>, labels ARRAY<INT>", rows)
+    labelled = Labelled(Vectors.of_bags(frame.drop("labels")).with_frame(frame), [("kmeans", 2), ("kmeans", 3)])
+    plan = plan_of(labelled.dealt_members())
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert rows_of(labelled.dealt_members()) == rows_of(labelled.members())
