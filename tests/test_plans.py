@@ -66,3 +66,11 @@ def test_a_vector_is_shuffled_once_for_all_clustering_runs(table):
     plan = plan_of(labelled.dealt_members())
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
     assert rows_of(labelled.dealt_members()) == rows_of(labelled.members())
+
+
+def test_a_large_matrix_is_gathered_by_document_in_tasks_of_bounded_size(read, monkeypatch):
+    matrix = Vectorizer(words=PLAIN_WORDS).fit(read("articles"))
+    expected = rows_of(matrix.weights())
+    monkeypatch.setattr("sluicebox.operators.text.weighting.CELLS_PER_TASK", matrix.counts.count() // 7 + 1)
+    weights = matrix.weights()
+    assert weights.rdd.getNumPartitions() == 7 and rows_of(weights) == expected
