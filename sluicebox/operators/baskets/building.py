@@ -30,6 +30,7 @@ def product_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     return build_baskets(named, "order_id", ["product_name"])
 
 
-def merge_baskets(baskets: DataFrame, key: str) -> DataFrame:
-    """Unite the baskets that share a key."""
-    return build_baskets(baskets.select(key, F.explode("items").alias("item")), key, ["item"])
+def merge_baskets(baskets: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Unite the few baskets that share a key. The `within` columns follow from the key, and are kept."""
+    items = F.expr("sort_array(array_distinct(array_compact(flatten(collect_list(items))))) AS items")
+    return baskets.dropna(subset=[quoted(key)]).groupBy(key, *within).agg(items).where("size(items) > 0")

@@ -16,7 +16,7 @@ from sluicebox.operators.sampling import threshold_sample
 from sluicebox.sources.schemas import SCHEMAS
 from sluicebox.sources.tables import small_table
 from sluicebox.storage import materialize
-from sluicebox.streaming.tables import LiveTable, MergedTable
+from sluicebox.streaming.tables import KeyedTable, LiveTable, MergedTable
 
 _BASKETS = "order_id BIGINT, items ARRAY<STRING>"
 # The row without an item counts the baskets.
@@ -51,8 +51,8 @@ class LiveBaskets:
 
     def __init__(self, products: DataFrame, output_dir: str):
         self._products = products
-        merge = partial(merge_baskets, key="order_id")
-        self._baskets = MergedTable(products.sparkSession, f"{output_dir}/baskets", _BASKETS, "order_id", merge)
+        merge = partial(merge_baskets, key="order_id", within=["bucket"])
+        self._baskets = KeyedTable(products.sparkSession, f"{output_dir}/baskets", _BASKETS, "order_id", merge)
 
     def merge(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Returns the baskets of these lines alone, and earlier baskets among which are all that they add to."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.sources.tables import is_finished, read_stored, small_table, stored_details, write_table
@@ -77,12 +77,25 @@ class MergedTable(LiveTable):
         is_touched = F.col("bucket").isin([number for (number,) in arrived.select(bucket).distinct().collect()])
         touched = self._stored(f"{self._schema}, bucket INT").where(is_touched).drop("bucket")
         before = self._keep(batch_id, touched)
-        merged = self._merge(before.unionByName(arrived)).withColumn("bucket", bucket)
-        self._replace_partitions(merged.hint("rebalance", "bucket"), "bucket")
+        self._replace_partitions(self._merged(before.unionByName(arrived), bucket), "bucket")
         return arrived, before
 
+    def _merged(self, rows: DataFrame, bucket: Column) -> DataFrame:
+        """The merged rows with their `bucket`, of which a task holds few."""
+        return self._merge(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
+
     def _bucket_count(self) -> int:
         layout = Location(self._spark, f"{self._path}/_buckets")
         if not layout.exists():
             layout.publish_text(self._spark.conf.get("spark.sql.shuffle.partitions"))
         return int(layout.read_text())
+
+
+class KeyedTable(MergedTable):
+    """A merged table with one row per key, in each batch too. Its `merge` also groups by `bucket` and keeps it.
+
+    No key can be hot, so one shuffle serves both the merging and the writing.
+    """
+
+    def _merged(self, rows: DataFrame, bucket: Column) -> DataFrame:
+        return self._merge(rows.withColumn("bucket", bucket).repartitionByRange("bucket", self._key))

@@ -10,6 +10,8 @@ from sluicebox.operators.text.tagging import Tagger, sentence_lists
 from sluicebox.operators.text.terms import PLAIN_WORDS, expand_contractions
 from sluicebox.operators.text.weighting import Vectorizer
 from sluicebox.sources.tables import read_table
+from sluicebox.streaming.shop import LiveBaskets
+from sluicebox.streaming.tables import LiveTable
 from tests.comparing import plan_of, rows_of
 
 
@@ -74,3 +76,10 @@ def test_a_large_matrix_is_gathered_by_document_in_tasks_of_bounded_size(read, m
     monkeypatch.setattr("sluicebox.operators.text.weighting.CELLS_PER_TASK", matrix.counts.count() // 7 + 1)
     weights = matrix.weights()
     assert weights.rdd.getNumPartitions() == 7 and rows_of(weights) == expected
+
+
+def test_arriving_baskets_are_merged_and_written_with_one_shuffle(read, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(LiveTable, "_replace_partitions", lambda _, rows, partition: plans.append(plan_of(rows)))
+    LiveBaskets(read("products"), str(tmp_path)).update(read("order_products"), 0)
+    assert plans[0].count("Exchange") == 1 and "Generate" not in plans[0]
