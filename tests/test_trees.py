@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from sluicebox.functions.arrays import to_lists
+from sluicebox.operators.blocks import map_block_pairs
 from sluicebox.operators.trees import grove, search
 from sluicebox.operators.trees.attribution import attribute
 from sluicebox.operators.trees.coded_rows import CodedRows
@@ -20,7 +21,7 @@ from sluicebox.operators.trees.nodes import LEAF, Nodes, descend
 from sluicebox.operators.trees.search import cross_validate, settings_grid
 from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.storage import materialize
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.plain_forest import plain_forest
 
 RECORDS = "record_id INT, features ARRAY<DOUBLE>, is_positive BOOLEAN"
@@ -235,3 +236,33 @@ def test_the_votes_of_a_search_travel_packed_and_add_up_in_any_number_of_shards(
     monkeypatch.setattr(search, "try_out", lambda *given: sent.append(materialize(grove.try_out(*given))) or sent[0])
     assert cross_validate(folded, candidates, folds=2) == at_once
     assert sent[0].count() < len(POINTS) / 4
+
+
+@pytest.mark.parametrize("nodes_per_task", [30, 10_000])
+def test_points_travel_packed_and_branches_once(records, forest, forest_with_crown, monkeypatch, nodes_per_task):
+    expected, sent = chances(forest, records), []
+
+    def counted(points, branches, *rest):
+        sent.append((points.count(), branches.count()))
+        return map_block_pairs(points, branches, *rest)
+
+    monkeypatch.setattr(grove, "map_block_pairs", counted)
+    monkeypatch.setattr(grove, "NODES_PER_TASK", nodes_per_task)
+    monkeypatch.setattr(grove, "POINTS_PER_TASK", 20)
+    assert chances(forest_with_crown, records) == expected
+    [(packs, branches)] = sent
+    assert packs < len(POINTS) / 4 and branches == forest_with_crown.grove.branches.count()
+
+
+def test_totals_do_not_depend_on_the_packs_and_shards(spark, records, forest, forest_with_crown, monkeypatch):
+    expected, setting = attribute(forest, records).toArrow(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    monkeypatch.setattr(grove, "NODES_PER_TASK", 30)
+    monkeypatch.setattr(grove, "POINTS_PER_TASK", 40)
+    monkeypatch.setattr(grove, "TOTALS_PER_TASK", 200)
+    monkeypatch.setattr("sluicebox.operators.blocks.PARTITION_LIMIT", 3)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 13)
+    try:
+        assert_same_rows(attribute(forest_with_crown, records).toArrow(), expected)
+    finally:
+        spark.conf.set(setting, before)
