@@ -34,7 +34,7 @@ from sluicebox.functions.arrays import (
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.numeric import exact_share
 from sluicebox.operators.blocks import Blocked, Pieces, map_against, map_batches
-from sluicebox.storage import cached, materialize
+from sluicebox.storage import cached, materialize, rereadable
 
 CANDIDATES_PER_PASS = 1_000_000
 # Candidates of several sizes share one pass as long as they are no more than this.
@@ -70,7 +70,7 @@ def least_count(min_support: float, basket_total: int) -> int:
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int | None = None) -> Itemsets:
     """Every set of items that at least `min_support` of the baskets hold."""
-    with cached(baskets.select("items")) as item_lists:
+    with rereadable(baskets.select("items")) as item_lists:
         total = item_lists.count()
         return Itemsets(_mine(item_lists, least_count(min_support, total), max_size), total)
 
@@ -97,7 +97,7 @@ def recount(itemsets: Itemsets, baskets: DataFrame, key: str) -> Itemsets:
             counts += [np.count_nonzero(holds[codes].all(axis=0)) for codes in coded]
         yield [sets["items"], counts]
 
-    with cached(baskets.select(key, "items")) as others:
+    with rereadable(baskets.select(key, "items")) as others:
         sides = Blocked(others, key, BASKETS_PER_BLOCK), Blocked(itemsets.table, "items", SETS_PER_BLOCK)
         partial, _ = map_against(*sides, count, "items ARRAY<STRING>, basket_count BIGINT")
         summed = partial.groupBy("items").agg(F.sum("basket_count").alias("basket_count"))
