@@ -101,11 +101,12 @@ class Cells:
                 node, rows = pending.pop()
                 rows = rows[(boxes.squared_distances(node, features[rows]) <= radius[rows]) & (home[rows] != node)]
                 if len(rows) and self.feature[node] == LEAF:
-                    yield [batch["point_id"].take(rows), batch["features"].take(rows), np.full(len(rows), node)]
+                    visitors = batch.select(["point_id", "features", "radius"]).take(rows)
+                    yield [*visitors.columns, np.full(len(rows), node)]
                 elif len(rows):
                     pending += [(self.left[node], rows), (self.left[node] + 1, rows)]
 
-        return map_batches(points, reach, "point_id STRING, features ARRAY<DOUBLE>, cell INT")
+        return map_batches(points, reach, "point_id STRING, features ARRAY<DOUBLE>, radius DOUBLE, cell INT")
 
 
 def cells_around(records: DataFrame) -> Cells:

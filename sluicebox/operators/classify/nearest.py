@@ -2,7 +2,8 @@
 
 The feature space is cut into cells of a few thousand training records. A point is first searched
 in its own cell, which gives a radius. It is then sent only to the other cells whose bounding box
-lies within that radius. The result is exact, and most points never leave their cell.
+lies within that radius. The result is exact, and most points never leave their cell. Neighbours travel
+as one list per point and cell, without those that are too far to matter.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import matrix, row_slices, squared_distances, top_columns
+from sluicebox.functions.arrays import column, matrix, row_slices, squared_distances, top_columns
 from sluicebox.functions.numeric import RANKING_DECIMALS, ranking_key
 from sluicebox.operators.blocks import Pieces, block_count, map_block_pairs
 from sluicebox.operators.classify.cells import cells_around
@@ -28,7 +29,9 @@ from sluicebox.storage import materialize
 RECORDS_PER_TASK = 32_768
 POINTS_PER_TASK = 200_000
 
-_FOUND = "point_id STRING, record_id BIGINT, is_positive BOOLEAN, distance DOUBLE"
+# Neighbours sort by their first two fields. `steps` is the squared `distance` at the ranking precision.
+_NEIGHBOUR = {"steps": "DOUBLE", "record_id": "BIGINT", "is_positive": "BOOLEAN", "distance": "DOUBLE"}
+_FOUND = f"point_id STRING, found ARRAY<STRUCT<{', '.join(map(' '.join, _NEIGHBOUR.items()))}>>"
 
 
 def nearest_records(train: DataFrame, records: DataFrame, count: int = 5, slack: float = 1.0) -> DataFrame:
@@ -43,15 +46,14 @@ def nearest_records(train: DataFrame, records: DataFrame, count: int = 5, slack:
     cells = cells_around(known)
     known, points = materialize(cells.place(known)), materialize(cells.place(distinct_points(records)))
 
-    best = _closest(_search_cells(points, known, count), count)
+    ranked = _closest(_search_cells(points.withColumn("limit", F.lit(np.inf)), known, count), count)
     if len(cells) > 1:
-        at_home = materialize(best.drop("rank"))
+        at_home = materialize(ranked)
         searching = points.join(_radii(at_home, count, slack), "point_id")
         visitors = materialize(cells.within_radius(searching, cells.measure(known)))
-        best = _closest(at_home.unionByName(_search_cells(visitors, known, count)), count)
+        visitors = visitors.withColumn("limit", F.col("radius") * max(slack, 1) ** 2).drop("radius")
+        ranked = _closest(at_home.unionByName(_search_cells(visitors, known, count)), count)
 
-    in_order = F.expr("sort_array(collect_list(struct(rank, record_id, is_positive))) AS found")
-    ranked = best.groupBy("point_id").agg(in_order)
     lists = {"neighbour_ids": "found.record_id", "neighbour_classes": "found.is_positive"}
     listed = attach(records, ranked).withColumns({name: F.coalesce(field, F.array()) for name, field in lists.items()})
     return listed.drop("found").withColumn("positive_votes", F.expr(positive_votes(count)))
@@ -63,17 +65,23 @@ def positive_votes(count: int) -> str:
 
 
 def _closest(found: DataFrame, count: int) -> DataFrame:
-    return top_per_group(found, ["point_id"], [ranking_key("distance"), "record_id"], count, "rank")
+    """Merge each point's sorted lists into one."""
+    lists = "collect_list(found)"
+    merged = f"IF(size({lists}) = 1, {lists}[0], slice(sort_array(flatten({lists})), 1, {count:d})) AS found"
+    return found.repartition("point_id").groupBy("point_id").agg(F.expr(merged))
 
 
 def _radii(best: DataFrame, count: int, slack: float) -> DataFrame:
     """The squared `radius` within which a record could still displace, or tie with, a point's last neighbour."""
-    reach = f"max(distance) / {slack**2} + 2e-{RANKING_DECIMALS}"
-    return best.groupBy("point_id").agg(F.expr(f"IF(count(*) < {count}, double('inf'), {reach}) AS radius"))
+    reach = f"array_max(found.distance) / {slack**2} + 2e-{RANKING_DECIMALS}"
+    return best.selectExpr("point_id", f"IF(size(found) < {count}, double('inf'), {reach}) AS radius")
 
 
 def _search_cells(points: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """For each point and each shard of its `cell`, the `count` nearest known records. Each cell has its own grid."""
+    """For each point and each shard of its `cell`, a list of the `count` nearest known records within its `limit`.
+
+    Each cell has its own grid.
+    """
     sides = points.selectExpr("cell", "1 AS asking", "0 AS offered").union(known.selectExpr("cell", "0", "1"))
     grids, tiles = [], 0
     for cell, asking, offered in sorted(sum_by(sides, ["cell"]).where("asking > 0").collect()):
@@ -96,9 +104,22 @@ def _search_tile(asking: pa.Table, offered: pa.Table, count: int) -> Pieces:
     # Measured from one of the records, which keeps the digits of data far from zero.
     origin = matrix(offered[:1], "features")
     points, candidates = matrix(asking, "features") - origin, matrix(offered, "features") - origin
+    ids, classes = (offered[name].combine_chunks() for name in ("record_id", "is_positive"))
+    for some in row_slices(len(points), len(_NEIGHBOUR) * count):
+        nearest, distances = _nearest(points[some], candidates, count)
+        is_kept = ~(distances > column(asking[some], "limit")[:, None])
+        nearest, distances, sizes = nearest[is_kept], distances[is_kept], is_kept.sum(axis=1)
+        fields = np.rint(distances * 10.0**RANKING_DECIMALS), ids.take(nearest), classes.take(nearest), distances
+        offsets = np.r_[0, np.cumsum(sizes[sizes > 0])].astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, list(_NEIGHBOUR)))
+        yield [asking["point_id"][some].filter(sizes > 0), lists]
+
+
+def _nearest(points: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the places of its `count` nearest candidates in order, and their squared distances."""
+    found = []
     for part in row_slices(len(points), len(candidates)):
         distances = squared_distances(points[part], candidates)
-        nearest = top_columns(-distances, count)
-        point_ids = asking["point_id"][part].take(np.repeat(np.arange(len(nearest)), nearest.shape[1]))
-        found = offered.select(["record_id", "is_positive"]).take(nearest.ravel())
-        yield [point_ids, *found.columns, np.take_along_axis(distances, nearest, axis=1).ravel()]
+        nearest = top_columns(-distances, count).copy()
+        found.append((nearest, np.take_along_axis(distances, nearest, axis=1)))
+    return tuple(map(np.vstack, zip(*found)))

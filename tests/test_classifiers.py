@@ -1,12 +1,13 @@
 """Nearest neighbours, naive Bayes and the measures of a classifier."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluicebox.operators.classify.cells import cells_around
 from sluicebox.operators.classify.metrics import measure_classifier
 from sluicebox.operators.classify.naive_bayes import GaussianNaiveBayes
-from sluicebox.operators.classify.nearest import nearest_records
+from sluicebox.operators.classify.nearest import _search_tile, nearest_records
 from tests.comparing import rows_of
 
 RECORDS = "record_id BIGINT, features ARRAY<DOUBLE>, is_positive BOOLEAN"
@@ -72,3 +73,12 @@ def test_naive_bayes_has_no_verdict_when_nothing_varies(table):
 def test_measures_without_a_divisor(table):
     predictions = table("truth STRING, predicted STRING", [("no", "no"), ("no", "no"), ("yes", None)])
     assert rows_of(measure_classifier(predictions, "truth", "yes")) == [(0, 0, 2, 0, 1.0, 0.0, 0.0, None)]
+
+
+def test_a_cell_returns_one_list_per_point_and_nothing_beyond_its_limit():
+    features = [[1.0], [-1.0], [2.0], [3.0]]
+    offered = pa.table({"record_id": [7, 5, 6, 8], "is_positive": [True] * 4, "features": features})
+    asking = pa.table({"point_id": ["any", "near", "none"], "features": [[0.0]] * 3, "limit": [np.inf, 1.0, 0.5]})
+    [(ids, lists)] = _search_tile(asking, offered, count=3)
+    found = {point: [entry["record_id"] for entry in own] for point, own in zip(ids.to_pylist(), lists.to_pylist())}
+    assert found == {"any": [5, 7, 6], "near": [5, 7]}
