@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.arrays import column, list_owners, list_places, pack_table, run_starts, unpack_table
+from sluicebox.functions.hashing import block_of
 from sluicebox.functions.naming import quoted
+from sluicebox.operators.blocks import Pieces, block_count, map_blocks
 from sluicebox.operators.joins import lookup
+from sluicebox.session import core_count
+
+# A task packs or unites about this many baskets at a time.
+BASKETS_PER_TASK = 200_000
 
 
 def build_baskets(lines: DataFrame, key: str, item_columns: Sequence[str]) -> DataFrame:
@@ -30,7 +42,46 @@ def product_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     return build_baskets(named, "order_id", ["product_name"])
 
 
-def merge_baskets(baskets: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """Unite the few baskets that share a key. The `within` columns follow from the key, and are kept."""
-    items = F.expr("sort_array(array_distinct(array_compact(flatten(collect_list(items))))) AS items")
-    return baskets.dropna(subset=[quoted(key)]).groupBy(key, *within).agg(items).where("size(items) > 0")
+def merge_by_bucket(baskets: DataFrame, key: str) -> DataFrame:
+    """Unite the few baskets that share an integer key. Their `bucket` follows from the key, and a task holds few.
+
+    Names repeat from basket to basket, so the baskets travel in compressed packs.
+    """
+    baskets = baskets.select(key, "bucket", "items").dropna(subset=[quoted(key)])
+    total, fullest = baskets.groupBy("bucket").count().agg(F.sum("count"), F.max("count")).first()
+    together, shards = BASKETS_PER_TASK, block_count(fullest or 0, BASKETS_PER_TASK)
+    placed = baskets.dropna().withColumn("block", F.col("bucket") * shards + block_of([key], shards))
+
+    def pack(batches):
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= together:
+                yield _packed_by_block(waiting)
+                waiting = []
+        if waiting:
+            yield _packed_by_block(waiting)
+
+    tasks = block_count(total or 0, together, core_count(baskets.sparkSession))
+    packs = placed.mapInArrow(pack, "block INT, content BINARY")
+    return map_blocks(packs, tasks, partial(_unite, key=key), baskets.schema.toNullable().toDDL())
+
+
+def _packed_by_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).sort_by("block")
+    blocks = column(rows, "block")
+    starts = run_starts(blocks)
+    packs = [pack_table(rows[first:last]) for first, last in pairwise([*starts, len(blocks)])]
+    return pa.record_batch({"block": blocks[starts], "content": pa.array(packs, pa.binary())})
+
+
+def _unite(packs: pa.Table, key: str) -> Pieces:
+    rows = pa.concat_tables(map(unpack_table, packs["content"]))
+    names = pc.list_flatten(rows["items"]).unique().drop_null().sort()
+    _, firsts, basket = np.unique(column(rows, key), return_index=True, return_inverse=True)
+    codes = list_places(rows, "items", names)
+    cells = np.sort((basket[list_owners(rows, "items")] << 32 | codes)[codes >= 0])
+    basket, codes = np.divmod(cells[run_starts(cells)], 1 << 32)
+    starts = run_starts(basket)
+    items = pa.ListArray.from_arrays(np.r_[starts, len(codes)].astype(np.int32), names.take(codes))
+    yield [*rows.select([key, "bucket"]).take(firsts[basket[starts]]).columns, items]

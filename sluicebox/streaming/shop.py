@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.operators.baskets.building import merge_baskets, product_baskets
+from sluicebox.operators.baskets.building import merge_by_bucket, product_baskets
 from sluicebox.operators.baskets.itemsets import Itemsets, count_pairs, least_count
 from sluicebox.operators.baskets.rules import derive_rules
 from sluicebox.operators.blocks import spread
@@ -51,12 +51,12 @@ class LiveBaskets:
 
     def __init__(self, products: DataFrame, output_dir: str):
         self._products = products
-        merge = partial(merge_baskets, key="order_id", within=["bucket"])
+        merge = partial(merge_by_bucket, key="order_id")
         self._baskets = KeyedTable(products.sparkSession, f"{output_dir}/baskets", _BASKETS, "order_id", merge)
 
     def merge(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Returns the baskets of these lines alone, and earlier baskets among which are all that they add to."""
-        return self._baskets.add(batch_id, product_baskets(spread(lines, "order_id"), self._products))
+        """Returns some orders' baskets as they were and as they are now. All that changed are among them."""
+        return self._baskets.revise(batch_id, product_baskets(spread(lines, "order_id"), self._products))
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         self.merge(lines, batch_id)
@@ -100,14 +100,12 @@ class LivePairRules:
         return self._rules.read()
 
     def _merge_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Update the baskets. Returns the touched ones as they were, with `sign` -1, and as they are, with 1."""
-        arrived, earlier = self._orders.merge(lines, batch_id)
-        touched = earlier.join(arrived, "order_id", "left_semi")
-        before = merge_baskets(touched, "order_id").withColumnRenamed("items", "earlier")
-        joined = arrived.join(before, "order_id", "left")
-        after = "coalesce(array_union(items, earlier), items)"
-        both = f"inline(array(struct({after} AS items, 1L AS sign), struct(earlier AS items, -1L AS sign)))"
-        return materialize(joined.selectExpr(both).dropna())
+        """Update the baskets. Returns the rewritten ones as they were, with `sign` -1, and as they are, with 1.
+
+        Unchanged baskets cancel out, which costs less than the joins that would find them.
+        """
+        before, after = self._orders.merge(lines, batch_id)
+        return before.selectExpr("items", "-1L AS sign").unionByName(after.selectExpr("items", "1L AS sign"))
 
     def _count_pairs(self, changes: DataFrame, items: DataFrame, needed: int, batch_id: int) -> DataFrame:
         """Rows that add up to the new pair counts, including every pair that `needed` baskets hold."""

@@ -72,13 +72,23 @@ class MergedTable(LiveTable):
 
     def add(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Merge a batch's rows into the table. Returns them as stored, and the earlier rows of their buckets."""
-        bucket = F.expr(f"int(pmod(xxhash64({self._key} DIV {IDS_PER_RUN}), {self._bucket_count()}))")
         arrived = materialize(rows)
+        return arrived, self._rewrite(batch_id, arrived)[0]
+
+    def revise(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """As `add`, but returns all rows of the touched buckets as they were and as they are now."""
+        return self._rewrite(batch_id, materialize(rows))
+
+    def _rewrite(self, batch_id: int, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        bucket = F.expr(f"int(pmod(xxhash64({self._key} DIV {IDS_PER_RUN}), {self._bucket_count()}))")
         is_touched = F.col("bucket").isin([number for (number,) in arrived.select(bucket).distinct().collect()])
-        touched = self._stored(f"{self._schema}, bucket INT").where(is_touched).drop("bucket")
-        before = self._keep(batch_id, touched)
+
+        def touched() -> DataFrame:
+            return self._stored(f"{self._schema}, bucket INT").where(is_touched).drop("bucket")
+
+        before = self._keep(batch_id, touched())
         self._replace_partitions(self._merged(before.unionByName(arrived), bucket), "bucket")
-        return arrived, before
+        return before, touched()
 
     def _merged(self, rows: DataFrame, bucket: Column) -> DataFrame:
         """The merged rows with their `bucket`, of which a task holds few."""
@@ -92,10 +102,10 @@ class MergedTable(LiveTable):
 
 
 class KeyedTable(MergedTable):
-    """A merged table with one row per key, in each batch too. Its `merge` also groups by `bucket` and keeps it.
+    """A merged table with one row per key, in each batch too. Its `merge` deals rows by `bucket` and keeps it.
 
     No key can be hot, so one shuffle serves both the merging and the writing.
     """
 
     def _merged(self, rows: DataFrame, bucket: Column) -> DataFrame:
-        return self._merge(rows.withColumn("bucket", bucket).repartitionByRange("bucket", self._key))
+        return self._merge(rows.withColumn("bucket", bucket))

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sluicebox.operators.baskets.building import merge_by_bucket
 from sluicebox.operators.joins import sum_by
 from sluicebox.plans.articles import queries as article_queries
 from sluicebox.plans.income.models import CHOSEN_FOREST
@@ -141,3 +142,22 @@ def test_arriving_records_get_their_batch_incomes(spark, odd_dir, tmp_path):
     labels = rows_of(job.read())
     assert labels == rows_of(income_prediction_job(spark, odd_dir))
     assert {row.record_id for row in job.refusals.read().collect()} == {row[0] for row in labels if row[1]} >= {-2, -3}
+
+
+def test_pair_rules_join_no_baskets_and_untouched_ones_cancel_out(table, tmp_path, monkeypatch):
+    products = table(SCHEMAS["products"], [(1, "bag"), (2, "jam")])
+    keys, join = [], type(products).join
+    monkeypatch.setattr(type(products), "join", lambda *given: keys.append(given[2]) or join(*given))
+    job = LivePairRules(products, str(tmp_path), min_support=0.5, min_confidence=0.9)
+    for batch_id, lines in enumerate([[(0, 1), (0, 2), (1, 1), (2, 1), (5 * IDS_PER_RUN, 1)], [(1, 2)]]):
+        job.update(table(SCHEMAS["order_products"], lines), batch_id)
+    assert rows_of(job.read()) == [("jam", "bag", 2, 0.5, 1.0, 1.0)]
+    assert "order_id" not in keys
+
+
+def test_baskets_are_united_across_packs_and_shards(table, monkeypatch):
+    monkeypatch.setattr("sluicebox.operators.baskets.building.BASKETS_PER_TASK", 3)
+    rows = [(order, order % 2, items) for items in (["é", "b"], ["b", "Z", None]) for order in range(-4, 9)]
+    rows += [(20, 0, []), (21, 1, None), (None, 0, ["b"])]
+    merged = merge_by_bucket(table("order_id BIGINT, bucket INT, items ARRAY<STRING>", rows), "order_id")
+    assert rows_of(merged) == [(order, order % 2, ["Z", "b", "é"]) for order in range(-4, 9)]
