@@ -147,15 +147,16 @@ def aisle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_on_unsampled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of the sampled quarter beside their measures on the other orders."""
-    sampled = order_sample(spark, data_dir).select("order_id")
-    others = read_table(spark, data_dir, "shop_orders").select("order_id").distinct()
-    others = others.join(sampled, "order_id", "left_anti")
-    baskets = materialize(order_baskets(spark, data_dir))
-    itemsets = mining.frequent_itemsets(baskets.join(sampled, "order_id", "left_semi"), MIN_SUPPORT)
+    sampled = order_sample(spark, data_dir).selectExpr("order_id", "true AS is_sampled")
+    listed = read_table(spark, data_dir, "shop_orders").selectExpr("order_id", "false AS is_sampled")
+    sides = listed.unionByName(sampled).groupBy("order_id").agg(F.max("is_sampled").alias("is_sampled"))
+    # The baskets are marked where they are built, so they are neither shuffled nor sorted again.
+    baskets = materialize(order_baskets(spark, data_dir).join(sides.hint("shuffle_hash"), "order_id"))
+    itemsets = mining.frequent_itemsets(baskets.where("is_sampled"), MIN_SUPPORT)
     rules = derive_rules(itemsets, MIN_CONFIDENCE).selectExpr(
         "antecedent", "consequent", "support AS sample_support", "confidence AS sample_confidence"
     )
-    checked = measure_rules(rules, mining.recount(itemsets, baskets.join(others, "order_id", "left_semi"), "order_id"))
+    checked = measure_rules(rules, mining.recount(itemsets, baskets.where("NOT is_sampled"), "order_id"))
     return checked.selectExpr(
         *rules.columns, "support AS rest_support", "confidence AS rest_confidence", "lift AS rest_lift"
     )

@@ -11,7 +11,7 @@ from sluicebox.operators.baskets.rules import ThresholdGrid, derive_rules, sugge
 from sluicebox.plans.shop import queries, sql
 from sluicebox.plans.shop.job import BasketSettings, run_basket_job
 from sluicebox.sources.tables import read_stored, stored_details
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 
 def random_baskets() -> list[list[str]]:
@@ -90,3 +90,12 @@ def test_resuming_with_new_thresholds_only_mines_again(spark, small_dir, tmp_pat
     some, none = rows_of(read_stored(spark, f"{tmp_path}/rule_counts"))
     assert some[3] == read_stored(spark, f"{tmp_path}/rules").count() > 0
     assert none == (1.0, 0.6, 0, 0)
+
+
+def test_checking_rules_on_the_other_orders_shuffles_no_stored_baskets(spark, odd_dir, monkeypatch):
+    mine, recount, read = queries.mining.frequent_itemsets, queries.mining.recount, []
+    monkeypatch.setattr(queries.mining, "frequent_itemsets", lambda *given: read.append(given[0]) or mine(*given))
+    monkeypatch.setattr(queries.mining, "recount", lambda *given: read.append(given[1]) or recount(*given))
+    found = queries.rules_on_unsampled_orders(spark, odd_dir).toArrow()
+    assert len(read) == 2 and not any("Exchange" in plan_of(baskets) for baskets in read)
+    assert_same_rows(found, run_sql(sql.RULES_ON_UNSAMPLED_ORDERS, odd_dir))
