@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column
+from sluicebox.functions.arrays import column, run_starts
 from sluicebox.functions.hashing import block_of
 from sluicebox.operators.blocks import Grid, Pieces, block_count, map_batches, map_block_pairs, spread, stream_blocks
 from sluicebox.operators.classify.points import with_point_id
@@ -49,6 +51,8 @@ POINTS_PER_TASK = 200_000
 NODES_PER_TASK = 2_000_000
 # It works through the packed points that give this many numbers in all.
 TOTALS_PER_TASK = 8_000_000
+# Of its nodes, about this many are grafted and given their votes at a time.
+NODES_AT_ONCE = 250_000
 
 _BRANCHES = f"bundle INT, forest INT, stems ARRAY<INT>, {NODE_COLUMNS}"
 
@@ -87,14 +91,14 @@ class Grove:
             if shards > 1:
                 busiest = sum_by(sent.select("part", "size"), ["part"]).agg(F.max("size")).first()[0]
                 shards = block_count(busiest * width, TOTALS_PER_TASK)
-        together = POINTS_PER_TASK
+        together, nodes_at_once = POINTS_PER_TASK, NODES_AT_ONCE
 
         def visit_part(rows: pa.Table, branches: pa.Table) -> Pieces:
-            forests = column(branches, "forest")
+            forests, pieces = column(branches, "forest"), branch_pieces(branches)
             for forest in np.unique(forests):
-                pieces = branch_pieces(branches.filter(forests == forest))
-                roots = np.unique(crowns[forest].tree[np.concatenate([stems for stems, _ in pieces])])
-                yield from partial_totals(rows, visitor(crowns[forest].graft(pieces), roots), together)
+                own = [pieces[row] for row in np.flatnonzero(forests == forest)]
+                score = partial(visit_in_turns, crowns[forest], own, visitor, nodes_at_once)
+                yield from partial_totals(rows, score, together)
 
         grid = Grid.for_cluster(spark, shards, parts)
         partials = map_block_pairs(
@@ -120,6 +124,19 @@ def branch_pieces(branches: pa.Table) -> list[tuple[np.ndarray, Nodes]]:
     return [(stems.values.to_numpy(), Nodes.from_row(branches, row)) for row, stems in enumerate(branches["stems"])]
 
 
+def visit_in_turns(
+    crown: Nodes, pieces: Sequence[tuple[np.ndarray, Nodes]], visitor: Visitor, nodes_at_once: int, points: np.ndarray
+) -> np.ndarray:
+    """The points' totals over these branches. Grafting copies nodes, so only a few take their turn at a time."""
+    pieces = sorted(pieces, key=lambda piece: (crown.tree[piece[0][0]], piece[0][0]))
+    turns = np.cumsum([len(nodes.left) for _, nodes in pieces]) // max(nodes_at_once, len(crown.left))
+    totals = 0
+    for first, last in pairwise([*run_starts(turns), len(pieces)]):
+        roots = np.unique(crown.tree[np.concatenate([stems for stems, _ in pieces[first:last]])])
+        totals += visitor(crown.graft(pieces[first:last]), roots)(points)
+    return totals
+
+
 def training_rows(records: DataFrame) -> DataFrame:
     """Each combination of `features`, `is_positive` and any `fold` once, with the number of its `copies`."""
     records = records if "fold" in records.columns else records.withColumn("fold", F.lit(0))

@@ -266,3 +266,17 @@ def test_totals_do_not_depend_on_the_packs_and_shards(spark, records, forest, fo
         assert_same_rows(attribute(forest_with_crown, records).toArrow(), expected)
     finally:
         spark.conf.set(setting, before)
+
+
+def test_a_task_grafts_only_a_few_of_its_branches_at_a_time(records, forest, forest_with_crown, monkeypatch):
+    expected, [crown] = chances(forest, records), forest_with_crown.grove.crowns
+    pieces, grafted = branch_pieces(forest_with_crown.grove.branches.toArrow()), []
+
+    def counter(nodes: Nodes, roots: np.ndarray):
+        grafted.append(len(nodes.left) - len(crown.left))
+        return lambda points: (nodes.rows[descend(nodes, points, roots)] > 0).sum(axis=0)
+
+    assert set(grove.visit_in_turns(crown, pieces, counter, 1, POINTS)) == {SMALL_FOREST.n_estimators}
+    assert max(grafted) < sum(grafted) / 2
+    monkeypatch.setattr(grove, "NODES_AT_ONCE", 1)
+    assert chances(forest_with_crown, records) == expected
