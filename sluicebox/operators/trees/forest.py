@@ -72,9 +72,7 @@ class Forest:
 
         def add_gains(batch: pa.RecordBatch) -> Pieces:
             for index in range(batch.num_rows):
-                nodes = Nodes.from_row(batch, index)
-                splitting, gains = nodes.gains()
-                yield [nodes.tree[splitting], nodes.feature[splitting], gains]
+                yield list(Nodes.from_row(batch, index).feature_gains())
 
         branches = self.grove.branches
         parts = branches.select(*Nodes._fields).unionByName(self._crown_table(branches.sparkSession).drop("bundle"))

@@ -65,6 +65,13 @@ class Nodes(NamedTuple):
         gains = impurity[splitting] - impurity[left] - impurity[left + 1]
         return splitting, np.where(gains > 1e-12 * impurity[splitting], gains, 0)
 
+    def feature_gains(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a tree and a feature that it splits on, and the sum of those splits' `gains`."""
+        splitting, gains = self.gains()
+        keys = (self.tree[splitting].astype(np.int64) << 32) | self.feature[splitting]
+        pairs, places = np.unique(keys, return_inverse=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(places, gains)
+
     def levels(self, roots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From the top down, the parents of each level's nodes and those nodes, left and right in turn."""
         while len(parents := roots[self.feature[roots] != LEAF]):

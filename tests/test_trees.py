@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from sluicebox.functions.arrays import to_lists
-from sluicebox.operators.blocks import map_block_pairs
+from sluicebox.operators.blocks import map_batches, map_block_pairs
 from sluicebox.operators.trees import grove, search
 from sluicebox.operators.trees.attribution import attribute
 from sluicebox.operators.trees.coded_rows import CodedRows
@@ -280,3 +280,17 @@ def test_a_task_grafts_only_a_few_of_its_branches_at_a_time(records, forest, for
     assert max(grafted) < sum(grafted) / 2
     monkeypatch.setattr(grove, "NODES_AT_ONCE", 1)
     assert chances(forest_with_crown, records) == expected
+
+
+def test_gains_leave_a_task_summed_by_tree_and_feature(forest, monkeypatch):
+    sent = []
+
+    def kept(*given):
+        sent.append(map_batches(*given))
+        return sent[-1]
+
+    monkeypatch.setattr("sluicebox.operators.trees.forest.map_batches", kept)
+    assert sum(importance for _, importance in forest.importances().collect()) == pytest.approx(1)
+    parts = [*forest.grove.crowns, *(nodes for _, nodes in branch_pieces(forest.grove.branches.toArrow()))]
+    splits = [[pair for pair in zip(nodes.tree, nodes.feature) if pair[1] != LEAF] for nodes in parts]
+    assert sent[0].count() == sum(len(set(own)) for own in splits) < sum(map(len, splits))
