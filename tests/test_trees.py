@@ -9,7 +9,7 @@ import pytest
 
 from sluicebox.functions.arrays import to_lists
 from sluicebox.operators.blocks import map_batches, map_block_pairs
-from sluicebox.operators.trees import grove, search
+from sluicebox.operators.trees import attribution, grove, search
 from sluicebox.operators.trees.attribution import attribute
 from sluicebox.operators.trees.coded_rows import CodedRows
 from sluicebox.operators.trees.crown import route
@@ -294,3 +294,15 @@ def test_gains_leave_a_task_summed_by_tree_and_feature(forest, monkeypatch):
     parts = [*forest.grove.crowns, *(nodes for _, nodes in branch_pieces(forest.grove.branches.toArrow()))]
     splits = [[pair for pair in zip(nodes.tree, nodes.feature) if pair[1] != LEAF] for nodes in parts]
     assert sent[0].count() == sum(len(set(own)) for own in splits) < sum(map(len, splits))
+
+
+def test_explaining_a_large_tree_holds_no_answer_for_every_node_and_point():
+    chance, numbers = np.random.default_rng(10), np.arange(8_000)
+    points, classes = chance.normal(size=(20_000, 3)), chance.random(len(numbers)) < 0.5
+    rows, growth = coded_rows(points, classes, numbers), Growth.start(ForestSettings())
+    growth.finish(Entries(numbers, 0 * numbers, np.ones(len(numbers))), rows.codes, rows.bins)
+    nodes = growth.nodes()
+    explained, peak = with_peak_bytes(lambda: attribution._explain(nodes, nodes.roots(), points))
+    assert peak < len(nodes.left) * len(points) / 4
+    [leaves] = descend(nodes, points, nodes.roots())
+    assert explained[:, :-1].sum(axis=1) + classes.mean() == pytest.approx(nodes.shares()[leaves], abs=1e-9)
