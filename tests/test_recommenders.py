@@ -14,7 +14,7 @@ from sluicebox.operators.recommend.factorization import Factorization, factorize
 from sluicebox.operators.recommend.metrics import error_measures, measure_users
 from sluicebox.operators.recommend.movie_based import predict_from_movies
 from sluicebox.operators.recommend.neighbourhood import Neighbourhood
-from sluicebox.operators.recommend.similarity import approximate_user_neighbours, user_neighbours
+from sluicebox.operators.recommend.similarity import approximate_user_neighbours, movie_similarities, user_neighbours
 from sluicebox.operators.recommend.tuning import search_factorizations, split_ratings
 from sluicebox.operators.recommend.user_based import predict_from_users
 from sluicebox.plans.movies import queries, sql
@@ -228,3 +228,9 @@ def test_a_trial_of_the_factor_search_leaves_no_model_behind(spark, current):
 def test_a_task_holds_no_more_movie_pairs_when_ratings_are_many(spark):
     grid, _, _ = movie_based._grid(spark.range(3_000), ratings=20_000_000, pairs=0)
     assert 3_000**2 / grid.rows <= 1_000_000
+
+
+def test_movie_pairs_stream_out_of_tasks_that_get_their_ratings_once(table):
+    similar = movie_similarities(table(RATINGS, [(1, 2, 3.0), (2, 2, 4.0), (1, 3, 4.0), (2, 3, 3.0)]))
+    assert "FlatMapCoGroupsInArrow" not in plan_of(similar) and plan_of(similar).count("Exchange") == 1
+    assert rows_of(similar) == [(2, 3, 2, 24 / 25)]
