@@ -16,8 +16,8 @@ from sluicebox.operators.blocks import Pieces, map_batches
 from sluicebox.operators.classify.points import attach, distinct_points
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.trees.crown import Planting
-from sluicebox.operators.trees.grove import Grove, plant, training_rows
-from sluicebox.operators.trees.nodes import NODE_COLUMNS, Nodes, descend
+from sluicebox.operators.trees.grove import Grove, packed_branches, plant, training_rows
+from sluicebox.operators.trees.nodes import NODE_COLUMNS, PACKED_NODE_COLUMNS, Nodes, descend
 from sluicebox.operators.trees.settings import ForestSettings
 from sluicebox.sources.tables import read_stored, small_table, write_table
 from sluicebox.storage import materialize
@@ -72,10 +72,11 @@ class Forest:
 
         def add_gains(batch: pa.RecordBatch) -> Pieces:
             for index in range(batch.num_rows):
-                yield list(Nodes.from_row(batch, index).feature_gains())
+                yield list(Nodes.unpack(batch, index).feature_gains())
 
         branches = self.grove.branches
-        parts = branches.select(*Nodes._fields).unionByName(self._crown_table(branches.sparkSession).drop("bundle"))
+        crown = small_table(branches.sparkSession, [self.grove.crowns[0].pack()], PACKED_NODE_COLUMNS)
+        parts = branches.select(crown.columns).unionByName(crown)
         gains = map_batches(parts, add_gains, "tree INT, feature_index INT, gain DOUBLE").where("gain > 0")
         gains = materialize(gains.groupBy("tree", "feature_index").agg(F.sum("gain").alias("gain")))
         totals = gains.groupBy("tree").agg(F.sum("gain").alias("total"))
@@ -90,7 +91,8 @@ class Forest:
     def load(cls, spark: SparkSession, folder: str) -> Forest:
         crown = read_stored(spark, f"{folder}/crown").toArrow()
         bundles = crown["bundle"][0].values.to_numpy()
-        return cls(Grove([Nodes.from_row(crown, 0)], [bundles], read_stored(spark, f"{folder}/branches")))
+        branches = packed_branches(read_stored(spark, f"{folder}/branches"))
+        return cls(Grove([Nodes.from_row(crown, 0)], [bundles], branches))
 
     def _crown_table(self, spark: SparkSession) -> DataFrame:
         row = (self.grove.bundles[0], *self.grove.crowns[0])

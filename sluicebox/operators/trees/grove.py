@@ -22,7 +22,7 @@ from sluicebox.operators.trees.coded_rows import PACKED_COLUMNS, CodedRows
 from sluicebox.operators.trees.crown import Crown, Planting, grow_crowns, rows_by_bundle
 from sluicebox.operators.trees.cuts import stretch_edges
 from sluicebox.operators.trees.growth import Growth
-from sluicebox.operators.trees.nodes import LEAF, NODE_COLUMNS, Nodes
+from sluicebox.operators.trees.nodes import LEAF, PACKED_NODE_COLUMNS, Nodes
 from sluicebox.operators.trees.point_packs import (
     PARTIAL_TOTALS,
     add_totals,
@@ -54,7 +54,7 @@ TOTALS_PER_TASK = 8_000_000
 # Of its nodes, about this many are grafted and given their votes at a time.
 NODES_AT_ONCE = 250_000
 
-_BRANCHES = f"bundle INT, forest INT, stems ARRAY<INT>, {NODE_COLUMNS}"
+_BRANCHES = f"bundle INT, forest INT, stems ARRAY<INT>, {PACKED_NODE_COLUMNS}"
 
 # Gets a crown with some branches grafted on and the roots above those. Returns a map from points to rows of numbers.
 Visitor = Callable[[Nodes, np.ndarray], Callable[[np.ndarray], np.ndarray]]
@@ -113,7 +113,7 @@ class Grove:
 
     def _parts(self, at_least: int) -> np.ndarray:
         """Each bundle's part. Parts are runs of bundles with about equally many nodes."""
-        sizes = self.branches.groupBy("bundle").agg(F.sum(F.size("tree")).alias("nodes")).toArrow()
+        sizes = self.branches.groupBy("bundle").agg(F.sum("node_count").alias("nodes")).toArrow()
         nodes = np.bincount(column(sizes, "bundle"), column(sizes, "nodes"), _bundle_count(self.bundles))
         per_part = max(nodes.sum() / block_count(nodes.sum(), NODES_PER_TASK, at_least), 1)
         return np.unique((np.cumsum(nodes) - nodes / 2) // per_part, return_inverse=True)[1]
@@ -121,7 +121,18 @@ class Grove:
 
 def branch_pieces(branches: pa.Table) -> list[tuple[np.ndarray, Nodes]]:
     """Rows of the branches table in the form that `Nodes.graft` takes."""
-    return [(stems.values.to_numpy(), Nodes.from_row(branches, row)) for row, stems in enumerate(branches["stems"])]
+    return [(stems.values.to_numpy(), Nodes.unpack(branches, row)) for row, stems in enumerate(branches["stems"])]
+
+
+def packed_branches(stored: DataFrame) -> DataFrame:
+    """A stored table of branches as a `Grove` takes it. Earlier versions stored the nodes as lists."""
+
+    def pack(batch: pa.RecordBatch) -> Pieces:
+        for row in range(batch.num_rows):
+            place = batch[row : row + 1].select(["bundle", "forest", "stems"])
+            yield [*place.columns, *([value] for value in Nodes.from_row(batch, row).pack())]
+
+    return stored if "node_count" in stored.columns else map_batches(stored, pack, _BRANCHES)
 
 
 def visit_in_turns(
@@ -150,9 +161,10 @@ def plant(training: DataFrame, plantings: Sequence[Planting]) -> Grove:
     bundles = _deal_into_bundles(nursery.crowns, min(nursery.load // core_count(spark), nursery.bundle_rows))
 
     def keep(bundle: int, forest: int, branches: Branches, _: CodedRows) -> Pieces:
-        return ([[bundle], [forest], [stems], *nodes.to_row()] for stems, nodes in branches)
+        return ([[value] for value in (bundle, forest, stems, *nodes.pack())] for stems, nodes in branches)
 
-    finished = small_table(spark, _finished_leaves(nursery.crowns, bundles), _BRANCHES)
+    leaves = ((*place, *nodes.pack()) for *place, nodes in _finished_leaves(nursery.crowns, bundles))
+    finished = small_table(spark, leaves, _BRANCHES)
     return Grove(nursery.tops, bundles, materialize(nursery.grow(bundles, keep, _BRANCHES).unionByName(finished)))
 
 
@@ -178,8 +190,8 @@ def try_out(
 
     def judge_finished(batch: pa.RecordBatch) -> Pieces:
         rows = CodedRows.of(batch)
-        for _, forest, stems, *nodes in finished:
-            yield from judge(forest, tops[forest], iter([(stems, Nodes(*nodes))]), rows)
+        for _, forest, stems, nodes in finished:
+            yield from judge(forest, tops[forest], iter([(stems, nodes)]), rows)
 
     return judged.unionByName(map_batches(nursery.training, judge_finished, schema)) if finished else judged
 
@@ -267,4 +279,4 @@ def _finished_leaves(crowns: Sequence[Crown], bundles: Sequence[np.ndarray]) ->
         is_finished = (own >= 0) & (crown.waiting == 0)
         for bundle in np.unique(own[is_finished]):
             stems = np.flatnonzero(is_finished & (own == bundle))
-            yield bundle, forest, stems, *Growth(crown.planting.settings, crown.growth.state[stems]).nodes()
+            yield bundle, forest, stems, Growth(crown.planting.settings, crown.growth.state[stems]).nodes()

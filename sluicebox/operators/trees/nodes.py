@@ -8,13 +8,19 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 
-from sluicebox.functions.arrays import Rows, gather, to_lists
+from sluicebox.functions.arrays import Rows, gather
 
 LEAF = -1
 NODE_COLUMNS = (
     "tree ARRAY<INT>, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, left ARRAY<INT>, "
     "rows ARRAY<BIGINT>, positives ARRAY<BIGINT>"
 )
+# A field as one compressed value. Spark reads thousands of rows at once, and would decode every node of their lists.
+PACKED_NODE_COLUMNS = (
+    "node_count INT, tree BINARY, feature BINARY, threshold BINARY, left BINARY, rows BINARY, positives BINARY"
+)
+_FIELD_TYPES = tuple(map(np.dtype, ("<i4", "<i4", "<f8", "<i4", "<i8", "<i8")))
+_CODEC = "zstd"
 # Points that have reached a leaf are set aside after this many levels, not after each.
 _LEVELS_PER_SWEEP = 4
 
@@ -46,8 +52,20 @@ class Nodes(NamedTuple):
     def from_row(cls, rows: Rows, index: int) -> Nodes:
         return cls(*(rows[name][index].values.to_numpy() for name in cls._fields))
 
-    def to_row(self) -> list[pa.Array]:
-        return [to_lists(values[None]) for values in self]
+    def pack(self) -> tuple:
+        """All the nodes as a single row of `PACKED_NODE_COLUMNS`."""
+        fields = (values.astype(kind).tobytes() for values, kind in zip(self, _FIELD_TYPES))
+        return len(self.left), *(pa.compress(field, _CODEC, asbytes=True) for field in fields)
+
+    @classmethod
+    def unpack(cls, rows: Rows, index: int) -> Nodes:
+        count = rows["node_count"][index].as_py()
+
+        def field(name: str, kind: np.dtype) -> np.ndarray:
+            content = pa.decompress(rows[name][index].as_buffer(), count * kind.itemsize, _CODEC, asbytes=True)
+            return np.frombuffer(content, kind)
+
+        return cls(*map(field, cls._fields, _FIELD_TYPES))
 
     def roots(self) -> np.ndarray:
         """The roots of a whole forest, whose trees are numbered from 0."""

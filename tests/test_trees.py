@@ -17,9 +17,10 @@ from sluicebox.operators.trees.forest import Forest
 from sluicebox.operators.trees.grove import branch_pieces
 from sluicebox.operators.trees.growth import Growth
 from sluicebox.operators.trees.histograms import Entries
-from sluicebox.operators.trees.nodes import LEAF, Nodes, descend
+from sluicebox.operators.trees.nodes import LEAF, NODE_COLUMNS, Nodes, descend
 from sluicebox.operators.trees.search import cross_validate, settings_grid
 from sluicebox.operators.trees.settings import ForestSettings
+from sluicebox.sources.tables import read_stored, write_table
 from sluicebox.storage import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.plain_forest import plain_forest
@@ -52,6 +53,18 @@ def forest_with_crown(records):
         return Forest.fit(records, SMALL_FOREST)
 
 
+@pytest.fixture(scope="module")
+def noisy_records(spark):
+    """Classes that have nothing to do with the features, so that trees grow large."""
+    features = "array(double(id % 20), double(id DIV 20 % 20), double(id DIV 400)) AS features"
+    return spark.range(8_000).selectExpr("int(id) AS record_id", features, "xxhash64(id) > 0 AS is_positive")
+
+
+@pytest.fixture(scope="module")
+def large_forest(noisy_records):
+    return Forest.fit(noisy_records, ForestSettings(n_estimators=24, bootstrap=True, max_features="sqrt"))
+
+
 def nodes_of(forest: Forest) -> Nodes:
     return forest.grove.crowns[0].graft(branch_pieces(forest.grove.branches.toArrow()))
 
@@ -306,3 +319,19 @@ def test_explaining_a_large_tree_holds_no_answer_for_every_node_and_point():
     assert peak < len(nodes.left) * len(points) / 4
     [leaves] = descend(nodes, points, nodes.roots())
     assert explained[:, :-1].sum(axis=1) + classes.mean() == pytest.approx(nodes.shares()[leaves], abs=1e-9)
+
+
+def test_a_stored_forest_is_read_in_a_fraction_of_the_size_of_its_nodes(spark, noisy_records, large_forest, tmp_path):
+    large_forest.save(spark, str(tmp_path))
+    decoded = read_stored(spark, f"{tmp_path}/branches").toArrow()
+    assert decoded.nbytes < sum(values.nbytes for values in nodes_of(large_forest)) / 3
+    assert chances(Forest.load(spark, str(tmp_path)), noisy_records) == chances(large_forest, noisy_records)
+
+
+def test_a_forest_stored_with_lists_of_nodes_still_loads(spark, table, records, forest, tmp_path):
+    forest.save(spark, str(tmp_path))
+    branches = forest.grove.branches.toArrow()
+    pieces = zip(branches["bundle"].to_pylist(), branch_pieces(branches))
+    rows = [(bundle, 0, stems, *nodes) for bundle, (stems, nodes) in pieces]
+    write_table(table(f"bundle INT, forest INT, stems ARRAY<INT>, {NODE_COLUMNS}", rows), f"{tmp_path}/branches")
+    assert chances(Forest.load(spark, str(tmp_path)), records) == chances(forest, records)
