@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import column, run_starts
+from sluicebox.functions.arrays import column
 from sluicebox.functions.hashing import block_of
 from sluicebox.operators.blocks import Grid, Pieces, block_count, map_batches, map_block_pairs, spread, stream_blocks
 from sluicebox.operators.classify.points import with_point_id
@@ -46,12 +45,12 @@ _MANY_VALUES = 1_000
 _MANY_VALUED_WIDTH = 16
 # Large bundles stay this many, which evens out the cores' work.
 _BUNDLES_PER_CORE = 8
-# What a task holds unpacked when points are run through the trees.
+# When points are run through the trees, a task holds this many of them unpacked, and this many packed nodes.
 POINTS_PER_TASK = 200_000
 NODES_PER_TASK = 2_000_000
 # It works through the packed points that give this many numbers in all.
 TOTALS_PER_TASK = 8_000_000
-# Of its nodes, about this many are grafted and given their votes at a time.
+# Of its nodes, about this many are unpacked, grafted and given their votes at a time.
 NODES_AT_ONCE = 250_000
 
 _BRANCHES = f"bundle INT, forest INT, stems ARRAY<INT>, {PACKED_NODE_COLUMNS}"
@@ -94,11 +93,12 @@ class Grove:
         together, nodes_at_once = POINTS_PER_TASK, NODES_AT_ONCE
 
         def visit_part(rows: pa.Table, branches: pa.Table) -> Pieces:
-            forests, pieces = column(branches, "forest"), branch_pieces(branches)
-            for forest in np.unique(forests):
-                own = [pieces[row] for row in np.flatnonzero(forests == forest)]
-                score = partial(visit_in_turns, crowns[forest], own, visitor, nodes_at_once)
-                yield from partial_totals(rows, score, together)
+            def score(forest: int, points: np.ndarray) -> np.ndarray:
+                pieces = _pieces_by_tree(branches, forest, crowns[forest])
+                return visit_in_turns(crowns[forest], pieces, visitor, nodes_at_once, points)
+
+            for forest in np.unique(column(branches, "forest")):
+                yield from partial_totals(rows, partial(score, forest), together)
 
         grid = Grid.for_cluster(spark, shards, parts)
         partials = map_block_pairs(
@@ -124,6 +124,14 @@ def branch_pieces(branches: pa.Table) -> list[tuple[np.ndarray, Nodes]]:
     return [(stems.values.to_numpy(), Nodes.unpack(branches, row)) for row, stems in enumerate(branches["stems"])]
 
 
+def _pieces_by_tree(branches: pa.Table, forest: int, crown: Nodes) -> Branches:
+    """One forest's `branch_pieces`, tree by tree. Each is unpacked only when it is asked for."""
+    stems = [own[0].as_py() for own in branches["stems"]]
+    rows = np.flatnonzero(column(branches, "forest") == forest)
+    for row in sorted(rows, key=lambda row: (crown.tree[stems[row]], stems[row])):
+        yield from branch_pieces(branches.slice(row, 1))
+
+
 def packed_branches(stored: DataFrame) -> DataFrame:
     """A stored table of branches as a `Grove` takes it. Earlier versions stored the nodes as lists."""
 
@@ -136,18 +144,28 @@ def packed_branches(stored: DataFrame) -> DataFrame:
 
 
 def visit_in_turns(
-    crown: Nodes, pieces: Sequence[tuple[np.ndarray, Nodes]], visitor: Visitor, nodes_at_once: int, points: np.ndarray
+    crown: Nodes, pieces: Iterable[tuple[np.ndarray, Nodes]], visitor: Visitor, nodes_at_once: int, points: np.ndarray
 ) -> np.ndarray:
     """The points' totals over these branches. Grafting copies nodes, so only a few take their turn at a time."""
-    pieces = sorted(pieces, key=lambda piece: (crown.tree[piece[0][0]], piece[0][0]))
-    turns = np.cumsum([len(nodes.left) for _, nodes in pieces]) // max(nodes_at_once, len(crown.left))
     totals = 0
-    for first, last in pairwise([*run_starts(turns), len(pieces)]):
-        roots = np.unique(crown.tree[np.concatenate([stems for stems, _ in pieces[first:last]])])
-        totals += visitor(crown.graft(pieces[first:last]), roots)(points)
+    for turn in _turns(pieces, max(nodes_at_once, len(crown.left))):
+        roots = np.unique(crown.tree[np.concatenate([stems for stems, _ in turn])])
+        totals += visitor(crown.graft(turn), roots)(points)
     return totals
 
 
+def _turns(pieces: Iterable[tuple[np.ndarray, Nodes]], nodes_at_once: int) -> Iterator[list]:
+    """Runs of pieces with at most that many nodes, or else with a single piece."""
+    turn, size = [], 0
+    for stems, nodes in pieces:
+        if turn and size + len(nodes.left) > nodes_at_once:
+            yield turn
+            turn, size = [], 0
+        turn.append((stems, nodes))
+        size += len(nodes.left)
+    yield turn
+
+
 def training_rows(records: DataFrame) -> DataFrame:
     """Each combination of `features`, `is_positive` and any `fold` once, with the number of its `copies`."""
     records = records if "fold" in records.columns else records.withColumn("fold", F.lit(0))

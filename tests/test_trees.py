@@ -335,3 +335,22 @@ def test_a_forest_stored_with_lists_of_nodes_still_loads(spark, table, records,
     rows = [(bundle, 0, stems, *nodes) for bundle, (stems, nodes) in pieces]
     write_table(table(f"bundle INT, forest INT, stems ARRAY<INT>, {NODE_COLUMNS}", rows), f"{tmp_path}/branches")
     assert chances(Forest.load(spark, str(tmp_path)), records) == chances(forest, records)
+
+
+def single_task(monkeypatch, job):
+    """The function that visits the forest in `job` on a cluster of one core, with its points and branches."""
+    calls = []
+    monkeypatch.setattr(grove, "core_count", lambda _: 1)
+    monkeypatch.setattr("sluicebox.operators.blocks.core_count", lambda _: 1)
+    monkeypatch.setattr(grove, "map_block_pairs", lambda *given: calls.append(given) or map_block_pairs(*given))
+    job()
+    points, branches, blocks, visit, _ = calls[0]
+    assert blocks == 1
+    return visit, points.toArrow(), branches.toArrow()
+
+
+def test_a_scoring_task_never_holds_all_its_nodes_unpacked(noisy_records, large_forest, monkeypatch):
+    monkeypatch.setattr(grove, "NODES_AT_ONCE", 2_000)
+    visit, points, branches = single_task(monkeypatch, lambda: large_forest.predict(noisy_records.limit(50)))
+    _, peak = with_peak_bytes(lambda: list(visit(points, branches)))
+    assert branches.nbytes + peak < sum(values.nbytes for values in nodes_of(large_forest)) / 2
