@@ -354,3 +354,31 @@ def test_a_scoring_task_never_holds_all_its_nodes_unpacked(noisy_records, large_
     visit, points, branches = single_task(monkeypatch, lambda: large_forest.predict(noisy_records.limit(50)))
     _, peak = with_peak_bytes(lambda: list(visit(points, branches)))
     assert branches.nbytes + peak < sum(values.nbytes for values in nodes_of(large_forest)) / 2
+
+
+def test_a_search_over_single_trees_holds_nothing_for_every_row_and_setting(records, monkeypatch):
+    folded, judges = records.selectExpr("*", "record_id % 2 AS fold"), []
+    candidates = settings_grid(ForestSettings(), {"max_depth": range(10), "min_samples_split": range(2, 12)})
+    monkeypatch.setattr(search, "try_out", lambda *given: judges.append(given[2]) or grove.try_out(*given))
+    cross_validate(folded, candidates, folds=2)
+    tree, numbers = Forest.fit(records, ForestSettings()).grove, np.arange(100_000)
+    rows = coded_rows(POINTS[numbers % len(POINTS)], CLASSES[numbers % len(POINTS)], numbers)._replace(fold=0 * numbers)
+    pieces = branch_pieces(tree.branches.toArrow())
+    _, peak = with_peak_bytes(lambda: list(judges[0](0, tree.crowns[0], iter(pieces), rows)))
+    assert peak < len(numbers) * len(candidates)
+
+
+def test_a_search_prunes_single_trees_inside_their_crowns_too(records, monkeypatch):
+    folded = records.selectExpr("*", "record_id % 2 AS fold")
+    candidates = [ForestSettings(), ForestSettings(max_depth=1), ForestSettings(min_samples_split=90)]
+    with monkeypatch.context() as patch:
+        patch.setattr(grove, "ROWS_PER_BRANCH", 12)
+        accuracies = cross_validate(folded, candidates, folds=2)
+    for candidate in candidates:
+        shares = []
+        for fold in range(2):
+            alone = Forest.fit(folded.where(f"fold != {fold}"), replace(candidate, seed=candidate.seed + fold))
+            nodes = nodes_of(alone)
+            [leaves] = descend(nodes, POINTS, nodes.roots())
+            shares.append(((nodes.shares()[leaves] >= 0.5) == CLASSES)[fold::2].mean())
+        assert accuracies[candidate] == pytest.approx(np.mean(shares))
