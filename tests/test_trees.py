@@ -62,7 +62,10 @@ def noisy_records(spark):
 
 @pytest.fixture(scope="module")
 def large_forest(noisy_records):
-    return Forest.fit(noisy_records, ForestSettings(n_estimators=24, bootstrap=True, max_features="sqrt"))
+    """A forest of many branches, each a small part of it, as they are on a large table."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(grove, "ROWS_PER_BRANCH", 8_000)
+        return Forest.fit(noisy_records, ForestSettings(n_estimators=24, bootstrap=True, max_features="sqrt"))
 
 
 def nodes_of(forest: Forest) -> Nodes:
